@@ -39,8 +39,9 @@ def contains_whole_word(text: Column | str, term: Column | str) -> Column:
 
 def organization_name(text: Column | str) -> Column:
     """The words of an organisation's name without its trailing legal forms, joined by spaces; null if none remain."""
-    spaced = F.concat(F.lit(" "), F.array_join(words(text), " "))
-    return F.nullif(F.ltrim(F.regexp_replace(spaced, rf"(?: (?:{'|'.join(LEGAL_FORMS)}))+\z", "")), F.lit(""))
+    name = words(text)
+    last_real_word = F.array_max(F.transform(name, lambda word, index: F.when(~word.isin(*LEGAL_FORMS), index + 1)))
+    return F.array_join(F.slice(name, 1, last_real_word), " ")
 
 
 def person_name(first_name: Column, last_name: Column) -> Column:

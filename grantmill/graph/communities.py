@@ -40,7 +40,10 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.01) -> D
 
 
 def _merges(links: DataFrame, volumes: DataFrame, link_ends: int, hubs: Mapping[int, int]) -> DataFrame:
-    """The new `label` of each community that merges in this pass. A `volume` counts a community's link ends."""
+    """The next `label` of each community that has anything to gain. A `volume` counts a community's link ends.
+
+    Gains add up when neighbours merge, so a community that is left out here never takes part again.
+    """
     between = links.where("node != neighbour")
     for end in ("node", "neighbour"):
         between = salted_join(between, volumes.toDF(end, f"{end}_volume"), [end], heavy=hubs)
@@ -54,4 +57,4 @@ def _merges(links: DataFrame, volumes: DataFrame, link_ends: int, hubs: Mapping[
 
     chains = salted_join(proposals, proposals.toDF("first", "second"), ["first"])
     chains = salted_join(chains, proposals.toDF("second", "third"), ["second"])
-    return materialize(chains.where("third = first").select("node", F.least("first", "second").alias("label")))
+    return materialize(chains.selectExpr("node", "if(third = first, least(first, second), node) AS label"))

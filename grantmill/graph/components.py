@@ -31,7 +31,10 @@ def relabel(links: DataFrame, labels: DataFrame, hubs: Mapping[int, int]) -> Dat
 
 
 def final_labels(phases: Sequence[DataFrame]) -> DataFrame:
-    """Follow the nodes of the first table of (`node`, `label`) through the later ones, small tables first."""
+    """Follow the nodes of the first table of (`node`, `label`) through the later ones, joining small tables first.
+
+    A label that the next table lacks is final.
+    """
     *earlier, result = phases
     for labels in reversed(earlier):
         joined = salted_join(labels, result.toDF("label", "later"), ["label"], "left")

@@ -17,6 +17,14 @@ from grantmill.scratch import materialize, materialize_counted
 _MAX_AXES = 64
 
 
+def _clustered(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add the `segment`. With no more different points than segments, each is a segment of its own."""
+    different = [row.features for row in points.select("features").distinct().take(segments + 1)]
+    if len(different) <= segments:
+        return points.withColumn("segment", F.array_position(F.lit(sorted(different)), F.col("features")).cast("int") - 1)
+    return KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(points).transform(points)
+
+
 def assignee_segments(releases: DataFrame, segments: int = 8, min_patents: int = 5, seed: int = 1) -> DataFrame:
     """K-means segments of the assignees' shares of patents per section, and each one's distance to its segment's mean."""
     patents = latest_patents(
@@ -40,8 +48,7 @@ def assignee_segments(releases: DataFrame, segments: int = 8, min_patents: int =
     axes = profiles.select(F.explode("profile")).groupBy("key").count().orderBy(F.desc("count"), "key").take(_MAX_AXES)
     shares = [F.coalesce(F.try_element_at("profile", F.lit(axis.key)), F.lit(0.0)) for axis in axes]
     points = profiles.withColumn("features", F.array(*shares))
-    model = KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(points)
-    placed = materialize(model.transform(points).drop("features"))
+    placed = materialize(_clustered(points, segments, seed).drop("features"))
 
     # Every profile adds up to 1, so a segment's sum over all sections is its number of members.
     sums = placed.select("segment", F.explode("profile")).groupBy("segment", "key").agg(F.sum("value").alias("value"))

@@ -15,6 +15,7 @@ from grantmill.scratch import materialize
 
 # A word in more than this share of the abstracts is filler in any language, and says nothing about a theme.
 _FILLER_SHARE = 0.05
+_MIN_ABSTRACTS = 3
 _VOCABULARY_SIZE = 50_000
 # Online learning reads the corpus in this many small batches, each a tenth of it.
 _BATCHES = 20
@@ -31,10 +32,10 @@ def train(documents: DataFrame, folder: str, topics: int = 12, seed: int = 1) ->
     total = worded.count()
     if not total:
         raise ValueError("no abstract has any words")
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE,
-        minDF=1 if total < 1000 else 5, maxDF=max(20, _FILLER_SHARE * total),
-    ).fit(worded)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    vocabulary = counter.fit(worded, {counter.minDF: _MIN_ABSTRACTS, counter.maxDF: max(20, _FILLER_SHARE * total)})
+    if len(vocabulary.vocabulary) < topics:
+        vocabulary = counter.fit(worded)
     themes = LDA(
         k=topics, seed=seed, maxIter=_BATCHES, subsamplingRate=min(1.0, max(0.1, 1000 / total)),
         learningOffset=1.0, topicDistributionCol="mix",

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.plans.merge import is_loaded, load_pending
+from grantmill.plans.merge import load_pending, loaded_signature
 from grantmill.schemas import ASSIGNEE, CPC
 from grantmill.sources.landing import Landing
 from grantmill.sources.warehouse import Part, Warehouse
@@ -25,7 +25,7 @@ class StoppingWarehouse(Warehouse):
         self._after = after
 
     def stage(self, name: str, rows: DataFrame) -> Part:
-        if name in (ASSIGNEE.name, CPC.name) and all(is_loaded(self, window_end) for window_end in self._after):
+        if name in (ASSIGNEE.name, CPC.name) and all(loaded_signature(self, day) for day in self._after):
             raise DrillStop(f"stopped before writing {name}")
         return super().stage(name, rows)
 

@@ -93,6 +93,7 @@ def transform_window(
     The JSON is parsed once for all tables. They are published in one step with the log and the mark that the
     batch is done, so no stop can leave a batch half loaded. Raises RepeatedKeys if a table fails the gate.
     """
+    done = {_window_mark(window_end): landing.signature(window_end, run_date)}
     with short_lived_tables(warehouse.spark):
         documents, count = materialize_counted(landing.documents(window_end, run_date, LOADED_FIELDS))
         appended = {table: flatten(documents, table) for table in TABLES}
@@ -101,10 +102,11 @@ def transform_window(
             {table.name: merged_rows(warehouse, table, rows, [window_end]) for table, rows in appended.items()}
         )
         after = {table: warehouse.scan(staged[table.name]) for table in TABLES}
-        log = warehouse.stage(LOAD_LOG, load_report(before, appended, after).withColumn("window_end", F.lit(window_end)))
+        counts = load_report(before, appended, after)
+        log = warehouse.stage(LOAD_LOG, counts.withColumn("window_end", F.lit(window_end)))
     report = warehouse.scan([log])
     require_unique_keys(after, report)
-    warehouse.publish({**staged, LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, {_window_mark(window_end): count})
+    warehouse.publish({**staged, LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, done)
     logger.info("loaded %d documents of the window ending %s", count, window_end)
     return report
 
@@ -113,14 +115,17 @@ def _window_mark(window_end: date) -> str:
     return f"window {window_end}"
 
 
-def is_loaded(warehouse: Warehouse, window_end: date) -> bool:
-    """Whether `transform_window` has published this batch."""
-    return warehouse.mark(_window_mark(window_end)) is not None
+def loaded_signature(warehouse: Warehouse, window_end: date) -> str | None:
+    """The signature that a window's files had when it was last loaded; None if it never was."""
+    return warehouse.mark(_window_mark(window_end))
 
 
 def load_pending(landing: Landing, warehouse: Warehouse) -> list[date]:
-    """Transform, earliest first, the landed windows that are not loaded yet, and return them. Safe to restart."""
-    pending = [window_end for window_end in landing.windows() if not is_loaded(warehouse, window_end)]
+    """Transform, earliest first, the windows that are new or have had files land since their load, and return them.
+
+    After a stop, calling it again skips the finished windows.
+    """
+    pending = [day for day in landing.windows() if loaded_signature(warehouse, day) != landing.signature(day)]
     for window_end in pending:
         transform_window(landing, window_end, warehouse)
     return pending

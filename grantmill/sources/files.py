@@ -41,6 +41,8 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"there is no file {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -6,6 +6,7 @@ a fetch, which keeps the raw reply unchanged under `body`. The readers take both
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from datetime import date
 
@@ -68,6 +69,12 @@ class Landing:
         reader = self.spark.read.schema(schema).options(**STRICT_JSON, basePath=self.root, mode="FAILFAST")
         return reader.json(self.folder(window_end, run_date))
 
+    def signature(self, window_end: date | None = None, run_date: date | None = None) -> str:
+        """A digest of the file names. Every write names its files afresh, so it changes whenever anything lands."""
+        paths = self._read(f"page_id bigint, {_FOLDER_COLUMNS}", window_end, run_date).inputFiles()
+        names = sorted(path.rpartition("window_end=")[2] for path in paths)
+        return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
     def replies(self, window_end: date | None = None, run_date: date | None = None) -> DataFrame:
         """The landed fetch records, as they were given to `land`."""
         return self._read(SCHEMAS["reply_pages"].toDDL(), window_end, run_date)

@@ -65,7 +65,7 @@ class Warehouse:
         """The rows of some parts of one table, published or not."""
         return self.spark.read.schema(parts[-1].schema).parquet(*[f"{self.root}/{part.folder}" for part in parts])
 
-    def mark(self, name: str) -> int | None:
+    def mark(self, name: str) -> int | str | None:
         """The progress mark that a job published with its tables, if any."""
         return self._state["marks"].get(name)
 
@@ -80,7 +80,7 @@ class Warehouse:
         parts = side_by_side(self.spark, lambda name: self.stage(name, tables[name]), tables)
         return {name: [part] for name, part in zip(tables, parts)}
 
-    def publish(self, tables: Mapping[str, Sequence[Part]], marks: Mapping[str, int] | None = None) -> None:
+    def publish(self, tables: Mapping[str, Sequence[Part]], marks: Mapping[str, int | str] | None = None) -> None:
         """Make these parts the content of their tables, all at once. Other tables stay as they are."""
         changed = {name: [asdict(part) for part in parts] for name, parts in tables.items()}
         state = {
