@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from grantmill.functions.quarters import quarter_end
+from grantmill.operators.ordered import with_earlier
 from grantmill.operators.releases import grant_date
-from grantmill.plans.pages import best_attempts
 from grantmill.schemas import document_schema
-from grantmill.sources.replies import document_count, parse_replies, reply_documents
+from grantmill.scratch import materialize
+from grantmill.sources.replies import best_attempts, document_count, parse_replies, reply_documents
 
 
 def page_completeness(pages: DataFrame) -> DataFrame:
@@ -35,9 +38,31 @@ def page_completeness(pages: DataFrame) -> DataFrame:
     return requests.withColumn("complete", (F.greatest("counted", "received") >= F.col("expected")).eqNullSafe(True))
 
 
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """For each request, the runs of page numbers that have no usable attempt, as `first_page` to `last_page`.
+
+    A request needs as many pages as its total and the size of its page 1 imply, and at least all that were tried.
+    Runs are found between neighbouring usable pages, so a wildly wrong total costs one row.
+    """
+    attempts = materialize(best_attempts(pages).withColumn("patents", document_count()))
+    implied = F.when(F.col("page_no") == 1, F.ceil(F.try_divide("stated_total", "patents")))
+    beyond_last = F.greatest(F.max("page_no"), F.max(implied), F.lit(1)) + 1
+    fences = attempts.groupBy("request_id").agg(beyond_last.alias("page_no"))
+    present = attempts.where("usable AND page_no > 0").select("request_id", "page_no").unionByName(fences)
+    runs = with_earlier(present, ["request_id"], ["page_no"], previous={"page_before": F.col("page_no")}).selectExpr(
+        "request_id", "coalesce(page_before, 0) + 1 AS first_page", "page_no - 1 AS last_page"
+    )
+    return runs.where("first_page <= last_page")
+
+
+def _lookup(table: Mapping[str, str], key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+
+
 def _json_type(value: Column) -> Column:
-    kinds = F.expr("map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object')")
-    kind = F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1))
+    """The JSON type of a variant. Every Spark type that the table does not name is a kind of number."""
+    kinds = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+    kind = _lookup(kinds, F.substring_index(F.schema_of_variant(value), "<", 1))
     return F.when(value.isNull(), "null").otherwise(F.coalesce(kind, F.lit("number")))
 
 
@@ -46,7 +71,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
 
     Documents are first counted by their shape, of which there are few, and only the shapes are taken apart.
     """
-    declared = {field.name: "array" if isinstance(field.dataType, ArrayType) else "string" for field in document_schema()}
+    declared = {field.name: field.dataType.typeName() for field in document_schema()}
     known = F.lit(list(declared))
 
     parsed = parse_replies(pages, MapType(StringType(), VariantType()))
@@ -62,7 +87,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     )
     keys = shapes.select("window_end", "count", F.inline(F.array_union(F.arrays_zip("field", "json_type"), absent)))
     report = keys.groupBy("window_end", "field", "json_type").agg(F.sum("count").alias("documents"))
-    expected = F.try_element_at(F.map_from_arrays(known, F.lit(list(declared.values()))), F.col("field"))
+    expected = _lookup(declared, F.col("field"))
     return report.withColumn("drift", expected.isNull() | ~F.col("json_type").isin(F.lit("null"), expected))
 
 

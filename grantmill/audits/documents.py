@@ -48,18 +48,18 @@ def field_profile(releases: DataFrame) -> DataFrame:
 
 def entity_conflicts(releases: DataFrame) -> DataFrame:
     """Each id and identifying field on which the mentions disagree, with the majority value."""
+    lists = [
+        elements(table.children, table.key, *fields).alias(table.name) for table, fields in IDENTIFYING_FIELDS.items()
+    ]
     claims = [
-        F.struct(
-            F.lit(table.name).alias("entity_type"),
-            F.lit(field).alias("field"),
-            elements(table.children, table.key, field).cast("array<struct<entity_id string, value string>>").alias("said"),
-        )
-        for table, fields in IDENTIFYING_FIELDS.items() for field in fields
+        f"'{table.name}', '{field}', {table.name}.{table.key}, {table.name}.{field}"
+        for table, fields in IDENTIFYING_FIELDS.items()
+        for field in fields
     ]
     said = (
-        distinct_releases(releases, F.array(*claims).alias("claims"))
-        .select(F.inline("claims"))
-        .select("entity_type", "field", F.inline("said"))
+        distinct_releases(releases, *lists)
+        .selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (entity_type, field, entity_id, value)")
+        .select("entity_type", "field", F.inline(F.arrays_zip("entity_id", "value")))
         .dropna()
     )
     keys = ["entity_type", "entity_id", "field"]

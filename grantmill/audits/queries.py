@@ -1,62 +1,107 @@
-"""The audits as queries over a data folder."""
+"""The audits as queries over a data folder. None of them changes a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.audits import deliveries, documents, tables
-from grantmill.operators.reshape import flatten
+from grantmill.audits import changes, deliveries, documents, tables
 from grantmill.schemas import PATENT
-from grantmill.sources.replies import reply_documents
 from grantmill.sources.tables import read_all_stored, read_pages, read_releases, read_stored
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the repeated keys of the four stored tables, and whether their rows disagree."""
+    """List the keys that would make a stored table fail the gate.
+
+    One row per table and repeated key. `n_versions` is 1 if its rows are mere copies, and more if they conflict.
+    """
     return tables.duplicate_keys(read_all_stored(spark, data_dir))
 
 
 def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every stored row that cleaning would delete, with the row that replaces it."""
+    """Preview the cleaning of the stored tables.
+
+    One row per row that would go, with the `kept_row_id` of its key and whether the two are `identical`.
+    """
     return tables.superseded_rows(read_all_stored(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored patents whose first assignee, inventor or class is missing from its table."""
+    """Check the three foreign keys of the cleaned patent table.
+
+    One row per patent row and `target` table that lacks the key it points at. A null pointer is no orphan.
+    """
     return tables.orphans(read_all_stored(spark, data_dir))
 
 
 def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what merging all batches would do to each patent, without doing it."""
-    incoming = flatten(reply_documents(read_pages(spark, data_dir), PATENT.fields), PATENT)
-    return tables.change_report(read_stored(spark, data_dir, PATENT), incoming)
+    """Preview the merge of all batches into the stored patents.
+
+    One row per landed patent number. Its `action` is `insert`, `unchanged`, or `update` with the `changed_fields`.
+    """
+    return changes.change_report(read_stored(spark, data_dir, PATENT), read_pages(spark, data_dir))
+
+
+def stale_patents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed patents that the source has corrected since, and that should be fetched again.
+
+    One row per patent whose latest release is newer than the landed copy that wins the load, with the fields in
+    which the two differ.
+    """
+    return changes.stale_patents(read_releases(spark, data_dir), read_pages(spark, data_dir))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile all 52 document fields, to size target columns and spot poorly filled ones."""
+    """Measure how well each document field is filled, and how wide a column it needs.
+
+    One row for each of the 52 leaf fields. A child field has one value per list element, and redeliveries count once.
+    """
     return documents.field_profile(read_releases(spark, data_dir))
 
 
 def entity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find inventors, assignees and classes whose mentions disagree, with the majority value."""
+    """Show where one id goes by several names, places, types or sections, of which a load keeps only one.
+
+    One row per id and field with more than one value, with the value that most mentions agree on.
+    """
     return documents.entity_conflicts(read_releases(spark, data_dir))
 
 
 def first_child_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find patents whose first listed inventor or assignee is not the one the source ranks first."""
+    """Test the patent table's assumption that the first inventor or assignee in a list is the leading one.
+
+    One row per patent and role in which another element has the lowest sequence number.
+    """
     return documents.first_child_audit(read_releases(spark, data_dir))
 
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the pages of each request add up to the total the source announced."""
+    """Compare what each request received with the total that its first page announced.
+
+    One row per request, from the last usable attempt at each page. Fewer `distinct_patents` than `received`
+    documents point to overlapping pages.
+    """
     return deliveries.page_completeness(read_pages(spark, data_dir))
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out which pages must be asked for again to close the holes in each request.
+
+    One row per run of consecutive pages that were lost, failed or cannot be read.
+    """
+    return deliveries.missing_pages(read_pages(spark, data_dir))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per batch which document keys arrive with which JSON types, to catch new, missing and retyped fields."""
+    """Notice when the source changes its documents, which a declared schema would otherwise hide.
+
+    One row per batch, top-level key and JSON type. `drift` marks unknown keys, absent keys and unexpected types.
+    """
     return deliveries.schema_drift(read_pages(spark, data_dir))
 
 
 def missed_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find patents that their quarter's run never delivered, and tell late releases from lost ones."""
+    """List the patents that belong to a fetched quarter but are in no reply at all.
+
+    The `reason` is `late` if the source first released the patent after that quarter, and otherwise `lost`.
+    """
     return deliveries.missed_patents(read_releases(spark, data_dir), read_pages(spark, data_dir))

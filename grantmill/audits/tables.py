@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.values import fingerprint, short_form
+from grantmill.functions.values import fingerprint
 from grantmill.operators.dedupe import drop_superseded, last_per_key, union_all
 from grantmill.operators.skew import salted_join
-from grantmill.schemas import ENTITY_TABLES, ORIGIN, PATENT, Table
+from grantmill.schemas import ENTITY_TABLES, PATENT, Table
 from grantmill.scratch import materialize
 
 
@@ -44,7 +44,9 @@ def superseded_rows(stored: Mapping[Table, DataFrame]) -> DataFrame:
     keys, rows = ["table_name", "key_value"], materialize(_keyed_rows(stored))
     kept = last_per_key(rows, keys, ["row_id"]).toDF(*keys, "kept_row_id", "kept_content")
     superseded = salted_join(rows, kept, keys).where(F.col("row_id") < F.col("kept_row_id"))
-    return superseded.selectExpr("table_name", "row_id", "key_value", "kept_row_id", "content = kept_content AS identical")
+    return superseded.selectExpr(
+        "table_name", "row_id", "key_value", "kept_row_id", "content = kept_content AS identical"
+    )
 
 
 def orphans(stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -53,30 +55,11 @@ def orphans(stored: Mapping[Table, DataFrame]) -> DataFrame:
     def pointers(patents: DataFrame) -> DataFrame:
         named = patents.withColumnsRenamed({table.pointer: table.name for table in ENTITY_TABLES})
         targets = [table.name for table in ENTITY_TABLES]
-        return named.unpivot(["row_id", "patent_number"], targets, "target", "missing_key").dropna(subset=["missing_key"])
+        one_per_target = named.unpivot(["row_id", "patent_number"], targets, "target", "missing_key")
+        return one_per_target.dropna(subset=["missing_key"])
 
     keys = ["target", "missing_key"]
     known = union_all(stored[table].select(F.lit(table.name), table.key).toDF(*keys) for table in ENTITY_TABLES)
     survivors = pointers(drop_superseded(stored[PATENT], PATENT.key, ["row_id"]))
     unknown = salted_join(survivors, known.distinct(), keys, "left_anti", heavy=pointers(stored[PATENT]))
     return unknown.select("row_id", "target", "patent_number", "missing_key")
-
-
-def change_report(stored: DataFrame, incoming: DataFrame, table: Table = PATENT) -> DataFrame:
-    """For each key among flattened `incoming` rows, whether a merge would insert it, update it or do nothing."""
-    compared = sorted(set(table.columns) - {table.key})
-
-    def latest(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-        values = F.struct(*[short_form(column).alias(column) for column in compared]).alias(name)
-        return last_per_key(rows.dropna(subset=[table.key]).select(table.key, *order, values), [table.key], order)
-
-    def name_if_changed(column: str) -> Column:
-        return F.when(~F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}")), column)
-
-    new = latest(incoming, list(ORIGIN), "new").select(table.key, "new")
-    pairs = new.join(latest(stored, ["row_id"], "old"), table.key, "left").select(
-        table.key, F.col("row_id").alias("old_row_id"), F.concat_ws(",", *map(name_if_changed, compared)).alias("changed")
-    )
-    action = F.when(F.col("old_row_id").isNull(), "insert").when(F.col("changed") == "", "unchanged").otherwise("update")
-    changed_fields = F.when(action == "update", F.col("changed"))
-    return pairs.select(table.key, action.alias("action"), "old_row_id", changed_fields.alias("changed_fields"))

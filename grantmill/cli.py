@@ -15,16 +15,18 @@ from pyspark.sql import SparkSession
 from grantmill.catalog import all_queries
 from grantmill.operators.quality import RepeatedKeys
 from grantmill.operators.specs import Spec
-from grantmill.plans.extract import extract_all_quarters, extract_window
-from grantmill.plans.load import clean_tables, load_table, take_over
+from grantmill.plans.extract import extract_all_quarters, extract_late_releases, extract_window, fetch_window
+from grantmill.plans.load import clean_database_table, clean_tables, load_table, merge_into_database, take_over
 from grantmill.plans.merge import load_pending, run_window, transform_window
-from grantmill.plans.pages import compact_replies, latest_attempts
+from grantmill.plans.pages import compact_replies
 from grantmill.schemas import TABLES
 from grantmill.session import build_session
 from grantmill.sources import files
 from grantmill.sources.database import Database
 from grantmill.sources.export import export_json
 from grantmill.sources.landing import IncompleteBatch, Landing
+from grantmill.sources.replies import latest_attempts, read_reply_files
+from grantmill.sources.service import Service, http_post
 from grantmill.sources.tables import read_all_stored, read_pages, read_releases, read_spec
 from grantmill.sources.warehouse import ConcurrentPublish, Warehouse
 
@@ -35,7 +37,10 @@ _OPTIONS = {
     "spec": {"help": "name of a stored spec, or path of a .json file"},
     "start": {**_DAY, "help": "first day of the window"},
     "end": {**_DAY, "help": "first day after the window"},
+    "since": {**_DAY, "help": "first day of release to take"},
     "run_date": {**_DAY, "help": "day of landing"},
+    "url": {"help": "address of the search service"},
+    "source": {"metavar": "FOLDER", "help": "folder of saved replies, as <run date>/<window end>/*.json"},
     "landing": {"metavar": "FOLDER", "help": "root of the landing zone"},
     "warehouse": {"metavar": "FOLDER", "help": "root of the warehouse"},
     "output": {"metavar": "FOLDER", "help": "folder to write"},
@@ -48,10 +53,12 @@ _EXPECTED_FAILURES = (
 )
 
 
-def _spec(spark: SparkSession, data: str, spec: str) -> Spec:
-    if not spec.endswith(".json"):
-        return read_spec(spark, data, spec)
-    return Spec.from_json(files.read_text(spark, spec))
+def _spec(spark: SparkSession, data: str | None, spec: str) -> Spec:
+    if spec.endswith(".json"):
+        return Spec.from_json(files.read_text(spark, spec))
+    if data is None:
+        raise ValueError(f"give --data to look up the stored spec {spec!r}")
+    return read_spec(spark, data, spec)
 
 
 def _named_query(name: str) -> Callable:
@@ -72,6 +79,26 @@ def backfill(spark: SparkSession, data: str, spec: str, landing: str, run_date:
     extract_all_quarters(read_releases(spark, data), _spec(spark, data, spec), Landing(spark, landing), run_date)
 
 
+def catch_up(
+    spark: SparkSession, data: str, spec: str, landing: str, since: date | None = None, run_date: date | None = None
+) -> None:
+    """Land the selected documents that were released after their quarter had ended."""
+    releases, chosen = read_releases(spark, data), _spec(spark, data, spec)
+    extract_late_releases(releases, chosen, Landing(spark, landing), since, run_date)
+
+
+def fetch(
+    spark: SparkSession, url: str, spec: str, start: date, end: date, landing: str, data: str | None = None
+) -> None:
+    """Ask a paged search service for one window, and land its replies."""
+    fetch_window(Service(spark, http_post(url)), _spec(spark, data, spec), start, end, Landing(spark, landing))
+
+
+def import_files(spark: SparkSession, source: str, landing: str) -> None:
+    """Land the replies that another tool saved as dated files."""
+    Landing(spark, landing).land(read_reply_files(spark, source))
+
+
 def land(spark: SparkSession, data: str, landing: str, end: date | None = None) -> None:
     """Land each day's last attempt at every reply page, for one window or all."""
     Landing(spark, landing).land(latest_attempts(read_pages(spark, data)), end)
@@ -84,12 +111,19 @@ def compact(spark: SparkSession, landing: str, output: str, end: date | None = N
 
 def adopt(spark: SparkSession, data: str, warehouse: str) -> None:
     """Start a warehouse from the four stored tables of a data folder, cleaned."""
+    if any(map(Warehouse(spark, warehouse).has, _TABLES)):
+        raise FileExistsError(f"{warehouse} already has target tables")
     clean_tables(take_over(warehouse, read_all_stored(spark, data)))
 
 
-def transform(spark: SparkSession, landing: str, end: date, warehouse: str, run_date: date | None = None) -> None:
-    """Merge one landed window into the four tables."""
-    transform_window(Landing(spark, landing), end, Warehouse(spark, warehouse), run_date).show()
+def transform(
+    spark: SparkSession, landing: str, end: date, warehouse: str | None = None, run_date: date | None = None
+) -> None:
+    """Merge one landed window into the four tables of a warehouse or, without one, of the database."""
+    if warehouse:
+        transform_window(Landing(spark, landing), end, Warehouse(spark, warehouse), run_date).show()
+    else:
+        merge_into_database(Landing(spark, landing), Database.from_environment(spark), end, run_date)
 
 
 def resume(spark: SparkSession, landing: str, warehouse: str) -> None:
@@ -104,14 +138,25 @@ def quarter(spark: SparkSession, data: str, spec: str, start: date, end: date, l
 
 
 def load(spark: SparkSession, landing: str, table: str, warehouse: str | None = None, end: date | None = None) -> None:
-    """Append landed batches to a table of a warehouse or, without one, of the database the environment names."""
+    """Append landed batches to a table of a warehouse or, without one, of the database."""
     target = Warehouse(spark, warehouse) if warehouse else Database.from_environment(spark)
     load_table(Landing(spark, landing), _TABLES[table], target, end)
 
 
-def clean(spark: SparkSession, warehouse: str, table: str | None = None) -> None:
-    """Remove the superseded rows of one table or all four, and gate the result."""
-    clean_tables(Warehouse(spark, warehouse), [_TABLES[table]] if table else TABLES)
+def clean(spark: SparkSession, warehouse: str | None = None, table: str | None = None) -> None:
+    """Remove superseded rows from one table or all four of a warehouse or, without one, of the database."""
+    tables = [_TABLES[table]] if table else TABLES
+    if warehouse:
+        clean_tables(Warehouse(spark, warehouse), tables)
+    else:
+        for each in tables:
+            clean_database_table(Database.from_environment(spark), each)
+
+
+def unused(spark: SparkSession, warehouse: str) -> None:
+    """Print the folders of a warehouse that its current tables no longer need."""
+    for folder in Warehouse(spark, warehouse).unused_folders():
+        print(folder)
 
 
 def export(spark: SparkSession, warehouse: str, name: str, output: str) -> None:
@@ -135,20 +180,34 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show()
 
 
-COMMANDS = (extract, backfill, land, compact, adopt, transform, resume, quarter, load, clean, export, stream, query)
+COMMANDS = (
+    extract, backfill, catch_up, fetch, import_files, land, compact,
+    adopt, transform, resume, quarter, load, clean, unused, export, stream, query,
+)
 
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _list_queries(name: str | None) -> None:
+    if name:
+        print(inspect.getdoc(_named_query(name)))
+        return
+    for each, function in all_queries().items():
+        print(f"{each:30}{_summary(function)}")
+
+
 def _parser() -> argparse.ArgumentParser:
     """A subcommand per function, with an option for each of its parameters after the session."""
     parser = argparse.ArgumentParser(prog="grantmill", description="Load and analyse patent documents on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    subcommands.add_parser("list", help="Name and describe all queries.").set_defaults(command=None)
+    listing = subcommands.add_parser("list", help="Name all queries, or describe one in full.")
+    listing.add_argument("--name", **_OPTIONS["name"])
+    listing.set_defaults(command=None)
     for command in COMMANDS:
-        subcommand = subcommands.add_parser(command.__name__, help=_summary(command), description=_summary(command))
+        summary = _summary(command)
+        subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subcommand.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             required = parameter.default is inspect.Parameter.empty
@@ -160,14 +219,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
-    if command is None:
-        for name, function in all_queries().items():
-            print(f"{name:30}{_summary(function)}")
-        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("grantmill").setLevel(logging.INFO)
     try:
-        command(spark or build_session(), **options)
+        if command is None:
+            _list_queries(**options)
+        else:
+            command(spark or build_session(), **options)
     except _EXPECTED_FAILURES as error:
         print(f"grantmill: {error}", file=sys.stderr)
         return 1

@@ -9,7 +9,7 @@ from grantmill.functions.lists import distinct_values
 from grantmill.graph.components import both_ways, connected_components
 from grantmill.operators.dedupe import union_all
 from grantmill.operators.releases import grant_date, latest_patents
-from grantmill.operators.skew import heavy_keys_if_large, salted_join
+from grantmill.operators.skew import repeated_join
 from grantmill.schemas import INVENTORS
 from grantmill.scratch import materialize, materialize_counted
 
@@ -34,7 +34,10 @@ def inventors(teams: DataFrame) -> DataFrame:
 
 
 def collaborations(teams: DataFrame) -> DataFrame:
-    """One row per two inventors who share a team. Each patent adds 1 / (team size - 1) to their `strength`."""
+    """One row per two inventors who share a team. Each patent adds 1 / (team size - 1) to their `strength`.
+
+    Pairs are made inside a team's own row, not by a join, so a prolific inventor adds only linear work.
+    """
     pairs = (
         teams.where(F.size("team") > 1)
         .select("*", F.posexplode("team").alias("place", "inventor_b"))
@@ -74,21 +77,24 @@ def distances_from_most_prolific(teams: DataFrame) -> DataFrame:
     """
     teams = materialize(teams.select("team_id", "team", "patents"))
     members = teams.select("team_id", F.explode("team").alias("node"), "patents")
-    hubs = heavy_keys_if_large(members, ["node"])
-    origin = members.groupBy("node").agg(F.sum("patents").alias("patents")).orderBy(F.desc("patents"), "node").limit(1)
+    counts = members.groupBy("node").agg(F.sum("patents").alias("patents"))
+    origin = counts.orderBy(F.desc("patents"), "node").limit(1)
     frontier, found = materialize_counted(origin.selectExpr("node", "0 AS distance", "string(null) AS via"))
 
     frontiers = [frontier]
-    while found:
-        entered = salted_join(members, frontier.select("node"), ["node"], "left_semi", hubs)
-        offers = teams.join(entered.groupBy("team_id").agg(F.min("node").alias("via")), "team_id")
-        known = union_all(frontiers[-2:]).selectExpr("node", "true AS known")
-        reached = (
-            offers.select(F.explode("team").alias("node"), "via").unionByName(known, allowMissingColumns=True)
-            .groupBy("node").agg(F.min("via").alias("via"), F.count("known").alias("known"))
-        )
-        frontier, found = materialize_counted(
-            reached.where("known = 0").select("node", F.lit(len(frontiers)).alias("distance"), "via")
-        )
-        frontiers.append(frontier)
+    with (
+        repeated_join(members.drop("patents"), ["node"]) as teams_of,
+        repeated_join(teams.drop("patents"), ["team_id"]) as members_of,
+    ):
+        while found:
+            entered = teams_of(frontier.select("node")).groupBy("team_id").agg(F.min("node").alias("via"))
+            offers = members_of(entered).select(F.explode("team").alias("node"), "via")
+            known = union_all(frontiers[-2:]).selectExpr("node", "true AS known")
+            reached = offers.unionByName(known, allowMissingColumns=True).groupBy("node").agg(
+                F.min("via").alias("via"), F.count("known").alias("known")
+            )
+            frontier, found = materialize_counted(
+                reached.where("known = 0").select("node", F.lit(len(frontiers)).alias("distance"), "via")
+            )
+            frontiers.append(frontier)
     return inventors(teams).join(union_all(frontiers), "node", "left")

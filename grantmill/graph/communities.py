@@ -7,6 +7,7 @@ nothing is random, so the same network always gives the same communities.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -14,31 +15,42 @@ from pyspark.sql import functions as F
 
 from grantmill.graph.components import final_labels, named_groups, relabel
 from grantmill.operators.skew import heavy_keys_if_large, salted_join
-from grantmill.scratch import materialize
+from grantmill.scratch import discard, materialize
 
 
 def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """`node`, `group` and `size`, ignoring link weights. Merging ends when a pass adds less than `min_gain`."""
-    links, volumes = links.selectExpr("node", "neighbour", "1L AS weight"), nodes.selectExpr("node", "degree AS volume")
-    link_ends, best_so_far = links.count(), None
+    links = links.selectExpr("node", "neighbour", "1L AS weight")
+    volumes = nodes.selectExpr("node", "degree AS volume")
+    link_ends, best_so_far = links.count(), -math.inf
     passes = [nodes.selectExpr("node", "node AS label")]
     while link_ends:
-        hubs = heavy_keys_if_large(links, ["node"])
-        merges = _merges(links, volumes.select("node", "volume"), link_ends, hubs)
-        links = materialize(relabel(links, merges, hubs).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        volumes = materialize(links.groupBy("node").agg(
-            F.sum("weight").alias("volume"), F.expr("sum(if(node = neighbour, weight, 0)) AS inside")
-        ))
-        inside, squares = volumes.selectExpr("sum(inside)", "sum(CAST(volume AS decimal(18)) * volume)").first()
-        modularity = inside / link_ends - int(squares) / link_ends**2
-        if best_so_far is None or modularity > best_so_far:
+        previous, hubs = links, heavy_keys_if_large(links, ["node"])
+        merges = _merges(previous, volumes.select("node", "volume"), link_ends, hubs)
+        merged = relabel(previous, merges, hubs).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        links = materialize(merged)
+        discard(previous)
+        volumes, modularity = _measured(links, link_ends)
+        if modularity > best_so_far:
             passes.append(merges)
-        if best_so_far is not None and modularity <= best_so_far + min_gain:
+        if modularity <= best_so_far + min_gain:
             break
         best_so_far = modularity
     return named_groups(final_labels(passes))
 
 
+def _measured(links: DataFrame, link_ends: int) -> tuple[DataFrame, float]:
+    """From the links between and inside communities: each community's `volume`, and the modularity of them all."""
+    volumes = materialize(
+        links.groupBy("node").agg(
+            F.sum("weight").alias("volume"), F.expr("sum(if(node = neighbour, weight, 0)) AS inside")
+        )
+    )
+    # Decimals add up exactly in any order, so that no rounding can change the pass at which merging ends.
+    inside, squares = volumes.selectExpr("sum(inside)", "sum(CAST(volume AS decimal(18)) * volume)").first()
+    return volumes, inside / link_ends - int(squares) / link_ends**2
+
+
 def _merges(links: DataFrame, volumes: DataFrame, link_ends: int, hubs: Mapping[int, int]) -> DataFrame:
     """The next `label` of each community that has anything to gain. A `volume` counts a community's link ends.
 

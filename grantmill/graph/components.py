@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.skew import heavy_keys_if_large, salted_join
-from grantmill.scratch import materialize, materialize_counted
+from grantmill.scratch import discard, materialize, materialize_counted
 
 
 def both_ways(links: DataFrame, *columns: str) -> DataFrame:
@@ -49,19 +49,24 @@ def named_groups(labels: DataFrame) -> DataFrame:
     return salted_join(labels, groups, ["label"]).drop("label")
 
 
+def _phase_labels(links: DataFrame, hubs: Mapping[int, int], seed: int) -> DataFrame:
+    """For each `node`, as its `label`, the node within two hops whose hash under this seed is smallest."""
+    ends = [F.expr(f"struct(xxhash64({end}, {seed}) AS hash, {end} AS label)") for end in ("node", "neighbour")]
+    one_hop = links.groupBy("neighbour").agg(F.min(F.least(*ends)).alias("best"))
+    two_hops = salted_join(links, one_hop, ["neighbour"], heavy=hubs).groupBy("node").agg(F.min("best").alias("best"))
+    return materialize(two_hops.select("node", "best.label"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node`, `group` and `size` for every end of the links. A lone node is given as a link to itself."""
-    links, phases = materialize(both_ways(links).distinct()), []
-    while True:
-        hubs = heavy_keys_if_large(links, ["node"])
-        ends = [F.struct(F.xxhash64(end, F.lit(len(phases))).alias("hash"), F.col(end).alias("label")) for end in links.columns]
-        one_hop = links.groupBy("neighbour").agg(F.min(F.least(*ends)).alias("best"))
-        two_hops = salted_join(links, one_hop, ["neighbour"], heavy=hubs).groupBy("node").agg(F.min("best").alias("best"))
-        phases.append(materialize(two_hops.select("node", "best.label")))
-        contracted = relabel(links, phases[-1], hubs).where("node != neighbour")
+    links, phases, remaining = materialize(both_ways(links).distinct()), [], True
+    while remaining:
+        previous, hubs = links, heavy_keys_if_large(links, ["node"])
+        phases.append(_phase_labels(previous, hubs, seed=len(phases)))
+        contracted = relabel(previous, phases[-1], hubs).where("node != neighbour")
         links, remaining = materialize_counted(contracted.distinct())
-        if not remaining:
-            return named_groups(final_labels(phases))
+        discard(previous)
+    return named_groups(final_labels(phases))
 
 
 def components_by_shared_key(tagged: DataFrame) -> DataFrame:

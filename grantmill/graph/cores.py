@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.operators.skew import heavy_keys_if_large, salted_join
-from grantmill.scratch import materialize_counted
+from grantmill.operators.skew import repeated_join
+from grantmill.scratch import discard, materialize_counted
 
 # The h-index of a tally of (level, count) entries. Going from the highest level down and, within a level, taking
 # withdrawals first, the running count is never too high.
@@ -29,20 +29,23 @@ def core_numbers(nodes: DataFrame, links: DataFrame) -> DataFrame:
     the old value and add the new. The tally counts by value, and n different degrees take about n^2 / 4 links,
     so even a hub's tally is short.
     """
-    hubs = heavy_keys_if_large(links, ["node"])
     state = nodes.selectExpr(
         "node", "degree", "degree AS core", "bigint(null) AS was",
         "CAST(array() AS array<struct<level bigint, count bigint>>) AS tally",
     )
     fell, pending = ~F.col("core").eqNullSafe(F.col("was")), True
-    while pending:
-        sent = salted_join(links, state.where(fell).select("node", "core", "was"), ["node"], heavy=hubs)
-        news = (
-            sent.selectExpr("neighbour AS node", "stack(2, core, 1, was, -1) AS (level, count)").dropna()
-            .groupBy("node", "level").agg(F.sum("count").alias("count"))
-            .groupBy("node").agg(F.collect_list(F.struct("level", "count")).alias("news"))
-        )
-        told = state.join(news, "node", "left").withColumn("tally", F.expr("coalesce(tally || news, tally)"))
-        lowered = told.selectExpr("node", "degree", f"if(news IS NULL, core, {_H_INDEX}) AS core", "core AS was", "tally")
-        state, pending = materialize_counted(lowered, fell)
+    with repeated_join(links.select("node", "neighbour"), ["node"]) as along_links:
+        while pending:
+            previous, sent = state, along_links(state.where(fell).select("node", "core", "was"))
+            state, pending = materialize_counted(_lowered(previous, sent), fell)
+            discard(previous)
     return state.selectExpr("node", "int(core) AS core", "degree")
+
+
+def _lowered(state: DataFrame, sent: DataFrame) -> DataFrame:
+    """The next state, once each `neighbour` has heard that a bound that `was` one value is now `core`."""
+    changes = sent.selectExpr("neighbour AS node", "stack(2, core, 1, was, -1) AS (level, count)").dropna()
+    by_level = changes.groupBy("node", "level").agg(F.sum("count").alias("count")).where("count != 0")
+    news = by_level.groupBy("node").agg(F.collect_list(F.struct("level", "count")).alias("news"))
+    told = state.join(news, "node", "left").withColumn("tally", F.expr("coalesce(tally || news, tally)"))
+    return told.selectExpr("node", "degree", f"if(news IS NULL, core, {_H_INDEX}) AS core", "core AS was", "tally")

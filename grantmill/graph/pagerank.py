@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.operators.skew import heavy_keys_if_large, salted_join
-from grantmill.scratch import materialize
+from grantmill.operators.skew import repeated_join
+from grantmill.scratch import discard, materialize
 
-# The steps of one plan share a single shuffle of the links; a lost executor costs at most this many steps.
+# Scores are written after this many steps, which keeps plans short and bounds what a lost executor costs.
 _STEPS_PER_PLAN = 5
 
 
@@ -19,19 +19,21 @@ def pagerank(nodes: DataFrame, links: DataFrame, steps: int = 20, damping: float
     score, which is followed as one number instead of being summed over the cluster in every step.
     """
     total, lone = nodes.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
-    hubs = heavy_keys_if_large(links, ["node"])
-    shares = materialize(
-        salted_join(links, nodes, ["node"], heavy=hubs).selectExpr("node", "neighbour", "weight / total_weight AS share")
-    )
-
     equal_share = lone_score = 1 / max(total, 1)
-    scores = nodes.select("node", F.lit(equal_share).alias("score"))
-    for step in range(steps):
-        if step and step % _STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
-        lone_score = equal_share * (1 - damping + damping * lone * lone_score)
-        flows = salted_join(shares, scores, ["node"], heavy=hubs)
-        scores = flows.groupBy(F.col("neighbour").alias("node")).agg(
-            (lone_score + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-        )
-    return nodes.join(scores, "node", "left").select("node", F.coalesce("score", F.lit(lone_score)).alias("score"), "degree")
+    scores = last_written = nodes.select("node", F.lit(equal_share).alias("score"), "total_weight")
+
+    with repeated_join(links, ["node"]) as along_links:
+        for step in range(1, steps + 1):
+            lone_score = equal_share * (1 - damping + damping * lone * lone_score)
+            # Links run both ways, so the weights that arrive at a node add up to those that leave it.
+            scores = along_links(scores).groupBy(F.col("neighbour").alias("node")).agg(
+                (lone_score + damping * F.expr("sum(score * weight / total_weight)")).alias("score"),
+                F.sum("weight").alias("total_weight"),
+            )
+            if step % _STEPS_PER_PLAN == 0 or step == steps:
+                scores = materialize(scores)
+                discard(last_written)
+                last_written = scores
+
+    scored = nodes.join(scores, "node", "left")
+    return scored.select("node", F.coalesce("score", F.lit(lone_score)).alias("score"), "degree")

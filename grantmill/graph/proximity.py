@@ -26,6 +26,7 @@ _HALVES = list(itertools.product((0, 1), repeat=3))
 
 
 def _per_axis(template: str) -> Column:
+    """A struct of `x`, `y` and `z`, each from the SQL `template` with its own name in place of ``{axis}``."""
     return F.expr(f"struct({', '.join(f'{template.format(axis=axis)} AS {axis}' for axis in _AXES)})")
 
 
@@ -37,6 +38,7 @@ def _shifted(rows: DataFrame, name: str, origin: str, steps: list[tuple[int, ...
 
 
 def _side(frame: DataFrame, suffix: str) -> DataFrame:
+    """The frame with a suffix on every column name, so that it can be one side of a pair."""
     return frame.toDF(*[f"{name}_{suffix}" for name in frame.columns])
 
 
@@ -66,11 +68,12 @@ def regions(places: DataFrame, km: float, max_comparisons: int = 10_000) -> Data
     asked = _shifted(cubes.selectExpr("cube AS cube_a"), "cube_b", "cube_a", _NEARBY)
     asked = asked.withColumn("pair", F.struct("cube_a", "cube_b"))
     gap = _per_axis("greatest(0D, low_a.{axis} - high_b.{axis}, low_b.{axis} - high_a.{axis})")
+    within_reach = great_circle_km(gap, _per_axis("0D")) <= km
     proven = great_circle_km(F.col("witness_a.at"), F.col("witness_b.at")) <= km
     crowded = F.col("places_a") > max_comparisons / F.col("places_b")
     while True:
         both = asked.join(_side(cubes, "a"), "cube_a").join(_side(cubes, "b"), "cube_b")
-        possible, undecided = materialize_counted(both.where(great_circle_km(gap, _per_axis("0D")) <= km), ~proven & crowded)
+        possible, undecided = materialize_counted(both.where(within_reach), ~proven & crowded)
 
         compared = possible.where(~proven & ~crowded).select("pair", "cube_a", "cube_b")
         for suffix in "ab":

@@ -1,4 +1,7 @@
-"""The network analyses as queries over a data folder."""
+"""The network analyses as queries over a data folder.
+
+In the collaboration network, two inventor ids are linked if the latest release of some patent lists both.
+"""
 
 from __future__ import annotations
 
@@ -20,46 +23,78 @@ def _network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def coinventor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the collaboration network: who invented with whom, how often, how closely and when."""
+    """List the links of the collaboration network.
+
+    One row per two inventors, with their shared patents and the first and last date. `strength` counts a patent for
+    less the larger its team is.
+    """
     return coinventors.collaborations(_teams(spark, data_dir))
 
 
 def coinventor_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the inventors into networks that are joined by any chain of shared patents."""
+    """Find the connected components of the collaboration network.
+
+    One row per inventor. A component is named after its smallest id, and a lone inventor is one of size 1.
+    """
     components = coinventors.inventor_components(_teams(spark, data_dir))
     return components.toDF("inventor_id", "component_id", "component_size")
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each inventor's degrees of separation from the most prolific one, with the next step of a shortest path."""
+    """Count the links from the inventor with the most patents to everybody else.
+
+    One row per inventor. `via` is the next inventor on a shortest way back; both it and `distance` are null if there
+    is no way.
+    """
     return coinventors.distances_from_most_prolific(_teams(spark, data_dir)).toDF("inventor_id", "distance", "via")
 
 
 def inventor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank inventors by their influence in the collaboration network."""
+    """Score how central each inventor is, by twenty steps of PageRank with links weighted by shared patents.
+
+    One row per inventor, with the number of `collaborators`. The scores add up to 1.
+    """
     return pagerank(*_network(spark, data_dir)).toDF("inventor_id", "score", "collaborators")
 
 
 def coinventor_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how deep each inventor sits in a tightly knit circle of collaborators."""
+    """Separate the dense heart of the collaboration network from its fringe.
+
+    One row per inventor. `core_number` is the greatest k such that they belong to a set of inventors who all have k
+    collaborators within it.
+    """
     return core_numbers(*_network(spark, data_dir)).toDF("inventor_id", "core_number", "collaborators")
 
 
 def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover research groups: inventors who work far more with each other than with outsiders."""
+    """Divide the collaboration network into research groups of high modularity.
+
+    One row per inventor. A community is connected and named after its smallest id, and reruns give the same ones.
+    """
     return communities(*_network(spark, data_dir)).toDF("inventor_id", "community_id", "community_size")
 
 
 def assignee_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge assignee ids that share a name, through spelling variants and renames, into one organisation."""
+    """Link the assignee ids that stand for one organisation.
+
+    Ids are linked if any releases give them the same name, apart from case, punctuation and legal form. One row per
+    id, with the smallest id and the size of its group.
+    """
     return entities.assignee_name_groups(read_releases(spark, data_dir))
 
 
 def invention_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join neighbouring inventor towns into regions, regardless of borders, and count each region's patents."""
+    """Map clusters of inventive activity, by chaining towns that lie within 25 km of each other.
+
+    One row per inventor town, with its region and that region's numbers of towns and distinct patents.
+    """
     return entities.invention_regions(read_releases(spark, data_dir))
 
 
 def disambiguate_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which inventor mentions are one person, joining split ids and placing mentions without an id."""
+    """Resolve inventor mentions to people, although a person may have several ids and a mention none.
+
+    One row per mention, with its `person_id` and whether its id was `kept` or `merged`, or it had none and was
+    `placed` or left `unplaced`.
+    """
     return entities.disambiguate_inventors(read_releases(spark, data_dir))

@@ -1,0 +1,50 @@
+"""Weighted min-hashing, which puts texts with similar word weights in the same buckets.
+
+In one draw, every word of a text starts an exponential clock that is seeded by the word and runs as fast as its
+squared weight; the word whose clock rings first is picked (Moulton and Jiang, "Maximally Consistent Sampling and the
+Jaccard Index of Probability Distributions"). Two texts pick the same word about as often as their cosine squared.
+A band is a few draws, and texts that agree on a whole band share its bucket.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def band_shape(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands, and of draws in each, that miss a pair at the `threshold` only at the `miss_rate`.
+
+    A larger corpus gets longer bands, which keep chance collisions rare, and more of them.
+    """
+    draws = max(3, int(math.log10(max(texts, 1)) + 4) // 2)
+    collision = min(threshold ** (2 * draws), 1 - miss_rate)
+    return math.ceil(math.log(miss_rate) / math.log(1 - collision)), draws
+
+
+def band_buckets(vector: str, bands: int, draws: int) -> Column:
+    """One bucket number per band, for a non-empty map from word to positive weight."""
+
+    @F.arrow_udf("array<bigint>")
+    def buckets_of(word_hashes: pa.Array, weights: pa.Array) -> pa.Array:
+        lengths = word_hashes.value_lengths().to_numpy()
+        text_starts = np.cumsum(lengths) - lengths
+        vocabulary, word = np.unique(word_hashes.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        slowness = (weights.flatten().to_numpy() ** -2).astype(np.float32)
+
+        buckets = np.zeros((len(lengths), bands), np.uint64)
+        for draw, seed in enumerate(pd.util.hash_array(np.arange(bands * draws))):
+            noise = pd.util.hash_array(vocabulary ^ seed)
+            waits = np.abs(np.log((noise + 0.5) / 2.0**64)).astype(np.float32)[word] * slowness
+            # Positive floats sort like their bits, so one minimum finds both the shortest wait and its word.
+            picked = np.minimum.reduceat(waits.view(np.int32).astype(np.int64) << 32 | word, text_starts) & 0xFFFFFFFF
+            buckets[:, draw // draws] += noise[picked]
+        offsets = pa.array(np.arange(0, buckets.size + 1, bands), pa.int32())
+        return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
+
+    return buckets_of(F.transform(F.map_keys(vector), lambda word: F.xxhash64(word)), F.map_values(vector))

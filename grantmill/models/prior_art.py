@@ -1,25 +1,31 @@
 """Earlier patents on closely related subject matter, by the cosine of TF-IDF vectors of title and abstract.
 
-Candidates come from weighted min-hashing (Moulton and Jiang, "Maximally Consistent Sampling and the Jaccard Index
-of Probability Distributions") and are then scored exactly: a returned pair is always right, and a few near the
-threshold may be missed. Patents with the same words are searched as one text, however many there are.
+Candidates are the texts that share a min-hash bucket, and are then scored exactly: a returned pair is always right,
+and a few near the threshold may be missed. The work stays linear when one text is very common:
+
+- Patents with the same words are searched as one text, however many there are.
+- A bucket crowded with near copies is split into blocks, by the buckets its texts have in another band. The texts
+  that turn out the best matches in their own blocks are then compared with the whole crowd.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import words
+from grantmill.models.minhash import band_buckets, band_shape
 from grantmill.operators.dedupe import top_per_key
+from grantmill.operators.ordered import with_position
 from grantmill.operators.releases import dated_patents
-from grantmill.operators.skew import heavy_keys, salted_join
+from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
+from grantmill.session import shuffle_partitions
 
-# The work in a bucket grows with the square of its size, so buckets are split much earlier than join keys.
-_TEXTS_PER_SPLIT = 300
+# A bucket of more texts than this is a crowd.
+_CROWD_SIZE = 100
+_BLOCK_SIZE = 16
+_FAVOURITES_PER_CROWD = 48
 
 
 def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3, miss_rate: float = 0.1) -> DataFrame:
@@ -27,27 +33,29 @@ def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3,
 
     `miss_rate` is about the chance of overlooking a pair right at the threshold. It falls fast for closer pairs.
     """
-    dated = dated_patents(releases, F.array_join(F.sort_array(words("patent_title", "patent_abstract")), " ").alias("bag"))
-    patents, total = materialize_counted(dated.withColumn("text", F.substring(F.unhex(F.sha2("bag", 256)), 1, 16)))
+    bag = F.array_join(F.sort_array(words("patent_title", "patent_abstract")), " ").alias("bag")
+    text_id = F.substring(F.unhex(F.sha2("bag", 256)), 1, 16)
+    patents, total = materialize_counted(dated_patents(releases, bag).withColumn("text", text_id))
     vectors, texts = _unit_vectors(patents, total)
-    pairs = _similar_texts(vectors, threshold, *band_shape(texts, threshold, miss_rate))
-    same_text = vectors.selectExpr("text", "text AS other", "1D AS similarity")
-    related = pairs.selectExpr("stack(2, text, other, other, text) AS (text, other)", "similarity").unionByName(same_text)
-    return _best_earlier(patents.select("patent_number", "grant_date", "text"), related, per_patent)
+    dated = patents.select("patent_number", "grant_date", "text")
+    copies = _first_copies(dated, per_patent)
 
+    buckets, crowds = _split_crowds(_buckets(vectors, *band_shape(texts, threshold, miss_rate)))
+    collisions = buckets.join(buckets.toDF("other", "bucket").hint("merge"), "bucket").where("text < other")
+    similar = _similar(collisions, vectors, threshold)
+    if crowds is not None:
+        further = _similar(_with_favourites(crowds, _best_earlier(similar, copies, per_patent)), vectors, threshold)
+        similar = similar.unionByName(further).dropDuplicates(["text", "other"])
 
-def band_shape(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each. Longer bands keep chance collisions rare in a larger corpus."""
-    hashes = max(3, int(math.log10(max(texts, 1)) + 3) // 2)
-    # Two texts at the threshold agree on one hash about as often as the threshold squared.
-    collision = min(threshold ** (2 * hashes), 1 - miss_rate)
-    return math.ceil(math.log(miss_rate) / math.log(1 - collision)), hashes
+    same_text = vectors.selectExpr("text", "text AS other", "1D AS similarity")
+    best = _best_earlier(similar.unionByName(same_text), copies, per_patent)
+    return salted_join(dated, best, ["text", "grant_date"]).select("patent_number", "prior_number", "similarity")
 
 
 def _unit_vectors(patents: DataFrame, total: int) -> tuple[DataFrame, int]:
     """One map from word to weight, of length 1, per distinct `text` that has any weight; and their number."""
-    texts = patents.groupBy("text", "bag").agg(F.count("*").alias("copies"))
-    each_word = texts.where("bag != ''").select("text", "copies", F.explode(F.split("bag", " ")).alias("word"))
+    texts = patents.groupBy("text", "bag").agg(F.count("*").alias("copies")).where("bag != ''")
+    each_word = texts.select("text", "copies", F.explode(F.split("bag", " ")).alias("word"))
     uses = materialize(each_word.groupBy("text", "copies", "word").count())
     rarity = materialize(uses.groupBy("word").agg(F.log(total / F.sum("copies")).alias("idf")).where("idf > 0"))
     weights = salted_join(uses, rarity, ["word"]).selectExpr("text", "word", "count * idf AS weight")
@@ -55,52 +63,74 @@ def _unit_vectors(patents: DataFrame, total: int) -> tuple[DataFrame, int]:
         F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("vector"),
         F.expr("sqrt(sum(weight * weight)) AS norm"),
     )
-    return materialize_counted(vectors.selectExpr("text", "transform_values(vector, (word, weight) -> weight / norm) AS vector"))
-
-
-def _similar_texts(vectors: DataFrame, threshold: float, bands: int, hashes: int) -> DataFrame:
-    """`text`, a greater `other`, and their `similarity`, for the texts that share a bucket and reach the threshold."""
-    # Every word draws an exponential clock from its hash, sped up by its squared weight. The first to ring is picked.
-    picks = [
-        f"min_by(seed, -ln((shiftrightunsigned(xxhash64(seed, {index}), 11) + 0.5D) / {2**53}D) / (weight * weight))"
-        for index in range(hashes)
-    ]
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = materialize(
-        vectors.repartition(partitions, "text")
-        .selectExpr("text", "explode(vector) AS (word, weight)")
-        .selectExpr("text", "weight", "xxhash64(word) AS word", f"explode(sequence(1, {bands})) AS band")
-        .withColumn("seed", F.xxhash64("word", "band"))
-        .groupBy("text", "band").agg(F.expr(f"xxhash64({', '.join(picks)}) AS bucket"))
-        .drop("band")
-    )
-    crowded = heavy_keys(buckets, ["bucket"], _TEXTS_PER_SPLIT)
-    collisions = salted_join(buckets, buckets.toDF("other", "bucket").hint("merge"), ["bucket"], heavy=crowded)
-    candidates = materialize(collisions.where("text < other").select("text", "other").distinct())
-
-    both = salted_join(salted_join(candidates, vectors, ["text"]), vectors.toDF("other", "theirs"), ["other"], heavy=candidates)
+    unit_vector = F.transform_values("vector", lambda _, weight: weight / F.col("norm"))
+    return materialize_counted(vectors.select("text", unit_vector.alias("vector")))
+
+
+def _buckets(vectors: DataFrame, bands: int, draws: int) -> DataFrame:
+    """One row per `text` and band, with its `bucket` there and its `next_bucket`, that of the following band."""
+    signatures = materialize(vectors.select("text", band_buckets("vector", bands, draws).alias("buckets")))
+    banded = signatures.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    return banded.selectExpr("text", "bucket", f"buckets[(band + 1) % {bands}] AS next_bucket")
+
+
+def _split_crowds(buckets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(`text`, `bucket`) with each crowd cut into small buckets; and the members of the crowds, if there are any."""
+    sizes = buckets.groupBy("bucket").count()
+    crowded, found = materialize_counted(sizes.where(F.col("count") > _CROWD_SIZE).select("bucket"))
+    if not found:
+        return buckets.select("text", "bucket"), None
+
+    # The lot breaks ties differently in each band, so that a text meets new neighbours each time.
+    members = salted_join(buckets, crowded, ["bucket"], "left_semi").withColumn("lot", F.xxhash64("text", "bucket"))
+    crowds = with_position(members, ["bucket"], ["next_bucket", "lot", "text"], "place")
+    blocks = crowds.selectExpr("text", f"xxhash64(bucket, place div {_BLOCK_SIZE}) AS bucket")
+    roomy = salted_join(buckets.select("text", "bucket"), crowded, ["bucket"], "left_anti")
+    return materialize(blocks.unionByName(roomy)), crowds.select("text", "bucket")
+
+
+def _with_favourites(crowds: DataFrame, best: DataFrame) -> DataFrame:
+    """Pairs of each member of a crowd with the members that are most often among the `best` matches so far."""
+    votes = best.groupBy("other").count()
+    voted = crowds.withColumnRenamed("text", "other").join(votes, "other")
+    favourites = top_per_key(voted, ["bucket"], [F.desc("count"), "other"], _FAVOURITES_PER_CROWD, "rank")
+    pairs = salted_join(crowds, materialize(favourites), ["bucket"]).where("text != other")
+    return pairs.selectExpr("least(text, other) AS text", "greatest(text, other) AS other")
+
+
+def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Those pairs of a `text` and a greater `other` that reach the threshold, both ways, with their `similarity`."""
+    partitions = shuffle_partitions(pairs.sparkSession)
+    candidates = materialize(pairs.select("text", "other").repartition(partitions, "text", "other").distinct())
+    ours = salted_join(candidates, vectors, ["text"])
+    both = salted_join(ours, vectors.toDF("other", "theirs"), ["other"], heavy=candidates)
     products = "map_values(map_zip_with(vector, theirs, (word, a, b) -> coalesce(a * b, 0D)))"
+    cosine = F.expr(f"least(aggregate({products}, 0D, (a, b) -> a + b), 1D)")
     # The generator keeps the filter from being moved into the join, where the sum would be worked out twice.
-    scored = both.selectExpr("text", "other", f"explode(array(aggregate({products}, 0D, (a, b) -> a + b))) AS similarity")
-    return materialize(scored.where(F.col("similarity") >= threshold).withColumn("similarity", F.expr("least(similarity, 1D)")))
+    scored = both.select("text", "other", F.explode(F.array(cosine)).alias("similarity"))
+    return materialize(scored.where(F.col("similarity") >= threshold)).selectExpr(
+        "stack(2, text, other, other, text) AS (text, other)", "similarity"
+    )
 
 
-def _best_earlier(patents: DataFrame, related: DataFrame, count: int) -> DataFrame:
-    """Turn related texts into the `count` best earlier patents of each patent, smallest number first on ties.
+def _first_copies(patents: DataFrame, count: int) -> DataFrame:
+    """The `copies` of each text that can be part of any answer: the `count` smallest numbers of each grant date.
 
-    Copies of a text with one date have the same answer, and only `count` of them can be part of any answer.
-    So a text's copies shrink to a list that the calendar bounds.
+    So the calendar bounds the length of the list, however many patents have the text.
     """
-    copies = materialize(
-        top_per_key(patents, ["text", "grant_date"], ["patent_number"], count, "rank")
-        .groupBy("text").agg(F.sort_array(F.collect_list(F.struct("patent_number", "grant_date"))).alias("copies"))
-    )
-    asking = salted_join(related, copies.selectExpr("text", "array_distinct(copies.grant_date) AS dates"), ["text"])
+    firsts = top_per_key(patents, ["text", "grant_date"], ["patent_number"], count, "rank")
+    copies = F.sort_array(F.collect_list(F.struct("patent_number", "grant_date")))
+    return materialize(firsts.groupBy("text").agg(copies.alias("copies")))
+
+
+def _best_earlier(similar: DataFrame, copies: DataFrame, count: int) -> DataFrame:
+    """For each text and grant date, the `count` best earlier patents, smallest number first on ties."""
+    asking = salted_join(similar, copies.selectExpr("text", "array_distinct(copies.grant_date) AS dates"), ["text"])
+    earlier = F.slice(F.filter("copies", lambda copy: copy["grant_date"] < F.col("grant_date")), 1, count)
     offers = (
-        salted_join(asking, copies.toDF("other", "copies"), ["other"], heavy=related)
+        salted_join(asking, copies.toDF("other", "copies"), ["other"], heavy=similar)
         .withColumn("grant_date", F.explode("dates"))
-        .withColumn("prior", F.expr(f"explode(slice(filter(copies, copy -> copy.grant_date < grant_date), 1, {count}))"))
-        .selectExpr("text", "grant_date", "prior.patent_number AS prior_number", "similarity")
+        .select("text", "grant_date", "other", "similarity", F.explode(earlier["patent_number"]).alias("prior_number"))
     )
-    best = top_per_key(offers, ["text", "grant_date"], [F.round("similarity", 12).desc(), "prior_number"], count, "rank")
-    return salted_join(patents, best, ["text", "grant_date"]).select("patent_number", "prior_number", "similarity")
+    best_first = [F.round("similarity", 12).desc(), "prior_number"]
+    return top_per_key(offers, ["text", "grant_date"], best_first, count, "rank")

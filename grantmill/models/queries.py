@@ -1,4 +1,8 @@
-"""The models as queries over a data folder. Each saves its model to working storage and scores with the saved copy."""
+"""The models as queries over a data folder.
+
+A model that predicts learns only from the patents granted before `cutoff`. It is saved to working storage, and the
+saved copy does the scoring.
+"""
 
 from __future__ import annotations
 
@@ -23,27 +27,43 @@ def _train_and_score(spark: SparkSession, data_dir: str, predictor: predict.Pred
 
 
 def predict_cpc_section(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Suggest a technology section for new patents from their title and abstract."""
+    """Classify patents into technology sections by their wording, with naive Bayes.
+
+    One row per patent granted from `cutoff` on, with the section of its first listed class and the predicted one.
+    """
     return _train_and_score(spark, data_dir, predict.SECTION, cutoff)
 
 
 def predict_processing_time(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Predict the days from filing to grant from a patent's kind, classes, claims and citations made."""
+    """Estimate how many days an application takes, by regression on its type, section, claims, citations and team.
+
+    One row per patent granted from `cutoff` on, with the actual and the predicted days.
+    """
     return _train_and_score(spark, data_dir, predict.PROCESSING_TIME, cutoff)
 
 
 def predict_highly_cited(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Score new patents by their chance of being cited at least ten times."""
+    """Pick out likely landmark patents, by logistic regression on what is known at grant.
+
+    One row per patent granted from `cutoff` on, with whether it has ten citations and the `probability` of that.
+    """
     return _train_and_score(spark, data_dir, predict.HIGHLY_CITED, cutoff)
 
 
 def cluster_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort assignees into eight segments by the technology mix of their portfolios."""
+    """Segment the assignees by how their patents divide among the sections, with k-means.
+
+    One row per assignee with five or more classified patents, with its `segment` from 0 to 7 and its `distance` from
+    the segment's mean.
+    """
     return assignee_segments(read_releases(spark, data_dir))
 
 
 def recommend_cpc_groups(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Predict the five technology groups that each assignee is most likely to enter next."""
+    """Suggest where each assignee may expand, from the technology groups that go with those it already uses.
+
+    Five rows per assignee, best first, each a group that it had not used before `cutoff`.
+    """
     holdings = recommend.holdings_before(read_releases(spark, data_dir), cutoff)
     model = Warehouse(spark, new_path(spark, "model"))
     recommend.train(holdings, model)
@@ -51,12 +71,19 @@ def recommend_cpc_groups(spark: SparkSession, data_dir: str, cutoff: date = TRAI
 
 
 def abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn themes from the abstracts, across the official classes, and give each patent its mix of them."""
+    """Map what patents are about without using their classes, by a topic model of the abstracts.
+
+    One row per patent, with its `mix` of twelve topics, and its main topic with that topic's leading words.
+    """
     documents, folder = topics.abstracts(read_releases(spark, data_dir)), new_path(spark, "model")
     topics.train(documents, folder)
     return topics.describe(documents, folder)
 
 
 def prior_art_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each patent up to three earlier ones on closely related subject matter."""
+    """Point an examiner to the three earlier patents whose wording is closest to each patent's.
+
+    One row per patent and candidate with a TF-IDF cosine of 0.7 or more. Similarities are exact; the search is
+    approximate, and misses a few pairs in a hundred.
+    """
     return prior_art(read_releases(spark, data_dir))

@@ -18,6 +18,7 @@ from grantmill.operators.releases import dated_patents
 from grantmill.operators.skew import salted_join
 from grantmill.schemas import ASSIGNEES, CPCS
 from grantmill.scratch import materialize
+from grantmill.session import shuffle_partitions
 from grantmill.sources.warehouse import Warehouse
 
 LEADS, POPULARITY = "group_leads", "group_popularity"
@@ -39,14 +40,17 @@ def train(holdings: DataFrame, model: Warehouse) -> None:
     """Publish the model. A group leads to another as often as one is the main group of a patent with the other."""
     counts = materialize(holdings.select(F.explode("groups").alias("group_id")).groupBy("group_id").count())
     ranked = with_position(counts.withColumn("rarity", -F.col("count")), [], ["rarity", "group_id"], "place")
-    popularity = ranked.select("group_id", "place", (F.col("count") / counts.select(F.sum("count")).scalar()).alias("share"))
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    popularity = ranked.select("group_id", "place", share.alias("share"))
 
     together = (
         holdings.selectExpr("groups[0] AS main", "explode(slice(groups, 2, size(groups))) AS further")
         .selectExpr("stack(2, main, further, further, main) AS (group_id, suggestion)")
-        .groupBy("group_id", "suggestion").agg(F.count("*").alias("shared"))
+        .groupBy("group_id", "suggestion")
+        .agg(F.count("*").alias("shared"))
     )
-    leads = together.join(counts, "group_id").selectExpr("group_id", "suggestion", f"shared / (count + {_DOUBT}) AS strength")
+    strength = F.col("shared") / (F.col("count") + _DOUBT)
+    leads = together.join(counts, "group_id").select("group_id", "suggestion", strength.alias("strength"))
     model.publish(model.stage_all({LEADS: leads, POPULARITY: popularity}))
 
 
@@ -56,19 +60,25 @@ def suggest(holdings: DataFrame, model: Warehouse, count: int = 5) -> DataFrame:
     Popularity counts for as many of the most popular groups as the assignee uses, plus `count`. These always
     include `count` unused ones, so nobody is compared with every group.
     """
-    uses = materialize(
-        holdings.withColumn("assignee_id", F.explode("holders")).withColumn("group_id", F.explode("groups"))
-        .groupBy("assignee_id", "group_id").count()
-    )
+    cells = holdings.withColumn("assignee_id", F.explode("holders")).withColumn("group_id", F.explode("groups"))
+    uses = materialize(cells.groupBy("assignee_id", "group_id").count())
     sizes = uses.groupBy("assignee_id").agg(F.count("*").alias("groups"), F.sum("count").alias("total"))
 
-    led_to = salted_join(uses.join(sizes, "assignee_id"), model.read(LEADS), ["group_id"], heavy=uses)
-    popular = salted_join(sizes.withColumn("place", F.expr(f"explode(sequence(0L, groups + {count - 1}))")), model.read(POPULARITY), ["place"])
+    # The join with the leads multiplies the rows, so they are spread first, however few bytes they are now.
+    spread = uses.repartition(shuffle_partitions(uses.sparkSession), "assignee_id").join(sizes, "assignee_id")
+    led_to = salted_join(spread, model.read(LEADS), ["group_id"], heavy=uses)
+    places = sizes.withColumn("place", F.expr(f"explode(sequence(0L, groups + {count - 1}))"))
+    popular = salted_join(places, model.read(POPULARITY), ["place"])
     evidence = union_all([
-        led_to.selectExpr("assignee_id", "suggestion AS group_id", "strength * count / total AS score", "false AS used"),
-        popular.selectExpr("assignee_id", "group_id", f"share * {_POPULARITY_WEIGHT}D AS score", "false AS used"),
-        uses.selectExpr("assignee_id", "group_id", "0D AS score", "true AS used"),
+        led_to.selectExpr("assignee_id", "suggestion", "strength * count / total AS score", "false AS used"),
+        popular.selectExpr(
+            "assignee_id", "group_id AS suggestion", f"share * {_POPULARITY_WEIGHT}D AS score", "false AS used"
+        ),
+        uses.selectExpr("assignee_id", "group_id AS suggestion", "0D AS score", "true AS used"),
     ])
-    scored = evidence.groupBy("assignee_id", "group_id").agg(F.round(F.sum("score"), 12).alias("score"), F.bool_or("used").alias("used"))
-    best = top_per_key(scored.where("NOT used"), ["assignee_id"], [F.desc("score"), "group_id"], count, "suggestion_rank")
+    scored = evidence.groupBy("assignee_id", F.col("suggestion").alias("group_id")).agg(
+        F.round(F.sum("score"), 12).alias("score"), F.bool_or("used").alias("used")
+    )
+    best_first = [F.desc("score"), "group_id"]
+    best = top_per_key(scored.where("NOT used"), ["assignee_id"], best_first, count, "suggestion_rank")
     return best.select("assignee_id", "suggestion_rank", "group_id", "score")

@@ -1,37 +1,32 @@
-"""An equi-join that spreads its heaviest keys over many tasks.
+"""Equi-joins that spread their heaviest keys over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is not so when
-one side is an aggregate or a deduplicated table. `salted_join` does not depend on the shape of the plan.
+one side is an aggregate or a deduplicated table. The joins here do not depend on the shape of the plan: the rows
+of a heavy key are dealt into pieces, and the key's rows on the other side are copied to each piece.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.session import literal_rows
+from grantmill.session import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SPLIT = 10_000
-# Bounds what is collected and broadcast. A key outside the heaviest thousand holds under 0.1% of the rows.
+# Bounds what is collected. A key outside the heaviest thousand holds under 0.1% of the rows, and is joined unsplit.
 MAX_HEAVY_KEYS = 1_000
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int | None = None) -> dict[int, int]:
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that is too heavy for one task, the number of pieces to cut it into."""
-    rows_per_split = rows_per_split or ROWS_PER_SPLIT
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    heaviest = counts.where(F.col("count") > rows_per_split).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key_hash: min(math.ceil(count / rows_per_split), most_pieces) for key_hash, count in heaviest}
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimiser's size for `rows` is within the session's limit, so that it will broadcast them itself."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    heaviest = counts.where(F.col("count") > ROWS_PER_SPLIT).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
+    most_pieces = 4 * shuffle_partitions(rows.sparkSession)
+    return {key_hash: min(math.ceil(count / ROWS_PER_SPLIT), most_pieces) for key_hash, count in heaviest}
 
 
 def heavy_keys_if_large(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -39,18 +34,37 @@ def heavy_keys_if_large(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {} if fits_broadcast(rows) else heavy_keys(rows, keys)
 
 
+def _piece_count(keys: Sequence[str], heavy: Mapping[int, int]) -> Column:
+    """The number of pieces of a row's key. A map is searched from the front, so light keys are ruled out first."""
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hashes = ", ".join(f"{value}L" for value in heavy)
+    entries = ", ".join(f"{value}L, {pieces}" for value, pieces in heavy.items())
+    return F.expr(f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)")
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], heavy: Mapping[int, int]) -> DataFrame:
+    """Give each row one `_piece`, by a hash of its values so that a retried task deals the same way."""
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    return rows.withColumn("_piece", F.pmod(F.hash(*hashable), _piece_count(keys, heavy)))
+
+
+def _copy(rows: DataFrame, keys: Sequence[str], heavy: Mapping[int, int]) -> DataFrame:
+    """Repeat each row for every `_piece` of its key."""
+    return rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), _piece_count(keys, heavy) - 1)))
+
+
 def salted_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner",
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
     heavy: Mapping[int, int] | DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as `skewed.join(other, keys, how)`, for an inner, left, semi or anti join.
 
-    The rows of a heavy key are dealt into pieces by a hash of their values, so a retried task deals them the
-    same way, and the key's rows in `other` are copied to each piece. Key types must be equal on both sides.
-
-    Finding the heavy keys costs a pass over the key columns of `skewed`. In its place, `heavy` may give a cheaper
-    frame with much the same keys, or the result of `heavy_keys`. No pass is made if either side is small enough
-    to be broadcast.
+    Key types must be equal on both sides. Finding the heavy keys costs a pass over the key columns of `skewed`.
+    In its place, `heavy` may give a cheaper frame with much the same keys, or the result of `heavy_keys`. No pass
+    is made if either side is small enough to be broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -58,15 +72,24 @@ def salted_join(
         heavy = {} if fits_broadcast(other) else heavy_keys_if_large(skewed if heavy is None else heavy, keys)
     if not heavy:
         return skewed.join(other, list(keys), how)
+    return _deal(skewed, keys, heavy).join(_copy(other, keys, heavy), [*keys, "_piece"], how).drop("_piece")
 
-    records = [{"_key_hash": key_hash, "_pieces": count} for key_hash, count in heavy.items()]
-    plan = F.broadcast(literal_rows(skewed.sparkSession, records, "_key_hash bigint, _pieces int"))
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(plan, "_key_hash", "left")
+@contextmanager
+def repeated_join(table: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that makes a salted inner join of a written table with its argument, for use in a loop.
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    hashable = [name for name, data_type in skewed.dtypes if "map<" not in data_type]
-    dealt = with_pieces(skewed).select(*skewed.columns, F.pmod(F.hash(*hashable), pieces).alias("_piece"))
-    copied = with_pieces(other).select(*other.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece"))
-    return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
+    The table is salted, partitioned, sorted and cached once, so that each join moves only the other side. A lost
+    executor's share of the cache is rebuilt from the table's files. Results must be written inside the block.
+    """
+    heavy = heavy_keys_if_large(table, keys)
+    columns = [*keys, "_piece"] if heavy else list(keys)
+    partitions = min(shuffle_partitions(table.sparkSession), table.count() // (5 * ROWS_PER_SPLIT) + 1)
+    dealt = _deal(table, keys, heavy) if heavy else table
+    cached = dealt.repartition(partitions, *columns).sortWithinPartitions(*columns).persist()
+    try:
+        # Spark plans with a cache's partitioning and size only once the cache is filled.
+        cached.count()
+        yield lambda other: cached.join(_copy(other, keys, heavy) if heavy else other, columns).drop("_piece")
+    finally:
+        cached.unpersist()

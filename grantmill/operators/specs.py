@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import operator
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -24,8 +25,7 @@ from grantmill.schemas import ALL_FIELDS, LIST_OF_FIELD
 DEFAULT_PER_PAGE = 10_000
 
 _PLACEHOLDER = re.compile(r"\{\{\s*(ds|next_ds)\s*\}\}")
-# How each connective joins two tests, and its value over an empty list.
-_CONNECTIVES = {"_and": (operator.and_, True), "_or": (operator.or_, False)}
+_CONNECTIVES = ("_and", "_or")
 _DAY_TESTS = {"_gte": operator.ge, "_lt": operator.lt}
 
 
@@ -65,7 +65,13 @@ class Spec:
     def matches(self, start: date | Column, end: date | Column, ignore_case: bool = False) -> Column:
         """True for the documents that the filter selects in this window; false or null for the others."""
         window = {"ds": F.lit(start).cast("string"), "next_ds": F.lit(end).cast("string")}
-        return _as_test(self.condition, window, F.lower if ignore_case else lambda text: text)
+        return _as_test(self.condition, window, ignore_case)
+
+    def request(self, start: date, end: date) -> dict[str, Any]:
+        """The spec as a search service takes it, with this window filled in."""
+        window = {"ds": start.isoformat(), "next_ds": end.isoformat()}
+        condition = _PLACEHOLDER.sub(lambda found: window[found[1]], json.dumps(self.condition))
+        return {"q": json.loads(condition), "o": {"per_page": self.per_page}, "f": list(self.fields)}
 
 
 def _only_entry(value: Any, what: str) -> tuple[str, Any]:
@@ -107,6 +113,7 @@ def _check_filter(condition: Any) -> None:
 
 
 def _filled(text: str, window: dict[str, Column]) -> Column:
+    """The text with the window's days in place of its placeholders, which are every second piece of the split."""
     pieces = _PLACEHOLDER.split(text)
     if len(pieces) == 1:
         return F.lit(text)
@@ -119,16 +126,38 @@ def _joined(tests: Sequence[Column], join: Callable[[Column, Column], Column]) -
     return join(_joined(tests[:half], join), _joined(tests[half:], join)) if half else tests[0]
 
 
-def _as_test(condition: dict[str, Any], window: dict[str, Column], fold: Callable[[Column], Column]) -> Column:
+def _contains_any(field: str, needles: Sequence[Column], ignore_case: bool) -> Column:
+    """Whether a field, or for a child field any element's value, contains one of the needles."""
+
+    def test(text: Column) -> Column:
+        if ignore_case:
+            return _joined([F.lower(text).contains(F.lower(needle)) for needle in needles], operator.or_)
+        return _joined([text.contains(needle) for needle in needles], operator.or_)
+
+    return F.exists(f"{LIST_OF_FIELD[field].name}.{field}", test) if field in LIST_OF_FIELD else test(F.col(field))
+
+
+def _any_of(conditions: Sequence[dict[str, Any]], window: dict[str, Column], ignore_case: bool) -> Column:
+    """The substring tests on one field are gathered, so that a watch list goes through a child list only once."""
+    tests, needles = [], defaultdict(list)
+    for condition in conditions:
+        if "_contains" in condition:
+            [(field, text)] = condition["_contains"].items()
+            needles[field].append(_filled(text, window))
+        else:
+            tests.append(_as_test(condition, window, ignore_case))
+    tests += [_contains_any(field, texts, ignore_case) for field, texts in needles.items()]
+    return _joined(tests or [F.lit(False)], operator.or_)
+
+
+def _as_test(condition: dict[str, Any], window: dict[str, Column], ignore_case: bool) -> Column:
     [(name, operand)] = condition.items()
-    if name in _CONNECTIVES:
-        join, if_empty = _CONNECTIVES[name]
-        return _joined([_as_test(part, window, fold) for part in operand] or [F.lit(if_empty)], join)
+    if name == "_and":
+        return _joined([_as_test(part, window, ignore_case) for part in operand] or [F.lit(True)], operator.and_)
+    if name == "_or":
+        return _any_of(operand, window, ignore_case)
     [(field, text)] = operand.items()
-    value = _filled(text, window)
-    if name in _DAY_TESTS:
-        # Real days sort as text just as they do as dates, and the text comparison reaches the Parquet scan.
-        return _DAY_TESTS[name](F.col(field), value) & real_day(field).isNotNull()
-    if field in LIST_OF_FIELD:
-        return F.exists(f"{LIST_OF_FIELD[field].name}.{field}", lambda child: fold(child).contains(fold(value)))
-    return fold(F.col(field)).contains(fold(value))
+    if name == "_contains":
+        return _contains_any(field, [_filled(text, window)], ignore_case)
+    # Real days sort as text just as they do as dates, and the text comparison reaches the Parquet scan.
+    return _DAY_TESTS[name](F.col(field), _filled(text, window)) & real_day(field).isNotNull()

@@ -1,4 +1,4 @@
-"""Extraction: select documents by a spec and land them as JSON envelopes."""
+"""Extraction: select documents by a spec, from a table of releases or from a service, and land them as JSON."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantmill.audits.deliveries import page_completeness
 from grantmill.functions.quarters import quarter_end, quarter_start
 from grantmill.functions.values import real_day
 from grantmill.operators.paging import into_envelopes
@@ -14,7 +15,9 @@ from grantmill.operators.releases import latest_patents
 from grantmill.operators.specs import DEFAULT_PER_PAGE, InvalidSpec, Spec
 from grantmill.schemas import ALL_FIELDS
 from grantmill.session import literal_rows
-from grantmill.sources.landing import Landing
+from grantmill.sources.landing import IncompleteBatch, Landing
+from grantmill.sources.replies import latest_attempts
+from grantmill.sources.service import Service
 
 
 def extract_window(
@@ -52,6 +55,38 @@ def extract_all_quarters(releases: DataFrame, spec: Spec, landing: Landing, run_
     return run_date
 
 
+def extract_late_releases(
+    releases: DataFrame, spec: Spec, landing: Landing, since: date | None = None, run_date: date | None = None
+) -> date:
+    """Land, each in the window of its grant date, the selected releases that came after that window had ended.
+
+    A quarterly extraction asks only for its own quarter, so it never sees these. This job takes those released on
+    or after `since`, or all; the next `load_pending` then merges the windows that have grown. Returns the run date.
+    Raises FileExistsError rather than replace what another run landed on the same day.
+    """
+    run_date, released_on = run_date or date.today(), F.col("released_at").cast("date")
+    if landing.has(run_date=run_date):
+        raise FileExistsError(f"{landing.root} already holds a run of {run_date}; give another run date")
+    late = releases.where(released_on >= quarter_end(real_day("patent_date")))
+    return extract_all_quarters(late.where(released_on >= since) if since else late, spec, landing, run_date)
+
+
+def fetch_window(
+    service: Service, spec: Spec, start: date, end: date, landing: Landing, run_date: date | None = None
+) -> None:
+    """Ask a search service for a window, and land the last attempt at each page unchanged.
+
+    Raises IncompleteBatch, and lands nothing, unless the pages add up to the total that the service announced.
+    """
+    attempts = service.fetch_window(spec, start, end, run_date)
+    request = page_completeness(attempts).first()
+    if request.expected is None:
+        raise IncompleteBatch("the service did not send a first page with a total")
+    if not request.complete:
+        raise IncompleteBatch(f"the service sent {request.received} of {request.expected} documents")
+    landing.land(latest_attempts(attempts))
+
+
 def _dated_envelopes(selected: DataFrame, spec: Spec, run_date: date) -> DataFrame:
     """Envelopes in release order. Page ids grow with the run date too, so the loader lets the latest copy win."""
     chosen = selected.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key").distinct()

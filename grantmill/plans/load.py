@@ -7,12 +7,13 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantmill.operators.dedupe import drop_superseded
 from grantmill.operators.quality import gate_failures, gate_report, require_unique_keys
 from grantmill.operators.reshape import flatten, with_origin
-from grantmill.schemas import ORIGIN, TABLES, Table
-from grantmill.scratch import materialize
+from grantmill.schemas import LOADED_FIELDS, ORIGIN, TABLES, Table
+from grantmill.scratch import materialize, short_lived_tables
 from grantmill.sources.database import Database
 from grantmill.sources.landing import Landing
 from grantmill.sources.warehouse import Warehouse
@@ -27,10 +28,13 @@ def take_over(root: str, stored: Mapping[Table, DataFrame]) -> Warehouse:
 
 
 def load_table(
-    landing: Landing, table: Table, target: Warehouse | Database, window_end: date | None = None, name: str | None = None
+    landing: Landing, table: Table, target: Warehouse | Database, window_end: date | None = None, prefix: str = ""
 ) -> None:
-    """Append what one landed batch, or each of them, holds for a table, under its usual name or another."""
-    target.append(name or table.name, flatten(landing.documents(window_end, fields=table.fields), table))
+    """Append what one landed batch, or each of them, holds for a table. `prefix` goes before the table's name.
+
+    A batch without documents adds no rows; a folder that is missing is an error.
+    """
+    target.append(prefix + table.name, flatten(landing.documents(window_end, fields=table.fields), table))
 
 
 def clean_tables(warehouse: Warehouse, tables: Iterable[Table] = TABLES) -> None:
@@ -60,3 +64,36 @@ def publish_passing(warehouse: Warehouse, candidates: Mapping[Table, DataFrame])
     if passing := {table.name: rows for table, rows in candidates.items() if table not in failures}:
         warehouse.publish(warehouse.stage_all(passing))
     return report
+
+
+def clean_database_table(database: Database, table: Table, prefix: str = "") -> int:
+    """Delete each row of a database table that has a later row with the same key, and return how many went.
+
+    Spark works out the superseded rows from the keys alone, so the database never joins the table with itself.
+    Raises RepeatedKeys if the table fails the gate afterwards, as it can if something else appended meanwhile.
+    """
+    name = prefix + table.name
+    stored = database.read(name)
+    if "row_id" not in stored.columns:
+        raise ValueError(f"table {name} needs an identity column row_id, to tell which row of a key is the latest")
+    with short_lived_tables(database.spark):
+        keys = materialize(stored.select("row_id", table.key).dropna())
+        survivors = keys.groupBy(table.key).agg(F.max("row_id").alias("row_id"))
+        deleted = database.delete(name, keys.join(survivors, "row_id", "left_anti"))
+    require_unique_keys({table: database.read(name)})
+    logger.info("deleted %d superseded rows of table %s", deleted, name)
+    return deleted
+
+
+def merge_into_database(
+    landing: Landing, database: Database, window_end: date | None = None, run_date: date | None = None, prefix: str = ""
+) -> None:
+    """Append one landed batch, or all, to the four tables of a database, then clean and gate each table.
+
+    Rows that are appended later win, so batches must be loaded in the order of their windows.
+    """
+    with short_lived_tables(landing.spark):
+        documents = materialize(landing.documents(window_end, run_date, LOADED_FIELDS))
+        for table in TABLES:
+            database.append(prefix + table.name, flatten(documents, table))
+            clean_database_table(database, table, prefix)

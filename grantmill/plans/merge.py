@@ -15,8 +15,9 @@ from grantmill.operators.reshape import flatten
 from grantmill.operators.specs import Spec
 from grantmill.plans.extract import extract_window
 from grantmill.plans.load import publish_gated
-from grantmill.schemas import CPC, LOADED_FIELDS, ORIGIN, TABLES, Table
-from grantmill.scratch import materialize, materialize_counted, short_lived_tables
+from grantmill.schemas import CPC, ENTITY_TABLES, LOADED_FIELDS, ORIGIN, PATENT, TABLES, Table
+from grantmill.scratch import materialize, short_lived_tables
+from grantmill.session import side_by_side
 from grantmill.sources.landing import Landing
 from grantmill.sources.replies import reply_documents
 from grantmill.sources.warehouse import Warehouse
@@ -25,6 +26,8 @@ logger = logging.getLogger(__name__)
 
 LOAD_LOG = "load_log"
 CPC_SECTIONS = "cpc_sections"
+# Pending windows are parsed this many at a time, which is also the most parsing that a stop can waste.
+_WINDOWS_PER_SCAN = 8
 
 
 def merged_rows(warehouse: Warehouse, table: Table, incoming: DataFrame, windows: Sequence[date]) -> DataFrame:
@@ -90,24 +93,36 @@ def transform_window(
 ) -> DataFrame:
     """Merge one landed batch into all four tables and return its rows of the load log.
 
-    The JSON is parsed once for all tables. They are published in one step with the log and the mark that the
-    batch is done, so no stop can leave a batch half loaded. Raises RepeatedKeys if a table fails the gate.
+    The tables are published in one step with the log and the mark that the batch is done, so no stop can leave a
+    batch half loaded. Raises RepeatedKeys, and publishes nothing, if a table fails the gate.
     """
-    done = {_window_mark(window_end): landing.signature(window_end, run_date)}
+    signature = landing.signature(window_end, run_date)
     with short_lived_tables(warehouse.spark):
-        documents, count = materialize_counted(landing.documents(window_end, run_date, LOADED_FIELDS))
-        appended = {table: flatten(documents, table) for table in TABLES}
-        before = {table: warehouse.read(table.name) for table in TABLES if warehouse.has(table.name)}
-        staged = warehouse.stage_all(
-            {table.name: merged_rows(warehouse, table, rows, [window_end]) for table, rows in appended.items()}
-        )
-        after = {table: warehouse.scan(staged[table.name]) for table in TABLES}
-        counts = load_report(before, appended, after)
-        log = warehouse.stage(LOAD_LOG, counts.withColumn("window_end", F.lit(window_end)))
+        appended = _flat_rows(landing, [landing.folder(window_end, run_date)])
+        return _merge_batch(warehouse, appended, window_end, signature)
+
+
+def _flat_rows(landing: Landing, folders: Sequence[str]) -> dict[Table, DataFrame]:
+    """What some landed folders add to each table. The JSON is parsed once for all tables."""
+    documents = materialize(landing.documents_in(folders, LOADED_FIELDS))
+    entities = side_by_side(landing.spark, lambda table: materialize(flatten(documents, table)), ENTITY_TABLES)
+    return {PATENT: flatten(documents, PATENT), **dict(zip(ENTITY_TABLES, entities))}
+
+
+def _merge_batch(
+    warehouse: Warehouse, appended: Mapping[Table, DataFrame], window_end: date, signature: str
+) -> DataFrame:
+    """Write the merged tables, count and gate the written files, and publish them."""
+    before = {table: warehouse.read(table.name) for table in TABLES if warehouse.has(table.name)}
+    staged = warehouse.stage_all(
+        {table.name: merged_rows(warehouse, table, rows, [window_end]) for table, rows in appended.items()}
+    )
+    after = {table: warehouse.scan(staged[table.name]) for table in TABLES}
+    log = warehouse.stage(LOAD_LOG, load_report(before, appended, after).withColumn("window_end", F.lit(window_end)))
     report = warehouse.scan([log])
     require_unique_keys(after, report)
-    warehouse.publish({**staged, LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, done)
-    logger.info("loaded %d documents of the window ending %s", count, window_end)
+    warehouse.publish({**staged, LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, {_window_mark(window_end): signature})
+    logger.info("loaded the window ending %s", window_end)
     return report
 
 
@@ -125,9 +140,15 @@ def load_pending(landing: Landing, warehouse: Warehouse) -> list[date]:
 
     After a stop, calling it again skips the finished windows.
     """
-    pending = [day for day in landing.windows() if loaded_signature(warehouse, day) != landing.signature(day)]
-    for window_end in pending:
-        transform_window(landing, window_end, warehouse)
+    signatures = {day: landing.signature(day) for day in landing.windows()}
+    pending = [day for day, signature in signatures.items() if loaded_signature(warehouse, day) != signature]
+    for first in range(0, len(pending), _WINDOWS_PER_SCAN):
+        windows = pending[first : first + _WINDOWS_PER_SCAN]
+        with short_lived_tables(warehouse.spark):
+            flat = _flat_rows(landing, [landing.folder(day) for day in windows])
+            for day in windows:
+                batch = {table: rows.where(F.col("window_end") == day) for table, rows in flat.items()}
+                _merge_batch(warehouse, batch, day, signatures[day])
     return pending
 
 

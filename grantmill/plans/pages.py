@@ -7,22 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.operators.dedupe import last_per_key
 from grantmill.operators.ordered import with_earlier
 from grantmill.operators.reshape import explode_list
 from grantmill.operators.skew import salted_join
 from grantmill.schemas import document_schema
 from grantmill.sources.landing import IncompleteBatch
-from grantmill.sources.replies import document_count, is_usable, parse_replies
+from grantmill.sources.replies import best_attempts, document_count, parse_replies
 
 QUARANTINED = ("http_error", "unreadable")
 
 
-def latest_attempts(pages: DataFrame) -> DataFrame:
-    """The last attempt at each page on each day of landing, whatever its outcome."""
-    return last_per_key(pages, ["run_date", "window_end", "request_id", "page_no"], ["page_id"])
-
-
 def screen_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Sort replies into a new folder by status, with one parse and one write, and return a summary row per page.
 
@@ -75,14 +69,6 @@ def read_compacted(spark: SparkSession, folder: str, window_end: date | None = N
     return reader.parquet(f"{folder}/window_end={window_end}" if window_end else folder)
 
 
-def best_attempts(pages: DataFrame) -> DataFrame:
-    """One row per page of each request, with `usable` and what its last usable attempt, if it had one, said."""
-    said = [F.when(is_usable(), F.col(name)).alias(name) for name in ("patents", "stated_count", "stated_total")]
-    parsed = parse_replies(pages, document_schema(["patent_number"]))
-    attempts = parsed.select("request_id", "page_no", "page_id", is_usable().alias("usable"), *said)
-    return last_per_key(attempts, ["request_id", "page_no"], ["usable", "page_id"])
-
-
 def concat_pages(pages: DataFrame) -> DataFrame:
     """The documents of each request in page order, numbered from 0, with the counts that its page 1 stated.
 

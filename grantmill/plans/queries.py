@@ -1,4 +1,10 @@
-"""The batch jobs as queries over a data folder. Each runs in working storage and returns what it wrote."""
+"""The batch jobs as queries over a data folder.
+
+Each query runs its job from start to finish in working storage, and returns rows that it reads back from what the
+job wrote. To run a job on a lasting landing zone or warehouse, use the command line or the job's own function.
+
+Throughout, a batch is everything landed for one `window_end`, keys compare exactly, and a null key equals no other.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +25,7 @@ from grantmill.session import literal_rows
 from grantmill.sources.database import Database
 from grantmill.sources.export import export_json, read_export
 from grantmill.sources.landing import Landing
+from grantmill.sources.replies import latest_attempts
 from grantmill.sources.tables import read_all_stored, read_pages, read_releases, read_spec, read_stored, read_table
 from grantmill.sources.warehouse import Warehouse
 
@@ -53,11 +60,21 @@ def _published(name: str, rows: DataFrame) -> DataFrame:
     return warehouse.read(name)
 
 
+# Extraction
+
+
 def extract_window(
-    spark: SparkSession, data_dir: str, spec_name: str = QUARTERLY_SPEC,
-    start: date = QUARTER_START, end: date = QUARTER_END,
+    spark: SparkSession,
+    data_dir: str,
+    spec_name: str = QUARTERLY_SPEC,
+    start: date = QUARTER_START,
+    end: date = QUARTER_END,
 ) -> DataFrame:
-    """Land one window of a stored spec, and list the landed documents with the lengths of their lists."""
+    """Land the releases that a stored spec selects in one window, as pages of JSON.
+
+    A redelivered release lands once, while different releases of one patent all land, each with all its children.
+    Returns one row per landed document, with the lengths of its lists.
+    """
     landing, spec = _new_landing(spark), read_spec(spark, data_dir, spec_name)
     extract.extract_window(read_releases(spark, data_dir), spec, start, end, landing)
     shown = ["patent_number", "patent_date", "patent_title"]
@@ -66,10 +83,7 @@ def extract_window(
     return landed.select("window_end", *shown, *lengths)
 
 
-def backfill_windows(spark: SparkSession, data_dir: str, spec_name: str = QUARTERLY_SPEC) -> DataFrame:
-    """Land every past quarter of a stored spec, and count what each window received."""
-    landing = _new_landing(spark)
-    extract.extract_all_quarters(read_releases(spark, data_dir), read_spec(spark, data_dir, spec_name), landing)
+def _landed_per_quarter(landing: Landing) -> DataFrame:
     landed = landing.documents(fields=["patent_number", "inventor_id"])
     return landed.groupBy(F.add_months("window_end", -3).alias("window_start"), "window_end").agg(
         F.count("*").alias("documents"),
@@ -78,8 +92,32 @@ def backfill_windows(spark: SparkSession, data_dir: str, spec_name: str = QUARTE
     )
 
 
+def backfill_windows(spark: SparkSession, data_dir: str, spec_name: str = QUARTERLY_SPEC) -> DataFrame:
+    """Fill a new landing zone with the whole history of a stored spec, one folder per calendar quarter.
+
+    Returns one row per quarter that received anything, with its documents, distinct patents and inventor mentions.
+    """
+    landing = _new_landing(spark)
+    extract.extract_all_quarters(read_releases(spark, data_dir), read_spec(spark, data_dir, spec_name), landing)
+    return _landed_per_quarter(landing)
+
+
+def catch_up_late_releases(spark: SparkSession, data_dir: str, spec_name: str = QUARTERLY_SPEC) -> DataFrame:
+    """Land what the quarterly runs could not see: releases that came only after the quarter of their grant.
+
+    Each lands in the window it belongs to. Returns one row per quarter that received any, with its counts.
+    """
+    landing = _new_landing(spark)
+    extract.extract_late_releases(read_releases(spark, data_dir), read_spec(spark, data_dir, spec_name), landing)
+    return _landed_per_quarter(landing)
+
+
 def paginate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the whole catalogue as numbered JSON pages, and list where each patent went."""
+    """Write the latest release of every patent as JSON pages of 10,000, in the order of the patent numbers.
+
+    The fixed order lets a client page through without gaps or repeats. Returns each patent's page, its position
+    there from 0, and the counts that the page states.
+    """
     folder = new_path(spark, "catalogue")
     extract.write_catalogue(read_releases(spark, data_dir), folder)
     schema = "page_no int, patents array<struct<patent_number string>>, count bigint, total_patent_count bigint"
@@ -91,7 +129,11 @@ def paginate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_specs(
     spark: SparkSession, data_dir: str, start: date = date(2017, 1, 1), end: date = date(2023, 1, 1)
 ) -> DataFrame:
-    """List the releases that each stored spec selects. Invalid specs are logged with their reason and skipped."""
+    """Try out all stored specs on one window, with a single scan of the releases.
+
+    Returns one row per spec and release that it selects. A spec that cannot be run is logged with the reason and
+    does not stop the others.
+    """
     valid, rejected = extract.validate_specs(read_table(spark, data_dir, "query_specs"))
     for name, reason in rejected.items():
         logger.warning("spec %s is rejected: %s", name, reason)
@@ -99,37 +141,65 @@ def run_all_specs(
 
 
 def project_spec_fields(spark: SparkSession, data_dir: str, spec_name: str = "slim") -> DataFrame:
-    """Cut every release down to the fields of a stored spec, keeping its nesting."""
+    """Reduce every release to the field list of a stored spec, without applying the spec's filter.
+
+    Lists keep their length, order and null elements; a list with no listed field is left out.
+    """
     fields = read_spec(spark, data_dir, spec_name).fields
     return distinct_releases(read_releases(spark, data_dir, fields), *projected_fields(fields))
 
 
-def transform_window(spark: SparkSession, data_dir: str, window_end: date = QUARTER_END) -> DataFrame:
-    """Merge one landed batch into the four stored tables, and report what happened to their rows."""
-    landing, warehouse = _landed_replies(spark, data_dir, window_end), _stored_warehouse(spark, data_dir, *TABLES)
-    return merge.transform_window(landing, window_end, warehouse).selectExpr(
-        "table_name", "rows_before", "rows_appended", "rows_deleted", "rows_after", "null_key_rows",
-        "repeated_keys = 0 AS gate_passed",
+# Raw replies
+
+
+def read_pages_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the raw replies: store the documents of good ones, and quarantine the bad ones with their bodies.
+
+    Returns one row per attempt. Its `status` is `http_error`, `unreadable`, `empty` or `ok`; the last two come
+    with the counts that the reply states.
+    """
+    return pages.screen_pages(read_pages(spark, data_dir), new_path(spark, "screened"))
+
+
+def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each paged request back together, from the last usable attempt at each of its pages.
+
+    Returns one row per document, numbered from 0 across the whole request, with the counts that page 1 stated.
+    """
+    return pages.concat_pages(read_pages(spark, data_dir))
+
+
+def land_pages_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the raw replies, byte for byte, in one folder per window and run date.
+
+    Of several attempts at a page on one day only the last stays. The newest window is then landed a second time,
+    as a rerun would. Returns one row per landed page, with the size and SHA-256 of its body.
+    """
+    landing, attempts = _new_landing(spark), latest_attempts(read_pages(spark, data_dir))
+    landing.land(attempts)
+    if windows := landing.windows():
+        landing.land(attempts, windows[-1])
+    return landing.replies().select(
+        "run_date", "window_end", "request_id", "page_no", "page_id",
+        F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("body_sha256"),
     )
 
 
-def quarterly_run(
-    spark: SparkSession, data_dir: str, spec_name: str = QUARTERLY_SPEC,
-    start: date = QUARTER_START, end: date = QUARTER_END,
-) -> DataFrame:
-    """Extract, land and load one quarter, and report what happened to the keys of the four stored tables."""
-    releases, spec = read_releases(spark, data_dir), read_spec(spark, data_dir, spec_name)
-    warehouse = _stored_warehouse(spark, data_dir, *TABLES)
-    report = merge.run_window(releases, spec, start, end, _new_landing(spark), warehouse)
-    return report.select("table_name", "keys_inserted", "keys_replaced", "keys_untouched", "null_key_rows", "rows_after")
+def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw replies once into Parquet, one folder per window, so that later jobs need not read JSON.
 
+    Nothing is deduplicated. Returns one row per stored document, with the ids in its three main lists.
+    """
+    folder = new_path(spark, "compacted")
+    pages.compact_replies(read_pages(spark, data_dir), folder)
+    return pages.read_compacted(spark, folder).selectExpr(
+        "window_end", "page_id", "position", "patent_number", "patent_title",
+        "assignees.assignee_id AS assignee_ids", "inventors.inventor_id AS inventor_ids",
+        "cpcs.cpc_group_id AS cpc_group_ids",
+    )
 
-def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all batches into empty tables with one stop and restart on the way, and return the load log."""
-    warehouse = drill.load_with_one_stop(_landed_replies(spark, data_dir), new_path(spark, "warehouse"))
-    columns = "window_end date, table_name string, rows_appended bigint, rows_after bigint, null_key_rows bigint"
-    nothing = literal_rows(spark, [], columns)
-    return warehouse.read(merge.LOAD_LOG).select(*nothing.columns) if warehouse.has(merge.LOAD_LOG) else nothing
+
+# Append, then clean
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -139,39 +209,43 @@ def _loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def load_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one flat row per landed document, with its first assignee, inventor and class."""
+    """Append every landed document to the patent table as a flat row, repeats included.
+
+    The lists give way to three columns that hold the id of the first listed assignee, inventor and class.
+    """
     return _loaded(spark, data_dir, PATENT)
 
 
 def load_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one row per batch and inventor id."""
+    """Append each batch's inventors to the inventor table: the last mention of each id, without field prefix.
+
+    All mentions without an id make one row per batch.
+    """
     return _loaded(spark, data_dir, INVENTOR)
 
 
 def load_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one row per batch and assignee id."""
+    """Append each batch's assignees to the assignee table: the last mention of each id, without field prefix.
+
+    All mentions without an id make one row per batch.
+    """
     return _loaded(spark, data_dir, ASSIGNEE)
 
 
 def load_cpcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one row per batch, class group and section."""
-    return _loaded(spark, data_dir, CPC)
-
+    """Append each batch's technology classes to the class table: one row per pair of group and section.
 
-def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the patents of each batch to a new database table, and read the table back.
-
-    The environment names the database. If it does not, a Derby database inside this process is used.
+    Null counts as a value in either half of the pair.
     """
-    database, name = Database.from_environment(spark, or_embedded=True), f"patent_{uuid.uuid4().hex[:12]}"
-    landing = _landed_replies(spark, data_dir)
-    for window_end in landing.windows() or [None]:
-        load.load_table(landing, PATENT, database, window_end, name)
-    return database.read(name).select(*PATENT.columns)
+    return _loaded(spark, data_dir, CPC)
 
 
 def clean_and_gate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the superseded rows of the four stored tables, gate and publish them, and list the survivors."""
+    """Remove from the four stored tables every row that has a later row with the same key.
+
+    Rows without a key all stay. The tables are published only if all four then pass the gate. Returns the table,
+    `row_id` and key of each survivor.
+    """
     warehouse = _stored_warehouse(spark, data_dir, *TABLES)
     load.clean_tables(warehouse)
     return union_all(
@@ -181,10 +255,90 @@ def clean_and_gate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the four stored tables as they stand, and publish only those without a repeated key."""
+    """Check the four stored tables for repeated keys without cleaning them, and publish only those that pass.
+
+    Returns one row per table. `gate_value` is the row count of its most repeated key, or 0 if it passes.
+    """
     return load.publish_passing(_new_warehouse(spark), read_all_stored(spark, data_dir))
 
 
+def _scratch_database(spark: SparkSession) -> tuple[Database, str]:
+    """The database that the environment names, or else one inside this process; and an unused table prefix."""
+    return Database.from_environment(spark, or_embedded=True), f"trial_{uuid.uuid4().hex[:12]}_"
+
+
+def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the flat patent rows to a new database table over JDBC, one all-or-nothing append per batch.
+
+    Returns the table as the database then holds it. Without GRANTMILL_JDBC_URL the database is an embedded Derby,
+    which only a single-process session can reach.
+    """
+    (database, prefix), landing = _scratch_database(spark), _landed_replies(spark, data_dir)
+    for window_end in landing.windows() or [None]:
+        load.load_table(landing, PATENT, database, window_end, prefix)
+    return database.read(prefix + PATENT.name).select(*PATENT.columns)
+
+
+def database_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches into four new database tables, delete the superseded rows there, and gate each table.
+
+    Returns each remaining row's table and key, and its title, name or section as `label`. Without
+    GRANTMILL_JDBC_URL the database is an embedded Derby, which only a single-process session can reach.
+    """
+    database, prefix = _scratch_database(spark)
+    load.merge_into_database(_landed_replies(spark, data_dir), database, prefix=prefix)
+    return union_all(
+        database.read(prefix + table.name).selectExpr(
+            f"'{table.name}' AS table_name", f"{table.key} AS key_value", f"{table.label} AS label"
+        )
+        for table in TABLES
+    )
+
+
+# Merging
+
+
+def transform_window(spark: SparkSession, data_dir: str, window_end: date = QUARTER_END) -> DataFrame:
+    """Merge one landed batch into the four stored tables, gate them and publish them together.
+
+    Returns one row per table: its rows before, appended, deleted as superseded and after, and the gate's verdict.
+    """
+    landing, warehouse = _landed_replies(spark, data_dir, window_end), _stored_warehouse(spark, data_dir, *TABLES)
+    return merge.transform_window(landing, window_end, warehouse).selectExpr(
+        "table_name", "rows_before", "rows_appended", "rows_deleted", "rows_after", "null_key_rows",
+        "repeated_keys = 0 AS gate_passed",
+    )
+
+
+def quarterly_run(
+    spark: SparkSession,
+    data_dir: str,
+    spec_name: str = QUARTERLY_SPEC,
+    start: date = QUARTER_START,
+    end: date = QUARTER_END,
+) -> DataFrame:
+    """Do a whole quarter's work: extract it, verify the landed files, and merge them into the four stored tables.
+
+    Returns one row per table, with how many keys the batch inserted, replaced and left untouched.
+    """
+    releases, spec = read_releases(spark, data_dir), read_spec(spark, data_dir, spec_name)
+    warehouse = _stored_warehouse(spark, data_dir, *TABLES)
+    return merge.run_window(releases, spec, start, end, _new_landing(spark), warehouse).select(
+        "table_name", "keys_inserted", "keys_replaced", "keys_untouched", "null_key_rows", "rows_after"
+    )
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a crash: load all batches into empty tables, fail halfway through one, and start again.
+
+    Returns the load log, one row per batch and table. It is the same as that of a run without the failure.
+    """
+    warehouse = drill.load_with_one_stop(_landed_replies(spark, data_dir), new_path(spark, "warehouse"))
+    columns = "window_end date, table_name string, rows_appended bigint, rows_after bigint, null_key_rows bigint"
+    nothing = literal_rows(spark, [], columns)
+    return warehouse.read(merge.LOAD_LOG).select(*nothing.columns) if warehouse.has(merge.LOAD_LOG) else nothing
+
+
 def _upserted(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
     warehouse = _stored_warehouse(spark, data_dir, table)
     merge.upsert(warehouse, table, read_pages(spark, data_dir))
@@ -192,68 +346,45 @@ def _upserted(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
 
 
 def upsert_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all batches into the stored patents so that the latest copy of each wins."""
+    """Bring the stored patent table up to date with all batches, and return it.
+
+    A patent's last row, by window, page and position, replaces the earlier ones whole. Rows without a number stay.
+    """
     return _upserted(spark, data_dir, PATENT).read(PATENT.name).select(*PATENT.columns)
 
 
 def upsert_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all batches into the stored inventors so that the latest mention of each wins."""
+    """Bring the stored inventor table up to date with all batches, and return it.
+
+    An id's last mention replaces its earlier rows whole. Stored rows without an id stay, and a batch adds at most one.
+    """
     return _upserted(spark, data_dir, INVENTOR).read(INVENTOR.name).select(*INVENTOR.columns)
 
 
 def upsert_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all batches into the stored assignees, and show which batch each surviving row came from."""
+    """Bring the stored assignee table up to date with all batches, and return it with each row's batch.
+
+    `window_end` is null for a stored row. Because rows remember their batch, batches may be merged in any order.
+    """
     return _upserted(spark, data_dir, ASSIGNEE).read(ASSIGNEE.name).select("window_end", *ASSIGNEE.columns)
 
 
 def upsert_cpcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all batches into the stored classes, and count the sections that each group's single row hides."""
-    return merge.classes_with_section_counts(_upserted(spark, data_dir, CPC))
-
-
-def export_json_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored assignees, export them again after cleaning, and read what the folder then holds."""
-    stored, folder = read_stored(spark, data_dir, ASSIGNEE), new_path(spark, "export")
-    export_json(stored, folder)
-    export_json(drop_superseded(stored, ASSIGNEE.key, ["row_id"]), folder)
-    return read_export(spark, folder, stored.schema)
-
-
-def read_pages_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the documents of good replies, quarantine failed and unreadable ones, and give each page's status."""
-    return pages.screen_pages(read_pages(spark, data_dir), new_path(spark, "screened"))
-
-
-def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the pages of each request into one reply, in page order."""
-    return pages.concat_pages(read_pages(spark, data_dir))
+    """Bring the stored class table up to date with all batches, and return it.
 
-
-def land_pages_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each day's last attempt at every page, rerun the newest window, and list size and checksum of each."""
-    landing, attempts = _new_landing(spark), pages.latest_attempts(read_pages(spark, data_dir))
-    landing.land(attempts)
-    if windows := landing.windows():
-        landing.land(attempts, windows[-1])
-    return landing.replies().select(
-        "run_date", "window_end", "request_id", "page_no", "page_id",
-        F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("body_sha256"),
-    )
+    The table has one row per group, so it keeps only one section. `sections_seen` says how many there were.
+    """
+    return merge.classes_with_section_counts(_upserted(spark, data_dir, CPC))
 
 
-def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all documents of the raw replies as Parquet by window, and list each with the ids of its children."""
-    folder = new_path(spark, "compacted")
-    pages.compact_replies(read_pages(spark, data_dir), folder)
-    return pages.read_compacted(spark, folder).selectExpr(
-        "window_end", "page_id", "position", "patent_number", "patent_title",
-        "assignees.assignee_id AS assignee_ids", "inventors.inventor_id AS inventor_ids",
-        "cpcs.cpc_group_id AS cpc_group_ids",
-    )
+# Derived tables and exports
 
 
 def build_link_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the tables that link each patent to all its inventors, assignees and classes."""
+    """Publish the many-to-many tables between patents and their inventors, assignees and technology groups.
+
+    The patent table names only the first of each. Returns one row per link in a patent's latest release.
+    """
     warehouse, releases = _new_warehouse(spark), read_releases(spark, data_dir)
     links = {f"patent_{table.name}": derived.patent_links(releases, table) for table in ENTITY_TABLES}
     warehouse.publish(warehouse.stage_all(links))
@@ -264,7 +395,11 @@ def build_link_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert dates and counts, quarantine the releases that fail a check, and list all with their problems."""
+    """Publish the releases with real dates and integers, and quarantine those whose values do not hold up.
+
+    Returns every release. `problems` lists which of `no_number`, `bad_date`, `bad_count`, `wrong_year` and
+    `wrong_sum` apply, and is empty for a clean one.
+    """
     warehouse = _new_warehouse(spark)
     derived.publish_typed(read_releases(spark, data_dir), warehouse)
     clean = warehouse.read(derived.TYPED_PATENTS).withColumn("problems", F.lit(""))
@@ -272,10 +407,28 @@ def typed_patents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assignee_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history of each assignee's name and place as validity ranges."""
+    """Publish a slowly changing dimension of assignees, with a new version for each change of name or place.
+
+    A version holds from the release `from_seq` up to, not including, `to_seq`, which is null for the current one.
+    """
     return _published("assignee_history", derived.assignee_history(read_releases(spark, data_dir)))
 
 
 def patent_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four stored tables joined into one wide patent table for dashboards."""
+    """Publish one denormalised row per stored patent, so that dashboards need no joins.
+
+    It holds the names and countries of the first assignee and inventor and the section of the first class, each
+    from the last row of that key, and null where the key is missing.
+    """
     return _published("wide_patents", derived.wide_patents(read_all_stored(spark, data_dir)))
+
+
+def export_json_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored assignees as JSON lines, then replace that export with the cleaned table.
+
+    Returns what the folder holds afterwards: only the second export, with every value as it was.
+    """
+    stored, folder = read_stored(spark, data_dir, ASSIGNEE), new_path(spark, "export")
+    export_json(stored, folder)
+    export_json(drop_superseded(stored, ASSIGNEE.key, ["row_id"]), folder)
+    return read_export(spark, folder, stored.schema)

@@ -16,6 +16,7 @@ from grantmill.operators.releases import dated_patents, latest_patents, main_sec
 from grantmill.operators.skew import salted_join
 from grantmill.schemas import ASSIGNEES, CPCS
 from grantmill.scratch import materialize
+from grantmill.session import shuffle_partitions
 
 
 def _citations() -> Column:
@@ -101,7 +102,9 @@ def competitors(releases: DataFrame, leaders: int = 100, per_leader: int = 5, mi
     candidates = sizes.where(F.col("patents") >= min_patents)
     largest = candidates.orderBy(F.desc("patents"), "id").limit(leaders)
 
-    theirs = cells.join(candidates, "id").selectExpr("group_id", "id AS competitor_id", "weight / norm AS theirs")
+    # The next join multiplies the rows, so they are spread over all partitions, however few bytes they are now.
+    spread = cells.repartition(shuffle_partitions(cells.sparkSession), "id")
+    theirs = spread.join(candidates, "id").selectExpr("group_id", "id AS competitor_id", "weight / norm AS theirs")
     ours = cells.join(largest, "id").selectExpr("group_id", "id AS assignee_id", "weight / norm AS ours")
     shared = salted_join(theirs, ours, ["group_id"], heavy=cells).where("assignee_id != competitor_id")
     pairs = shared.groupBy("assignee_id", "competitor_id").agg(

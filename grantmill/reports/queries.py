@@ -1,4 +1,8 @@
-"""The reports as queries over a data folder."""
+"""The reports as queries over a data folder.
+
+Unless a report says otherwise, a patent is the latest release of its number, and reports by year or quarter leave
+out patents whose date is not a real day. An assignee holds every patent that lists it; the owner is the first listed.
+"""
 
 from __future__ import annotations
 
@@ -15,95 +19,160 @@ STANDING_SEARCHES = ("denuskiba vragu", "Revribrezoth denuskiba", "KLÜTRAN nufe
 
 
 def grants_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart grants per quarter and patent type, with rolling totals and growth on the year before."""
+    """Count grants by patent type and calendar quarter, as a time series without gaps.
+
+    Each quarter also has the sum of the last four, the sum so far, and its ratio to the same quarter a year before.
+    """
     return grants.grants_per_quarter(read_releases(spark, data_dir))
 
 
 def processing_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long patents take from filing to grant, by section and year."""
+    """Summarise the days that applications wait for their grant.
+
+    One row per grant year and section of the first listed class, with the mean, the maximum, and the exact median
+    and 90th percentile.
+    """
     return grants.processing_time_percentiles(read_releases(spark, data_dir))
 
 
 def forecast_quarterly_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each technology group's grants for the next four quarters from its trend."""
+    """Extend each technology group's grant counts by a year, along their least-squares line.
+
+    One row per group and coming quarter, with the line's `slope` per quarter. A forecast is never below 0.
+    """
     return grants.forecast_grants(read_releases(spark, data_dir))
 
 
 def top_assignees_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten assignees with the most grants in each year."""
+    """Draw up each year's league table of assignees by patents granted.
+
+    One row per assignee in the first ten places, ties included, with its usual name and its share of the year's patents.
+    """
     return assignees.top_assignees_per_year(read_releases(spark, data_dir))
 
 
 def portfolios_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = YEAR_STARTS) -> DataFrame:
-    """Rebuild each owner's portfolio as it was known on past days, ignoring later corrections."""
+    """Look back at what each owner had on past days, going only by what had been released by then.
+
+    One row per day and owner, with its patents and their citations. Later corrections do not rewrite earlier days.
+    """
     return assignees.portfolios_as_of(read_releases(spark, data_dir), days)
 
 
 def assignee_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each portfolio by the citations it received."""
+    """Measure how much the patents of each assignee are cited.
+
+    One row per assignee, with its total and h-index. `relative_impact` is 1 if its patents are cited as often as
+    others of their grant year and section.
+    """
     return assignees.citation_impact(read_releases(spark, data_dir))
 
 
 def assignee_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for the hundred largest portfolios, the five assignees with the most similar technology mix."""
+    """Name the five closest rivals of each of the hundred assignees with the most patents.
+
+    Closeness is the cosine of two assignees' patent counts per technology group. Both need five classified patents.
+    """
     return assignees.competitors(read_releases(spark, data_dir))
 
 
 def cpc_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct patents and assignees at every level of a section, group and year drill-down."""
+    """Precompute a drill-down from all patents (`depth` 0) to section, group and grant year (`depth` 3).
+
+    Patents and assignees are distinct at every depth, so a subtotal is not the sum of the rows below it.
+    """
     return technology.cpc_rollup(read_releases(spark, data_dir))
 
 
 def cpc_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far a few owners dominate each technology group in each year."""
+    """Tell contested technology groups from those in few hands.
+
+    One row per group and grant year, with the Herfindahl index `hhi` of the owners' shares and the largest owner.
+    """
     return technology.cpc_concentration(read_releases(spark, data_dir))
 
 
 def country_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which sections the inventors of each country specialise."""
+    """Compute each country's revealed technological advantage in each section.
+
+    A patent is counted in fractions, by its inventors' countries and its sections. An `advantage` above 1 means that
+    the section weighs more in the country than in the world.
+    """
     return technology.country_specialisation(read_releases(spark, data_dir))
 
 
 def classification_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map IPC and USPC codes onto technology groups by the patents they share."""
+    """Derive a translation table from IPC and USPC codes to technology groups.
+
+    One row per code and group that meet on a patent, with the group's share of the code's patents. `is_best` marks
+    the most common group of each code.
+    """
     return technology.classification_concordance(read_releases(spark, data_dir))
 
 
 def frequent_cpc_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the combinations of technology groups that often come together on one patent."""
+    """Mine the sets of technology groups that patents tend to combine.
+
+    One row per set of two or more groups that is on at least three patents and one in 500. `lift` says how much more
+    often that is than chance.
+    """
     return technology.frequent_group_sets(read_releases(spark, data_dir))
 
 
 def inventor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the flow of inventors between owners."""
+    """Show which owners lose inventors to which others.
+
+    A move is two consecutive patents of one inventor with different owners. One row per direction between two owners,
+    with the moves, the distinct movers, the mean days in between and the latest date.
+    """
     return inventors.inventor_moves(read_releases(spark, data_dir))
 
 
 def inventor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many inventors of each starting year still get patents in later years."""
+    """Follow each year's first-time inventors through the years after.
+
+    One row per cohort and number of years since, with the share of the cohort that was granted a patent that year.
+    """
     return inventors.cohort_retention(read_releases(spark, data_dir))
 
 
 def team_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far apart the inventors of each patent live."""
+    """Tell local teams from far-flung ones.
+
+    One row per patent with two or more located inventors, with the mean and greatest great-circle distance among them.
+    """
     return inventors.team_spread(read_releases(spark, data_dir))
 
 
 def emerging_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the twenty title words that gained most in each year, as a sign of new technologies."""
+    """Spot rising subjects by the words that spread fastest through titles.
+
+    The first twenty words of each year that are on five or more patents, by `growth`: the ratio of this year's patents
+    to last year's, each plus one.
+    """
     return text.emerging_title_words(read_releases(spark, data_dir))
 
 
 def keyword_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = STANDING_SEARCHES) -> DataFrame:
-    """Return the twenty most relevant patents for each search of titles and abstracts."""
+    """Rank patents for each search text by BM25 over title and abstract.
+
+    The twenty best hits per search. Case does not matter, and a patent needs only one of the words.
+    """
     return text.keyword_search(read_releases(spark, data_dir), searches)
 
 
 def watchlist_section_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the watched organisations with the technology sections."""
+    """Show in which technologies the watched organisations patent.
+
+    One row per watch term, with its patents in total, in each of the nine sections, and in none of them.
+    """
     return watchlist.section_matrix(read_releases(spark, data_dir), read_watch_list(spark, data_dir))
 
 
 def watch_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each watch term catches, misses through case, and hits only inside longer words."""
+    """Help to tune the watch list, whose terms match as case-sensitive substrings of assignee names.
+
+    One row per term, with its patents as it is, if case were ignored and if only whole words counted, and the number
+    of different names it is found in.
+    """
     return watchlist.term_audit(read_releases(spark, data_dir), read_watch_list(spark, data_dir))

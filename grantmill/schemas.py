@@ -82,12 +82,13 @@ def document_schema(fields: Iterable[str] = ALL_FIELDS) -> StructType:
 class Table:
     """A flat target table.
 
-    `key` is unique in the published table, nulls aside. A table made from `children` takes one row per
-    `batch_key` from each batch.
+    `key` is unique in the published table, nulls aside, and `label` is the column that best describes a row.
+    A table made from `children` takes one row per `batch_key` from each batch.
     """
 
     name: str
     key: str
+    label: str
     children: ChildList | None = None
     batch_key: tuple[str, ...] = ()
 
@@ -106,11 +107,11 @@ class Table:
         return f"{self.name}_0_{self.key}"
 
 
-PATENT = Table("patent", "patent_number")
-INVENTOR = Table("inventor", "id", INVENTORS, ("id",))
-ASSIGNEE = Table("assignee", "id", ASSIGNEES, ("id",))
+PATENT = Table("patent", "patent_number", "patent_title")
+INVENTOR = Table("inventor", "id", "last_name", INVENTORS, ("id",))
+ASSIGNEE = Table("assignee", "id", "organization", ASSIGNEES, ("id",))
 # The table key is narrower than the batch key, so a group seen in two sections keeps only the later one.
-CPC = Table("cpc", "group_id", CPCS, ("group_id", "section_id"))
+CPC = Table("cpc", "group_id", "section_id", CPCS, ("group_id", "section_id"))
 
 ENTITY_TABLES = (INVENTOR, ASSIGNEE, CPC)
 TABLES = (PATENT, *ENTITY_TABLES)

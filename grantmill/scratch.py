@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -75,8 +77,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as read from working storage."""
     spark = rows.sparkSession
     path = f"{_scope.get() or _own_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**files.NO_SUCCESS_FILE).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
 
 
 def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -84,3 +88,13 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
     seen = Observation()
     counter = F.count("*") if condition is None else F.count_if(condition)
     return materialize(rows.observe(seen, counter.alias("rows"))), seen.get["rows"]
+
+
+def discard(table: DataFrame) -> None:
+    """Free the storage of a table that `materialize` returned, such as the last step of a loop but one.
+
+    Nothing may read the table afterwards. Any other DataFrame is left alone.
+    """
+    if path := _table_folders.pop(table, None):
+        system, location = files.locate(table.sparkSession, path)
+        system.delete(location, True)

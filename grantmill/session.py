@@ -1,4 +1,4 @@
-"""The Spark session, and two small helpers for working with it."""
+"""The Spark session, and small helpers for working with it."""
 
 from __future__ import annotations
 
@@ -30,6 +30,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("grantmill").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimiser's size for `rows` is within the session's limit, so that it will broadcast them itself.
+
+    PySpark only prints that size, in ``explain("cost")``, so it is asked of the JVM.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def literal_rows(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:
     """A short list of records as a DataFrame that needs no Python worker to read."""
     records = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")

@@ -15,29 +15,45 @@ from grantmill.sources.warehouse import Warehouse
 
 
 def approx_distinct_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the inventors per section and year, and estimate all subtotals from the stored sketches."""
+    """Count distinct inventors for any mix of section and grant year, from stored HyperLogLog sketches.
+
+    One row per section and year, plus the totals, in which the column that was summed over is null. The standard
+    error is under 1%.
+    """
     warehouse = Warehouse(spark, new_path(spark, "warehouse"))
     warehouse.append("inventor_sketches", estimates.inventor_sketches(read_releases(spark, data_dir)))
     return estimates.distinct_inventors(warehouse.read("inventor_sketches"))
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many citations put a patent in the top half, tenth and hundredth of its technology group."""
+    """Give citation benchmarks per technology group, from a quantile sketch.
+
+    One row per group, with its exact number of patents and the citation counts at the 50th, 90th and 99th percentile.
+    """
     return estimates.citation_quantiles(read_releases(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the assignees, inventors and classes that dominate the raw documents and would unbalance a load."""
+    """Warn of hot keys before a load, with a frequent-items sketch over all raw rows.
+
+    One row per assignee, inventor or technology group that makes up at least 0.2% of the mentions of its type.
+    """
     return estimates.frequent_keys(read_releases(spark, data_dir))
 
 
 def approx_shared_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many inventors each two watched organisations have in common."""
+    """Gauge the overlap in staff between watched organisations, from one theta sketch each.
+
+    One row per two watch terms that have inventors, with the estimated numbers `in_either` and `in_both`.
+    """
     return estimates.shared_inventors(read_releases(spark, data_dir), read_watch_list(spark, data_dir))
 
 
 def approx_known_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from a compact summary of the stored keys which incoming patents are surely new."""
+    """Sort incoming patents into the certainly new and the possibly known, with a Bloom filter of the stored keys.
+
+    One row per landed patent number. `maybe_stored` is true for all stored numbers and for about 0.5% of the others.
+    """
     summary = KeySummary.build(read_stored(spark, data_dir, PATENT), PATENT.key, new_path(spark, "key-summary"))
     numbers = reply_documents(read_pages(spark, data_dir), [PATENT.key]).dropna(subset=[PATENT.key])
     return summary.probe(numbers.groupBy(PATENT.key).agg(F.count("*").alias("documents")), PATENT.key, "maybe_stored")

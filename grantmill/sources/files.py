@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that no reader looks at until the job that wrote them says so.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as Hadoop's own object."""

@@ -65,27 +65,31 @@ class Landing:
         writer = pages.write.partitionBy("window_end", "run_date").mode("overwrite")
         writer.options(partitionOverwriteMode="dynamic", ignoreNullFields="false").json(self.root)
 
-    def _read(self, schema: str, window_end: date | None, run_date: date | None) -> DataFrame:
+    def _read(self, schema: str, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**STRICT_JSON, basePath=self.root, mode="FAILFAST")
-        return reader.json(self.folder(window_end, run_date))
+        return reader.json(list(folders))
 
     def signature(self, window_end: date | None = None, run_date: date | None = None) -> str:
         """A digest of the file names. Every write names its files afresh, so it changes whenever anything lands."""
-        paths = self._read(f"page_id bigint, {_FOLDER_COLUMNS}", window_end, run_date).inputFiles()
+        paths = self._read(f"page_id bigint, {_FOLDER_COLUMNS}", self.folder(window_end, run_date)).inputFiles()
         names = sorted(path.rpartition("window_end=")[2] for path in paths)
         return hashlib.sha256("\n".join(names).encode()).hexdigest()
 
     def replies(self, window_end: date | None = None, run_date: date | None = None) -> DataFrame:
         """The landed fetch records, as they were given to `land`."""
-        return self._read(SCHEMAS["reply_pages"].toDDL(), window_end, run_date)
+        return self._read(SCHEMAS["reply_pages"].toDDL(), self.folder(window_end, run_date))
 
     def documents(
         self, window_end: date | None = None, run_date: date | None = None, fields: Iterable[str] = ALL_FIELDS
     ) -> DataFrame:
         """One row per landed document: `window_end`, `page_id`, `position` and the wanted fields."""
+        return self.documents_in([self.folder(window_end, run_date)], fields)
+
+    def documents_in(self, folders: Iterable[str], fields: Iterable[str] = ALL_FIELDS) -> DataFrame:
+        """Like `documents`, for several folders of this zone in one scan."""
         document = document_schema(fields)
         schema = f"page_id bigint, body string, patents array<{document.simpleString()}>, {_FOLDER_COLUMNS}"
-        lines = self._read(schema, window_end, run_date).select(
+        lines = self._read(schema, *folders).select(
             "window_end",
             # Envelopes from other tools have no page id. A hash of file and content gives them a repeatable order.
             F.coalesce("page_id", F.xxhash64("_metadata.file_path", "patents")).alias("page_id"),
@@ -98,7 +102,7 @@ class Landing:
     def require_complete(self, window_end: date | None = None, run_date: date | None = None) -> None:
         """Raise IncompleteBatch unless the envelopes of each run hold as many documents as their total says."""
         schema = f"patents array<struct<patent_number string>>, total_patent_count bigint, {_FOLDER_COLUMNS}"
-        runs = self._read(schema, window_end, run_date).groupBy("window_end", "run_date").agg(
+        runs = self._read(schema, self.folder(window_end, run_date)).groupBy("window_end", "run_date").agg(
             F.sum(document_count()).alias("landed"), F.max("total_patent_count").alias("announced")
         )
         if run := runs.where(F.col("landed") != F.col("announced")).first():

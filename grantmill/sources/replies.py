@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from grantmill.operators.dedupe import last_per_key
 from grantmill.operators.reshape import explode_list
 from grantmill.schemas import ALL_FIELDS, document_schema
 
@@ -65,8 +66,39 @@ def is_usable() -> Column:
     return F.col("http_status").eqNullSafe(200) & F.col("readable")
 
 
+def latest_attempts(pages: DataFrame) -> DataFrame:
+    """The last attempt at each page on each day of landing, whatever its outcome."""
+    return last_per_key(pages, ["run_date", "window_end", "request_id", "page_no"], ["page_id"])
+
+
+def best_attempts(pages: DataFrame) -> DataFrame:
+    """One row per page of each request, with `usable` and what its last usable attempt, if it had one, said."""
+    said = [F.when(is_usable(), F.col(name)).alias(name) for name in ("patents", "stated_count", "stated_total")]
+    parsed = parse_replies(pages, document_schema(["patent_number"]))
+    attempts = parsed.select("request_id", "page_no", "page_id", is_usable().alias("usable"), *said)
+    return last_per_key(attempts, ["request_id", "page_no"], ["usable", "page_id"])
+
+
 def reply_documents(
     pages: DataFrame, fields: Iterable[str] = ALL_FIELDS, keep: Sequence[str] = ("window_end", "page_id")
 ) -> DataFrame:
     """One row per document in a readable reply: the page's `keep` columns, `position`, and the wanted fields."""
     return explode_list(parse_replies(pages, document_schema(fields)), "patents", keep)
+
+
+def read_reply_files(spark: SparkSession, root: str) -> DataFrame:
+    """Replies that another tool saved as ``<root>/<run date>/<window end>/*.json``, as rows like `reply_pages`.
+
+    A file holds one reply, indented or not, and counts as the only page of its own request. Ids grow with the run
+    date, so that the latest run of a window wins the load.
+    """
+    saved = spark.read.text(f"{root}/*/*/*.json", wholetext=True).selectExpr(
+        "value AS body",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
+        "slice(split(_metadata.file_path, '/'), -3, 3) AS names",
+    )
+    file_id = "shiftleft(bigint(unix_date(date(names[0]))), 44) + shiftrightunsigned(xxhash64(names), 20)"
+    return saved.selectExpr(
+        f"{file_id} AS page_id", f"{file_id} AS request_id", "1 AS page_no", "date(names[0]) AS run_date",
+        "date(names[1]) AS window_end", "fetched_at", "200 AS http_status", "body",
+    )

@@ -2,8 +2,10 @@
 
 Writing (`stage`) puts rows in a new folder that no reader knows. Publishing adds one small JSON file to
 ``_versions/`` that names the folders of every table. Readers go by the newest such file, so several tables change
-in one step, and a job that stops or fails its checks leaves the published tables as they were. Nothing is ever
-overwritten or removed.
+in one step, and a job that stops or fails its checks leaves the published tables as they were.
+
+Nothing is ever overwritten or removed; `unused_folders` tells what may be. Of two jobs that publish at once the
+second is refused, provided that the file system renames atomically, as HDFS does. Elsewhere, run one at a time.
 """
 
 from __future__ import annotations
@@ -44,8 +46,9 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._initial = dict(initial or {})
-        newest = files.last_match(spark, f"{root}/_versions/*.json")
-        self._state = json.loads(files.read_text(spark, newest)) if newest else {"version": 0, "tables": {}, "marks": {}}
+        self._state = {"version": 0, "tables": {}, "marks": {}}
+        if newest := files.last_match(spark, f"{root}/_versions/*.json"):
+            self._state = json.loads(files.read_text(spark, newest))
 
     def has(self, name: str) -> bool:
         """Whether the table can be read."""
@@ -69,10 +72,24 @@ class Warehouse:
         """The progress mark that a job published with its tables, if any."""
         return self._state["marks"].get(name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of the published tables that hold only earlier versions or writes that were never published.
+
+        They can be archived or deleted whenever no job has the warehouse open.
+        """
+        used = {part.folder for name in self._state["tables"] for part in self.parts(name)}
+        present = [
+            f"{name}/{folder}"
+            for name in self._state["tables"]
+            for folder in files.matching_names(self.spark, f"{self.root}/{name}/*")
+        ]
+        return [f"{self.root}/{folder}" for folder in present if folder not in used]
+
     def stage(self, name: str, rows: DataFrame) -> Part:
         """Write rows for a table without showing them to readers."""
         folder, written = f"{name}/{uuid.uuid4().hex}", Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.root}/{folder}")
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.options(**files.NO_SUCCESS_FILE).parquet(f"{self.root}/{folder}")
         return Part(folder, written.get["rows"], rows.schema.toNullable().toDDL())
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, list[Part]]:

@@ -16,7 +16,9 @@ from tests.support import session_settings, write_tables
 def spark(tmp_path_factory):
     session = build_session({
         "spark.master": "local[*, 2]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import functions as F
 
 from grantmill.models import predict, queries, topics
-from grantmill.models.prior_art import band_shape
+from grantmill.models.minhash import band_shape
 from grantmill.sources.tables import read_releases
 from tests.support import assert_rows, assignee, cpc, frame, release, select, write_tables
 
