@@ -92,7 +92,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
 
 
 def missed_patents(releases: DataFrame, pages: DataFrame) -> DataFrame:
-    """The patents of fetched quarters that no reply holds: `late` if first released after their quarter, else `lost`."""
+    """The patents of fetched quarters that no reply holds: `late` if released after their quarter, else `lost`."""
     patents = releases.dropna(subset=["patent_number"]).groupBy("patent_number").agg(
         F.max_by(grant_date(), "doc_seq").alias("grant_date"), F.min("released_at").alias("first_released_at")
     )

@@ -1,0 +1,133 @@
+"""An exact search for each patent's most similar earlier ones, for texts too alike for hashing to tell apart.
+
+Take the words of every text from rare to common, and call the length of a vector from one word onwards its reach
+at that word. Two texts cannot be more similar than the product of their reaches at the first word they share
+(Anastasiu and Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds").
+
+So each word lists its patents by falling reach, in blocks. A patent goes down the lists of its words only for as
+long as that product can still beat the matches it has. Blocks are scored in tiles of a fixed size, and only the
+best matches ever become rows.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from grantmill.operators.dedupe import top_per_key
+from grantmill.operators.ordered import with_position
+from grantmill.operators.skew import salted_join
+from grantmill.scratch import materialize, materialize_counted
+from grantmill.session import shuffle_partitions
+
+BLOCK_SIZE = 1_000
+# Similarities are rounded to this many decimals, so that the order of a sum does not decide a tie.
+DECIMALS = 12
+_ROUNDING_SLACK = 1e-9
+# Each step goes this many times as far down the lists as all steps before it.
+_DEPTH_GROWTH = 8
+
+
+def keep_best(matches: DataFrame, count: int) -> DataFrame:
+    """For each `patent_number`, the `count` different values of `prior_number` with the greatest `similarity`."""
+    pairs = matches.groupBy("patent_number", "prior_number").agg(F.max("similarity").alias("similarity"))
+    return top_per_key(pairs, ["patent_number"], [F.desc("similarity"), "prior_number"], count, "rank").drop("rank")
+
+
+def search_crowd(patents: DataFrame, threshold: float, count: int) -> DataFrame:
+    """Each patent's `count` best strictly earlier matches with a cosine of at least `threshold`.
+
+    `patents` is a written table of `patent_number`, `grant_date` and a `vector` of length 1 that maps word numbers
+    to weights. Returns `patent_number`, `prior_number` and `similarity`.
+    """
+    listings = _listings(patents, threshold)
+    blocks, beyond_first = materialize_counted(
+        listings.groupBy("word", "block").agg(F.max("reach").alias("top_reach"), F.min("grant_date").alias("opened")),
+        F.col("block") > 0,
+    )
+    promising = F.col("reach") * F.col("top_reach") >= F.col("to_beat") - _ROUNDING_SLACK
+    searchers = listings.drop("block").withColumn("to_beat", F.lit(threshold))
+    best, depth = None, 0
+    while True:
+        next_depth = max(1, depth * _DEPTH_GROWTH)
+        in_step = blocks.where(F.col("block").between(depth, next_depth - 1))
+        reached_end = F.col("block") == next_depth - 1
+        visits, going_on = materialize_counted(salted_join(searchers, in_step, ["word"]).where(promising), reached_end)
+        found = _score_visits(visits.where("opened < grant_date"), listings, patents, threshold, count)
+        best = materialize(keep_best(found if best is None else found.unionByName(best), count))
+        if not (beyond_first and going_on):
+            return best
+        searchers = visits.where(reached_end).select("patent_number", "grant_date", "word", "reach")
+        searchers = searchers.join(_last_places(best, count), "patent_number", "left").fillna({"to_beat": threshold})
+        depth = next_depth
+
+
+def _listings(patents: DataFrame, threshold: float) -> DataFrame:
+    """One row per patent and shared `word` at which its `reach` allows a match, with its `block` in that list."""
+    uses = patents.select("patent_number", "grant_date", F.explode("vector").alias("word", "weight"))
+    shared_words = materialize(uses.groupBy("word").count().where(F.col("count") > 1))
+    from_commonest = Window.partitionBy("patent_number").orderBy(F.desc("count"), "word")
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(from_commonest)).alias("reach")
+    reaching = salted_join(uses, shared_words, ["word"]).select("patent_number", "grant_date", "word", reach)
+    listed = reaching.where(F.col("reach") >= threshold - _ROUNDING_SLACK).withColumn("lack", 1 - F.col("reach"))
+    placed = with_position(listed, ["word"], ["lack", "patent_number"], "place")
+    return placed.selectExpr("patent_number", "grant_date", "word", "reach", f"place div {BLOCK_SIZE} AS block")
+
+
+def _last_places(best: DataFrame, count: int) -> DataFrame:
+    """For each patent that has all its matches, the similarity that another one has `to_beat`."""
+    held = best.groupBy("patent_number").agg(F.min("similarity").alias("to_beat"), F.count("*").alias("matches"))
+    return held.where(F.col("matches") == count).drop("matches")
+
+
+def _score_visits(
+    visits: DataFrame, listings: DataFrame, patents: DataFrame, threshold: float, count: int
+) -> DataFrame:
+    """The best matches of each patent in each block that it visits. A tile is a block and a share of its visitors."""
+    block, tile = ["word", "block"], ["word", "block", "piece"]
+    demand = materialize(visits.groupBy(*block).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("pieces")))
+    visitors = salted_join(visits, demand, block).withColumn("piece", F.expr("pmod(xxhash64(patent_number), pieces)"))
+    hosts = listings.join(demand, block).withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        # Renaming keeps Spark from taking the two sides for one frame.
+        described = rows.select("patent_number", *tile).join(patents, "patent_number").selectExpr(
+            *[f"{name} AS {name}" for name in tile], "patent_number AS number", "unix_date(grant_date) AS day",
+            "map_keys(vector) AS words", "map_values(vector) AS weights",
+        )
+        return described.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
+
+    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        def entries(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            words, weights = side["words"].combine_chunks(), side["weights"].combine_chunks()
+            return words.value_parent_indices().to_numpy(), words.flatten().to_numpy(), weights.flatten().to_numpy()
+
+        offered = offered.sort_by("number")
+        host, host_words, host_weights = entries(offered)
+        vocabulary, word_row = np.unique(host_words, return_inverse=True)
+        # The last row stays zero, and stands for every word that the block lacks.
+        matrix = np.zeros((len(vocabulary) + 1, len(offered)))
+        matrix[word_row, host] = host_weights
+
+        visitor, words, weights = entries(asking)
+        rows = np.where(np.isin(words, vocabulary), np.searchsorted(vocabulary, words), len(vocabulary))
+        starts, days = np.searchsorted(visitor, np.arange(len(asking) + 1)), offered["day"].to_numpy()
+        askers, priors, similarities = [], [], []
+        for index, day in enumerate(asking["day"].to_numpy()):
+            own = slice(starts[index], starts[index + 1])
+            cosines = np.minimum((weights[own] @ matrix[rows[own]]).round(DECIMALS), 1.0)
+            matches = np.flatnonzero((cosines >= threshold) & (days < day))
+            matches = matches[np.argsort(-cosines[matches], kind="stable")[:count]]
+            askers += [index] * len(matches)
+            priors += matches.tolist()
+            similarities += cosines[matches].tolist()
+        return pa.table({
+            "patent_number": asking["number"].take(pa.array(askers, pa.int64())),
+            "prior_number": offered["number"].take(pa.array(priors, pa.int64())),
+            "similarity": pa.array(similarities, pa.float64()),
+        })
+
+    schema = "patent_number string, prior_number string, similarity double"
+    return by_tile(visitors).cogroup(by_tile(hosts)).applyInArrow(score_tile, schema)

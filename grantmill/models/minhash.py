@@ -28,7 +28,7 @@ def band_shape(texts: int, threshold: float, miss_rate: float) -> tuple[int, int
 
 
 def band_buckets(vector: str, bands: int, draws: int) -> Column:
-    """One bucket number per band, for a non-empty map from word to positive weight."""
+    """One bucket number per band, for a non-empty map from 64-bit word hash to positive weight."""
 
     @F.arrow_udf("array<bigint>")
     def buckets_of(word_hashes: pa.Array, weights: pa.Array) -> pa.Array:
@@ -47,4 +47,4 @@ def band_buckets(vector: str, bands: int, draws: int) -> Column:
         offsets = pa.array(np.arange(0, buckets.size + 1, bands), pa.int32())
         return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
 
-    return buckets_of(F.transform(F.map_keys(vector), lambda word: F.xxhash64(word)), F.map_values(vector))
+    return buckets_of(F.map_keys(vector), F.map_values(vector))

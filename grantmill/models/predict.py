@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from grantmill.functions.lists import first_value
 from grantmill.functions.text import words
 from grantmill.functions.values import whole_number
-from grantmill.operators.releases import dated_patents, main_section
+from grantmill.operators.releases import citations, dated_patents, main_section
 from grantmill.schemas import ASSIGNEES, INVENTORS, IPCS
 from grantmill.scratch import materialize
 
@@ -81,6 +81,18 @@ def _bibliographic_features() -> FeatureHasher:
     return FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << 10)
 
 
+def _predicted_section(model: PipelineModel) -> Column:
+    return F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int")).alias("predicted_section")
+
+
+def _predicted_days(_: PipelineModel) -> Column:
+    return F.expr(f"least(greatest(expm1(prediction), 0D), {_LONGEST_PREDICTION_DAYS}D)").alias("predicted_days")
+
+
+def _highly_cited() -> Column:
+    return citations() >= HIGHLY_CITED_FROM
+
+
 SECTION = Predictor(
     columns=lambda: [words("patent_title", "patent_abstract").alias("words"), main_section().alias("actual_section")],
     target="actual_section",
@@ -89,7 +101,7 @@ SECTION = Predictor(
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 15, binary=True),
         NaiveBayes(smoothing=0.1),
     ],
-    prediction=lambda model: F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int")).alias("predicted_section"),
+    prediction=_predicted_section,
 )
 
 # Durations are skewed. A line through their logarithms predicts the median, which has the least absolute error.
@@ -101,19 +113,17 @@ PROCESSING_TIME = Predictor(
     ],
     target="actual_days",
     stages=lambda: [_bibliographic_features(), LinearRegression(solver="normal", regParam=0.001)],
-    prediction=lambda _: F.expr(f"least(greatest(expm1(prediction), 0D), {_LONGEST_PREDICTION_DAYS}D) AS predicted_days"),
+    prediction=_predicted_days,
 )
 
-
-def _highly_cited() -> Column:
-    return whole_number("patent_num_cited_by_us_patents") >= HIGHLY_CITED_FROM
-
-
 HIGHLY_CITED = Predictor(
     columns=lambda: [
         *_bibliographic_columns(), _highly_cited().alias("highly_cited"), _highly_cited().cast("double").alias("label")
     ],
     target="highly_cited",
-    stages=lambda: [_bibliographic_features(), LogisticRegression(family="binomial", regParam=0.02, maxIter=30, tol=1e-4)],
+    stages=lambda: [
+        _bibliographic_features(),
+        LogisticRegression(family="binomial", regParam=0.02, maxIter=30, tol=1e-4),
+    ],
     prediction=lambda _: F.get(vector_to_array(F.col("probability")), 1).alias("probability"),
 )

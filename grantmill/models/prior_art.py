@@ -1,11 +1,10 @@
 """Earlier patents on closely related subject matter, by the cosine of TF-IDF vectors of title and abstract.
 
 Candidates are the texts that share a min-hash bucket, and are then scored exactly: a returned pair is always right,
-and a few near the threshold may be missed. The work stays linear when one text is very common:
+and a few near the threshold may be missed. Common texts cost no further matches and make no task large:
 
 - Patents with the same words are searched as one text, however many there are.
-- A bucket crowded with near copies is split into blocks, by the buckets its texts have in another band. The texts
-  that turn out the best matches in their own blocks are then compared with the whole crowd.
+- The texts of an overfull bucket are not paired. They go through the exact search of `crowds` instead.
 """
 
 from __future__ import annotations
@@ -14,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import words
+from grantmill.models.crowds import DECIMALS, keep_best, search_crowd
 from grantmill.models.minhash import band_buckets, band_shape
 from grantmill.operators.dedupe import top_per_key
-from grantmill.operators.ordered import with_position
 from grantmill.operators.releases import dated_patents
 from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
 from grantmill.session import shuffle_partitions
 
-# A bucket of more texts than this is a crowd.
-_CROWD_SIZE = 100
-_BLOCK_SIZE = 16
-_FAVOURITES_PER_CROWD = 48
+# The texts of a larger bucket are a crowd.
+MAX_PAIRED_BUCKET = 200
 
 
 def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3, miss_rate: float = 0.1) -> DataFrame:
@@ -37,26 +34,27 @@ def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3,
     text_id = F.substring(F.unhex(F.sha2("bag", 256)), 1, 16)
     patents, total = materialize_counted(dated_patents(releases, bag).withColumn("text", text_id))
     vectors, texts = _unit_vectors(patents, total)
-    dated = patents.select("patent_number", "grant_date", "text")
-    copies = _first_copies(dated, per_patent)
 
-    buckets, crowds = _split_crowds(_buckets(vectors, *band_shape(texts, threshold, miss_rate)))
-    collisions = buckets.join(buckets.toDF("other", "bucket").hint("merge"), "bucket").where("text < other")
-    similar = _similar(collisions, vectors, threshold)
-    if crowds is not None:
-        further = _similar(_with_favourites(crowds, _best_earlier(similar, copies, per_patent)), vectors, threshold)
-        similar = similar.unionByName(further).dropDuplicates(["text", "other"])
+    # Of the patents with one text and date, only the first few can be anybody's match, and all have the same ones.
+    dated = patents.select("patent_number", "grant_date", "text")
+    copies = materialize(top_per_key(dated, ["text", "grant_date"], ["patent_number"], per_patent, "copy"))
 
+    pairs, crowd = _candidates(vectors, *band_shape(texts, threshold, miss_rate))
     same_text = vectors.selectExpr("text", "text AS other", "1D AS similarity")
-    best = _best_earlier(similar.unionByName(same_text), copies, per_patent)
+    matches = _earlier_copies(_similar(pairs, vectors, threshold).unionByName(same_text), copies, per_patent)
+    if crowd is not None:
+        members = copies.join(vectors.join(crowd, "text"), "text").select("patent_number", "grant_date", "vector")
+        matches = matches.unionByName(search_crowd(materialize(members), threshold, per_patent))
+
+    best = copies.where("copy = 1").join(keep_best(matches, per_patent), "patent_number").drop("patent_number")
     return salted_join(dated, best, ["text", "grant_date"]).select("patent_number", "prior_number", "similarity")
 
 
 def _unit_vectors(patents: DataFrame, total: int) -> tuple[DataFrame, int]:
-    """One map from word to weight, of length 1, per distinct `text` that has any weight; and their number."""
+    """One map from word hash to weight, of length 1, per distinct `text` that has any weight; and their number."""
     texts = patents.groupBy("text", "bag").agg(F.count("*").alias("copies")).where("bag != ''")
     each_word = texts.select("text", "copies", F.explode(F.split("bag", " ")).alias("word"))
-    uses = materialize(each_word.groupBy("text", "copies", "word").count())
+    uses = materialize(each_word.groupBy("text", "copies", F.xxhash64("word").alias("word")).count())
     rarity = materialize(uses.groupBy("word").agg(F.log(total / F.sum("copies")).alias("idf")).where("idf > 0"))
     weights = salted_join(uses, rarity, ["word"]).selectExpr("text", "word", "count * idf AS weight")
     vectors = weights.groupBy("text").agg(
@@ -67,45 +65,27 @@ def _unit_vectors(patents: DataFrame, total: int) -> tuple[DataFrame, int]:
     return materialize_counted(vectors.select("text", unit_vector.alias("vector")))
 
 
-def _buckets(vectors: DataFrame, bands: int, draws: int) -> DataFrame:
-    """One row per `text` and band, with its `bucket` there and its `next_bucket`, that of the following band."""
+def _candidates(vectors: DataFrame, bands: int, draws: int) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs of a `text` and a greater `other` in the small buckets; and the texts in the rest, if there are any."""
     signatures = materialize(vectors.select("text", band_buckets("vector", bands, draws).alias("buckets")))
-    banded = signatures.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    return banded.selectExpr("text", "bucket", f"buckets[(band + 1) % {bands}] AS next_bucket")
-
-
-def _split_crowds(buckets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """(`text`, `bucket`) with each crowd cut into small buckets; and the members of the crowds, if there are any."""
+    buckets, crowd = signatures.select("text", F.explode("buckets").alias("bucket")), None
     sizes = buckets.groupBy("bucket").count()
-    crowded, found = materialize_counted(sizes.where(F.col("count") > _CROWD_SIZE).select("bucket"))
-    if not found:
-        return buckets.select("text", "bucket"), None
-
-    # The lot breaks ties differently in each band, so that a text meets new neighbours each time.
-    members = salted_join(buckets, crowded, ["bucket"], "left_semi").withColumn("lot", F.xxhash64("text", "bucket"))
-    crowds = with_position(members, ["bucket"], ["next_bucket", "lot", "text"], "place")
-    blocks = crowds.selectExpr("text", f"xxhash64(bucket, place div {_BLOCK_SIZE}) AS bucket")
-    roomy = salted_join(buckets.select("text", "bucket"), crowded, ["bucket"], "left_anti")
-    return materialize(blocks.unionByName(roomy)), crowds.select("text", "bucket")
-
-
-def _with_favourites(crowds: DataFrame, best: DataFrame) -> DataFrame:
-    """Pairs of each member of a crowd with the members that are most often among the `best` matches so far."""
-    votes = best.groupBy("other").count()
-    voted = crowds.withColumnRenamed("text", "other").join(votes, "other")
-    favourites = top_per_key(voted, ["bucket"], [F.desc("count"), "other"], _FAVOURITES_PER_CROWD, "rank")
-    pairs = salted_join(crowds, materialize(favourites), ["bucket"]).where("text != other")
-    return pairs.selectExpr("least(text, other) AS text", "greatest(text, other) AS other")
+    overfull, found = materialize_counted(sizes.where(F.col("count") > MAX_PAIRED_BUCKET).select("bucket"))
+    if found:
+        crowd = salted_join(buckets, overfull, ["bucket"], "left_semi").select("text").distinct()
+        buckets = salted_join(buckets, overfull, ["bucket"], "left_anti")
+    # Exploding makes the buckets far larger than the optimiser takes them to be, so they must not be broadcast.
+    others = buckets.withColumnRenamed("text", "other").hint("merge")
+    return buckets.join(others, "bucket").where("text < other").select("text", "other"), crowd
 
 
 def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs of a `text` and a greater `other` that reach the threshold, both ways, with their `similarity`."""
-    partitions = shuffle_partitions(pairs.sparkSession)
-    candidates = materialize(pairs.select("text", "other").repartition(partitions, "text", "other").distinct())
+    """Those pairs that reach the threshold, once in each direction, with their `similarity`."""
+    candidates = materialize(pairs.repartition(shuffle_partitions(pairs.sparkSession), "text", "other").distinct())
     ours = salted_join(candidates, vectors, ["text"])
     both = salted_join(ours, vectors.toDF("other", "theirs"), ["other"], heavy=candidates)
     products = "map_values(map_zip_with(vector, theirs, (word, a, b) -> coalesce(a * b, 0D)))"
-    cosine = F.expr(f"least(aggregate({products}, 0D, (a, b) -> a + b), 1D)")
+    cosine = F.expr(f"least(round(aggregate({products}, 0D, (a, b) -> a + b), {DECIMALS}), 1D)")
     # The generator keeps the filter from being moved into the join, where the sum would be worked out twice.
     scored = both.select("text", "other", F.explode(F.array(cosine)).alias("similarity"))
     return materialize(scored.where(F.col("similarity") >= threshold)).selectExpr(
@@ -113,24 +93,21 @@ def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFram
     )
 
 
-def _first_copies(patents: DataFrame, count: int) -> DataFrame:
-    """The `copies` of each text that can be part of any answer: the `count` smallest numbers of each grant date.
+def _earlier_copies(similar: DataFrame, copies: DataFrame, count: int) -> DataFrame:
+    """From similar texts to patents: each date's first copy of `text`, and the first earlier copies of `other`.
 
-    So the calendar bounds the length of the list, however many patents have the text.
+    A text has only `count` copies per date here, so the calendar bounds its lists.
     """
-    firsts = top_per_key(patents, ["text", "grant_date"], ["patent_number"], count, "rank")
-    copies = F.sort_array(F.collect_list(F.struct("patent_number", "grant_date")))
-    return materialize(firsts.groupBy("text").agg(copies.alias("copies")))
-
-
-def _best_earlier(similar: DataFrame, copies: DataFrame, count: int) -> DataFrame:
-    """For each text and grant date, the `count` best earlier patents, smallest number first on ties."""
-    asking = salted_join(similar, copies.selectExpr("text", "array_distinct(copies.grant_date) AS dates"), ["text"])
-    earlier = F.slice(F.filter("copies", lambda copy: copy["grant_date"] < F.col("grant_date")), 1, count)
-    offers = (
-        salted_join(asking, copies.toDF("other", "copies"), ["other"], heavy=similar)
-        .withColumn("grant_date", F.explode("dates"))
-        .select("text", "grant_date", "other", "similarity", F.explode(earlier["patent_number"]).alias("prior_number"))
+    entry = F.struct("patent_number", "grant_date")
+    lists = materialize(
+        copies.groupBy("text").agg(
+            F.collect_list(F.when(F.col("copy") == 1, entry)).alias("asking"),
+            F.sort_array(F.collect_list(entry)).alias("offered"),
+        )
+    )
+    with_asking = salted_join(similar, lists.drop("offered"), ["text"])
+    with_both = salted_join(with_asking, lists.selectExpr("text AS other", "offered"), ["other"], heavy=similar)
+    earlier = F.slice(F.filter("offered", lambda copy: copy["grant_date"] < F.col("grant_date")), 1, count)
+    return with_both.select(F.inline("asking"), "offered", "similarity").select(
+        "patent_number", F.explode(earlier["patent_number"]).alias("prior_number"), "similarity"
     )
-    best_first = [F.round("similarity", 12).desc(), "prior_number"]
-    return top_per_key(offers, ["text", "grant_date"], best_first, count, "rank")

@@ -11,12 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.lists import distinct_values
 from grantmill.operators.dedupe import top_per_key, union_all
 from grantmill.operators.ordered import with_position
-from grantmill.operators.releases import dated_patents
+from grantmill.operators.releases import cpc_groups, dated_patents, holders
 from grantmill.operators.skew import salted_join
-from grantmill.schemas import ASSIGNEES, CPCS
 from grantmill.scratch import materialize
 from grantmill.session import shuffle_partitions
 from grantmill.sources.warehouse import Warehouse
@@ -29,9 +27,7 @@ _DOUBT = 2
 
 def holdings_before(releases: DataFrame, cutoff: date) -> DataFrame:
     """The `holders` and `groups` of each patent granted before `cutoff` that has both."""
-    patents = dated_patents(
-        releases, distinct_values(ASSIGNEES, "id").alias("holders"), distinct_values(CPCS, "group_id").alias("groups")
-    )
+    patents = dated_patents(releases, holders(), cpc_groups())
     usable = (F.col("grant_date") < cutoff) & (F.size("holders") > 0) & (F.size("groups") > 0)
     return materialize(patents.where(usable).select("holders", "groups"))
 

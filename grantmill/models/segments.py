@@ -6,57 +6,62 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.lists import distinct_values
-from grantmill.operators.releases import latest_patents
+from grantmill.operators.portfolios import portfolio_cells
 from grantmill.operators.skew import salted_join
-from grantmill.schemas import ASSIGNEES, CPCS
 from grantmill.scratch import materialize, materialize_counted
 
-# The scheme has nine sections. Should dirty data bring more than this, the rarest do not steer the clustering,
-# but still count in the distances.
+# The scheme has nine sections. Should dirty data bring more than this, the rarest share one further axis.
 _MAX_AXES = 64
 
 
-def _clustered(points: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add the `segment`. With no more different points than segments, each is a segment of its own."""
-    different = [row.features for row in points.select("features").distinct().take(segments + 1)]
-    if len(different) <= segments:
-        return points.withColumn("segment", F.array_position(F.lit(sorted(different)), F.col("features")).cast("int") - 1)
-    return KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(points).transform(points)
-
-
 def assignee_segments(releases: DataFrame, segments: int = 8, min_patents: int = 5, seed: int = 1) -> DataFrame:
-    """K-means segments of the assignees' shares of patents per section, and each one's distance to its segment's mean."""
-    patents = latest_patents(
-        releases, distinct_values(ASSIGNEES, "id").alias("holders"), distinct_values(CPCS, "section_id").alias("sections")
-    )
-    cells = (
-        patents.select(F.explode("holders").alias("assignee_id"), "sections")
-        .select("assignee_id", F.posexplode("sections").alias("place", "section"))
-        .groupBy("assignee_id", "section").agg(F.count("*").alias("uses"), F.count_if(F.col("place") == 0).alias("as_first"))
-    )
-    portfolios = cells.groupBy("assignee_id").agg(
-        F.sum("as_first").alias("patents"), F.sum("uses").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("section", "uses"))).alias("uses"),
-    )
-    profiles, count = materialize_counted(portfolios.where(F.col("patents") >= min_patents).selectExpr(
-        "assignee_id", "patents", "transform_values(uses, (section, n) -> n / total) AS profile"
-    ))
+    """K-means segments of the assignees' shares of patents per section, with each one's `distance` from the mean."""
+    profiles, count = materialize_counted(_profiles(releases).where(F.col("patents") >= min_patents))
     if not count:
         return profiles.selectExpr("assignee_id", "patents", "0 AS segment", "0D AS distance")
 
-    axes = profiles.select(F.explode("profile")).groupBy("key").count().orderBy(F.desc("count"), "key").take(_MAX_AXES)
-    shares = [F.coalesce(F.try_element_at("profile", F.lit(axis.key)), F.lit(0.0)) for axis in axes]
-    points = profiles.withColumn("features", F.array(*shares))
-    placed = materialize(_clustered(points, segments, seed).drop("features"))
-
-    # Every profile adds up to 1, so a segment's sum over all sections is its number of members.
-    sums = placed.select("segment", F.explode("profile")).groupBy("segment", "key").agg(F.sum("value").alias("value"))
-    means = materialize(
-        sums.groupBy("segment").agg(F.expr("map_from_entries(collect_list(struct(key, value))) AS sums"), F.sum("value").alias("members"))
-        .selectExpr("segment", "transform_values(sums, (section, total) -> total / round(members)) AS mean")
-    )
+    placed = materialize(_clustered(_with_features(profiles), segments, seed).drop("features"))
     squares = "map_values(map_zip_with(profile, mean, (section, a, b) -> pow(coalesce(a, 0D) - b, 2)))"
-    return salted_join(placed, means, ["segment"]).selectExpr(
+    return salted_join(placed, materialize(_mean_profiles(placed)), ["segment"]).selectExpr(
         "assignee_id", "patents", "segment", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
     )
+
+
+def _profiles(releases: DataFrame) -> DataFrame:
+    """Each assignee's `patents`, and its `profile`: a map from section to share that adds up to 1."""
+    portfolios = portfolio_cells(releases, "section_id").groupBy("assignee_id").agg(
+        F.sum("as_first").alias("patents"),
+        F.sum("uses").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("section_id", "uses"))).alias("uses"),
+    )
+    shares = F.transform_values("uses", lambda _, uses: uses / F.col("total"))
+    return portfolios.select("assignee_id", "patents", shares.alias("profile"))
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add each profile as an array of `features`, with the sections in the same places for everybody."""
+    sections = profiles.select(F.explode(F.map_keys("profile")).alias("section")).groupBy("section").count()
+    axes = [row.section for row in sections.orderBy(F.desc("count"), "section").take(_MAX_AXES)]
+    shares = [F.coalesce(F.try_element_at("profile", F.lit(axis)), F.lit(0.0)) for axis in axes]
+    others = F.map_values(F.map_filter("profile", lambda section, _: ~section.isin(axes)))
+    return profiles.withColumn("features", F.array(*shares, F.aggregate(others, F.lit(0.0), lambda a, b: a + b)))
+
+
+def _clustered(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add the `segment`. With no more different points than segments, each is a segment of its own."""
+    different = sorted(row.features for row in points.select("features").distinct().take(segments + 1))
+    if len(different) <= segments:
+        return points.withColumn("segment", F.array_position(F.lit(different), F.col("features")).cast("int") - 1)
+    return KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(points).transform(points)
+
+
+def _mean_profiles(placed: DataFrame) -> DataFrame:
+    """Each segment's `mean` profile. Profiles add up to 1, so a segment's sum over all sections counts its members."""
+    shares = placed.select("segment", F.explode("profile").alias("section", "share"))
+    sums = shares.groupBy("segment", "section").agg(F.sum("share").alias("share"))
+    segments = sums.groupBy("segment").agg(
+        F.map_from_entries(F.collect_list(F.struct("section", "share"))).alias("sums"),
+        F.round(F.sum("share")).alias("members"),
+    )
+    mean = F.transform_values("sums", lambda _, total: total / F.col("members"))
+    return segments.select("segment", mean.alias("mean"))

@@ -23,7 +23,8 @@ _BATCHES = 20
 
 def abstracts(releases: DataFrame) -> DataFrame:
     """`patent_number` and the `words` of its abstract, written once for the many passes of training."""
-    return materialize(latest_patents(releases, "patent_abstract").select("patent_number", words("patent_abstract").alias("words")))
+    patents = latest_patents(releases, "patent_abstract")
+    return materialize(patents.select("patent_number", words("patent_abstract").alias("words")))
 
 
 def train(documents: DataFrame, folder: str, topics: int = 12, seed: int = 1) -> None:

@@ -8,16 +8,47 @@ result of a key over the borders.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from grantmill.scratch import materialize
+from grantmill.scratch import materialize, materialize_counted
+
+
+@dataclass(frozen=True)
+class _Running:
+    """The expressions that are followed along a sequence of rows, by the name of their result."""
+
+    totals: Mapping[str, Column]
+    previous: Mapping[str, Column]
+
+    @property
+    def inputs(self) -> dict[str, Column]:
+        return {**self.totals, **self.previous}
+
+    def before(self, window: WindowSpec, values: str) -> dict[str, Column]:
+        """Each result over the earlier rows of a window, from the field of its name in the struct `values`."""
+        frame = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {
+            **{name: F.sum(f"{values}.{name}").over(frame) for name in self.totals},
+            **{name: F.last(f"{values}.{name}", ignorenulls=True).over(frame) for name in self.previous},
+        }
+
+    def combine(self, name: str, earlier: Column | str, later: str) -> Column:
+        """One result over two stretches of rows, from its value over each."""
+        if name in self.totals:
+            return (F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))).alias(name)
+        return F.coalesce(later, earlier).alias(name)
 
 
 def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *,
-    totals: Mapping[str, Column] | None = None, previous: Mapping[str, Column] | None = None,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    totals: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns that describe the rows of the same key that come strictly earlier.
 
@@ -25,47 +56,41 @@ def with_earlier(
     last non-null value of its expression among them. `order` ascends and must be unique within a key. With no
     keys, all rows form one sequence.
     """
-    totals, previous = totals or {}, previous or {}
-    inputs = {**totals, **previous}
-
-    def before(window: WindowSpec, values: str) -> dict[str, Column]:
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            **{name: F.sum(f"{values}.{name}").over(frame) for name in totals},
-            **{name: F.last(f"{values}.{name}", ignorenulls=True).over(frame) for name in previous},
-        }
-
-    def combine(name: str, earlier: str, later: str) -> Column:
-        if name in totals:
-            return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
-        return F.coalesce(later, earlier)
-
+    running = _Running(totals or {}, previous or {})
     sliced = rows.repartitionByRange(*keys, *order).select(
         "*",
         F.spark_partition_id().alias("_slice"),
-        F.struct(*[value.alias(name) for name, value in inputs.items()]).alias("_own"),
+        F.struct(*[value.alias(name) for name, value in running.inputs.items()]).alias("_own"),
     )
+    within_slice = running.before(Window.partitionBy("_slice", *keys).orderBy(*order), "_own")
     # Range borders differ from one run of a plan to the next, so the slices are written before they are used twice.
-    local = materialize(sliced.withColumns(before(Window.partitionBy("_slice", *keys).orderBy(*order), "_own")))
+    local, beyond_first_slice = materialize_counted(sliced.withColumns(within_slice), F.col("_slice") > 0)
+    if not beyond_first_slice:
+        return local.select(*rows.columns, *[running.combine(name, F.lit(None), name) for name in running.inputs])
 
-    key = F.struct(*keys) if keys else F.lit(0)
-    so_far = F.struct(*[combine(name, name, f"_own.{name}").alias(name) for name in inputs])
-    ends = local.groupBy("_slice").agg(
-        F.min(key).alias("first_key"),
-        F.max(key).alias("last_key"),
-        F.max_by(so_far, F.struct(*keys, *order)).alias("so_far"),
-    )
-    borders = ends.selectExpr("_slice", "stack(2, first_key, false, null, last_key, true, so_far) AS (_key, leaving, out)")
-    carried = (
-        borders.withColumns(before(Window.partitionBy("_key").orderBy("_slice", "leaving"), "out"))
-        .where(~F.col("leaving"))
-        .select("_slice", "_key", F.struct(*inputs).alias("_carried"))
-    )
+    keyed = local.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
+    carried = materialize(_carried_into_slices(keyed, order, running))
     # One row per slice, so the number of shuffle partitions bounds the broadcast.
-    joined = local.withColumn("_key", key).join(F.broadcast(carried), ["_slice", "_key"], "left")
-    return joined.select(*rows.columns, *[combine(name, f"_carried.{name}", name).alias(name) for name in inputs])
+    joined = keyed.join(F.broadcast(carried), ["_slice", "_key"], "left")
+    return joined.select(*rows.columns, *[running.combine(name, f"_carried.{name}", name) for name in running.inputs])
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key from 0, without gaps."""
     return with_earlier(rows, keys, order, totals={name: F.lit(1)})
+
+
+def _carried_into_slices(local: DataFrame, order: Sequence[str], running: _Running) -> DataFrame:
+    """For each `_slice`, its first `_key` and, as `_carried`, that key's results over all earlier slices."""
+    so_far = F.struct(*[running.combine(name, name, f"_own.{name}") for name in running.inputs])
+    ends = local.groupBy("_slice").agg(
+        F.min("_key").alias("first_key"),
+        F.max("_key").alias("last_key"),
+        F.max_by(so_far, F.struct("_key", *order)).alias("so_far"),
+    )
+    borders = ends.selectExpr(
+        "_slice", "stack(2, first_key, false, null, last_key, true, so_far) AS (_key, leaving, handed_on)"
+    )
+    along_key = Window.partitionBy("_key").orderBy("_slice", "leaving")
+    entering = borders.withColumns(running.before(along_key, "handed_on")).where(~F.col("leaving"))
+    return entering.select("_slice", "_key", F.struct(*running.inputs).alias("_carried"))

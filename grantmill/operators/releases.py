@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.lists import first_value
-from grantmill.functions.values import real_day
+from grantmill.functions.lists import distinct_values, first_value
+from grantmill.functions.values import real_day, whole_number
 from grantmill.operators.dedupe import last_per_key
-from grantmill.schemas import ASSIGNEES, CPCS
+from grantmill.schemas import ASSIGNEES, CPCS, INVENTORS
 
 
 def grant_date() -> Column:
@@ -31,6 +31,31 @@ def main_section() -> Column:
     return first_value(CPCS, "section_id").alias("section_id")
 
 
+def citations() -> Column:
+    """The citations received so far; null if the source's text is not a whole number."""
+    return whole_number("patent_num_cited_by_us_patents").alias("citations")
+
+
+def holders() -> Column:
+    """The distinct assignee ids."""
+    return distinct_values(ASSIGNEES, "id").alias("holders")
+
+
+def team() -> Column:
+    """The distinct inventor ids."""
+    return distinct_values(INVENTORS, "id").alias("team")
+
+
+def cpc_groups() -> Column:
+    """The distinct technology groups, as `groups`."""
+    return distinct_values(CPCS, "group_id").alias("groups")
+
+
+def cpc_sections() -> Column:
+    """The distinct technology sections, as `sections`."""
+    return distinct_values(CPCS, "section_id").alias("sections")
+
+
 def distinct_releases(releases: DataFrame, *columns: Column | str) -> DataFrame:
     """`doc_seq` and the columns, once per release."""
     return releases.select("doc_seq", *columns).dropDuplicates(["doc_seq"])

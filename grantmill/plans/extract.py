@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,6 @@ from grantmill.operators.paging import into_envelopes
 from grantmill.operators.releases import latest_patents
 from grantmill.operators.specs import DEFAULT_PER_PAGE, InvalidSpec, Spec
 from grantmill.schemas import ALL_FIELDS
-from grantmill.session import literal_rows
 from grantmill.sources.landing import IncompleteBatch, Landing
 from grantmill.sources.replies import latest_attempts
 from grantmill.sources.service import Service
@@ -32,12 +32,7 @@ def extract_window(
         raise ValueError(f"the window from {start} to {end} is empty")
     run_date = run_date or date.today()
     selected = releases.where(spec.matches(start, end)).withColumn("window_end", F.lit(end))
-    if selected.isEmpty():
-        nothing = {"window_end": end, "run_date": run_date, "patents": [], "count": 0, "total_patent_count": 0}
-        schema = "window_end date, run_date date, patents array<string>, count int, total_patent_count int"
-        landing.land(literal_rows(landing.spark, [nothing], schema))
-    else:
-        landing.land(_dated_envelopes(selected, spec, run_date))
+    landing.land(_dated_envelopes(selected, spec, run_date, even_if_empty=[end.isoformat()]))
     landing.require_complete(end, run_date)
     return run_date
 
@@ -87,10 +82,10 @@ def fetch_window(
     landing.land(latest_attempts(attempts))
 
 
-def _dated_envelopes(selected: DataFrame, spec: Spec, run_date: date) -> DataFrame:
+def _dated_envelopes(selected: DataFrame, spec: Spec, run_date: date, even_if_empty: Sequence[str] = ()) -> DataFrame:
     """Envelopes in release order. Page ids grow with the run date too, so the loader lets the latest copy win."""
     chosen = selected.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key").distinct()
-    return into_envelopes(selected, chosen, spec.fields, spec.per_page).select(
+    return into_envelopes(selected, chosen, spec.fields, spec.per_page, even_if_empty).select(
         F.col("reply").cast("date").alias("window_end"),
         F.lit(run_date).alias("run_date"),
         "patents", "count", "total_patent_count",

@@ -11,6 +11,7 @@ from grantmill.operators.ordered import with_earlier
 from grantmill.operators.reshape import explode_list
 from grantmill.operators.skew import salted_join
 from grantmill.schemas import document_schema
+from grantmill.sources import files
 from grantmill.sources.landing import IncompleteBatch
 from grantmill.sources.replies import best_attempts, document_count, parse_replies
 
@@ -47,8 +48,11 @@ def screen_pages(pages: DataFrame, folder: str) -> DataFrame:
 def compact_replies(pages: DataFrame, folder: str) -> None:
     """Store the documents of the replies as Parquet, one folder per window, replacing only those windows.
 
-    Raises IncompleteBatch unless the windows then hold exactly as many documents as the replies did.
+    Raises IncompleteBatch unless the windows then hold exactly as many documents as the replies did, and
+    FileExistsError if the folder is a landing zone, whose raw replies would otherwise be replaced.
     """
+    if files.last_match(pages.sparkSession, f"{folder}/window_end=*/run_date=*"):
+        raise FileExistsError(f"{folder} is a landing zone")
     received = Observation()
     parsed = parse_replies(pages, document_schema()).select("window_end", "page_id", "patents").observe(
         received, F.sum(document_count()).alias("documents"), F.collect_set("window_end").alias("windows")

@@ -9,38 +9,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.functions.counts import most_frequent
-from grantmill.functions.lists import distinct_values, elements
-from grantmill.functions.values import whole_number
+from grantmill.functions.lists import elements
 from grantmill.operators.dedupe import top_per_key
-from grantmill.operators.releases import dated_patents, latest_patents, main_section, owner
+from grantmill.operators.portfolios import portfolio_cells
+from grantmill.operators.releases import citations, dated_patents, holders, main_section, owner
 from grantmill.operators.skew import salted_join
-from grantmill.schemas import ASSIGNEES, CPCS
+from grantmill.schemas import ASSIGNEES
 from grantmill.scratch import materialize
 from grantmill.session import shuffle_partitions
 
 
-def _citations() -> Column:
-    return whole_number("patent_num_cited_by_us_patents").alias("citations")
-
-
 def top_assignees_per_year(releases: DataFrame, places: int = 10) -> DataFrame:
     """The assignees with the most grants in each year, ties included, with their share and usual name."""
     patents = dated_patents(releases, elements(ASSIGNEES, "id", "organization").alias("listed"))
-    listed = patents.select("grant_year", F.col("listed.id").alias("ids"), F.posexplode_outer("listed").alias("place", "one"))
+    listed = patents.selectExpr("grant_year", "listed.id AS ids", "posexplode_outer(listed) AS (place, one)")
     # A patent counts for an assignee at the id's first mention, and for the year's total at its own first row.
     spellings = listed.groupBy("grant_year", F.col("one.id").alias("assignee_id"), "one.organization").agg(
         F.count("*").alias("mentions"),
         F.expr("count_if(array_position(ids, one.id) = place + 1)").alias("held"),
         F.expr("count_if(coalesce(place, 0) = 0)").alias("granted"),
     )
-    holders = materialize(spellings.groupBy("grant_year", "assignee_id").agg(
+    assignees = materialize(spellings.groupBy("grant_year", "assignee_id").agg(
         most_frequent("organization", "mentions").alias("organization"),
         F.sum("held").alias("patents"),
         F.sum("granted").alias("granted"),
     ))
-    years = holders.groupBy("grant_year").agg(F.sum("granted").alias("year_total"))
+    years = assignees.groupBy("grant_year").agg(F.sum("granted").alias("year_total"))
     rank = F.rank().over(Window.partitionBy("grant_year").orderBy(F.desc("patents")))
-    leaders = holders.dropna(subset=["assignee_id"]).withColumn("year_rank", rank).where(F.col("year_rank") <= places)
+    leaders = assignees.dropna(subset=["assignee_id"]).withColumn("year_rank", rank).where(F.col("year_rank") <= places)
     return leaders.join(years, "grant_year").selectExpr(
         "grant_year", "assignee_id", "organization", "patents", "year_rank", "patents / year_total AS share"
     )
@@ -50,25 +46,24 @@ def portfolios_as_of(releases: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each owner's patents and citations as known at the start of each day. All days share one shuffle."""
     numbered = releases.dropna(subset=["patent_number"]).select(
         "patent_number", "doc_seq", F.col("released_at").cast("date").alias("released_on"),
-        F.struct(owner(), _citations()).alias("state"),
+        F.struct(owner(), citations()).alias("state"),
     )
 
     def known_on(day: date) -> Column:
         state = F.max_by("state", F.when(F.col("released_on") < day, F.col("doc_seq")))
         return F.struct(F.lit(day).alias("as_of"), state.alias("state"))
 
-    known = numbered.groupBy("patent_number").agg(F.array(*map(known_on, days)).alias("views")).select(F.inline("views"))
-    return known.where("state.owner IS NOT NULL").groupBy("as_of", F.col("state.owner").alias("assignee_id")).agg(
+    patents = numbered.groupBy("patent_number").agg(F.array(*map(known_on, days)).alias("views"))
+    owned = patents.select(F.inline("views")).where("state.owner IS NOT NULL")
+    return owned.groupBy("as_of", F.col("state.owner").alias("assignee_id")).agg(
         F.count("*").alias("patents"), F.expr("coalesce(sum(state.citations), 0)").alias("citations")
     )
 
 
 def citation_impact(releases: DataFrame) -> DataFrame:
-    """Per assignee: citations received, h-index, and mean citations relative to patents of the same year and section."""
-    dated = dated_patents(releases, main_section(), _citations(), distinct_values(ASSIGNEES, "id").alias("holders"))
-    patents = materialize(
-        dated.dropna(subset=["citations"]).select(F.struct("grant_year", "section_id").alias("cohort"), "citations", "holders")
-    )
+    """Per assignee: citations received, h-index, and citations relative to patents of the same year and section."""
+    cited = dated_patents(releases, main_section(), citations(), holders()).dropna(subset=["citations"])
+    patents = materialize(cited.select(F.struct("grant_year", "section_id").alias("cohort"), "citations", "holders"))
     cohorts = materialize(patents.groupBy("cohort").agg(F.avg("citations").alias("cohort_mean")))
     held = salted_join(patents, cohorts, ["cohort"]).select(
         F.explode("holders").alias("assignee_id"), "citations", F.try_divide("citations", "cohort_mean").alias("impact")
@@ -91,14 +86,9 @@ def competitors(releases: DataFrame, leaders: int = 100, per_leader: int = 5, mi
 
     A cell of a profile meets at most `leaders` others, so the work grows with the profiles and not their square.
     """
-    patents = latest_patents(
-        releases, distinct_values(ASSIGNEES, "id").alias("holders"), distinct_values(CPCS, "group_id").alias("groups")
-    )
-    uses = patents.select(F.explode("holders").alias("id"), "groups").select("id", F.posexplode("groups").alias("place", "group_id"))
-    cells = materialize(uses.groupBy("id", "group_id").agg(
-        F.count("*").cast("double").alias("weight"), F.count_if(F.col("place") == 0).alias("as_first_group")
-    ))
-    sizes = cells.groupBy("id").agg(F.sum("as_first_group").alias("patents"), F.expr("sqrt(sum(weight * weight)) AS norm"))
+    counts = portfolio_cells(releases, "group_id")
+    cells = materialize(counts.selectExpr("assignee_id AS id", "group_id", "double(uses) AS weight", "as_first"))
+    sizes = cells.groupBy("id").agg(F.sum("as_first").alias("patents"), F.expr("sqrt(sum(weight * weight)) AS norm"))
     candidates = sizes.where(F.col("patents") >= min_patents)
     largest = candidates.orderBy(F.desc("patents"), "id").limit(leaders)
 

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantmill.functions.lists import distinct_values
 from grantmill.functions.quarters import quarter_number, start_of_numbered_quarter
 from grantmill.functions.values import whole_number
-from grantmill.operators.releases import dated_patents, main_section
-from grantmill.schemas import CPCS
+from grantmill.operators.releases import cpc_groups, dated_patents, main_section
 from grantmill.scratch import materialize
 
 
 def grants_per_quarter(releases: DataFrame) -> DataFrame:
     """Patents per type and quarter, empty quarters included, with rolling totals and the ratio to a year before."""
-    counts = dated_patents(releases, "patent_type").groupBy("patent_type", quarter_number("grant_date").alias("seen")).count()
+    patents = dated_patents(releases, "patent_type")
+    counts = patents.groupBy("patent_type", quarter_number("grant_date").alias("seen")).count()
 
     # From here on a type has at most one row per quarter, so its windows are small.
     next_seen = F.lead("seen").over(Window.partitionBy("patent_type").orderBy("seen"))
@@ -70,7 +69,7 @@ def forecast_grants(releases: DataFrame, horizon: int = 4) -> DataFrame:
     All groups share the span from the first to the last quarter with any patent. Empty quarters add nothing to
     the sums of the fit, so they need no rows.
     """
-    patents = dated_patents(releases, distinct_values(CPCS, "group_id").alias("groups"))
+    patents = dated_patents(releases, cpc_groups())
     uses = patents.select(quarter_number("grant_date").alias("quarter"), F.explode_outer("groups").alias("group_id"))
     counts = materialize(uses.groupBy("group_id", "quarter").count())
     first, last = (bound or 0 for bound in counts.agg(F.min("quarter"), F.max("quarter")).first())

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.geo import great_circle_km, place, unit_vector
-from grantmill.functions.lists import distinct_values, elements
+from grantmill.functions.lists import elements
 from grantmill.operators.ordered import with_earlier
-from grantmill.operators.releases import dated_patents, latest_patents, owner
+from grantmill.operators.releases import dated_patents, latest_patents, owner, team
 from grantmill.schemas import INVENTORS
 from grantmill.scratch import materialize
 
 
 def inventor_moves(releases: DataFrame) -> DataFrame:
     """The flow between each two owners. A move is two consecutive patents of an inventor with different owners."""
-    patents = dated_patents(releases, owner(), distinct_values(INVENTORS, "id").alias("team")).dropna(subset=["owner"])
+    patents = dated_patents(releases, owner(), team()).dropna(subset=["owner"])
     careers = with_earlier(
         patents.select(F.explode("team").alias("inventor_id"), "grant_date", "patent_number", "owner"),
         ["inventor_id"], ["grant_date", "patent_number"],
@@ -31,11 +31,13 @@ def inventor_moves(releases: DataFrame) -> DataFrame:
 
 def cohort_retention(releases: DataFrame) -> DataFrame:
     """Of the inventors who got their first patent in each year, how many got one in each later year."""
-    patents = dated_patents(releases, distinct_values(INVENTORS, "id").alias("team"))
+    patents = dated_patents(releases, team())
     # Patents without inventors stay, in a null cohort, because they too can set the last year.
-    active_years = patents.withColumn("id", F.explode_outer("team")).groupBy("id").agg(F.collect_set("grant_year").alias("years"))
+    members = patents.withColumn("id", F.explode_outer("team"))
+    careers = members.groupBy("id").agg(F.collect_set("grant_year").alias("years"))
     cohort_year = F.when(F.col("id").isNotNull(), F.array_min("years")).alias("cohort_year")
-    active = materialize(active_years.select(cohort_year, F.explode("years").alias("year")).groupBy("cohort_year", "year").count())
+    active_years = careers.select(cohort_year, F.explode("years").alias("year"))
+    active = materialize(active_years.groupBy("cohort_year", "year").count())
 
     cohorts = active.where("year = cohort_year").select(
         "cohort_year", F.col("count").alias("cohort_size"), active.select(F.max("year")).scalar().alias("last_year")
@@ -55,7 +57,8 @@ def team_spread(releases: DataFrame) -> DataFrame:
 
     def located(inventor: Column) -> Column:
         home = place(inventor["latitude"], inventor["longitude"])
-        return F.when(inventor["id"].isNotNull() & home.isNotNull(), F.struct(inventor["id"].alias("id"), home.alias("home")))
+        member = F.struct(inventor["id"].alias("id"), home.alias("home"))
+        return F.when(inventor["id"].isNotNull() & home.isNotNull(), member)
 
     def is_first_mention(inventor: Column, index: Column) -> Column:
         return F.array_position("located.id", inventor["id"]) == index + 1
@@ -71,7 +74,8 @@ def team_spread(releases: DataFrame) -> DataFrame:
     patents = latest_patents(releases, F.array_compact(F.transform(listed, located)).alias("located"))
     homes = F.transform(F.filter("located", is_first_mention)["home"], unit_vector)
     teams = patents.where(F.size(F.array_distinct("located.id")) >= 2).select("patent_number", homes.alias("homes"))
-    sums = F.aggregate(F.expr("sequence(1, size(homes) - 1)"), F.expr("struct(0D AS total, 0D AS longest)"), add_distances_from)
+    no_distances = F.expr("struct(0D AS total, 0D AS longest)")
+    sums = F.aggregate(F.sequence(F.lit(1), F.size("homes") - 1), no_distances, add_distances_from)
     return teams.select("patent_number", F.size("homes").alias("members"), sums.alias("km")).selectExpr(
         "patent_number", "members", "2 * km.total / members / (members - 1) AS mean_km", "km.longest AS max_km"
     )

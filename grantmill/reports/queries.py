@@ -46,7 +46,7 @@ def forecast_quarterly_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_assignees_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw up each year's league table of assignees by patents granted.
 
-    One row per assignee in the first ten places, ties included, with its usual name and its share of the year's patents.
+    One row per assignee in the first ten places, ties included, with its usual name and its share of the year.
     """
     return assignees.top_assignees_per_year(read_releases(spark, data_dir))
 

@@ -11,10 +11,12 @@ uses AS (
     FROM (SELECT unnest(['denuskiba vragu', 'Revribrezoth denuskiba', 'KLÜTRAN nufemon']) AS search_text)
 ), scores AS (
     SELECT search_text, patent_number,
-           sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))) AS score
+           sum(ln(1 + (total - n + 0.5) / (n + 0.5))
+               * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))) AS score
     FROM searches JOIN uses USING (word), corpus
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY search_text ORDER BY round(score, 9) DESC, patent_number))::INTEGER AS hit_rank
+SELECT *,
+       (row_number() OVER (PARTITION BY search_text ORDER BY round(score, 9) DESC, patent_number))::INTEGER AS hit_rank
 FROM scores
 QUALIFY hit_rank <= 20

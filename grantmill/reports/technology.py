@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from grantmill.functions.counts import most_frequent
 from grantmill.functions.lists import distinct_values, elements
-from grantmill.operators.releases import dated_patents, latest_patents, owner
-from grantmill.schemas import ASSIGNEES, CPCS, INVENTORS, IPCS, USPCS
+from grantmill.operators.releases import cpc_groups, cpc_sections, dated_patents, holders, latest_patents, owner
+from grantmill.schemas import CPCS, INVENTORS, IPCS, USPCS
 from grantmill.scratch import materialize, materialize_counted
 
 
@@ -21,19 +21,17 @@ def cpc_rollup(releases: DataFrame) -> DataFrame:
     A patent's cells are made distinct within its own row, so patents are simply counted and only the assignees
     need a distinct aggregate.
     """
-    classes = F.filter(
-        elements(CPCS, "section_id", "group_id"), lambda one: one["section_id"].isNotNull() & one["group_id"].isNotNull()
-    )
-    patents = dated_patents(
-        releases, F.array_distinct(classes).alias("classes"), distinct_values(ASSIGNEES, "id").alias("holders")
-    )
+    listed = elements(CPCS, "section_id", "group_id")
+    classes = F.filter(listed, lambda one: one["section_id"].isNotNull() & one["group_id"].isNotNull())
+    patents = dated_patents(releases, F.array_distinct(classes).alias("classes"), holders())
     cells = F.expr("""array_distinct(flatten(transform(classes, one -> transform(sequence(0, 3), depth -> named_struct(
         'depth', depth,
         'section_id', if(depth >= 1, one.section_id, null),
         'group_id', if(depth >= 2, one.group_id, null),
         'grant_year', if(depth >= 3, grant_year, null))))))""")
     cell = ["depth", "section_id", "group_id", "grant_year"]
-    held = patents.select(F.inline(cells), "holders").select(*cell, F.posexplode_outer("holders").alias("place", "holder"))
+    in_cells = patents.select(F.inline(cells), "holders")
+    held = in_cells.select(*cell, F.posexplode_outer("holders").alias("place", "holder"))
     return held.groupBy(*cell).agg(
         F.expr("count_if(coalesce(place, 0) = 0)").alias("patents"), F.count_distinct("holder").alias("assignees")
     )
@@ -41,7 +39,7 @@ def cpc_rollup(releases: DataFrame) -> DataFrame:
 
 def cpc_concentration(releases: DataFrame) -> DataFrame:
     """Per technology group and year: the Herfindahl index of the owners' shares, and the largest owner."""
-    patents = dated_patents(releases, owner(), distinct_values(CPCS, "group_id").alias("groups")).dropna(subset=["owner"])
+    patents = dated_patents(releases, owner(), cpc_groups()).dropna(subset=["owner"])
     owned = patents.withColumn("group_id", F.explode("groups")).groupBy("group_id", "grant_year", "owner").count()
     return owned.groupBy("group_id", "grant_year").agg(
         F.sum("count").alias("patents"),
@@ -58,14 +56,13 @@ def country_specialisation(releases: DataFrame) -> DataFrame:
     The advantage is the section's share of the country's weight, over its share of all weight.
     """
     written = F.transform(INVENTORS.path("country"), lambda country: F.upper(F.trim(country)))
-    patents = latest_patents(
-        releases, F.filter(written, lambda country: country != "").alias("countries"),
-        distinct_values(CPCS, "section_id").alias("sections"),
-    )
+    countries = F.filter(written, lambda country: country != "").alias("countries")
+    patents = latest_patents(releases, countries, cpc_sections())
     pieces = patents.withColumn("country", F.explode("countries")).withColumn("section_id", F.explode("sections"))
     weights = materialize(
         pieces.groupBy("country", "section_id").agg(F.expr("sum(1 / size(countries) / size(sections)) AS weight"))
     )
+    # The windows see one row per country and section.
     of_country = F.sum("weight").over(Window.partitionBy("country"))
     of_section = F.sum("weight").over(Window.partitionBy("section_id"))
     of_all = weights.select(F.sum("weight")).scalar()
@@ -79,7 +76,7 @@ def classification_concordance(releases: DataFrame) -> DataFrame:
         releases,
         F.array_distinct(F.array_compact(ipc_codes)).alias("ipc"),
         distinct_values(USPCS, "mainclass_id").alias("uspc"),
-        distinct_values(CPCS, "group_id").alias("groups"),
+        cpc_groups(),
     )
     together = (
         patents.unpivot("groups", ["ipc", "uspc"], "scheme", "codes")
@@ -97,18 +94,21 @@ def classification_concordance(releases: DataFrame) -> DataFrame:
 
 
 def frequent_group_sets(releases: DataFrame, min_patents: int = 3, one_in: int = 500) -> DataFrame:
-    """The sets of two or more groups found together on `min_patents` patents and on one in `one_in`, with their lift."""
-    patents = latest_patents(releases, distinct_values(CPCS, "group_id").alias("items"))
+    """The sets of two or more groups that are on `min_patents` patents and on one in `one_in`, with their lift."""
+    patents = latest_patents(releases, cpc_groups().alias("items"))
     baskets, total = materialize_counted(patents.where(F.size("items") > 0).select("items"))
     needed = max(min_patents, math.ceil(total / one_in))
     # Half a patent below the threshold, so that rounding the share up to a count cannot overshoot it.
     support = min(1.0, (needed - 0.5) / max(total, 1))
     sets = materialize(FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= needed))
 
-    shares = sets.where(F.size("items") == 1).select(F.explode("items").alias("member"), (F.col("freq") / total).alias("share"))
-    members = sets.where(F.size("items") > 1).select(F.sort_array("items").alias("items"), "freq", F.explode("items").alias("member"))
+    member = F.explode("items").alias("member")
+    shares = sets.where(F.size("items") == 1).select(member, (F.col("freq") / total).alias("share"))
+    members = sets.where(F.size("items") > 1).select(F.sort_array("items").alias("items"), "freq", member)
     expected = members.join(shares, "member").groupBy("items", "freq").agg(F.product("share").alias("by_chance"))
     return expected.select(
-        F.array_join("items", ",").alias("group_ids"), F.size("items").alias("set_size"), F.col("freq").alias("patents"),
+        F.array_join("items", ",").alias("group_ids"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("patents"),
         (F.col("freq") / total / F.col("by_chance")).alias("lift"),
     )

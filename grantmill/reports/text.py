@@ -59,9 +59,9 @@ def keyword_search(releases: DataFrame, searches: Sequence[str], hits: int = 20)
         uses = F.size("found") - F.size(F.array_remove("found", word))
         return rarity[word] * (_SATURATION + 1) * uses / (uses + damping)
 
-    scores = [
-        F.struct(F.lit(text).alias("search_text"), "patent_number", sum(map(word_score, found), F.lit(0.0)).alias("score"))
-        for text, found in words_of.items()
-    ]
-    scored = patents.where(F.size("found") > 0).select(F.inline(F.array(*scores))).where(F.col("score") > 0)
+    def hit(text: str) -> Column:
+        score = sum(map(word_score, words_of[text]), F.lit(0.0))
+        return F.struct(F.lit(text).alias("search_text"), "patent_number", score.alias("score"))
+
+    scored = patents.where(F.size("found") > 0).select(F.inline(F.array(*map(hit, words_of)))).where("score > 0")
     return top_per_key(scored, ["search_text"], [F.round("score", 9).desc(), "patent_number"], hits, "hit_rank")

@@ -32,7 +32,7 @@ def section_matrix(releases: DataFrame, watch_list: WatchList) -> DataFrame:
     sections = F.array_intersect(F.lit(list(SECTIONS)), CPCS.path("section_id")).alias("sections")
     cells = watched_patents(releases, watch_list, sections).groupBy("term").agg(
         F.count("*").alias("patents"),
-        *[F.count_if(F.array_contains("sections", section)).alias(f"section_{section.lower()}") for section in SECTIONS],
+        *[F.count_if(F.array_contains("sections", letter)).alias(f"section_{letter.lower()}") for letter in SECTIONS],
         F.count_if(F.get("sections", 0).isNull()).alias("unclassified"),
     )
     return watch_list.terms.join(cells, "term", "left").fillna(0)
@@ -49,7 +49,9 @@ def term_audit(releases: DataFrame, watch_list: WatchList) -> DataFrame:
     any_case = watch_list.match(names, "name", ignore_case=True).drop("name").withColumn("any_case", F.lit(True))
 
     caught = as_written.unionByName(any_case, allowMissingColumns=True).groupBy("term", "organizations", "count").agg(
-        F.collect_list("name").alias("names"), F.bool_or("any_case").alias("any_case"), F.bool_or("whole_word").alias("whole_word")
+        F.collect_list("name").alias("names"),
+        F.bool_or("any_case").alias("any_case"),
+        F.bool_or("whole_word").alias("whole_word"),
     )
 
     def patents_where(condition: Column) -> Column:

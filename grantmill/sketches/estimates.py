@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.lists import distinct_values
-from grantmill.functions.values import whole_number
 from grantmill.operators.ordered import with_position
-from grantmill.operators.releases import dated_patents, latest_patents
+from grantmill.operators.releases import citations, cpc_groups, cpc_sections, dated_patents, latest_patents, team
 from grantmill.operators.terms import WatchList
 from grantmill.reports.watchlist import watched_patents
-from grantmill.schemas import CPCS, ENTITY_TABLES, INVENTORS
+from grantmill.schemas import ENTITY_TABLES
 from grantmill.scratch import materialize
 
 # 2^14 entries per sketch give a standard error of 0.8%, so 5% is six standard errors away.
@@ -22,26 +20,23 @@ _TRACKED_ITEMS = 10_000
 
 def inventor_sketches(releases: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the inventor ids per section and grant year."""
-    patents = dated_patents(
-        releases, distinct_values(CPCS, "section_id").alias("sections"), distinct_values(INVENTORS, "id").alias("team")
-    )
+    patents = dated_patents(releases, cpc_sections(), team())
     members = patents.withColumn("section_id", F.explode("sections")).withColumn("id", F.explode("team"))
     # Ids go in as hashes, because the sketches would skip empty text.
-    return members.groupBy("section_id", "grant_year").agg(F.hll_sketch_agg(F.xxhash64("id"), _LOG_ENTRIES).alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("id"), _LOG_ENTRIES)
+    return members.groupBy("section_id", "grant_year").agg(sketch.alias("sketch"))
 
 
 def distinct_inventors(sketches: DataFrame) -> DataFrame:
     """Estimated inventors per section and year, per section, per year and overall, from the sketches alone."""
-    return sketches.cube("section_id", "grant_year").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("inventors"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.cube("section_id", "grant_year").agg(estimate.alias("inventors"))
 
 
 def citation_quantiles(releases: DataFrame) -> DataFrame:
     """Per technology group, citation counts whose rank is within 0.01% of the median, 90th and 99th percentile."""
-    patents = latest_patents(
-        releases, whole_number("patent_num_cited_by_us_patents").alias("citations"),
-        distinct_values(CPCS, "group_id").alias("groups"),
-    )
-    groups = patents.dropna(subset=["citations"]).withColumn("group_id", F.explode("groups")).groupBy("group_id").agg(
+    cited = latest_patents(releases, citations(), cpc_groups()).dropna(subset=["citations"])
+    groups = cited.withColumn("group_id", F.explode("groups")).groupBy("group_id").agg(
         F.count("*").alias("patents"), F.percentile_approx("citations", [0.5, 0.9, 0.99], 10_000).alias("at")
     )
     return groups.selectExpr("group_id", "patents", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
@@ -55,9 +50,10 @@ def frequent_keys(releases: DataFrame, min_share: float = 0.002) -> DataFrame:
     if min_share < 0.001:
         raise ValueError("the sketch is too coarse for shares below 0.001")
     lists = releases.select(*[F.col(table.children.path(table.key)).alias(table.name) for table in ENTITY_TABLES])
-    mentions = lists.unpivot([], None, "entity_type", "ids").select("entity_type", F.explode("ids").alias("id")).dropna()
-    types = mentions.groupBy("entity_type").agg(
-        F.count("*").alias("total_mentions"), F.expr(f"approx_top_k(id, {int(2 / min_share)}, {_TRACKED_ITEMS}) AS top")
+    mentions = lists.unpivot([], None, "entity_type", "ids").select("entity_type", F.explode("ids").alias("id"))
+    types = mentions.dropna().groupBy("entity_type").agg(
+        F.count("*").alias("total_mentions"),
+        F.expr(f"approx_top_k(id, {int(2 / min_share)}, {_TRACKED_ITEMS})").alias("top"),
     )
     counted = types.select("entity_type", F.inline("top").alias("entity_id", "mentions"), "total_mentions")
     return counted.where(F.col("mentions") / F.col("total_mentions") >= min_share)
@@ -68,7 +64,7 @@ def shared_inventors(releases: DataFrame, watch_list: WatchList) -> DataFrame:
 
     The patents are reduced to one theta sketch per term, and only the sketches are compared.
     """
-    patents = watched_patents(releases, watch_list, distinct_values(INVENTORS, "id").alias("team"))
+    patents = watched_patents(releases, watch_list, team())
     sketches = materialize(patents.select("term", F.explode("team").alias("id")).groupBy("term").agg(
         F.theta_sketch_agg(F.xxhash64("id"), _LOG_ENTRIES).alias("sketch")
     ))

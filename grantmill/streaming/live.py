@@ -6,17 +6,23 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantmill.operators.quality import require_unique_keys
 from grantmill.schemas import Table
 from grantmill.scratch import materialize, short_lived_tables
-from grantmill.session import side_by_side
+from grantmill.session import side_by_side, unless_set
 from grantmill.sources import files
 from grantmill.sources.warehouse import Part, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows count however late they come, so state is never evicted. It belongs on disk rather than on the heap, and an
+# increment should checkpoint only what it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,14 @@ class LiveTable:
         rows = warehouse.read(self.name)
         return rows if len(warehouse.parts(self.name)) == 1 else self.fold(rows)
 
+    def read_near(self, warehouse: Warehouse, increment: DataFrame, key: str) -> DataFrame:
+        """The stored rows, not folded, whose `key` lies in the range of the increment's.
+
+        Release, request and patent numbers mostly grow with time, so Parquet can skip most of the older files.
+        """
+        low, high = increment.agg(F.min(key), F.max(key)).first()
+        return warehouse.read(self.name).where(F.col(key).between(low, high))
+
     def merge(self, warehouse: Warehouse, rows: DataFrame) -> list[Part]:
         """Stage the table with these rows added, and return the parts to publish."""
         older = warehouse.parts(self.name)
@@ -52,8 +66,11 @@ class LiveTable:
 
 
 def start(
-    stream: DataFrame, warehouse: Warehouse, job: str,
-    changes: Callable[[DataFrame, int], Mapping[LiveTable, DataFrame]], interval: str | None = None,
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    changes: Callable[[DataFrame, int], Mapping[LiveTable, DataFrame]],
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start a job that adds `changes(increment, increment_number)` to its tables for each increment of a stream.
 
@@ -78,12 +95,5 @@ def start(
         raise FileNotFoundError(f"{checkpoint} is gone, and reading the stream again would count rows twice")
     writer = stream.writeStream.foreachBatch(apply).outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-    # Rows count however late they come, so state is never evicted and belongs on disk rather than on the heap.
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ON_DISK_STATE)
-    try:
+    with unless_set(spark, _STATE_SETTINGS):
         return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)

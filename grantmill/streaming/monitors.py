@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grantmill.functions.quarters import quarter_end
 from grantmill.operators.dedupe import first_per_key, last_per_key
 from grantmill.operators.ordered import with_earlier
-from grantmill.operators.releases import distinct_releases, grant_date, owner
+from grantmill.operators.releases import grant_date, owner
 from grantmill.operators.skew import salted_join
 from grantmill.operators.terms import WatchList
 from grantmill.schemas import ASSIGNEES, document_schema
@@ -30,16 +30,25 @@ def _revised_by(name: str, key: str) -> LiveTable:
     return LiveTable(name, lambda rows: last_per_key(rows, [key], ["revision"]))
 
 
+def _weekly_totals(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("documents", "undated", "late")]
+    return rows.groupBy("week_start").agg(*sums, F.max("max_delay_days").alias("max_delay_days"))
+
+
 ALERTS = LiveTable("watchlist_alerts", lambda rows: first_per_key(rows, ["term", "patent_number"], ["doc_seq", "item"]))
-WEEKLY_LATENESS = _revised_by("weekly_lateness", "week_start")
+WEEKLY_LATENESS = LiveTable("weekly_lateness", _weekly_totals)
 REQUEST_STATUS = _revised_by("request_status", "request_id")
 OWNER_SUCCESSIONS = _revised_by("owner_successions", "doc_seq")
 RELEASE_LANDINGS = _revised_by("release_landings", "doc_seq")
 
 
 def _keep_derived(
-    facts: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame], table: LiveTable,
-    warehouse: Warehouse, interval: str | None,
+    facts: DataFrame,
+    key: str,
+    derive: Callable[[DataFrame], DataFrame],
+    table: LiveTable,
+    warehouse: Warehouse,
+    interval: str | None,
 ) -> StreamingQuery:
     """Store a stream of facts, and revise `table` with `derive` of all facts of each `key` that gets a new one."""
     history = LiveTable(f"{table.name}_facts", lambda rows: rows.distinct())
@@ -47,8 +56,8 @@ def _keep_derived(
     def changes(increment: DataFrame, number: int) -> dict[LiveTable, DataFrame]:
         relevant = increment
         if warehouse.has(history.name):
-            earlier = salted_join(warehouse.read(history.name), increment.select(key).distinct(), [key], "left_semi")
-            relevant = increment.unionByName(earlier)
+            stored, touched = history.read_near(warehouse, increment, key), increment.select(key).distinct()
+            relevant = increment.unionByName(salted_join(stored, touched, [key], "left_semi"))
         return {history: increment, table: derive(relevant.distinct()).withColumn("revision", F.lit(number))}
 
     return start(facts, warehouse, table.name, changes, interval)
@@ -58,9 +67,8 @@ def raise_alerts(
     releases: DataFrame, watch_list: WatchList, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep in ALERTS, for each term and patent, the earliest release in which an assignee's name has the term."""
-    named = releases.dropna(subset=["patent_number"]).select(
-        "patent_number", "doc_seq", "released_at", F.posexplode(ASSIGNEES.path("organization")).alias("item", "organization")
-    )
+    names = F.posexplode(ASSIGNEES.path("organization")).alias("item", "organization")
+    named = releases.dropna(subset=["patent_number"]).select("patent_number", "doc_seq", "released_at", names)
 
     def changes(increment: DataFrame, _: int) -> dict[LiveTable, DataFrame]:
         return {ALERTS: watch_list.match(increment, "organization")}
@@ -69,19 +77,32 @@ def raise_alerts(
 
 
 def watch_late_releases(releases: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Count in WEEKLY_LATENESS, per week of release, the documents that came after the quarter of their grant."""
-    fresh = distinct_releases(releases, grant_date(), F.col("released_at").cast("date").alias("released_on"))
-    weeks = fresh.groupBy(F.trunc("released_on", "week").alias("week_start")).agg(
-        F.count("*").alias("documents"),
-        F.count_if(F.col("grant_date").isNull()).alias("undated"),
-        F.count_if(F.col("released_on") >= quarter_end("grant_date")).alias("late"),
-        F.max(F.datediff("released_on", "grant_date")).alias("max_delay_days"),
+    """Count in WEEKLY_LATENESS, per week of release, the documents that came after the quarter of their grant.
+
+    The stream's state holds the times of the first and last increment that brought each release, and a release is
+    counted while the two are equal. Unlike a streaming `dropDuplicates`, this merges copies before the shuffle.
+    """
+    arrivals = releases.select(
+        "doc_seq",
+        grant_date(),
+        F.col("released_at").cast("date").alias("released_on"),
+        F.current_timestamp().alias("arrival"),
+    )
+    deliveries = arrivals.groupBy("doc_seq", "grant_date", "released_on").agg(
+        (F.min("arrival") == F.max("arrival")).alias("is_new")
     )
 
-    def changes(changed_weeks: DataFrame, number: int) -> dict[LiveTable, DataFrame]:
-        return {WEEKLY_LATENESS: changed_weeks.withColumn("revision", F.lit(number))}
+    def changes(increment: DataFrame, _: int) -> dict[LiveTable, DataFrame]:
+        counts = increment.where("is_new").select(
+            F.trunc("released_on", "week").alias("week_start"),
+            F.lit(1).alias("documents"),
+            F.col("grant_date").isNull().cast("int").alias("undated"),
+            (F.col("released_on") >= quarter_end("grant_date")).eqNullSafe(True).cast("int").alias("late"),
+            F.datediff("released_on", "grant_date").alias("max_delay_days"),
+        )
+        return {WEEKLY_LATENESS: counts}
 
-    return start(weeks, warehouse, WEEKLY_LATENESS.name, changes, interval)
+    return start(deliveries, warehouse, WEEKLY_LATENESS.name, changes, interval)
 
 
 def _request_status(attempts: DataFrame) -> DataFrame:
@@ -96,7 +117,9 @@ def _request_status(attempts: DataFrame) -> DataFrame:
         F.max(announced).alias("expected"),
         F.min_by("fetched_at", F.when(is_complete, F.col("page_id"))).alias("completed_at"),
     )
-    effort = attempts.groupBy("request_id").agg(F.count("*").alias("attempts"), F.count_if(~F.col("usable")).alias("failed"))
+    effort = attempts.groupBy("request_id").agg(
+        F.count("*").alias("attempts"), F.count_if(~F.col("usable")).alias("failed")
+    )
     return effort.join(progress, "request_id", "left").fillna({"received": 0})
 
 
@@ -143,7 +166,8 @@ def _release_landings(events: DataFrame, days: int) -> DataFrame:
     )
     swept = with_earlier(
         visits, ["patent_number"], ["backwards", "step", "id"],
-        totals={"passed": F.col("is_page").cast("int")}, previous={"last_page_at": F.when(F.col("is_page"), F.col("at"))},
+        totals={"passed": F.col("is_page").cast("int")},
+        previous={"last_page_at": F.when(F.col("is_page"), F.col("at"))},
     )
     matched = swept.where(~F.col("is_page")).groupBy("id", "patent_number", "at").agg(
         F.expr("max(passed) - min(passed) AS pages"), F.max_by("last_page_at", "step").alias("earliest")

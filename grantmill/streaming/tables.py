@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grantmill.functions.lists import distinct_values
 from grantmill.operators.dedupe import drop_superseded
 from grantmill.operators.releases import distinct_releases
 from grantmill.operators.reshape import flatten, mentions
 from grantmill.schemas import ENTITY_TABLES, ORIGIN, PATENT, Table
+from grantmill.scratch import materialize
 from grantmill.sources.replies import reply_documents
 from grantmill.sources.warehouse import Warehouse
 from grantmill.streaming.live import LiveTable, start
@@ -31,6 +33,7 @@ def _live_entities(table: Table) -> LiveTable:
 
 PATENTS = LiveTable("live_patent", lambda rows: drop_superseded(rows, PATENT.key, list(ORIGIN)), gated_as=PATENT)
 ENTITIES = {table: _live_entities(table) for table in ENTITY_TABLES}
+COUNTED_RELEASES = LiveTable("counted_releases", lambda rows: rows)
 
 
 def keep_patents_current(pages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -42,18 +45,26 @@ def keep_patents_current(pages: DataFrame, warehouse: Warehouse, interval: str |
 def keep_entities_current(releases: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Merge one stream of releases into the three ENTITIES tables: latest values, and the releases that list each id.
 
-    The stream remembers the release numbers it has seen, so a redelivery is not counted again.
+    A redelivery can change nothing but the counts. So only the ids are deduplicated, against COUNTED_RELEASES, and
+    whole documents are never shuffled.
     """
 
-    def listed(increment: DataFrame, table: Table) -> DataFrame:
-        with_ids = increment.withColumn("ids", F.col(table.children.path(table.key)))
-        return mentions(with_ids, table.children, keep=["doc_seq", "ids"]).dropna(subset=[table.key]).selectExpr(
-            *table.columns, "item", f"bigint(array_position(ids, {table.key}) = item + 1) AS documents",
-            "doc_seq AS first_doc_seq", "doc_seq AS last_doc_seq",
-        )
-
     def changes(increment: DataFrame, _: int) -> dict[LiveTable, DataFrame]:
-        return {live: listed(increment, table) for table, live in ENTITIES.items()}
-
-    fresh = distinct_releases(releases, *[table.children.name for table in ENTITY_TABLES])
-    return start(fresh, warehouse, "entities", changes, interval)
+        id_lists = [distinct_values(table.children, table.key).alias(table.name) for table in ENTITY_TABLES]
+        fresh = distinct_releases(increment, *id_lists)
+        if warehouse.has(COUNTED_RELEASES.name):
+            fresh = fresh.join(COUNTED_RELEASES.read_near(warehouse, increment, "doc_seq"), "doc_seq", "left_anti")
+        fresh = materialize(fresh)
+        added = {live: _entity_changes(table, increment, fresh) for table, live in ENTITIES.items()}
+        return {**added, COUNTED_RELEASES: fresh.select("doc_seq")}
+
+    lists = releases.select("doc_seq", *[table.children.name for table in ENTITY_TABLES])
+    return start(lists, warehouse, "entities", changes, interval)
+
+
+def _entity_changes(table: Table, increment: DataFrame, fresh: DataFrame) -> DataFrame:
+    """A row of values for every mention in the increment, and a count of one for every id of a fresh release."""
+    named = mentions(increment, table.children, keep=["doc_seq"]).dropna(subset=[table.key])
+    values = named.selectExpr(*table.columns, "item", "doc_seq AS first_doc_seq", "doc_seq AS last_doc_seq")
+    counts = fresh.select(F.explode(table.name).alias(table.key), F.lit(1).alias("documents"))
+    return values.unionByName(counts, allowMissingColumns=True)

@@ -15,7 +15,10 @@ NAMES = [
     "Acme Inc.", "ACME, Co. Ltd", "Acmeon", "𝒜Acme", "Zed Labs", "zed  labs GmbH", "A.C Acme", "AbC", "Énergie",
     "Énergie", "x \\E( y", "Inc.", "", None,
 ]
-COUNTS = ["0", "1", "2", "3", "7", "12", "40", "007", "999999999", "1000000000", " 7", "-1", "12.0", "7\n", "٣", "", None]
+COUNTS = [
+    "0", "1", "2", "3", "7", "12", "40", "007", "999999999", "1000000000", " 7", "-1", "12.0", "7\n", "٣", "", None,
+]
+BUSY_FORTNIGHTS = [date(2016, 5, 1), date(2020, 12, 25), date(2021, 3, 25), date(2021, 12, 25), date(2022, 9, 1)]
 BAD_DAYS = ["2021-02-30", "03/16/2021", "2021-2-2", "2021-02-02\n", "2021-02-02 ", "0000-01-01", "", None]
 PLACES = [
     ("10.0", "20.0"), ("10.2", "20.0"), ("10.4", "20.05"), ("10.7", "20"), ("0", "179.95"), ("-0.0", "-179.95"),
@@ -46,19 +49,20 @@ class _Maker:
     def prose(self, most):
         if self.random.random() < 0.1:
             return self.pick([None, "", "  ", "?!"])
-        return self.pick([" ", " ", '"\t', "\\\n", "\r"]).join(self.random.choices(WORDS, k=self.random.randint(1, most)))
+        separator = self.pick([" ", "\u00a0", '"\t', "\\\n", "\r"])
+        return separator.join(self.random.choices(WORDS, k=self.random.randint(1, most)))
 
     def day(self):
         if self.random.random() < 0.1:
             return self.pick(BAD_DAYS)
-        start = self.pick([date(2016, 5, 1), date(2020, 12, 25), date(2021, 3, 25), date(2021, 12, 25), date(2022, 9, 1)])
-        return str(start + timedelta(self.random.randrange(14)))
+        return str(self.pick(BUSY_FORTNIGHTS) + timedelta(self.random.randrange(14)))
 
     def inventor(self):
         town = self.random.randrange(len(PLACES))
         latitude, longitude = PLACES[town] if self.random.random() < 0.995 else self.pick(PLACES)
         return inventor(
-            self.key("i", 150), first_name=self.pick(["Ana", "ANA", "Bo", None]), last_name=self.pick(["Ek", "Ék", "Li", None]),
+            self.key("i", 150),
+            first_name=self.pick(["Ana", "ANA", "Bo", None]), last_name=self.pick(["Ek", "Ék", "Li", None]),
             country=self.pick(["XA", " xa ", "XB", "\tXB", " ", None]), sequence=self.pick(COUNTS),
             location_id=self.pick([f"l{town}"] * 9 + [None]), latitude=latitude, longitude=longitude,
         )
@@ -71,27 +75,36 @@ class _Maker:
             location_id=self.pick(["l1"] * 5 + ["l2", None]), type=self.pick("2223"), sequence=self.pick(COUNTS),
         )
 
+    def cpc(self):
+        return cpc(self.key("g", 12), self.pick([*"AAGHYZa", "", None]), category=self.pick("xy"))
+
+    def ipc(self):
+        return {"ipc_section": self.pick(["A", "A0", None]), "ipc_class": self.pick(["01", "1", None])}
+
     def document(self):
         return {
             **{field: self.pick(COUNTS) for field in PATENT_FIELDS},
-            "patent_number": self.key("p", 400), "patent_date": self.day(), "patent_year": self.pick(["2021", "21", None]),
+            "patent_number": self.key("p", 400), "patent_date": self.day(),
+            "patent_year": self.pick(["2021", "21", None]),
             "patent_title": self.prose(5), "patent_abstract": self.prose(30),
             "patent_type": self.pick(["utility", "Utility", "design", None]),
             "assignees": self.some(self.assignee, 3),
             "inventors": self.some(self.inventor, 3),
-            "cpcs": self.some(lambda: cpc(self.key("g", 12), self.pick([*"AAGHYZa", "", None]), category=self.pick("xy")), 5),
-            "ipcs": self.some(lambda: {"ipc_section": self.pick(["A", "A0", None]), "ipc_class": self.pick(["01", "1", None])}, 2),
+            "cpcs": self.some(self.cpc, 5),
+            "ipcs": self.some(self.ipc, 2),
             "uspcs": self.some(lambda: {"uspc_mainclass_id": self.pick(["007", "7", None])}, 2),
         }
 
     def moment(self):
         """Whole days apart but for a microsecond, so that ties and the very ends of time ranges occur."""
-        return datetime(2021, 1, 1) + timedelta(self.pick([-900, -1, 0, 90, 100, 190, 365]), microseconds=self.pick([0, 0, 1]))
+        days = self.pick([-900, -1, 0, 90, 100, 190, 365])
+        return datetime(2021, 1, 1) + timedelta(days, microseconds=self.pick([0, 0, 1]))
 
     def sent(self):
         """A document as a reply holds it: sometimes null, or with a number, an unknown key or a missing one."""
         sent = self.document()
-        change = self.pick([{}] * 6 + [{"patent_year": 2021}, {"patent_num_claims": 1.5}, {"extra": {"a": [1]}}, {"new": True}])
+        drifts = [{"patent_year": 2021}, {"patent_num_claims": 1.5}, {"extra": {"a": [1]}}, {"new": True}]
+        change = self.pick([{}] * 6 + drifts)
         sent.pop(self.pick([*sent, *[None] * 60]), None)
         return None if self.random.random() < 0.03 else sent | change
 
@@ -101,8 +114,14 @@ class _Maker:
         if self.random.random() < 0.75:
             return json.dumps(reply, indent=self.pick([None, None, 2]), ensure_ascii=self.pick([True, False]))
         text = json.dumps(reply)
-        odd = [{"patents": None}, {"patents": []}, {"patents": "none"}, {"patents": {}}, {"count": "2"}, {"total_patent_count": 2.5}]
-        broken = [None, "", "null", "{}", "<html>\n</html>", '{"error": "slow down"}', text[:-1], text[:-40], f"[{text}]", text + "x", text * 2]
+        odd = [
+            {"patents": None}, {"patents": []}, {"patents": "none"}, {"patents": {}},
+            {"count": "2"}, {"total_patent_count": 2.5},
+        ]
+        broken = [
+            None, "", "null", "{}", "<html>\n</html>", '{"error": "slow down"}',
+            text[:-1], text[:-40], f"[{text}]", text + "x", text * 2,
+        ]
         return self.pick([*broken, *[json.dumps(reply | change) for change in odd]])
 
     def page(self, page_id):
@@ -110,7 +129,8 @@ class _Maker:
         request_id = self.pick([0] * 6 + list(range(1, 13)))
         return {
             "page_id": page_id, "request_id": request_id, "page_no": self.random.randint(1, 4 if request_id else 25),
-            "run_date": window_end + timedelta(self.pick([0, 1])), "window_end": window_end, "fetched_at": self.moment(),
+            "run_date": window_end + timedelta(self.pick([0, 1])), "window_end": window_end,
+            "fetched_at": self.moment(),
             "http_status": self.pick([200] * 12 + [204, 429, None]), "body": self.body(),
         }
 
@@ -142,7 +162,9 @@ def _specs():
 def awkward_tables(seed=7):
     """The rows of all input tables, by table name."""
     maker = _Maker(seed)
-    releases = [{"doc_seq": 10**10 + 3 * number, "released_at": maker.moment(), **maker.document()} for number in range(500)]
+    releases = [
+        {"doc_seq": 10**10 + 3 * number, "released_at": maker.moment(), **maker.document()} for number in range(500)
+    ]
     releases += maker.random.sample(releases, 30) + [releases[0]] * 60
     maker.random.shuffle(releases)
     return {

@@ -1,9 +1,10 @@
 """Builders for small input rows, and comparison with DuckDB."""
 
+import io
 import json
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -107,7 +108,10 @@ def assert_rows(actual, expected):
 
 
 def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+    """The plan as Spark explains it, with nothing cut short."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 @contextmanager

@@ -1,10 +1,12 @@
 """Every query that has a SQL definition returns exactly what DuckDB makes of that definition."""
 
+import re
+
 import pytest
 
 from grantmill.catalog import all_queries
 from grantmill.definitions import sql_definitions
-from tests.support import assert_rows, connect
+from tests.support import assert_rows, connect, physical_plan
 
 DEFINITIONS = sql_definitions()
 
@@ -13,6 +15,7 @@ DEFINITIONS = sql_definitions()
 def test_query_matches_its_definition(spark, data_dir, name):
     actual, expected = all_queries()[name](spark, data_dir), connect(data_dir).sql(DEFINITIONS[name])
     assert actual.columns == expected.columns
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(actual))
     rows = expected.fetchall()
     assert rows, "the tables give this query nothing to do"
     assert_rows(actual, rows)

@@ -1,13 +1,13 @@
 """Extraction and paging."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from grantmill.operators.specs import Spec
-from grantmill.plans.extract import extract_all_quarters, extract_window, write_catalogue
+from grantmill.plans.extract import extract_all_quarters, extract_late_releases, extract_window, write_catalogue
 from grantmill.plans.merge import run_window, transform_window
 from grantmill.schemas import document_schema
 from grantmill.sources.landing import IncompleteBatch, Landing
@@ -43,6 +43,15 @@ def test_a_rerun_that_finds_nothing_empties_its_own_folder_only(spark, landing):
     assert_rows(landing.documents().select("window_end", "patent_number"), [(SUMMER, "b")])
 
 
+def test_catching_up_takes_only_new_late_releases_and_replaces_no_run(spark, landing):
+    released = {"timely": datetime(2021, 3, 31, 23), "old": datetime(2021, 4, 1), "new": datetime(2021, 7, 1)}
+    releases = frame(spark, "patent_docs", [release(seq, *entry) for seq, entry in enumerate(released.items())])
+    extract_late_releases(releases, Spec(WINDOW), landing, since=SUMMER, run_date=AUTUMN)
+    with pytest.raises(FileExistsError, match="another run date"):
+        extract_late_releases(releases, Spec(WINDOW), landing, run_date=AUTUMN)
+    assert_rows(landing.documents().select("window_end", "patent_number"), [(SPRING, "new")])
+
+
 def test_a_window_must_not_be_empty(spark, landing):
     with pytest.raises(ValueError, match="is empty"):
         extract_window(frame(spark, "patent_docs", []), Spec(WINDOW), SPRING, SPRING, landing)
@@ -51,7 +60,8 @@ def test_a_window_must_not_be_empty(spark, landing):
 def test_the_latest_release_and_the_latest_run_win_the_load(spark, landing, warehouse):
     def extract(run_date, *titles):
         releases = [release(seq, "p", patent_title=title) for seq, title in enumerate(titles)]
-        extract_window(frame(spark, "patent_docs", releases), Spec(WINDOW, per_page=1), NEW_YEAR, SPRING, landing, run_date)
+        spec = Spec(WINDOW, per_page=1)
+        extract_window(frame(spark, "patent_docs", releases), spec, NEW_YEAR, SPRING, landing, run_date)
 
     extract(SPRING, "one", "two", "three")
     extract(SUMMER, "four", "five")

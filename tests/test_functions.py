@@ -19,7 +19,9 @@ def evaluate(spark):
     return run
 
 
-@pytest.mark.parametrize("text", ["2021-02-29", "2021-2-2", "03/16/2021", " 2021-02-02", "2021-02-02\n", "0000-01-01", "", None])
+@pytest.mark.parametrize("text", [
+    "2021-02-29", "2021-2-2", "03/16/2021", " 2021-02-02", "2021-02-02\n", "0000-01-01", "", None,
+])
 def test_not_a_real_day(evaluate, text):
     assert evaluate(real_day, text) is None
 
@@ -55,7 +57,8 @@ def test_whole_words(evaluate, text, term, found):
 
 
 @pytest.mark.parametrize("text, name", [
-    ("ACME-Works Co., Ltd.", "acme works"), ("Co Operative", "co operative"), ("Tobacco", "tobacco"), ("Inc. LLC", None),
+    ("ACME-Works Co., Ltd.", "acme works"), ("Co Operative", "co operative"), ("Tobacco", "tobacco"),
+    ("Inc. LLC", None),
     ("x" + " co" * 5000, "x"), (None, None),
 ], ids=range(6))
 def test_organization_name(evaluate, text, name):
@@ -67,7 +70,9 @@ def test_person_name(evaluate):
     assert evaluate(person_name, None, "Strom") is evaluate(person_name, "Zoe", "?") is None
 
 
-@pytest.mark.parametrize("latitude, longitude", [("90.1", "0"), ("0", "-181"), ("NaN", "0"), ("1e1", "0"), (".5", "0"), ("0", None)])
+@pytest.mark.parametrize("latitude, longitude", [
+    ("90.1", "0"), ("0", "-181"), ("NaN", "0"), ("1e1", "0"), (".5", "0"), ("0", None),
+])
 def test_not_a_place(evaluate, latitude, longitude):
     assert evaluate(place, latitude, longitude) is None
 

@@ -56,7 +56,8 @@ def test_a_batch_that_grew_is_loaded_again_and_keeps_one_row_without_id(landing,
     assert merge.load_pending(landing, warehouse) == [SPRING, SUMMER]
     assert merge.load_pending(landing, warehouse) == []
 
-    land(landing, page(3, [document("b", patent_title="late", inventors=[inventor(None, city="Late")])], run_date=AUTUMN))
+    late = document("b", patent_title="late", inventors=[inventor(None, city="Late")])
+    land(landing, page(3, [late], run_date=AUTUMN))
     assert merge.load_pending(landing, warehouse) == [SPRING]
     assert_rows(warehouse.read("inventor").select("city"), [("Late",)])
     assert_rows(warehouse.read("patent").select("patent_number", "patent_title"), [(None, None), ("b", None)])
@@ -64,12 +65,13 @@ def test_a_batch_that_grew_is_loaded_again_and_keeps_one_row_without_id(landing,
 
 def test_a_corrected_batch_replaces_its_earlier_self(spark, warehouse):
     for page_id, title in ((5, "wrong"), (1, "right")):
-        merge.upsert(warehouse, PATENT, frame(spark, "reply_pages", [page(page_id, [document("a", patent_title=title)])]))
+        batch = frame(spark, "reply_pages", [page(page_id, [document("a", patent_title=title)])])
+        merge.upsert(warehouse, PATENT, batch)
     assert_rows(warehouse.read("patent").select("patent_title"), [("right",)])
 
 
 def test_a_stop_shows_readers_nothing_and_the_restart_skips_finished_batches(spark, landing, warehouse):
-    land(landing, *[page(number, [document(None), document(str(number))], day) for number, day in enumerate((SPRING, SUMMER))])
+    land(landing, page(0, [document(None), document("0")], SPRING), page(1, [document(None), document("1")], SUMMER))
     with pytest.raises(DrillStop):
         merge.load_pending(landing, StoppingWarehouse(spark, warehouse.root, after=[SPRING]))
 

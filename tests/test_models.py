@@ -11,7 +11,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from grantmill.models import predict, queries, topics
+from grantmill.models import crowds, predict, prior_art, queries, topics
 from grantmill.models.minhash import band_shape
 from grantmill.sources.tables import read_releases
 from tests.support import assert_rows, assignee, cpc, frame, release, select, write_tables
@@ -61,7 +61,8 @@ def test_predictions_do_not_depend_on_the_answers(spark, sample_dir, tmp_path):
     examples = predict.PROCESSING_TIME.examples(blinded)
     predict.PROCESSING_TIME.train(examples, cutoff, str(tmp_path / "model"))
     scored = predict.PROCESSING_TIME.score(examples, cutoff, str(tmp_path / "model"))
-    assert_rows(scored.drop("actual_days"), queries.predict_processing_time(spark, sample_dir).drop("actual_days").collect())
+    with_answers = queries.predict_processing_time(spark, sample_dir)
+    assert_rows(scored.drop("actual_days"), with_answers.drop("actual_days").collect())
 
 
 def test_training_without_examples_is_refused(spark, sample_dir):
@@ -74,7 +75,7 @@ def test_segments(spark, data_dir, sample_dir):
         SELECT id, count(*), flatten(list(section_ids)) FROM patents, unnest(holders) AS h (id)
         WHERE len(section_ids) > 0 GROUP BY id HAVING count(*) >= 5""")
     axes = sorted({section for *_, sections in portfolios for section in sections})
-    profiles = {key: np.array([sections.count(axis) for axis in axes]) / len(sections) for key, _, sections in portfolios}
+    profiles = {key: np.array([used.count(axis) for axis in axes]) / len(used) for key, _, used in portfolios}
     found = queries.cluster_assignees(spark, data_dir)
     segment = {row.assignee_id: row.segment for row in found.collect()}
     assert set(segment.values()) <= set(range(8))
@@ -127,7 +128,8 @@ def test_topics_separate_planted_themes_in_unseen_abstracts(spark, tmp_path):
         text = " ".join(["the", "of", *[f"{theme}{chance.randrange(150)}" for _ in range(15)]])
         return release(seq, f"{theme}{seq}", patent_abstract=text)
 
-    seen, unseen = (topics.abstracts(frame(spark, "patent_docs", map(patent, part))) for part in (range(900), range(900, 990)))
+    seen = topics.abstracts(frame(spark, "patent_docs", map(patent, range(900))))
+    unseen = topics.abstracts(frame(spark, "patent_docs", map(patent, range(900, 990))))
     topics.train(seen, str(tmp_path / "model"), topics=6)
     described = topics.describe(unseen, str(tmp_path / "model")).collect()
     assert statistics.mean(row.main_words[0] == row.patent_number[0] for row in described) >= 0.95
@@ -135,7 +137,9 @@ def test_topics_separate_planted_themes_in_unseen_abstracts(spark, tmp_path):
 
 def true_prior_art(data_dir):
     """For each patent, all earlier ones with a similarity of at least 0.7, best first."""
-    patents = select(data_dir, "SELECT patent_number, grant_date, concat_ws(' ', patent_title, patent_abstract) FROM dated_patents")
+    patents = select(
+        data_dir, "SELECT patent_number, grant_date, concat_ws(' ', patent_title, patent_abstract) FROM dated_patents"
+    )
     bags = [Counter(word.lower() for word in regex.findall(r"[\p{L}\p{Nd}]+", text)) for *_, text in patents]
     having = Counter(word for bag in bags for word in bag)
     column = {word: index for index, word in enumerate(having)}
@@ -146,11 +150,17 @@ def true_prior_art(data_dir):
         vector /= np.linalg.norm(vector) or 1
     found = {}
     for (number, day, _), cosines in zip(patents, vectors @ vectors.T):
-        earlier = [(patents[index][0], cosines[index]) for index in np.flatnonzero(cosines >= 0.7) if patents[index][1] < day]
+        close = np.flatnonzero(cosines >= 0.7)
+        earlier = [(patents[index][0], cosines[index]) for index in close if patents[index][1] < day]
         found[number] = dict(sorted(earlier, key=lambda entry: (-round(entry[1], 12), entry[0])))
     return found
 
 
+def true_top_threes(data_dir):
+    truth = true_prior_art(data_dir)
+    return [(number, *entry) for number, earlier in truth.items() for entry in list(earlier.items())[:3]]
+
+
 def test_prior_art(spark, data_dir):
     truth, rows = true_prior_art(data_dir), queries.prior_art_candidates(spark, data_dir).collect()
     assert max(Counter(row.patent_number for row in rows).values()) <= 3
@@ -164,11 +174,30 @@ def test_prior_art_among_many_copies_of_one_text(spark, tmp_path, as_if_large):
     chance = random.Random(1)
     texts = ["Spring valve", "valve, SPRING!", "rotor blade", "rotor blade hub", "kiln", None]
     releases = [
-        release(seq, f"p{seq}", patent_title=texts[seq % 6], patent_date=f"2021-03-{chance.randint(10, 19)}") for seq in range(600)
+        release(seq, f"p{seq}", patent_title=texts[seq % 6], patent_date=f"2021-03-{chance.randint(10, 19)}")
+        for seq in range(600)
+    ]
+    data_dir = write_tables(tmp_path, patent_docs=releases)
+    assert_rows(queries.prior_art_candidates(spark, data_dir), true_top_threes(data_dir))
+
+
+def test_prior_art_is_exact_in_a_crowd_of_near_copies(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(prior_art, "MAX_PAIRED_BUCKET", 0)
+    monkeypatch.setattr(crowds, "BLOCK_SIZE", 16)
+    chance, boilerplate = random.Random(4), [f"b{index}" for index in range(30)]
+
+    def title(seq):
+        if seq % 3:
+            return [f"w{chance.randrange(40)}" for _ in range(3)]
+        additions = chance.choice([[], [f"w{chance.randrange(40)}"], [f"own{seq}"]])
+        return chance.sample(boilerplate, chance.randint(27, 30)) + additions
+
+    releases = [
+        release(seq, f"p{seq}", patent_title=" ".join(title(seq)), patent_date=f"2021-03-{chance.randint(10, 29)}")
+        for seq in range(600)
     ]
     data_dir = write_tables(tmp_path, patent_docs=releases)
-    expected = [(number, *entry) for number, earlier in true_prior_art(data_dir).items() for entry in list(earlier.items())[:3]]
-    assert_rows(queries.prior_art_candidates(spark, data_dir), expected)
+    assert_rows(queries.prior_art_candidates(spark, data_dir), true_top_threes(data_dir))
 
 
 @pytest.mark.parametrize("texts", [0, 10**3, 10**6, 10**10])

@@ -38,9 +38,11 @@ def test_lists_are_dropped_at_any_depth_and_only_by_type(spark):
 
 
 def test_first_children_go_by_position_and_may_be_missing(spark):
-    full = document("1", assignees=[assignee("a", sequence="9"), assignee("b")], inventors=[None, inventor("i")], cpcs=[])
+    owners = [assignee("a", sequence="9"), assignee("b")]
+    full = document("1", assignees=owners, inventors=[None, inventor("i")], cpcs=[])
     rows = flattened(spark, PATENT, page(1, [full, document("1"), None]))
-    assert_rows(rows.select("patent_number", *FIRST_CHILDREN), [("1", "a", None, None), ("1", None, None, None), (None,) * 4])
+    expected = [("1", "a", None, None), ("1", None, None, None), (None,) * 4]
+    assert_rows(rows.select("patent_number", *FIRST_CHILDREN), expected)
     assert drop_lists(rows).columns == rows.columns
 
 
@@ -67,7 +69,8 @@ def test_projection_keeps_the_shape_of_lists(spark):
 
 
 def test_superseded_rows_go_but_rows_without_key_stay(spark):
-    rows = spark.createDataFrame([(3, "a"), (1, "a"), (2, "A"), (4, None), (5, None), (6, "")], "row_id int, key string")
+    stored = [(3, "a"), (1, "a"), (2, "A"), (4, None), (5, None), (6, "")]
+    rows = spark.createDataFrame(stored, "row_id int, key string")
     cleaned = drop_superseded(rows, "key", ["row_id"])
     assert_rows(cleaned, [(3, "a"), (2, "A"), (4, None), (5, None), (6, "")])
     assert_rows(drop_superseded(cleaned, "key", ["row_id"]), cleaned.collect())
@@ -103,7 +106,8 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, as_if_large, lopsided, how):
-    other = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("k7", 4), ("unused", 5)], "key string, value int")
+    values = [("hot", 1), ("hot", 2), (None, 3), ("k7", 4), ("unused", 5)]
+    other = spark.createDataFrame(values, "key string, value int")
     assert len(heavy_keys(lopsided, ["key"])) == 2
     assert_rows(salted_join(lopsided, other, ["key"], how), lopsided.join(other, "key", how).collect())
 
@@ -120,13 +124,21 @@ def test_salted_join_refuses_to_keep_unmatched_copies(lopsided):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_with_earlier_equals_a_window_over_the_whole_key(as_if_large, lopsided, keys):
+@pytest.mark.parametrize("many_slices", [False, True])
+def test_with_earlier_equals_a_window_over_the_whole_key(request, lopsided, keys, many_slices):
+    if many_slices:
+        request.getfixturevalue("as_if_large")
     rare = F.when(F.col("step") % 997 == 0, F.col("step"))
     earlier = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     expected = lopsided.select(
-        "*", F.coalesce(F.sum("amount").over(earlier), F.lit(0)), F.last("step").over(earlier), F.last(rare, True).over(earlier)
+        "*",
+        F.coalesce(F.sum("amount").over(earlier), F.lit(0)),
+        F.last("step").over(earlier),
+        F.last(rare, True).over(earlier),
+    )
+    actual = with_earlier(
+        lopsided, keys, ["step"], totals={"sum": F.col("amount")}, previous={"last": F.col("step"), "rare": rare}
     )
-    actual = with_earlier(lopsided, keys, ["step"], totals={"sum": F.col("amount")}, previous={"last": F.col("step"), "rare": rare})
     assert_rows(actual, expected.collect())
 
 

@@ -43,8 +43,12 @@ def test_shared_inventors(spark, data_dir):
 
 def test_distinct_counts_hold_for_more_inventors_than_a_sketch_has_entries(spark, tmp_path):
     releases = [
-        release(seq, f"p{seq}", inventors=[inventor(f"i{seq}-{member}") for member in range(50)], cpcs=[cpc("g", "AB"[seq % 2])],
-                assignees=[assignee("a", organization=["Left", "Right", "Left Right"][seq % 3])])
+        release(
+            seq, f"p{seq}",
+            inventors=[inventor(f"i{seq}-{member}") for member in range(50)],
+            cpcs=[cpc("g", "AB"[seq % 2])],
+            assignees=[assignee("a", organization=["Left", "Right", "Left Right"][seq % 3])],
+        )
         for seq in range(2400)
     ]
     data_dir = write_tables(tmp_path, patent_docs=releases, watch_terms=[{"term": "Left"}, {"term": "Right"}])
@@ -99,7 +103,9 @@ def test_frequent_keys_among_more_ids_than_the_sketch_tracks(spark, tmp_path):
 
 def test_known_patents(spark, data_dir):
     stored = {number for number, in select(data_dir, "SELECT patent_number FROM stored_patents")}
-    landed = select(data_dir, "SELECT patent_number, count(*) FROM landed_patents WHERE patent_number NOTNULL GROUP BY 1")
+    landed = select(
+        data_dir, "SELECT patent_number, count(*) FROM landed_patents WHERE patent_number NOTNULL GROUP BY 1"
+    )
     answers = queries.approx_known_patents(spark, data_dir).collect()
     assert sorted(row[:2] for row in answers) == sorted(landed)
     assert all(row.maybe_stored for row in answers if row.patent_number in stored)

@@ -14,7 +14,7 @@ from grantmill.plans import pages
 from grantmill.schemas import document_schema
 from grantmill.sources.export import export_json, read_export
 from grantmill.sources.landing import IncompleteBatch
-from grantmill.sources.replies import parse_replies, reply_documents
+from grantmill.sources.replies import parse_replies, read_reply_files, reply_documents
 from grantmill.sources.warehouse import ConcurrentPublish, Warehouse
 from tests.support import AUTUMN, SPRING, SUMMER, assert_rows, document, frame, page
 
@@ -34,20 +34,24 @@ def replies(spark, bodies):
 def test_only_one_complete_json_object_is_readable(spark):
     parsed = parse_replies(replies(spark, [f" \n{GOOD}\r\n", "{}", *BROKEN]), document_schema(["patent_number"]))
     expected = [(True, [("1",)], 1), (True, None, None), *[(False, None, None)] * len(BROKEN)]
-    assert_rows(parsed.select("page_id", "readable", "patents", "stated_count"), [(n, *row) for n, row in enumerate(expected)])
+    numbered = [(number, *row) for number, row in enumerate(expected)]
+    assert_rows(parsed.select("page_id", "readable", "patents", "stated_count"), numbered)
 
 
 def test_a_value_of_the_wrong_type_costs_only_itself(spark):
-    documents = [{"patent_number": 12345678901234567890, "inventors": "none"}, 5, {"inventors": [1, {"inventor_id": 7}]}]
-    found = reply_documents(replies(spark, [json.dumps({"patents": documents, "count": "3"})]), ["patent_number", "inventor_id"])
-    assert_rows(found.drop("window_end", "page_id"), [(0, "12345678901234567890", None), (1, None, None), (2, None, [None, ("7",)])])
+    sent = [{"patent_number": 12345678901234567890, "inventors": "none"}, 5, {"inventors": [1, {"inventor_id": 7}]}]
+    body = json.dumps({"patents": sent, "count": "3"})
+    found = reply_documents(replies(spark, [body]), ["patent_number", "inventor_id"], keep=[])
+    assert_rows(found, [(0, "12345678901234567890", None), (1, None, None), (2, None, [None, ("7",)])])
 
 
 def test_quarantine_keeps_body_and_reason_and_good_pages_their_documents(spark, tmp_path):
-    attempts = [page(1, [document("1"), None]), page(2, [document("2")], http_status=500), page(3, body=GOOD[:-1]), page(4)]
+    attempts = [
+        page(1, [document("1"), None]), page(2, [document("2")], http_status=500), page(3, body=GOOD[:-1]), page(4),
+    ]
     pages.screen_pages(frame(spark, "reply_pages", attempts), str(tmp_path / "screened"))
-    written = spark.read.parquet(str(tmp_path / "screened")).select("page_id", "status", "body", "document.patent_number")
-    assert_rows(written, [
+    written = spark.read.parquet(str(tmp_path / "screened"))
+    assert_rows(written.select("page_id", "status", "body", "document.patent_number"), [
         (1, "ok", None, "1"), (1, "ok", None, None), (2, "http_error", attempts[1]["body"], None),
         (3, "unreadable", GOOD[:-1], None), (4, "empty", None, None),
     ])
@@ -62,7 +66,8 @@ def test_landing_again_replaces_only_its_own_folder(spark, landing):
     assert landing.windows() == [SPRING, SUMMER]
     assert landing.signature(SUMMER) == untouched and landing.signature(SPRING) != replaced
     assert_rows(landing.documents(SPRING).select("patent_number"), [("b",), ("d",)])
-    assert all(f"window_end={SPRING}/run_date={AUTUMN}" in path for path in landing.replies(SPRING, AUTUMN).inputFiles())
+    [only_file] = landing.replies(SPRING, AUTUMN).inputFiles()
+    assert f"window_end={SPRING}/run_date={AUTUMN}" in only_file
 
 
 def test_an_empty_batch_has_no_documents_but_a_missing_one_is_an_error(spark, landing):
@@ -82,7 +87,8 @@ def place_file(landing, text):
 
 def test_an_envelope_from_another_tool_is_read_and_checked(landing):
     place_file(landing, json.dumps({"patents": [{"patent_number": 7}, None], "count": 1, "total_patent_count": 3}))
-    assert_rows(landing.documents().select("window_end", "position", "patent_number"), [(SPRING, 0, "7"), (SPRING, 1, None)])
+    documents = landing.documents().select("window_end", "position", "patent_number")
+    assert_rows(documents, [(SPRING, 0, "7"), (SPRING, 1, None)])
     with pytest.raises(IncompleteBatch, match="holds 2 of 3 documents"):
         landing.require_complete(SPRING)
 
@@ -95,7 +101,8 @@ def test_a_damaged_landing_file_fails_the_read(landing):
 
 def test_compacting_again_replaces_only_its_window(spark, tmp_path):
     folder = str(tmp_path / "compacted")
-    pages.compact_replies(frame(spark, "reply_pages", [page(1, [document("a")]), page(2, [document("b")], SUMMER)]), folder)
+    two_windows = [page(1, [document("a")]), page(2, [document("b")], SUMMER)]
+    pages.compact_replies(frame(spark, "reply_pages", two_windows), folder)
     pages.compact_replies(frame(spark, "reply_pages", [page(3, [document("c"), None])]), folder)
     assert_rows(pages.read_compacted(spark, folder).select("patent_number"), [("b",), ("c",), (None,)])
     assert_rows(pages.read_compacted(spark, folder, SUMMER).select("window_end", "patent_number"), [(SUMMER, "b")])
@@ -103,6 +110,31 @@ def test_compacting_again_replaces_only_its_window(spark, tmp_path):
         pages.compact_replies(frame(spark, "reply_pages", [page(4)]), folder)
 
 
+def test_compacting_never_replaces_a_landing_zone(spark, landing):
+    landing.land(frame(spark, "reply_pages", [page(1, [document("a")])]))
+    with pytest.raises(FileExistsError, match="landing zone"):
+        pages.compact_replies(landing.replies(), landing.root)
+    assert landing.documents().count() == 1
+
+
+def test_saved_replies_are_read_whole_and_a_later_run_gets_a_greater_id(spark, tmp_path):
+    for run_date, title in ((AUTUMN, "second"), (SUMMER, "first")):
+        folder = tmp_path / str(run_date) / str(SPRING)
+        folder.mkdir(parents=True)
+        (folder / "reply.json").write_text(json.dumps({"patents": [document("a", patent_title=title)]}, indent=2))
+    found = reply_documents(read_reply_files(spark, str(tmp_path)), keep=["page_id", "run_date", "window_end"])
+    in_order = found.orderBy("page_id").select("run_date", "window_end", "patent_title").collect()
+    assert in_order == [(SUMMER, SPRING, "first"), (AUTUMN, SPRING, "second")]
+
+
+def test_replaced_and_unpublished_folders_are_reported_but_kept(spark, warehouse):
+    warehouse.append("numbers", spark.range(2))
+    [replaced], abandoned = warehouse.parts("numbers"), warehouse.stage("numbers", spark.range(3))
+    warehouse.publish(warehouse.stage_all({"numbers": spark.range(4)}))
+    assert set(warehouse.unused_folders()) == {f"{warehouse.root}/{part.folder}" for part in (replaced, abandoned)}
+    assert warehouse.scan([replaced]).count() == 2
+
+
 def test_staged_rows_are_invisible_until_published(spark, warehouse):
     warehouse.append("numbers", spark.range(2))
     staged = warehouse.stage_all({"numbers": spark.range(5), "more": spark.range(0)})
@@ -156,6 +188,15 @@ def test_working_tables_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     assert kept.exists() and not brief.exists()
 
 
+def test_only_a_materialised_table_can_be_discarded(spark, warehouse):
+    warehouse.append("numbers", spark.range(3))
+    published, working = warehouse.read("numbers"), scratch.materialize(spark.range(3))
+    folder = Path(urlparse(working.inputFiles()[0]).path).parent
+    scratch.discard(published)
+    scratch.discard(working)
+    assert published.count() == 3 and not folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

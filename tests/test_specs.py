@@ -64,7 +64,8 @@ def test_the_window_is_filled_into_any_text(spark):
 
 def test_a_very_long_list_of_choices(spark):
     choices = {"_or": [{"_contains": {"patent_title": f"<{number}>"}} for number in range(1500)]}
-    assert selected(spark, choices, [release(1, "1", patent_title="<1499>"), release(2, "2", patent_title="<1500>")]) == [1]
+    releases = [release(1, "1", patent_title="<1499>"), release(2, "2", patent_title="<1500>")]
+    assert selected(spark, choices, releases) == [1]
 
 
 def holds(condition, document):

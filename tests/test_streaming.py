@@ -1,6 +1,6 @@
 """The streaming jobs give the same tables however their input is cut and ordered, and wherever they stop."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +14,7 @@ from grantmill.sources.warehouse import Warehouse
 from grantmill.streaming import queries, tables
 from grantmill.streaming.live import LiveTable
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assignee, connect, document, page, release, write_tables
+from tests.support import assert_rows, assignee, connect, document, inventor, page, release, write_tables
 
 DEFINITIONS = {name: statement for name, statement in sql_definitions().items() if name.startswith("stream_")}
 
@@ -46,13 +46,25 @@ def test_shuffled_increments_with_stops_before_and_after_publishing(spark, as_if
 def test_a_late_release_moves_a_change_of_owner(spark, tmp_path):
     def changes_after(*owners):
         releases = [release(seq, "p", assignees=[assignee(key)]) for seq, key in owners]
-        found = queries.stream_owner_changes(spark, write_tables(tmp_path, patent_docs=releases), str(tmp_path / "warehouse"))
+        data_dir = write_tables(tmp_path, patent_docs=releases)
+        found = queries.stream_owner_changes(spark, data_dir, str(tmp_path / "warehouse"))
         return found.select("previous_doc_seq", "old_owner", "doc_seq", "new_owner")
 
     assert_rows(changes_after((1, "a"), (3, "b"), (5, "b")), [(1, "a", 3, "b")])
     assert_rows(changes_after((2, "b"), (4, "a")), [(1, "a", 2, "b"), (3, "b", 4, "a"), (4, "a", 5, "b")])
 
 
+@pytest.mark.parametrize("query, expected", [
+    (queries.stream_entity_tables, ("inventor", "i", "Name 3", 3, 1, 3)),
+    (queries.stream_late_releases, (date(2021, 2, 1), 3, 0, 0, 1)),
+])
+def test_a_release_counts_once_however_often_and_late_it_comes_again(spark, tmp_path, query, expected):
+    for numbers in ([1, 3, 3], [], [1], [3, 2]):
+        releases = [release(seq, "p", inventors=[inventor("i", last_name=f"Name {seq}")] * 2) for seq in numbers]
+        table = query(spark, write_tables(tmp_path, patent_docs=releases), str(tmp_path / "warehouse"))
+    assert_rows(table, [expected])
+
+
 def test_both_ends_of_the_landing_period_count(spark, tmp_path):
     start, tick = datetime(2021, 2, 3), timedelta(microseconds=1)
     end = start + timedelta(100)
