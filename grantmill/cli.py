@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -46,6 +47,8 @@ _OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "folder to write"},
     "table": {"choices": list(_TABLES)},
     "name": {"help": "name of the table, stream or query"},
+    "interval": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
+    "param": {"action": "append", "metavar": "NAME=VALUE", "help": "an argument of the query; join a list with commas"},
 }
 # Failures that the user can put right, and for which a traceback would add nothing.
 _EXPECTED_FAILURES = (
@@ -67,6 +70,28 @@ def _named_query(name: str) -> Callable:
     return known[name]
 
 
+def _defaults(function: Callable) -> dict[str, Any]:
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _read_like(default: Any, text: str) -> Any:
+    """The text as a value of the same type as `default`: a day, a text, or a list of either."""
+    if isinstance(default, tuple):
+        return tuple(_read_like(default[0], part) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(default, date) else text
+
+
+def _keyword_arguments(function: Callable, assignments: Sequence[str]) -> dict[str, Any]:
+    defaults, arguments = _defaults(function), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise LookupError(f"{function.__name__} has no argument {name!r}")
+        arguments[name] = _read_like(defaults[name], text)
+    return arguments
+
+
 def extract(
     spark: SparkSession, data: str, spec: str, start: date, end: date, landing: str, run_date: date | None = None
 ) -> None:
@@ -164,16 +189,17 @@ def export(spark: SparkSession, warehouse: str, name: str, output: str) -> None:
     export_json(Warehouse(spark, warehouse).read(name), output)
 
 
-def stream(spark: SparkSession, name: str, data: str, warehouse: str) -> None:
+def stream(spark: SparkSession, name: str, data: str, warehouse: str, interval: str | None = None) -> None:
     """Bring the table of a streaming query up to date with the files that have arrived since its last run."""
     if not name.startswith("stream_"):
         raise LookupError(f"{name!r} is not a streaming query")
-    _named_query(name)(spark, data, warehouse).show()
+    _named_query(name)(spark, data, warehouse, interval).show()
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, param: list[str] | None = None) -> None:
     """Run a query and show its first rows, or write all of them to a new Parquet folder."""
-    result = _named_query(name)(spark, data)
+    function = _named_query(name)
+    result = function(spark, data, **_keyword_arguments(function, param or []))
     if output:
         result.write.parquet(output)
     else:
@@ -193,6 +219,9 @@ def _summary(function: Callable) -> str:
 def _list_queries(name: str | None) -> None:
     if name:
         print(inspect.getdoc(_named_query(name)))
+        for argument, default in _defaults(_named_query(name)).items():
+            shown = ",".join(map(str, default)) if isinstance(default, tuple) else default or ""
+            print(f"  --param {argument}={shown}")
         return
     for each, function in all_queries().items():
         print(f"{each:30}{_summary(function)}")

@@ -1,7 +1,7 @@
 """The models as queries over a data folder.
 
-A model that predicts learns only from the patents granted before `cutoff`. It is saved to working storage, and the
-saved copy does the scoring.
+A model that predicts learns only from the patents granted before `cutoff`. It is saved, and the saved copy does the
+scoring. To keep it, name a folder as `model`: the first call trains into that folder, and later calls only score.
 """
 
 from __future__ import annotations
@@ -14,40 +14,49 @@ from grantmill.models import predict, recommend, topics
 from grantmill.models.prior_art import prior_art
 from grantmill.models.segments import assignee_segments
 from grantmill.scratch import new_path
+from grantmill.sources import files
 from grantmill.sources.tables import read_releases
 from grantmill.sources.warehouse import Warehouse
 
 TRAINING_CUTOFF = date(2022, 1, 1)
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, predictor: predict.Predictor, cutoff: date) -> DataFrame:
-    examples, folder = predictor.examples(read_releases(spark, data_dir)), new_path(spark, "model")
-    predictor.train(examples, cutoff, folder)
+def _train_and_score(releases: DataFrame, predictor: predict.Predictor, cutoff: date, model: str | None) -> DataFrame:
+    spark = releases.sparkSession
+    examples, folder = predictor.examples(releases), model or new_path(spark, "model")
+    if not files.exists(spark, folder):
+        predictor.train(examples, cutoff, folder)
     return predictor.score(examples, cutoff, folder)
 
 
-def predict_cpc_section(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_cpc_section(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, model: str | None = None
+) -> DataFrame:
     """Classify patents into technology sections by their wording, with naive Bayes.
 
     One row per patent granted from `cutoff` on, with the section of its first listed class and the predicted one.
     """
-    return _train_and_score(spark, data_dir, predict.SECTION, cutoff)
+    return _train_and_score(read_releases(spark, data_dir), predict.SECTION, cutoff, model)
 
 
-def predict_processing_time(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_processing_time(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, model: str | None = None
+) -> DataFrame:
     """Estimate how many days an application takes, by regression on its type, section, claims, citations and team.
 
     One row per patent granted from `cutoff` on, with the actual and the predicted days.
     """
-    return _train_and_score(spark, data_dir, predict.PROCESSING_TIME, cutoff)
+    return _train_and_score(read_releases(spark, data_dir), predict.PROCESSING_TIME, cutoff, model)
 
 
-def predict_highly_cited(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_highly_cited(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, model: str | None = None
+) -> DataFrame:
     """Pick out likely landmark patents, by logistic regression on what is known at grant.
 
     One row per patent granted from `cutoff` on, with whether it has ten citations and the `probability` of that.
     """
-    return _train_and_score(spark, data_dir, predict.HIGHLY_CITED, cutoff)
+    return _train_and_score(read_releases(spark, data_dir), predict.HIGHLY_CITED, cutoff, model)
 
 
 def cluster_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +68,28 @@ def cluster_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignee_segments(read_releases(spark, data_dir))
 
 
-def recommend_cpc_groups(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def recommend_cpc_groups(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, model: str | None = None
+) -> DataFrame:
     """Suggest where each assignee may expand, from the technology groups that go with those it already uses.
 
     Five rows per assignee, best first, each a group that it had not used before `cutoff`.
     """
     holdings = recommend.holdings_before(read_releases(spark, data_dir), cutoff)
-    model = Warehouse(spark, new_path(spark, "model"))
-    recommend.train(holdings, model)
-    return recommend.suggest(holdings, model)
+    tables = Warehouse(spark, model or new_path(spark, "model"))
+    if not tables.has(recommend.LEADS):
+        recommend.train(holdings, tables)
+    return recommend.suggest(holdings, tables)
 
 
-def abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def abstract_topics(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Map what patents are about without using their classes, by a topic model of the abstracts.
 
     One row per patent, with its `mix` of twelve topics, and its main topic with that topic's leading words.
     """
-    documents, folder = topics.abstracts(read_releases(spark, data_dir)), new_path(spark, "model")
-    topics.train(documents, folder)
+    documents, folder = topics.abstracts(read_releases(spark, data_dir)), model or new_path(spark, "model")
+    if not files.exists(spark, folder):
+        topics.train(documents, folder)
     return topics.describe(documents, folder)
 
 

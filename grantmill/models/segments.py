@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +44,9 @@ def _with_features(profiles: DataFrame) -> DataFrame:
     """Add each profile as an array of `features`, with the sections in the same places for everybody."""
     sections = profiles.select(F.explode(F.map_keys("profile")).alias("section")).groupBy("section").count()
     axes = [row.section for row in sections.orderBy(F.desc("count"), "section").take(_MAX_AXES)]
-    shares = [F.coalesce(F.try_element_at("profile", F.lit(axis)), F.lit(0.0)) for axis in axes]
-    others = F.map_values(F.map_filter("profile", lambda section, _: ~section.isin(axes)))
-    return profiles.withColumn("features", F.array(*shares, F.aggregate(others, F.lit(0.0), lambda a, b: a + b)))
+    rare = F.map_values(F.map_filter("profile", lambda section, _: ~section.isin(axes)))
+    shares = [*[F.try_element_at("profile", F.lit(axis)) for axis in axes], F.aggregate(rare, F.lit(0.0), operator.add)]
+    return profiles.withColumn("features", F.array(*[F.coalesce(share, F.lit(0.0)) for share in shares]))
 
 
 def _clustered(points: DataFrame, segments: int, seed: int) -> DataFrame:

@@ -12,38 +12,35 @@ from pyspark.sql import functions as F
 from grantmill.operators.ordered import with_position
 from grantmill.operators.releases import distinct_releases
 from grantmill.operators.reshape import projected_fields
-from grantmill.session import literal_rows, shuffle_partitions
+from grantmill.session import shuffle_partitions
 
 # A task holds the pages it assembles in memory, so each is given only about this many documents.
 _DOCUMENTS_PER_TASK = 20_000
 
 
-def into_envelopes(
-    releases: DataFrame, chosen: DataFrame, fields: Sequence[str], per_page: int, even_if_empty: Sequence[str] = ()
-) -> DataFrame:
-    """Pages of whole documents: `reply`, `page_no` from 1, `patents`, `count` and `total_patent_count`.
+class Paging:
+    """The place of each wanted release in its reply. `sizes` tells how many releases each reply has.
 
-    `chosen` has one row per wanted release: its `doc_seq`, the name of the `reply` it belongs to, and a `sort_key`
-    that orders it there. Replies must be few, such as one per quarter. Only these narrow rows are sorted; the
-    documents are fetched from `releases` afterwards. A reply named in `even_if_empty` has at least one page.
+    `chosen` has one row per release: its `doc_seq`, the name of the `reply` it belongs to, and a `sort_key` that
+    orders it there. Replies must be few, such as one per quarter. Only these narrow rows are sorted.
     """
-    spark = releases.sparkSession
-    numbered = with_position(chosen, ["reply"], ["sort_key"], "index")
-    sizes = dict(numbered.groupBy("reply").count().collect())
-    page_count = sum(math.ceil(size / per_page) for size in sizes.values())
-    tasks = max(1, min(page_count, shuffle_partitions(spark)), sum(sizes.values()) // _DOCUMENTS_PER_TASK)
-
-    documents = distinct_releases(releases, F.struct(*projected_fields(fields)).alias("document"))
-    placed = documents.join(numbered, "doc_seq").withColumn("page_no", F.expr(f"int(index div {per_page}) + 1"))
-    size_of_reply = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("reply")]
-    pages = placed.repartition(tasks, "reply", "page_no").groupBy("reply", "page_no").agg(
-        F.sort_array(F.collect_list(F.struct("index", "document")))["document"].alias("patents"),
-        F.count("*").alias("count"),
-        size_of_reply.alias("total_patent_count"),
-    )
-    blanks = [
-        {"reply": reply, "page_no": 1, "patents": [], "count": 0, "total_patent_count": 0}
-        for reply in even_if_empty
-        if reply not in sizes
-    ]
-    return pages.unionByName(literal_rows(spark, blanks, pages.schema.toNullable().toDDL())) if blanks else pages
+
+    def __init__(self, chosen: DataFrame):
+        self._numbered = with_position(chosen, ["reply"], ["sort_key"], "index")
+        self.sizes: dict[str, int] = dict(self._numbered.groupBy("reply").count().collect())
+
+    def envelopes(self, releases: DataFrame, fields: Sequence[str], per_page: int) -> DataFrame:
+        """Pages of documents from `releases`: `reply`, `page_no` from 1, `patents`, `count`, `total_patent_count`."""
+        page_count = sum(math.ceil(size / per_page) for size in self.sizes.values())
+        for_speed = min(page_count, shuffle_partitions(releases.sparkSession))
+        for_memory = sum(self.sizes.values()) // _DOCUMENTS_PER_TASK + 1
+
+        documents = distinct_releases(releases, F.struct(*projected_fields(fields)).alias("document"))
+        places = self._numbered.withColumn("page_no", F.expr(f"int(index div {per_page}) + 1"))
+        placed = documents.join(places, "doc_seq").repartition(max(for_speed, for_memory), "reply", "page_no")
+        size_of_reply = F.from_json(F.lit(json.dumps(self.sizes)), "map<string, bigint>")[F.col("reply")]
+        return placed.groupBy("reply", "page_no").agg(
+            F.sort_array(F.collect_list(F.struct("index", "document")))["document"].alias("patents"),
+            F.count("*").alias("count"),
+            size_of_reply.alias("total_patent_count"),
+        )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from grantmill.audits.deliveries import page_completeness
 from grantmill.functions.quarters import quarter_end, quarter_start
 from grantmill.functions.values import real_day
-from grantmill.operators.paging import into_envelopes
+from grantmill.operators.paging import Paging
 from grantmill.operators.releases import latest_patents
 from grantmill.operators.specs import DEFAULT_PER_PAGE, InvalidSpec, Spec
 from grantmill.schemas import ALL_FIELDS
+from grantmill.session import literal_rows
+from grantmill.sources import files
 from grantmill.sources.landing import IncompleteBatch, Landing
 from grantmill.sources.replies import latest_attempts
 from grantmill.sources.service import Service
 
+logger = logging.getLogger(__name__)
+
 
 def extract_window(
     releases: DataFrame, spec: Spec, start: date, end: date, landing: Landing, run_date: date | None = None
@@ -32,7 +36,10 @@ def extract_window(
         raise ValueError(f"the window from {start} to {end} is empty")
     run_date = run_date or date.today()
     selected = releases.where(spec.matches(start, end)).withColumn("window_end", F.lit(end))
-    landing.land(_dated_envelopes(selected, spec, run_date, even_if_empty=[end.isoformat()]))
+    if not _land_selected(selected, spec, landing, run_date):
+        nothing = {"window_end": end, "run_date": run_date, "patents": [], "count": 0, "total_patent_count": 0}
+        schema = "window_end date, run_date date, patents array<string>, count int, total_patent_count int"
+        landing.land(literal_rows(landing.spark, [nothing], schema))
     landing.require_complete(end, run_date)
     return run_date
 
@@ -44,8 +51,8 @@ def extract_all_quarters(releases: DataFrame, spec: Spec, landing: Landing, run_
     """
     run_date, day = run_date or date.today(), real_day("patent_date")
     selected = releases.where(day.isNotNull() & spec.matches(quarter_start(day), quarter_end(day)))
-    landing.land(_dated_envelopes(selected.withColumn("window_end", quarter_end(day)), spec, run_date))
-    if landing.has(run_date=run_date):
+    files.make_folder(landing.spark, landing.root)
+    if _land_selected(selected.withColumn("window_end", quarter_end(day)), spec, landing, run_date):
         landing.require_complete(run_date=run_date)
     return run_date
 
@@ -82,21 +89,29 @@ def fetch_window(
     landing.land(latest_attempts(attempts))
 
 
-def _dated_envelopes(selected: DataFrame, spec: Spec, run_date: date, even_if_empty: Sequence[str] = ()) -> DataFrame:
-    """Envelopes in release order. Page ids grow with the run date too, so the loader lets the latest copy win."""
-    chosen = selected.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key").distinct()
-    return into_envelopes(selected, chosen, spec.fields, spec.per_page, even_if_empty).select(
+def _land_selected(selected: DataFrame, spec: Spec, landing: Landing, run_date: date) -> bool:
+    """Land releases under their `window_end`, in release order, and return whether there were any.
+
+    Page ids grow with the run date too, so the loader lets the latest copy win.
+    """
+    paging = Paging(selected.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key").distinct())
+    logger.info("selected %d documents in %d windows", sum(paging.sizes.values()), len(paging.sizes))
+    if not paging.sizes:
+        return False
+    envelopes = paging.envelopes(selected, spec.fields, spec.per_page).select(
         F.col("reply").cast("date").alias("window_end"),
         F.lit(run_date).alias("run_date"),
         "patents", "count", "total_patent_count",
         (int(f"{run_date:%Y%m%d}") * 10**10 + F.col("page_no")).alias("page_id"),
     )
+    landing.land(envelopes)
+    return True
 
 
 def write_catalogue(releases: DataFrame, folder: str, per_page: int = DEFAULT_PER_PAGE) -> None:
     """Write the latest copy of every patent to a new folder as numbered JSON envelopes, ordered by patent number."""
     chosen = latest_patents(releases, "doc_seq").selectExpr("doc_seq", "'all' AS reply", "patent_number AS sort_key")
-    pages = into_envelopes(releases, chosen, ALL_FIELDS, per_page).drop("reply")
+    pages = Paging(chosen).envelopes(releases, ALL_FIELDS, per_page).drop("reply")
     pages.write.option("ignoreNullFields", "false").json(folder)
 
 

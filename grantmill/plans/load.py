@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from grantmill.schemas import LOADED_FIELDS, ORIGIN, TABLES, Table
 from grantmill.scratch import materialize, short_lived_tables
 from grantmill.sources.database import Database
 from grantmill.sources.landing import Landing
-from grantmill.sources.warehouse import Warehouse
+from grantmill.sources.warehouse import Part, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,18 @@ def publish_gated(
     """
     staged = warehouse.stage_all({**{table.name: rows for table, rows in tables.items()}, **(companions or {})})
     require_unique_keys({table: warehouse.scan(staged[table.name]) for table in tables})
-    warehouse.publish(staged)
+    warehouse.publish(staged, gate_marks({table: staged[table.name] for table in tables}))
+
+
+def gate_marks(passed: Mapping[Table, Sequence[Part]]) -> dict[str, str]:
+    """The marks which record that exactly these parts of each table have passed the gate."""
+    return {f"gate {table.name}": " ".join(part.folder for part in parts) for table, parts in passed.items()}
+
+
+def is_gated(warehouse: Warehouse, table: Table) -> bool:
+    """Whether a table has passed the gate, and has not changed since."""
+    [(mark, parts)] = gate_marks({table: warehouse.parts(table.name)}).items()
+    return warehouse.mark(mark) == parts
 
 
 def publish_passing(warehouse: Warehouse, candidates: Mapping[Table, DataFrame]) -> DataFrame:

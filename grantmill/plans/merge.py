@@ -14,10 +14,10 @@ from grantmill.operators.quality import require_unique_keys, rows_per_key
 from grantmill.operators.reshape import flatten
 from grantmill.operators.specs import Spec
 from grantmill.plans.extract import extract_window
-from grantmill.plans.load import publish_gated
+from grantmill.plans.load import gate_marks, is_gated, publish_gated
 from grantmill.schemas import CPC, ENTITY_TABLES, LOADED_FIELDS, ORIGIN, PATENT, TABLES, Table
 from grantmill.scratch import materialize, short_lived_tables
-from grantmill.session import side_by_side
+from grantmill.session import fits_broadcast, side_by_side
 from grantmill.sources.landing import Landing
 from grantmill.sources.replies import reply_documents
 from grantmill.sources.warehouse import Warehouse
@@ -36,12 +36,25 @@ def merged_rows(warehouse: Warehouse, table: Table, incoming: DataFrame, windows
     Rows compete by origin, so batches may come in any order and a late old one overwrites nothing newer. A batch
     that comes again takes the place of its earlier self, rows without key included.
     """
-    sources = [incoming.withColumn("_incoming", F.lit(True))]
-    if warehouse.has(table.name):
-        comes_again = F.col(table.key).isNull() & F.col("window_end").isin(list(windows)).eqNullSafe(True)
-        sources.append(warehouse.read(table.name).where(~comes_again).withColumn("_incoming", F.lit(False)))
+    if not warehouse.has(table.name):
+        return drop_superseded(incoming, table.key, list(ORIGIN))
+    comes_again = F.col(table.key).isNull() & F.col("window_end").isin(list(windows)).eqNullSafe(True)
+    stored = warehouse.read(table.name).where(~comes_again)
+
+    # In a clean table only the rows that the batch names can change. If its keys are few, the rest is not shuffled.
+    if is_gated(warehouse, table) and not fits_broadcast(stored):
+        named = materialize(incoming.select(table.key).distinct())
+        if fits_broadcast(named):
+            contested, untouched = (stored.join(named, table.key, how) for how in ("left_semi", "left_anti"))
+            return _latest_rows(table, incoming, contested).unionByName(untouched)
+    return _latest_rows(table, incoming, stored)
+
+
+def _latest_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest row of each key. Between two rows of one batch, the incoming one wins."""
+    rows = incoming.withColumn("_incoming", F.lit(True)).unionByName(stored.withColumn("_incoming", F.lit(False)))
     batch, *within_batch = ORIGIN
-    return drop_superseded(union_all(sources), table.key, [batch, "_incoming", *within_batch]).drop("_incoming")
+    return drop_superseded(rows, table.key, [batch, "_incoming", *within_batch]).drop("_incoming")
 
 
 def _sections_so_far(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
@@ -121,7 +134,8 @@ def _merge_batch(
     log = warehouse.stage(LOAD_LOG, load_report(before, appended, after).withColumn("window_end", F.lit(window_end)))
     report = warehouse.scan([log])
     require_unique_keys(after, report)
-    warehouse.publish({**staged, LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, {_window_mark(window_end): signature})
+    marks = {**gate_marks({table: staged[table.name] for table in TABLES}), _window_mark(window_end): signature}
+    warehouse.publish({**staged, LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, marks)
     logger.info("loaded the window ending %s", window_end)
     return report
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType
 from grantmill.operators.dedupe import last_per_key
 from grantmill.operators.reshape import explode_list
 from grantmill.schemas import ALL_FIELDS, document_schema
+from grantmill.scratch import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
@@ -67,8 +68,13 @@ def is_usable() -> Column:
 
 
 def latest_attempts(pages: DataFrame) -> DataFrame:
-    """The last attempt at each page on each day of landing, whatever its outcome."""
-    return last_per_key(pages, ["run_date", "window_end", "request_id", "page_no"], ["page_id"])
+    """The last attempt at each page on each day of landing, whatever its outcome.
+
+    The replaced attempts are found from the ids alone. While they are few, the bodies are not shuffled at all.
+    """
+    last = pages.groupBy("run_date", "window_end", "request_id", "page_no").agg(F.max("page_id").alias("page_id"))
+    replaced = materialize(pages.select("page_id").join(last, "page_id", "left_anti"))
+    return pages.join(replaced, "page_id", "left_anti")
 
 
 def best_attempts(pages: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The streaming jobs as queries over a data folder.
 
 Each reads the files that are there as a stream and returns its table. Given the `root` of an earlier call, it
-goes on from where that one ended and reads only the files that have arrived since. No result depends on the order
-in which files arrive, on how they are cut into increments, or on restarts.
+goes on from where that one ended and reads only the files that have arrived since. Given an `interval` such as
+"5 minutes", it keeps looking for new files until it is stopped.
+
+No result depends on the order in which files arrive, on how they are cut into increments, or on restarts.
 """
 
 from __future__ import annotations
@@ -22,27 +24,31 @@ def _open(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or new_path(spark, "warehouse"))
 
 
-def stream_upsert_patents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_upsert_patents(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Merge reply pages into the patent table as soon as they arrive.
 
     One row per patent number, from its last document by window, page and position, and one per document without number.
     """
     warehouse = _open(spark, root)
-    tables.keep_patents_current(stream_table(spark, data_dir, "reply_pages"), warehouse).awaitTermination()
+    tables.keep_patents_current(stream_table(spark, data_dir, "reply_pages"), warehouse, interval).awaitTermination()
     return tables.PATENTS.read(warehouse).select(
         "window_end", "page_id", "position", "patent_number", "patent_date", "patent_title",
         "patent_num_cited_by_us_patents", *FIRST_CHILDREN,
     )
 
 
-def stream_entity_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_entity_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Feed the three entity tables from the releases as they come.
 
     One row per inventor, assignee and technology group, with its latest name or section as `label`, and the number and
     range of the releases that list it.
     """
     warehouse = _open(spark, root)
-    tables.keep_entities_current(stream_table(spark, data_dir, "patent_docs"), warehouse).awaitTermination()
+    tables.keep_entities_current(stream_table(spark, data_dir, "patent_docs"), warehouse, interval).awaitTermination()
     return union_all(
         live.read(warehouse).select(
             F.lit(table.name).alias("entity_type"), F.col(table.key).alias("entity_id"),
@@ -52,52 +58,62 @@ def stream_entity_tables(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def stream_request_progress(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_request_progress(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Track how much of each paged request has arrived, for a scheduler to wait on.
 
     One row per request. `completed_at` is when its pages first reached the announced total, and null until then.
     """
     warehouse = _open(spark, root)
-    monitors.watch_requests(stream_table(spark, data_dir, "reply_pages"), warehouse).awaitTermination()
+    monitors.watch_requests(stream_table(spark, data_dir, "reply_pages"), warehouse, interval).awaitTermination()
     return monitors.REQUEST_STATUS.read(warehouse).drop("revision")
 
 
-def stream_watchlist_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_watchlist_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Alert on patents of watched organisations, once per watch term and patent.
 
     An alert names the earliest release in which an assignee's name contains the term. Later releases never withdraw it.
     """
     warehouse, releases = _open(spark, root), stream_table(spark, data_dir, "patent_docs")
-    monitors.raise_alerts(releases, read_watch_list(spark, data_dir), warehouse).awaitTermination()
+    monitors.raise_alerts(releases, read_watch_list(spark, data_dir), warehouse, interval).awaitTermination()
     return monitors.ALERTS.read(warehouse).select("term", "patent_number", "doc_seq", "released_at", "organization")
 
 
-def stream_late_releases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_late_releases(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep a weekly count of the releases that a quarterly extraction would miss.
 
     One row per week of release. `late` counts those released after the quarter of their grant date.
     """
     warehouse = _open(spark, root)
-    monitors.watch_late_releases(stream_table(spark, data_dir, "patent_docs"), warehouse).awaitTermination()
+    monitors.watch_late_releases(stream_table(spark, data_dir, "patent_docs"), warehouse, interval).awaitTermination()
     return monitors.WEEKLY_LATENESS.read(warehouse).drop("revision")
 
 
-def stream_owner_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_owner_changes(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Record transfers of patents, which show as a release with another first assignee than the one before.
 
     One row per transfer, with both owners and both release numbers. Releases without an owner are passed over.
     """
     warehouse = _open(spark, root)
-    monitors.watch_owners(stream_table(spark, data_dir, "patent_docs"), warehouse).awaitTermination()
+    monitors.watch_owners(stream_table(spark, data_dir, "patent_docs"), warehouse, interval).awaitTermination()
     return monitors.owner_changes(warehouse)
 
 
-def stream_release_to_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_release_to_landing(
+    spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Measure how long a release takes to reach the landing zone, and whether it ever does.
 
     One row per numbered release, with the `pages` that carried its patent within 100 days and the time of the first.
     """
     warehouse = _open(spark, root)
     releases, pages = stream_table(spark, data_dir, "patent_docs"), stream_table(spark, data_dir, "reply_pages")
-    monitors.watch_landings(releases, pages, warehouse).awaitTermination()
+    monitors.watch_landings(releases, pages, warehouse, interval=interval).awaitTermination()
     return monitors.RELEASE_LANDINGS.read(warehouse).drop("revision")

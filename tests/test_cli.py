@@ -1,6 +1,7 @@
 """The command line, from extraction to export."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -9,7 +10,7 @@ from grantmill.cli import main
 from grantmill.plans.pages import read_compacted
 from grantmill.sources.export import read_export
 from grantmill.sources.warehouse import Warehouse
-from tests.support import assert_rows, document, page, release, write_tables
+from tests.support import assert_rows, assignee, cpc, document, page, release, write_tables
 
 
 @pytest.fixture
@@ -57,6 +58,24 @@ def test_replies_are_landed_compacted_appended_cleaned_and_streamed(spark, run,
     assert spark.read.parquet(str(tmp_path / "result")).first().complete
 
 
+def test_arguments_reach_the_query_with_their_types(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path, patent_docs=[release(1, "p", assignees=[assignee("a")])])
+    options = {"name": "portfolios_as_of", "data": data_dir, "output": tmp_path / "result"}
+    assert run("query", **options, param="weeks=2") == 1
+    assert run("query", **options, param="days=2021-02-03,2021-02-04") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), [(date(2021, 2, 4), "a", 1, 0)])
+
+
+def test_a_kept_model_scores_data_that_has_nothing_to_learn_from(spark, run, tmp_path):
+    lessons = [("plough", "A"), ("diode", "H")]
+    old = [release(seq, title, patent_title=title, cpcs=[cpc("g", code)]) for seq, (title, code) in enumerate(lessons)]
+    new = [release(1, "p", patent_title="Diode", patent_date="2022-03-01")]
+    for name, releases in (("old", old), ("new", new)):
+        data_dir, output = write_tables(tmp_path / name, patent_docs=releases), str(tmp_path / name / "scored")
+        assert run("query", name="predict_cpc_section", data=data_dir, output=output, param=f"model={tmp_path}/m") == 0
+    assert_rows(spark.read.parquet(output), [("p", None, "H")])
+
+
 def test_a_mistake_gives_one_line_and_a_failing_status(run, sample_dir, landing, warehouse, capsys):
     assert run("backfill", data=sample_dir, spec="unknown_operator", landing=landing.root) == 1
     assert run("transform", landing=landing.root, end="2021-04-01", warehouse=warehouse.root) == 1

@@ -5,12 +5,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from grantmill.operators.quality import RepeatedKeys
+from grantmill.operators.reshape import flatten
 from grantmill.plans import load, merge
 from grantmill.plans.drill import DrillStop, StoppingWarehouse
 from grantmill.schemas import ASSIGNEE, CPC, INVENTOR, PATENT, TABLES
+from grantmill.sources.replies import reply_documents
 from grantmill.sources.tables import read_all_stored, read_pages
 from grantmill.sources.warehouse import Warehouse
-from tests.support import AUTUMN, SPRING, SUMMER, assert_rows, document, frame, inventor, page
+from tests.support import (
+    AUTUMN, SPRING, SUMMER, assert_rows, document, frame, inventor, page, physical_plan, session_settings,
+)
 
 
 def assert_same_tables(one, other, tables=TABLES):
@@ -70,6 +74,25 @@ def test_a_corrected_batch_replaces_its_earlier_self(spark, warehouse):
     assert_rows(warehouse.read("patent").select("patent_title"), [("right",)])
 
 
+def test_a_small_batch_is_merged_without_shuffling_a_large_clean_table(spark, warehouse):
+    stored = [document(str(number), patent_title="stored") for number in range(5000)]
+    earlier_and_later = [page(1, [*stored, None]), page(2, stored[:1], AUTUMN)]
+    merge.upsert(warehouse, PATENT, frame(spark, "reply_pages", earlier_and_later))
+    sent = [document(number, patent_title="sent") for number in ("0", "1", "new", None)]
+    incoming = flatten(reply_documents(frame(spark, "reply_pages", [page(3, sent, SUMMER)])), PATENT)
+
+    in_full = merge.merged_rows(warehouse, PATENT, incoming, [SUMMER])
+    assert "LeftAnti" not in physical_plan(in_full)
+    assert_rows(in_full.where("patent_title = 'sent'").select("patent_number"), [("1",), ("new",), (None,)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        in_part = merge.merged_rows(warehouse, PATENT, incoming, [SUMMER])
+        assert "BroadcastHashJoin LeftAnti" in physical_plan(in_part)
+        assert_rows(in_part, in_full.collect())
+
+        warehouse.append("patent", warehouse.read("patent").where("patent_number = '2'"))
+        assert_rows(merge.merged_rows(warehouse, PATENT, incoming, [SUMMER]), in_full.collect())
+
+
 def test_a_stop_shows_readers_nothing_and_the_restart_skips_finished_batches(spark, landing, warehouse):
     land(landing, page(0, [document(None), document("0")], SPRING), page(1, [document(None), document("1")], SUMMER))
     with pytest.raises(DrillStop):
