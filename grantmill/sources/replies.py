@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from grantmill.operators.dedupe import last_per_key
 from grantmill.operators.reshape import explode_list
@@ -15,11 +15,22 @@ from grantmill.scratch import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+# The end of a key, and a value that is a number with a fraction or exponent. Inside a text, a backslash and not
+# a letter would come before the quote.
+_KEY_AND_FRACTION = r'("(?<=[a-z]")\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][-+]?\d+)?)'
+# A looser test that is twice as quick, and that spares most bodies the replacement.
+_MAYBE_FRACTION = r":\s*[-0-9]+[.eE]"
 
-def _parsed_body(reply_fields: str) -> Column:
+
+def _with_quoted_fractions(body: Column) -> Column:
+    """The body with its fractions as texts. Spark would otherwise reformat them, such as 0.00050 as 5.0E-4."""
+    return F.when(body.rlike(_MAYBE_FRACTION), F.regexp_replace(body, _KEY_AND_FRACTION, '$1"$2"')).otherwise(body)
+
+
+def _parsed(body: Column, reply_fields: str) -> Column:
     """Parse the body inside a wrapper. The JSON parser stops at the first complete value, so only the wrapper's
     own ending shows that nothing else follows the reply."""
-    wrapped = F.concat(F.lit('{"replies":['), "body", F.lit('],"ended":true}'))
+    wrapped = F.concat(F.lit('{"replies":['), body, F.lit('],"ended":true}'))
     schema = f"replies array<struct<{reply_fields}>>, ended boolean, misfit string"
     return F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
 
@@ -36,12 +47,13 @@ def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
     JSON from a value of the wrong type; such a value becomes null and costs the page nothing else.
     """
     documents = f"array<{document.simpleString()}>"
-    typed = _parsed_body(f"patents {documents}, count bigint, total_patent_count bigint")
+    body = _with_quoted_fractions(F.col("body")) if isinstance(document, StructType) else F.col("body")
+    typed = _parsed(body, f"patents {documents}, count bigint, total_patent_count bigint")
     fits = F.col("_typed.misfit").isNull()
     # Filters cannot move below a generator. Below a plain projection each of them would parse the body again.
     parsed = (
         pages.withColumn("_typed", F.explode(F.array(typed)))
-        .withColumn("_loose", F.explode(F.array(F.when(~fits, _parsed_body("patents variant")))))
+        .withColumn("_loose", F.explode(F.array(F.when(~fits, _parsed(body, "patents variant")))))
     )
     reply, untyped = F.get("_typed.replies", 0), F.get("_loose.replies", 0)["patents"]
     alone = F.col("_typed.ended") & (F.size("_typed.replies") == 1)

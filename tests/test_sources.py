@@ -24,6 +24,7 @@ BROKEN = [
     None, "", "null", '"{}"', "<html></html>", GOOD[:-1], GOOD[:35], f"[{GOOD}]", GOOD + "x", GOOD + "}", GOOD * 2,
     f"{GOOD},{GOOD}", GOOD.replace('"', "'"), GOOD.replace(": 1", ": NaN"), GOOD.replace('"1"', "one"),
     GOOD.replace('"1"', '"1\n"'), GOOD.replace("1}", "1,}"), GOOD.replace("1}", '1, "note": [tru]}'),
+    *[GOOD.replace('"1"', number) for number in ("01.5", "1.", "1e", "1.5.5")],
 ]
 
 
@@ -38,6 +39,14 @@ def test_only_one_complete_json_object_is_readable(spark):
     assert_rows(parsed.select("page_id", "readable", "patents", "stated_count"), numbered)
 
 
+@pytest.mark.parametrize("count", ["1", '"of the wrong type"'])
+def test_numbers_are_read_exactly_as_they_were_written(spark, count):
+    numbers, title = ["7", "1.50", "-0.00050", "12345678.5", "1e3", "2.5E-7"], 'a text that quotes "ratio": 1.50'
+    sent = ", ".join(f'{{"patent_number" :\n{number}, "patent_title": {json.dumps(title)}}}' for number in numbers)
+    found = reply_documents(replies(spark, [f'{{"patents": [{sent}], "count": {count}}}']))
+    assert_rows(found.select("patent_number", "patent_title"), [(number, title) for number in numbers])
+
+
 def test_a_value_of_the_wrong_type_costs_only_itself(spark):
     sent = [{"patent_number": 12345678901234567890, "inventors": "none"}, 5, {"inventors": [1, {"inventor_id": 7}]}]
     body = json.dumps({"patents": sent, "count": "3"})
