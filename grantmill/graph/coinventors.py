@@ -12,6 +12,9 @@ from grantmill.operators.releases import grant_date, latest_patents
 from grantmill.operators.skew import repeated_join
 from grantmill.schemas import INVENTORS
 from grantmill.scratch import materialize, materialize_counted
+from grantmill.session import shuffle_partitions
+
+_MEMBERS_PER_PIECE = 100
 
 
 def distinct_teams(releases: DataFrame) -> DataFrame:
@@ -36,12 +39,15 @@ def inventors(teams: DataFrame) -> DataFrame:
 def collaborations(teams: DataFrame) -> DataFrame:
     """One row per two inventors who share a team. Each patent adds 1 / (team size - 1) to their `strength`.
 
-    Pairs are made inside a team's own row, not by a join, so a prolific inventor adds only linear work.
+    Pairs are made inside a team's own row, not by a join, so a prolific inventor adds only linear work. A very
+    large team is cut into pieces, and each piece's members are linked to those before them in a task of its own.
     """
     pairs = (
         teams.where(F.size("team") > 1)
-        .select("*", F.posexplode("team").alias("place", "inventor_b"))
-        .withColumn("inventor_a", F.explode(F.slice("team", 1, F.col("place"))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("team"), F.lit(_MEMBERS_PER_PIECE))))
+        .repartition(shuffle_partitions(teams.sparkSession), "team_id", "start")
+        .select("*", F.posexplode(F.slice("team", "start", _MEMBERS_PER_PIECE)).alias("offset", "inventor_b"))
+        .withColumn("inventor_a", F.explode(F.slice("team", 1, F.col("start") + F.col("offset") - 1)))
     )
     return pairs.groupBy("inventor_a", "inventor_b").agg(
         F.sum("patents").alias("patents"),

@@ -1,19 +1,16 @@
-"""Which ids belong together: assignees of one organisation, towns of one region, mentions of one person."""
+"""Which ids belong together: the assignees of one organisation, and the towns of one region."""
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.geo import place, unit_vector
 from grantmill.functions.lists import elements
-from grantmill.functions.text import organization_name, person_name
+from grantmill.functions.text import organization_name
 from grantmill.graph.components import components_by_shared_key
 from grantmill.graph.proximity import regions
-from grantmill.operators.releases import latest_patents, owner
-from grantmill.operators.reshape import explode_list
+from grantmill.operators.releases import latest_patents
 from grantmill.operators.skew import salted_join
 from grantmill.schemas import ASSIGNEES, INVENTORS
 from grantmill.scratch import materialize
@@ -43,54 +40,3 @@ def invention_regions(releases: DataFrame, km: float = 25.0) -> DataFrame:
     return salted_join(towns, patent_counts, ["group"]).selectExpr(
         "node AS location_id", "group AS region_id", "size AS region_places", "region_patents"
     )
-
-
-def _inventor_mentions(releases: DataFrame) -> DataFrame:
-    """Each inventor mention with its plain `name`, its context, and the `node` that stands for its id or for itself."""
-
-    def described(inventor: Column) -> Column:
-        name = person_name(inventor["first_name"], inventor["last_name"])
-        return F.struct(inventor["id"].alias("inventor_id"), name.alias("name"), inventor["location_id"].alias("town"))
-
-    team = F.transform(elements(INVENTORS, "id", "first_name", "last_name", "location_id"), described)
-    patents = latest_patents(releases, owner(), team.alias("team")).withColumn("names", F.col("team.name"))
-    colleagues = F.array_remove("names", F.col("name"))
-    # An id sorts before a mention, so a person who has an id is named by one.
-    node = F.expr("coalesce('id ' || inventor_id, 'mention ' || patent_number || '#' || position)")
-    return explode_list(patents, "team", keep=["patent_number", "owner", "names"]).select(
-        "patent_number", "position", "inventor_id", node.alias("node"), "name", "town", "owner",
-        # The first and last name in the alphabet stand for the team, which keeps the clues linear in its size.
-        F.array_min(colleagues).alias("first_colleague"), F.array_max(colleagues).alias("last_colleague"),
-    )
-
-
-def _clue_keys() -> Column:
-    """The distinct keys under which a mention meets its namesakes: one for each two things known of it."""
-    pairs = [("town", "owner"), *itertools.product(("town", "owner"), ("first_colleague", "last_colleague"))]
-    keys = [
-        F.when(
-            F.col("name").isNotNull() & F.col(one).isNotNull() & F.col(other).isNotNull(),
-            F.concat_ws("#", "name", F.hex(F.xxhash64(F.lit(one), one, F.lit(other.rpartition("_")[2]), other))),
-        )
-        for one, other in pairs
-    ]
-    return F.array_distinct(F.array_compact(F.array(*keys)))
-
-
-def disambiguate_inventors(releases: DataFrame) -> DataFrame:
-    """One row per inventor mention, with the `person_id` that all mentions of that person share.
-
-    Mentions are one person if they have the same id, or the same name and two more things in common out of town,
-    owner and a co-inventor's name. One alone is too little: a large employer or city has many namesakes.
-    `person_id` is the person's smallest inventor id; for one who has none, it names a mention. `resolution`
-    says what happened to the mention: its id was `kept` or `merged` into another, or it had none and was
-    `placed` with a known id or left `unplaced`.
-    """
-    mentions = materialize(_inventor_mentions(releases))
-    tagged = mentions.select("node", F.explode_outer(_clue_keys()).alias("key"))
-    people = salted_join(mentions, components_by_shared_key(tagged), ["node"])
-    return people.selectExpr(
-        "patent_number", "position", "inventor_id", "regexp_replace(group, '^id ', '') AS person_id",
-        """CASE WHEN inventor_id IS NOT NULL THEN if(group = node, 'kept', 'merged')
-                ELSE if(startswith(group, 'id '), 'placed', 'unplaced') END AS resolution""",
-    )

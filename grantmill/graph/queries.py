@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantmill.graph import coinventors, entities
+from grantmill.graph import coinventors, entities, people
 from grantmill.graph.communities import communities
 from grantmill.graph.cores import core_numbers
 from grantmill.graph.pagerank import pagerank
@@ -97,4 +97,4 @@ def disambiguate_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per mention, with its `person_id` and whether its id was `kept` or `merged`, or it had none and was
     `placed` or left `unplaced`.
     """
-    return entities.disambiguate_inventors(read_releases(spark, data_dir))
+    return people.disambiguate_inventors(read_releases(spark, data_dir))

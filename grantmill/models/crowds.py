@@ -11,8 +11,11 @@ best matches ever become rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,9 @@ from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
 from grantmill.session import shuffle_partitions
 
-BLOCK_SIZE = 1_000
+# These two keep each matrix of a tile to a few dozen megabytes, however long the texts are.
+BLOCK_SIZE = 2_000
+_WORDS_PER_PRODUCT = 2_000
 # Similarities are rounded to this many decimals, so that the order of a sum does not decide a tie.
 DECIMALS = 12
 _ROUNDING_SLACK = 1e-9
@@ -99,35 +104,38 @@ def _score_visits(
         )
         return described.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
 
-    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        def entries(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            words, weights = side["words"].combine_chunks(), side["weights"].combine_chunks()
-            return words.value_parent_indices().to_numpy(), words.flatten().to_numpy(), weights.flatten().to_numpy()
-
-        offered = offered.sort_by("number")
-        host, host_words, host_weights = entries(offered)
-        vocabulary, word_row = np.unique(host_words, return_inverse=True)
-        # The last row stays zero, and stands for every word that the block lacks.
-        matrix = np.zeros((len(vocabulary) + 1, len(offered)))
-        matrix[word_row, host] = host_weights
-
-        visitor, words, weights = entries(asking)
-        rows = np.where(np.isin(words, vocabulary), np.searchsorted(vocabulary, words), len(vocabulary))
-        starts, days = np.searchsorted(visitor, np.arange(len(asking) + 1)), offered["day"].to_numpy()
-        askers, priors, similarities = [], [], []
-        for index, day in enumerate(asking["day"].to_numpy()):
-            own = slice(starts[index], starts[index + 1])
-            cosines = np.minimum((weights[own] @ matrix[rows[own]]).round(DECIMALS), 1.0)
-            matches = np.flatnonzero((cosines >= threshold) & (days < day))
-            matches = matches[np.argsort(-cosines[matches], kind="stable")[:count]]
-            askers += [index] * len(matches)
-            priors += matches.tolist()
-            similarities += cosines[matches].tolist()
-        return pa.table({
-            "patent_number": asking["number"].take(pa.array(askers, pa.int64())),
-            "prior_number": offered["number"].take(pa.array(priors, pa.int64())),
-            "similarity": pa.array(similarities, pa.float64()),
-        })
-
     schema = "patent_number string, prior_number string, similarity double"
-    return by_tile(visitors).cogroup(by_tile(hosts)).applyInArrow(score_tile, schema)
+    return by_tile(visitors).cogroup(by_tile(hosts)).applyInArrow(_tile_scorer(threshold, count), schema)
+
+
+def _tile_scorer(threshold: float, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that finds, for each visitor of a tile, its best earlier matches among the hosts."""
+
+    def all_values(side: pa.Table, column: str) -> np.ndarray:
+        return pc.list_flatten(side[column]).to_numpy()
+
+    def as_matrix(side: pa.Table, vocabulary: np.ndarray) -> np.ndarray:
+        rows, words = pc.list_parent_indices(side["words"]).to_numpy(), all_values(side, "words")
+        known, matrix = np.isin(words, vocabulary), np.zeros((len(side), len(vocabulary)))
+        matrix[rows[known], np.searchsorted(vocabulary, words[known])] = all_values(side, "weights")[known]
+        return matrix
+
+    def score(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        # Of equal values argmax takes the first, which is then the smallest number.
+        hosts, cosines = hosts.sort_by("number"), np.zeros((len(visitors), len(hosts)))
+        shared = np.intersect1d(all_values(visitors, "words"), all_values(hosts, "words"))
+        for vocabulary in np.array_split(shared, len(shared) // _WORDS_PER_PRODUCT + 1):
+            cosines += as_matrix(visitors, vocabulary) @ as_matrix(hosts, vocabulary).T
+        cosines.round(DECIMALS, out=cosines)
+        cosines *= np.greater.outer(visitors["day"].to_numpy(), hosts["day"].to_numpy())
+
+        places, everyone = [], np.arange(len(visitors))
+        for _ in range(count):
+            best = cosines.argmax(axis=1)
+            columns = [visitors["number"], hosts["number"].take(best), np.minimum(cosines[everyone, best], 1.0)]
+            places.append(pa.table(columns, ["patent_number", "prior_number", "similarity"]))
+            cosines[everyone, best] = 0
+        matches = pa.concat_tables(places)
+        return matches.filter(pc.greater_equal(matches["similarity"], threshold))
+
+    return score

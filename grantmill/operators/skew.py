@@ -8,6 +8,7 @@ of a heavy key are dealt into pieces, and the key's rows on the other side are c
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -43,9 +44,12 @@ def _piece_count(keys: Sequence[str], heavy: Mapping[int, int]) -> Column:
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], heavy: Mapping[int, int]) -> DataFrame:
-    """Give each row one `_piece`, by a hash of its values so that a retried task deals the same way."""
-    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-    return rows.withColumn("_piece", F.pmod(F.hash(*hashable), _piece_count(keys, heavy)))
+    """Give each row one `_piece`, by a hash of its values so that a retried task deals the same way.
+
+    Maps cannot be hashed, and a floating-point sum may round differently the second time, so neither takes part.
+    """
+    stable = [name for name, data_type in rows.dtypes if name in keys or not re.search("map<|double|float", data_type)]
+    return rows.withColumn("_piece", F.pmod(F.hash(*stable), _piece_count(keys, heavy)))
 
 
 def _copy(rows: DataFrame, keys: Sequence[str], heavy: Mapping[int, int]) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.support import session_settings, write_tables
 def spark(tmp_path_factory):
     session = build_session({
         "spark.master": "local[*, 2]",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -4,13 +4,14 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from grantmill.functions.geo import unit_vector
-from grantmill.graph import entities, queries
+from grantmill.graph import people, queries
 from grantmill.graph.components import connected_components
 from grantmill.graph.proximity import regions
 from grantmill.sources.tables import read_releases
@@ -60,6 +61,13 @@ def region_rows(places):
     return component_rows([pair for pair in pairs if haversine_km(places[pair[0]], places[pair[1]]) <= 25])
 
 
+def test_a_team_of_several_pieces_has_every_link_once(spark, tmp_path):
+    team = sorted(f"i{member}" for member in range(201))
+    data_dir = write_tables(tmp_path, patent_docs=[release(1, "p", inventors=[inventor(key) for key in team])])
+    expected = [(*pair, 1, 1 / 200, date(2021, 2, 2), date(2021, 2, 2)) for pair in itertools.combinations(team, 2)]
+    assert_rows(queries.coinventor_edges(spark, data_dir), expected)
+
+
 def test_components(spark, data_dir):
     assert_rows(queries.coinventor_components(spark, data_dir), component_rows(teams_of(data_dir)))
 
@@ -184,18 +192,41 @@ def test_disambiguation_needs_a_name_and_two_more_clues(spark):
         patent(5, None, None, "Strom", "t1", "a1"),
         patent(6, "i2", "Other", "Name", None, None),
     ])
-    found = entities.disambiguate_inventors(releases).where("position = 0").drop("position")
+    found = people.disambiguate_inventors(releases).where("position = 0").drop("position")
     assert_rows(found, [
         ("p1", "i1", "i1", "kept"), ("p2", "i2", "i1", "merged"), ("p3", None, "i1", "placed"),
         ("p4", "i4", "i4", "kept"), ("p5", None, "mention p5#0", "unplaced"), ("p6", "i2", "i1", "merged"),
     ])
 
 
+def test_a_small_town_alone_joins_namesakes_but_a_large_one_does_not(spark):
+    # The people are made up for the test.
+    homes = [("Ek", "village")] * 2 + [("Li", "city")] * 2 + [(f"Other{number}", "city") for number in range(300)]
+    releases = [
+        release(seq, f"p{seq}", inventors=[inventor(f"i{seq}", first_name="Ana", last_name=name, location_id=town)])
+        for seq, (name, town) in enumerate(homes)
+    ]
+    found = people.disambiguate_inventors(frame(spark, "patent_docs", releases))
+    assert_rows(found.where("resolution = 'merged'").select("inventor_id", "person_id"), [("i1", "i0")])
+
+
+def test_disambiguation_joins_ids_that_were_split(spark, sample_dir):
+    half = F.pmod(F.xxhash64("patent_number"), F.lit(2)).cast("string")
+    renamed = F.transform("inventors", lambda one: one.withField("inventor_id", F.concat(one["inventor_id"], half)))
+    found = people.disambiguate_inventors(read_releases(spark, sample_dir).withColumn("inventors", renamed))
+    person_of = dict(found.select("inventor_id", "person_id").dropna().collect())
+
+    originals = {key[:-1] for key in person_of}
+    split = [key for key in originals if f"{key}0" in person_of and f"{key}1" in person_of]
+    assert sum(person_of[f"{key}0"] == person_of[f"{key}1"] for key in split) / len(split) >= 0.9
+    assert len({person[:-1] for person in person_of.values()}) / len(originals) >= 0.98
+
+
 def test_disambiguation_recovers_hidden_ids(spark, sample_dir):
     releases, held_out = read_releases(spark, sample_dir), F.pmod(F.xxhash64("patent_number"), F.lit(10)) == 0
     without_ids = F.transform("inventors", lambda one: one.withField("inventor_id", F.lit(None).cast("string")))
     hidden = releases.withColumn("inventors", F.when(held_out, without_ids).otherwise(F.col("inventors")))
-    found = entities.disambiguate_inventors(hidden).collect()
+    found = people.disambiguate_inventors(hidden).collect()
 
     true_ids = dict(select(sample_dir, "SELECT patent_number, [i.inventor_id FOR i IN inventors] FROM patents"))
     person_of = {row.inventor_id: row.person_id for row in found if row.inventor_id is not None}
