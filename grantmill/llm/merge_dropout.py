@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField,
 
 from grantmill.llm.arrays import GOLDEN, count_between, mix, offsets_of, ranges, slices, text_bytes
 from grantmill.llm.pieces import Vocabulary
-from grantmill.llm.runtime import ship_library
+from grantmill.llm.runtime import ship_library, unpacked
 
 # Symbols that are no piece: a character outside the vocabulary, and one that was merged into its left neighbour.
 _UNKNOWN, _MERGED = -1, -2
@@ -188,22 +188,17 @@ def encode_documents(
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             token_ids = codec.encode(rows["text"], rows["key"].to_numpy(), dropout)
             lossless = pc.equal(codec.decode(token_ids), rows["text"]).fill_null(True)
-            yield pa.record_batch({"rest": rows["rest"], "token_ids": token_ids, "lossless": lossless})
+            yield pa.record_batch({"row": rows["row"], "token_ids": token_ids, "lossless": lossless})
 
     rows = documents.select(
-        F.struct("*").withField("text", F.lit("")).alias("rest"),
+        F.struct("*").withField("text", F.lit("")).alias("row"),
         F.make_valid_utf8("text").alias("text"),
         F.xxhash64(F.lit(seed), *keys).alias("key"),
     )
     added = [StructField("token_ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())]
-    encoded = rows.mapInArrow(encode, StructType([rows.schema["rest"], *added]))
-    row = (
-        F.col("rest")
-        .withField("token_ids", F.col("token_ids"))
-        .withField("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
-        .withField("lossless", F.col("lossless"))
-    )
-    return encoded.select(row.alias("row")).select("row.*").drop("text")
+    encoded = rows.mapInArrow(encode, StructType([rows.schema["row"], *added]))
+    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
+    return unpacked(encoded, token_ids=F.col("token_ids"), n_tokens=n_tokens, lossless=F.col("lossless")).drop("text")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantmill.llm.runtime import unpacked
 from grantmill.llm.words import WORD_PATTERN
 from grantmill.operators.ordered import with_earlier
 from grantmill.operators.skew import salted_join
@@ -88,11 +89,12 @@ def mix_sources(
     block_tokens: int = 100_000,
     seed: int = 0,
     tokens: Column | None = None,
+    describe: bool = True,
 ) -> DataFrame:
     """The mixture by `temperature_weights`: one row for each time that a document is read.
 
-    To the document's columns it adds `n_tokens`, the `source_weight`, the `epoch` from 0, and `mix_position`: the
-    share of its source's quota that comes before it. Sorting by that interleaves the sources at their weights. A
+    With `describe`, it adds to the document's columns `n_tokens`, the `source_weight`, the `epoch` from 0, and
+    `mix_position`: the share of its source's quota that comes before it. Sorting by that interleaves the sources. A
     source's rows reach its quota, and pass it by less than one document. `tokens` gives a document's size; the
     default is the number of words of its `text`. The result depends on `seed`, and not on partitioning.
 
@@ -120,14 +122,13 @@ def mix_sources(
     placed = in_blocks(rows).withColumn("in_block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
     readings = placed.join(_schedule(in_blocks(sizes), seed), ["source", "block"])
     start = F.col("block_start") + F.col("in_block")
-    row = (
-        F.col("row")
-        .withField("n_tokens", F.col("n_tokens"))
-        .withField("source_weight", F.col("weight"))
-        .withField("epoch", F.col("epoch"))
-        .withField("mix_position", start / F.col("quota"))
-    )
-    return readings.where(start < F.col("quota")).select(row.alias("row")).select("row.*")
+    description = {
+        "n_tokens": F.col("n_tokens"),
+        "source_weight": F.col("weight"),
+        "epoch": F.col("epoch"),
+        "mix_position": start / F.col("quota"),
+    }
+    return unpacked(readings.where(start < F.col("quota")), **(description if describe else {}))
 
 
 def _schedule(sizes: DataFrame, seed: int) -> DataFrame:

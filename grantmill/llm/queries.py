@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grantmill.llm.jaccard_join import JaccardJoin
 from grantmill.llm.licenses import scan_licenses
 from grantmill.llm.merge_dropout import encode_documents
 from grantmill.llm.mixing import mix_sources
 from grantmill.llm.pieces import Vocabulary
+from grantmill.llm.quality import quality_verdicts
+from grantmill.llm.style_tree import main_texts
 from grantmill.llm.tables import read_corpus_table
 from grantmill.llm.token_counts import with_token_counts
+from grantmill.llm.vector_search import TopKSearch, quantised
+from grantmill.llm.warc import archive_index, read_archives, write_archives
+from grantmill.scratch import new_path
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages as web archives that hold each large payload once, and index what can be read back from them."""
+    folder = folder or new_path(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    pages, _ = archive_index(read_archives(spark, folder))
+    return pages
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
@@ -23,6 +38,26 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """For each embedding whose id is a multiple of `query_every`, find the ten with the highest inner product.
+
+    Components are turned into integers first, so that scores and ties are the same on every machine.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("embedding", quantised("embedding", 1_024))
+    return TopKSearch().search(vectors.where(F.col("vec_id") % query_every == 0), vectors)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by having 80% of their five-word shingles in common."""
+    return JaccardJoin().components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it passes the base rules and its language's perplexity bands."""
+    return quality_verdicts(read_corpus_table(spark, data_dir, "documents"), ["doc_id"])
+
+
 def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode every document with merge-dropout, and say whether its ids decode to its text."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -32,3 +67,8 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None =
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample the documents to as many tokens as they have, with the sources evened out."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without what its site puts round it."""
+    return main_texts(read_corpus_table(spark, data_dir, "pages"))

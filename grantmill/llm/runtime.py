@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantmill.llm.arrays import slices
@@ -66,3 +66,14 @@ def text_udf(spark: SparkSession, compute: Callable[..., pa.Array], result_type:
         return in_slices(F.struct(*[column.alias(f"input_{index}") for index, column in enumerate(inputs)]))
 
     return apply
+
+
+def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
+    """The fields of the struct `row` as columns, with the `added` ones after them or in the place of their namesakes.
+
+    An operator carries its caller's columns in that struct, where their names cannot clash with its own.
+    """
+    row = F.col("row")
+    for name, column in added.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
