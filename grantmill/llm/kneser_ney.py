@@ -1,7 +1,10 @@
 """An interpolated, modified Kneser-Ney model per language (Chen and Goodman), over the bytes of UTF-8 text.
 
-Bytes need no vocabulary and no word segmentation, so every n-gram of every text is counted and none is pruned. They
-also bound the work per key: a context has at most 256 continuations, however frequent it is.
+Bytes need no vocabulary and no word segmentation, so every n-gram of every text is counted. They also bound the work
+per key: a context has at most 256 continuations, however frequent it is.
+
+The model scores the texts that it was trained on. An n-gram that occurs only once in them is therefore discounted
+in full: otherwise gibberish would vouch for itself, and look more predictable than prose.
 
 Spark counts and discounts the n-grams. The model is then stored as sorted arrays of hashes, with the log-probability
 or back-off weight beside each hash.
@@ -178,7 +181,10 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
-    """The `count` of each `gram` of each `length`: occurrences for the longest, else distinct bytes seen before it."""
+    """The `occurrences` and `count` of each `gram` of each `length`.
+
+    The two are equal for the longest n-grams. A shorter one counts the distinct bytes that were seen before it.
+    """
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: defaultdict[str, list[pd.Series]] = defaultdict(list)
@@ -198,9 +204,11 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
         yield from flush()
 
     partial = documents.select(*_text_and_language()).mapInArrow(count_in_task, "lang string, gram long, count long")
-    levels = [materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
+    longest = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences")))
+    levels = [longest.withColumn("count", F.col("occurrences"))]
     while len(levels) < order:
-        levels.append(levels[-1].groupBy("lang", F.shiftright("gram", 8).alias("gram")).count())
+        suffixes = levels[-1].groupBy("lang", F.shiftright("gram", 8).alias("gram"))
+        levels.append(suffixes.agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("count")))
     return reduce(DataFrame.union, [level.withColumn("length", F.lit(order - i)) for i, level in enumerate(levels)])
 
 
@@ -216,8 +224,9 @@ def _discounts(counts: DataFrame) -> DataFrame:
 
 def _shares(counts: DataFrame) -> DataFrame:
     """The probability that is each n-gram's `own`, and the `back_off` mass that its context leaves to shorter ones."""
+    discount = F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1)
     discounted = salted_join(counts, materialize(_discounts(counts)), ["lang", "length"]).withColumns({
-        "discount": F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1),
+        "discount": F.when(F.col("occurrences") == 1, 1).otherwise(discount),
         "context": F.expr("gram & (shiftleft(1L, 8 * (length - 1)) - 1)"),
     })
     context = Window.partitionBy("lang", "length", "context")

@@ -49,7 +49,7 @@ def with_clashes(rows, names):
 def select(data_dir, statement):
     """The rows of a DuckDB statement over the corpus tables."""
     database = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "labels"):
         database.read_parquet(str(Path(data_dir) / f"{name}.parquet")).create_view(name)
     return database.sql(statement).fetchall()
 

@@ -75,7 +75,7 @@ def found_links(joins, sets, draws, percent=80):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aB \té", min_size=1, max_size=30).filter(str.split), min_size=1, max_size=40),
+@given(st.lists(st.text("aB \té", max_size=30).filter(shingles), min_size=1, max_size=40),
        st.integers(1, 3), st.integers(1, 100))
 def test_any_texts_are_joined_exactly_within_a_task(texts, width, percent):
     sets, (join, draws) = ShingleSets.of(pa.array(texts), width), whole_join(len(texts))

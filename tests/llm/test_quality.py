@@ -39,7 +39,8 @@ def byte_grams(text, order):
 
 
 def textbook_model(texts, order):
-    """The probability of an n-gram's last byte by modified Kneser-Ney smoothing."""
+    """The probability of an n-gram's last byte by modified Kneser-Ney smoothing, with unique n-grams held out."""
+    every = Counter(gram[start:] for text in texts for gram in byte_grams(text, order) for start in range(order))
     counts, followers, discounts = Counter(gram for text in texts for gram in byte_grams(text, order)), {}, {}
     for length in range(order, 0, -1):
         n = Counter(counts.values())
@@ -56,9 +57,8 @@ def textbook_model(texts, order):
             return 1 / 256
         if not (seen := followers.get(gram[:-1])):
             return probability(gram[1:])
-        discount = discounts[len(gram)]
-        spared = sum(discount[min(count, 3)] for count in seen.values())
-        return (seen[gram] - discount[min(seen[gram], 3)] + spared * probability(gram[1:])) / seen.total()
+        spared = Counter({key: 1 if every[key] == 1 else discounts[len(key)][min(seen[key], 3)] for key in seen})
+        return (seen[gram] - spared[gram] + spared.total() * probability(gram[1:])) / seen.total()
 
     return probability
 
@@ -69,7 +69,7 @@ def test_signals_of_any_text(texts):
     assert [tuple(row.values()) for row in found] == [plain_signals(text) for text in texts]
 
 
-@pytest.mark.parametrize("grams_per_shard", [1_000_000, 2_000], ids=["broadcast", "sharded"])
+@pytest.mark.parametrize("grams_per_shard", [1_000_000, 500], ids=["broadcast", "sharded"])
 def test_scores_follow_the_textbook_formula(spark, grams_per_shard):
     corpus = {
         "en": [prose(seed, 40) for seed in range(12)],
@@ -80,7 +80,7 @@ def test_scores_follow_the_textbook_formula(spark, grams_per_shard):
     unseen = [("Never seen: ½", "en"), (prose(99, 30), "en"), (prose(0, 9), None), ("no model", "zz"), known[0]]
     rows = [(doc_id, *row) for doc_id, row in enumerate(known + unseen)]
     models = LanguageModels.fit(documents(spark, rows[: len(known)]), 4, grams_per_shard)
-    assert (models.shards > 1) == (grams_per_shard == 2_000)
+    assert (models.shards > 1) == (grams_per_shard == 500)
     formulas = defaultdict(lambda: textbook_model([], 4), {lang: textbook_model(corpus[lang], 4) for lang in corpus})
     expected = {key: sum(math.log(formulas[lang](gram)) for gram in byte_grams(text, 4)) for key, text, lang in rows}
     scored = models.with_log_probability(documents(spark, rows)).collect()
