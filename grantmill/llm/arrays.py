@@ -14,7 +14,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
-_BYTES_PER_SLICE = 1 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -50,9 +50,9 @@ def batches_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(weights)]))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into slices of about a megabyte. No text is divided."""
-    return batches_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_SLICE)
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut an array of texts into slices of about `size` bytes. No text is divided."""
+    return batches_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
 def text_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantmill.llm.arrays import slices
+from grantmill.llm.arrays import SLICE_BYTES, slices
 from grantmill.scratch import new_path
 from grantmill.session import unless_set
 from grantmill.sources import files
@@ -48,18 +48,20 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     })
 
 
-def text_udf(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def text_udf(
+    spark: SparkSession, compute: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function from a function of Arrow arrays, the first of which holds texts.
 
-    `compute` sees about a megabyte of text at a time, so that its working arrays stay small whatever the session's
-    batch size. Each task gets its own copy of `compute`, which may keep state from one call to the next.
+    `compute` sees about `slice_bytes` of text at a time, so that its working arrays stay small whatever the session's
+    batch size.
     """
     ship_library(spark)
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([compute(*batch[part].flatten()) for part in slices(batch.field(0))])
+            yield pa.concat_arrays([compute(*batch[part].flatten()) for part in slices(batch.field(0), slice_bytes)])
 
     def apply(text: Column | str, *others: Column) -> Column:
         inputs = [F.make_valid_utf8(text), *others]
