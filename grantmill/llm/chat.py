@@ -65,9 +65,11 @@ def chat_windows(
         F.max(F.when(is_own & is_system, F.col("said.position")).otherwise(-1)).alias("system_position"),
         F.max(recall).alias("recall"),
         F.min(F.when(is_own, F.col("said.position"))).alias("first_turn"),
+        F.min(F.when(is_own, F.col("said.start") - recall)).alias("earliest"),
         F.sort_array(F.collect_list(F.when(~is_system, F.col("said")))).alias("turns"),
     )
-    windows = cells.where("first_turn IS NOT NULL").select("conv_id", F.inline(_windows_of_cell(budget)))
+    recalled = cells.withColumn("turns", F.filter("turns", lambda turn: turn["start"] >= F.col("earliest")))
+    windows = recalled.where("first_turn IS NOT NULL").select("conv_id", F.inline(_windows_of_cell(budget)))
     repeated = F.size(F.filter("turns", lambda turn: turn["position"] < F.col("first_turn")))
     return windows.select(
         "conv_id",

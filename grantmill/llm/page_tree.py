@@ -46,6 +46,7 @@ _ASIDE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social sponsor"
     " sponsored subscribe toolbar".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Class names that begin with one of these describe a state or a subject, and not what the element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
@@ -137,9 +138,7 @@ def parse_page(page: str) -> tuple[list[Node], list[Block]]:
 
 def _is_aside(element: Element, root: Element, in_article: bool) -> bool:
     """Markup is not believed of an element that wraps the main heading and most of the page, as some forms do."""
-    if element.marking in (None, "article"):
-        return False
-    if element.marking == "header" and in_article and element.holds_main:
+    if element.marking in (None, "article") or (element.marking == "header" and in_article):
         return False
     return not (element.holds_main and 2 * element.chars > root.chars and element.tag not in ("h1", "header"))
 
@@ -154,7 +153,8 @@ def _read(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            linked = min(linked, len(text))
+            # What stands between the links of a menu is no text either.
+            linked = len(text) if 4 * linked > 3 * len(text) else linked
             runs.append((stack[-1], text, linked))
             stack[-1].chars += len(text)
             stack[-1].link_chars += linked
@@ -223,6 +223,6 @@ def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
         return f"{label}!", "hidden"
     if tag in _ASIDE_TAGS or words & _ASIDE_WORDS:
         return label, "aside"
-    if tag == "header" or "header" in words:
+    if (tag == "header" or "header" in words) and not words & _ARTICLE_WORDS:
         return label, "header"
     return label, "article" if tag == "article" or ["article"] in names else None

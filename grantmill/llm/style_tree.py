@@ -49,12 +49,9 @@ def main_texts(pages: DataFrame, min_importance: float = 0.4) -> DataFrame:
     form one site. Repeated rows all stay, but equal pages of a host count once in its tree. No other column is read.
     """
     spark = pages.sparkSession
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^:/?#]*)", 1))
-    outline = text_udf(spark, _outlines, from_arrow_type(_OUTLINE).simpleString())("html", host)
-    content = text_udf(spark, _contents, from_arrow_type(_CONTENT).simpleString())("html", host)
-    parsed = pages.select(F.xxhash64(host).alias("site"), F.xxhash64("html").alias("version"), outline.alias("outline"))
+    content = text_udf(spark, _contents, from_arrow_type(_CONTENT).simpleString())("html", _host())
     with sparing_disk(spark):
-        outlines = materialize(parsed.select("site", "version", "outline.*"))
+        outlines = page_outlines(pages)
         tree = materialize(site_style_trees(outlines))
         kept = materialize(_kept_nodes(outlines, tree, min_importance))
     blocks = pages.select("page_id", "url", content.alias("content")).select("page_id", "url", "content.*")
@@ -64,6 +61,13 @@ def main_texts(pages: DataFrame, min_importance: float = 0.4) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """A written table of each page's `site`, `version`, `layout`, `nodes` and hashed `features`, without its text."""
+    outline = text_udf(pages.sparkSession, _outlines, from_arrow_type(_OUTLINE).simpleString())("html", _host())
+    keys = [F.xxhash64(_host()).alias("site"), F.xxhash64("html").alias("version")]
+    return materialize(pages.select(*keys, outline.alias("outline")).select("site", "version", "outline.*"))
+
+
 def site_style_trees(outlines: DataFrame) -> DataFrame:
     """Each `node`'s `presentation` importance, and per page its own `chars` and how many of them are `informative`.
 
@@ -115,7 +119,7 @@ def _kept_nodes(outlines: DataFrame, tree: DataFrame, min_importance: float) ->
         F.col("article.claim").isNotNull() & (is_article | F.array_contains("own.above", F.col("article.branch")))
     )
     is_noise = F.col("importance") < min_importance * F.col("article.importance")
-    # A headline is short, and often quoted in other pages' headlines, but it belongs to the article it stands in.
+    # A headline belongs to the article it stands in, even if it is a link or other articles have it too.
     lists = inside.groupBy("layout").agg(
         F.collect_list(F.when(is_noise & (F.col("own.tag") != "h1"), F.col("branch"))).alias("noise"),
         F.collect_list(F.array_append("own.above", F.col("branch"))).alias("paths"),
@@ -127,17 +131,21 @@ def _kept_nodes(outlines: DataFrame, tree: DataFrame, min_importance: float) ->
 def _claim_to_be_article() -> Column:
     """Null if a branch cannot be the article; else the greater, the better.
 
-    The outermost branch that is marked as an article wins, if it has the headline or a fair share of the important
-    text. Otherwise it is the innermost that has the headline and either most of that text or a fair share in its own
-    paragraphs. Without a headline to go by, a branch needs two thirds.
+    The article has the page's headline, if there is one. A branch that is marked as an article comes first, provided
+    that it has the headline or a fair share of the important text. Otherwise it is the innermost branch with most of
+    that text, or with a fair share in its own paragraphs. Without a headline to go by, a branch needs two thirds.
     """
     share, depth, headline = F.col("share"), F.size("own.above"), F.col("has_headline")
     own_share = share * F.try_divide("own.informative", "mass")
+    by_marking = F.when(F.col("any_headline"), headline).otherwise(share > 1 / 4)
     by_text = F.when(F.col("any_headline"), headline & ((share > 1 / 2) | (own_share > 1 / 4))).otherwise(share > 2 / 3)
     can_hold_article = F.col("own.tag").isin(*_BRANCH_TAGS) | (headline & (F.col("own.tag") == "section"))
-    return F.when(F.col("own.is_article") & (headline | (share > 1 / 4)), F.array(2 + headline.cast("int"), share)).when(
-        can_hold_article & by_text, F.array(F.lit(1), depth)
-    )
+    marked = F.when(F.col("own.is_article") & by_marking, F.array(F.lit(2), share))
+    return marked.when(can_hold_article & by_text, F.array(F.lit(1), depth))
+
+
+def _host() -> Column:
+    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^:/?#]*)", 1))
 
 
 def _hash(text: str) -> int:
