@@ -120,7 +120,7 @@ class PieceCodec:
             left = left[mix(cell_seeds[left] + candidates[left].astype(np.uint64)) >= skip_below]
             pieces, previous, right = candidates[left], before[left], after[left]
             following = after[right]
-            grid[left], grid[right] = pieces, _MERGED
+            grid[left], grid[right], agenda[right] = pieces, _MERGED, _NO_CANDIDATE
             after[left], before[following] = following, left
             for cell, pair in ((previous, (grid[previous], pieces)), (left, (pieces, grid[following]))):
                 candidates[cell] = merged = self._merged(*pair)
