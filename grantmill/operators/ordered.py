@@ -1,45 +1,22 @@
 """Running totals and previous values within a key, however many rows the key has.
 
-A window function sends all rows of a key to one task. Here the rows are cut into ranges of (key, order) instead,
-so a heavy key spans many slices. Each slice runs its own window; a table with one row per slice then carries the
-result of a key over the borders.
+A window function sends all rows of a key to one task. Here some rows are chosen as borders, which cut the order of
+(key, order) into slices, so a heavy key spans many of them. Each slice runs its own window, after the only shuffle
+of the rows. A table with one row per border carries the result of a key from one slice into the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from grantmill.operators import skew
 from grantmill.scratch import materialize, materialize_counted
+from grantmill.session import shuffle_partitions
 
-
-@dataclass(frozen=True)
-class _Running:
-    """The expressions that are followed along a sequence of rows, by the name of their result."""
-
-    totals: Mapping[str, Column]
-    previous: Mapping[str, Column]
-
-    @property
-    def inputs(self) -> dict[str, Column]:
-        return {**self.totals, **self.previous}
-
-    def before(self, window: WindowSpec, values: str) -> dict[str, Column]:
-        """Each result over the earlier rows of a window, from the field of its name in the struct `values`."""
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            **{name: F.sum(f"{values}.{name}").over(frame) for name in self.totals},
-            **{name: F.last(f"{values}.{name}", ignorenulls=True).over(frame) for name in self.previous},
-        }
-
-    def combine(self, name: str, earlier: Column | str, later: str) -> Column:
-        """One result over two stretches of rows, from its value over each."""
-        if name in self.totals:
-            return (F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))).alias(name)
-        return F.coalesce(later, earlier).alias(name)
+_SAMPLES_PER_SLICE = 20
 
 
 def with_earlier(
@@ -56,23 +33,38 @@ def with_earlier(
     last non-null value of its expression among them. `order` ascends and must be unique within a key. With no
     keys, all rows form one sequence.
     """
-    running = _Running(totals or {}, previous or {})
-    sliced = rows.repartitionByRange(*keys, *order).select(
-        "*",
-        F.spark_partition_id().alias("_slice"),
-        F.struct(*[value.alias(name) for name, value in running.inputs.items()]).alias("_own"),
+    totals, previous = totals or {}, previous or {}
+
+    def running(frame: WindowSpec) -> Column:
+        return F.struct(
+            *[F.sum(f"_own.{name}").over(frame).alias(name) for name in totals],
+            *[F.last(f"_own.{name}", ignorenulls=True).over(frame).alias(name) for name in previous],
+        )
+
+    own = F.struct(*[value.alias(name) for name, value in {**totals, **previous}.items()])
+    stored, count = materialize_counted(rows)
+    sliced = stored.withColumns({"_own": own, "_key": F.struct(*keys) if keys else F.lit(0), "_slice": F.lit(0)})
+    stretches = ["_local"]
+    slices = min(count // skew.ROWS_PER_SPLIT + 1, 4 * shuffle_partitions(rows.sparkSession))
+    if slices > 1:
+        sliced = _in_slices(sliced, order, slices, count)
+        handed_on = F.struct(
+            *[F.sum(f"_own.{name}").alias(name) for name in totals],
+            *[F.max_by(f"_own.{n}", F.when(F.isnotnull(f"_own.{n}"), F.struct(*order))).alias(n) for n in previous],
+        )
+        ends = sliced.where("_reaches_border").groupBy("_slice", "_key").agg(handed_on.alias("_own"))
+        so_far = running(Window.partitionBy("_key").orderBy("_slice")).alias("_carried")
+        carried = materialize(ends.select("*", so_far).selectExpr("_slice + 1 AS _slice", "_key", "_carried"))
+        # One row per slice, so the number of shuffle partitions bounds the broadcast.
+        sliced = sliced.join(F.broadcast(carried), ["_slice", "_key"], "left")
+        stretches.append("_carried")
+
+    before = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return sliced.withColumn("_local", running(before)).select(
+        *rows.columns,
+        *[sum(F.coalesce(f"{stretch}.{name}", F.lit(0)) for stretch in stretches).alias(name) for name in totals],
+        *[F.coalesce(*[f"{stretch}.{name}" for stretch in stretches]).alias(name) for name in previous],
     )
-    within_slice = running.before(Window.partitionBy("_slice", *keys).orderBy(*order), "_own")
-    # Range borders differ from one run of a plan to the next, so the slices are written before they are used twice.
-    local, beyond_first_slice = materialize_counted(sliced.withColumns(within_slice), F.col("_slice") > 0)
-    if not beyond_first_slice:
-        return local.select(*rows.columns, *[running.combine(name, F.lit(None), name) for name in running.inputs])
-
-    keyed = local.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
-    carried = materialize(_carried_into_slices(keyed, order, running))
-    # One row per slice, so the number of shuffle partitions bounds the broadcast.
-    joined = keyed.join(F.broadcast(carried), ["_slice", "_key"], "left")
-    return joined.select(*rows.columns, *[running.combine(name, f"_carried.{name}", name) for name in running.inputs])
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -80,17 +72,26 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return with_earlier(rows, keys, order, totals={name: F.lit(1)})
 
 
-def _carried_into_slices(local: DataFrame, order: Sequence[str], running: _Running) -> DataFrame:
-    """For each `_slice`, its first `_key` and, as `_carried`, that key's results over all earlier slices."""
-    so_far = F.struct(*[running.combine(name, name, f"_own.{name}") for name in running.inputs])
-    ends = local.groupBy("_slice").agg(
-        F.min("_key").alias("first_key"),
-        F.max("_key").alias("last_key"),
-        F.max_by(so_far, F.struct("_key", *order)).alias("so_far"),
-    )
-    borders = ends.selectExpr(
-        "_slice", "stack(2, first_key, false, null, last_key, true, so_far) AS (_key, leaving, handed_on)"
-    )
-    along_key = Window.partitionBy("_key").orderBy("_slice", "leaving")
-    entering = borders.withColumns(running.before(along_key, "handed_on")).where(~F.col("leaving"))
-    return entering.select("_slice", "_key", F.struct(*running.inputs).alias("_carried"))
+def _in_slices(rows: DataFrame, order: Sequence[str], slices: int, count: int) -> DataFrame:
+    """Set `_slice` to the number of borders before a row, and say whether the row's key `_reaches_border` after it.
+
+    The borders are written, so that every task and every retry cuts at the same rows. They only balance the work.
+    """
+    place = F.struct("_key", *order)
+    sample = rows.select(place.alias("place")).sample(min(1.0, _SAMPLES_PER_SLICE * slices / count), seed=0)
+    chosen = F.filter("sampled", lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    listed = sample.agg(F.sort_array(F.collect_list("place")).alias("sampled")).select(chosen.alias("borders"))
+    steps = F.lit([1 << bit for bit in reversed(range(slices.bit_length()))])
+
+    def bisect(borders: Column) -> Column:
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda passed, step: F.when(F.get(borders, passed + step - 1) < place, passed + step).otherwise(passed),
+            lambda passed: F.struct(passed.alias("slice"), F.get(borders, passed)["_key"].alias("next_key")),
+        )
+
+    # Naming the borders only once lets Spark read them in place, instead of copying them into every row.
+    found = rows.withColumn("_found", materialize(listed).scalar())
+    found = found.withColumn("_found", F.transform(F.array("_found"), bisect)[0])
+    return found.withColumns({"_slice": F.col("_found.slice"), "_reaches_border": F.expr("_found.next_key = _key")})

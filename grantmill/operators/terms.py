@@ -38,10 +38,18 @@ class WatchList:
 
 
 def _match_by_anchor(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join each short stretch of a text to the terms that begin with it, then test the whole term."""
-    length = min(terms.agg(F.min(F.length("_needle"))).first()[0], _ANCHOR_LENGTH)
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_text") - length + 1, F.lit(1)))
-    stretches = F.array_distinct(F.transform(starts, lambda start: F.substring("_text", start, length)))
-    anchored = materialize(texts.withColumn("_anchor", F.explode(stretches)))
-    candidates = salted_join(anchored, terms.withColumn("_anchor", F.substring("_needle", 1, length)), ["_anchor"])
+    """Join each short stretch of a text to the terms that begin with it, then test the whole term.
+
+    A term that is shorter than an anchor is its own, and does not shorten the anchors of the others.
+    """
+    anchors = terms.dropna().withColumn("_anchor", F.substring("_needle", 1, _ANCHOR_LENGTH))
+
+    def stretches(length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("_text") - length + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.substring("_text", start, length))
+
+    lengths = F.lit(anchors.agg(F.collect_set(F.length("_anchor"))).first()[0]).cast("array<int>")
+    distinct_stretches = F.array_distinct(F.flatten(F.transform(lengths, stretches)))
+    anchored = materialize(texts.withColumn("_anchor", F.explode(distinct_stretches)))
+    candidates = salted_join(anchored, anchors, ["_anchor"])
     return candidates.where(F.col("_text").contains(F.col("_needle")))

@@ -2,6 +2,8 @@
 
 import random
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from grantmill.operators.terms import WatchList
 from grantmill.schemas import ASSIGNEE, CPC, FIRST_CHILDREN, INVENTOR, PATENT
 from grantmill.sources.replies import reply_documents
 from tests.awkward import NAMES, TERMS
-from tests.support import SPRING, SUMMER, assert_rows, assignee, cpc, document, frame, inventor, page, release
+from tests.support import (
+    SPRING, SUMMER, assert_rows, assignee, cpc, document, frame, inventor, page, physical_plan, release,
+)
 
 
 def flattened(spark, table, *pages):
@@ -139,9 +143,23 @@ def test_with_earlier_equals_a_window_over_the_whole_key(request, lopsided, keys
     actual = with_earlier(
         lopsided, keys, ["step"], totals={"sum": F.col("amount")}, previous={"last": F.col("step"), "rare": rare}
     )
+    assert len(re.findall(r"\(\d+\) Exchange", physical_plan(actual))) == 1
     assert_rows(actual, expected.collect())
 
 
+def test_an_empty_term_does_not_shorten_the_anchors_of_the_others(spark, monkeypatch):
+    candidates = []
+
+    def recording_join(*sides):
+        candidates.append(salted_join(*sides))
+        return candidates[-1]
+
+    monkeypatch.setattr("grantmill.operators.terms.salted_join", recording_join)
+    terms = frame(spark, "watch_terms", [{"term": term} for term in ["", *map(str, range(1000, 1050))]])
+    WatchList(terms, max_inline_terms=0).match(spark.range(1000, 1020).selectExpr("string(id) AS name"), "name")
+    assert candidates[0].count() == 2 * 20
+
+
 @pytest.mark.parametrize("max_inline_terms", [0, 100])
 @pytest.mark.parametrize("ignore_case", [False, True])
 @pytest.mark.parametrize("terms", [TERMS, ["", "Acme", "Acme"], []])
