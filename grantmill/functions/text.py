@@ -12,7 +12,7 @@ _BETWEEN_WORDS = r"[^\p{L}\p{Nd}]"
 
 # Legal forms that are dropped from the end of an organisation's name.
 LEGAL_FORMS = ("inc", "llc", "ltd", "co", "corp", "corporation", "gmbh")
-# Suffixes that are dropped from a person's name.
+# Suffixes that tell the generations of a family apart.
 GENERATION_SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
 
 # Accented Latin letters and their base letters: those that Unicode decomposes, and the three with a stroke.
@@ -54,3 +54,8 @@ def person_name(first_name: Column, last_name: Column) -> Column:
 
     surname = F.array_join(F.filter(plain_words(last_name), lambda word: ~word.isin(*GENERATION_SUFFIXES)), "")
     return F.concat(F.get(plain_words(first_name), 0), F.lit(" "), F.when(surname != "", surname))
+
+
+def generation(last_name: Column) -> Column:
+    """The generation suffix that `person_name` leaves out, in lower case; null if there is none."""
+    return F.get(F.array_intersect(words(last_name), F.lit(list(GENERATION_SUFFIXES))), 0)

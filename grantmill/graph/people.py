@@ -1,8 +1,11 @@
 """Which inventor mentions are one person.
 
-Mentions with the same id always are. Namesakes are if they also share two clues out of town, owner and a
+Mentions with the same id always are. Namesakes are if they also share two kinds of clue out of town, assignee and a
 co-inventor's name, or one clue that is too rare to be a coincidence. Mentions are never compared in pairs: each gets
-a few keys, and a person is a connected component of the mentions that share a key.
+keys, and a person is a connected component of the mentions that share a key.
+
+Two things keep namesakes apart. Different generations, such as Sr. and Jr., have different names. And a patent that
+lists two namesakes gives neither of them a clue, because all that they share there is that patent.
 """
 
 from __future__ import annotations
@@ -12,17 +15,17 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantmill.functions.lists import elements
-from grantmill.functions.text import person_name
+from grantmill.functions.lists import distinct_values, elements
+from grantmill.functions.text import generation, person_name
 from grantmill.graph.components import components_by_shared_key
-from grantmill.operators.releases import latest_patents, owner
+from grantmill.operators.releases import latest_patents
 from grantmill.operators.reshape import explode_list
 from grantmill.operators.skew import salted_join
-from grantmill.schemas import INVENTORS
+from grantmill.schemas import ASSIGNEES, INVENTORS
 from grantmill.scratch import materialize
 
-# The columns that hold clues, and the kind of clue in each.
-_CLUE_KINDS = {"town": "town", "owner": "owner", "first_colleague": "colleague", "last_colleague": "colleague"}
+# The columns that hold a mention's clues, one list for each kind.
+_CLUE_KINDS = ("towns", "owners", "colleagues")
 
 
 def disambiguate_inventors(releases: DataFrame, max_coincidence: float = 0.01) -> DataFrame:
@@ -34,8 +37,9 @@ def disambiguate_inventors(releases: DataFrame, max_coincidence: float = 0.01) -
     has it too is at most `max_coincidence`.
     """
     mentions = materialize(_inventor_mentions(releases))
-    keys = _two_clue_keys(mentions).unionByName(_rare_clue_keys(mentions, max_coincidence))
-    people = salted_join(mentions, components_by_shared_key(keys), ["node"])
+    named = _with_generations(mentions)
+    keys = _two_clue_keys(named).unionByName(_rare_clue_keys(named, max_coincidence))
+    people = salted_join(mentions.drop(*_CLUE_KINDS), components_by_shared_key(keys), ["node"])
     return people.selectExpr(
         "patent_number", "position", "inventor_id", "regexp_replace(group, '^id ', '') AS person_id",
         """CASE WHEN inventor_id IS NOT NULL THEN if(group = node, 'kept', 'merged')
@@ -44,48 +48,66 @@ def disambiguate_inventors(releases: DataFrame, max_coincidence: float = 0.01) -
 
 
 def _inventor_mentions(releases: DataFrame) -> DataFrame:
-    """Each inventor mention with its plain `name`, its context, and the `node` that stands for its id or for itself."""
+    """Each inventor mention with its plain `name`, its clues, and the `node` that stands for its id or for itself."""
 
     def described(inventor: Column) -> Column:
-        name = person_name(inventor["first_name"], inventor["last_name"])
-        return F.struct(inventor["id"].alias("inventor_id"), name.alias("name"), inventor["location_id"].alias("town"))
+        return F.struct(
+            inventor["id"].alias("inventor_id"),
+            person_name(inventor["first_name"], inventor["last_name"]).alias("name"),
+            generation(inventor["last_name"]).alias("generation"),
+            inventor["location_id"].alias("town"),
+        )
+
+    def is_namesake(other: Column, position: Column) -> Column:
+        same_id = F.coalesce(other["inventor_id"] == F.col("inventor_id"), position == F.col("position"))
+        return (other["name"] == F.col("name")) & ~same_id
+
+    def clues(kind: str, values: Column) -> Column:
+        known = F.array_distinct(F.array_compact(F.coalesce(values, F.array())))
+        numbers = F.transform(known, lambda value: F.xxhash64(F.lit(kind), value))
+        return F.when(F.col("name").isNotNull() & (F.size(F.filter("all", is_namesake)) == 0), numbers).alias(kind)
 
     team = F.transform(elements(INVENTORS, "id", "first_name", "last_name", "location_id"), described)
-    patents = latest_patents(releases, owner(), team.alias("team")).withColumn("names", F.col("team.name"))
-    colleagues = F.array_remove("names", F.col("name"))
+    patents = latest_patents(releases, distinct_values(ASSIGNEES, "id").alias("holders"), team.alias("team"))
+    listed = explode_list(patents.withColumn("all", F.col("team")), "team", keep=["patent_number", "holders", "all"])
     # An id sorts before a mention, so a person who has an id is named by one.
     node = F.expr("coalesce('id ' || inventor_id, 'mention ' || patent_number || '#' || position)")
-    return explode_list(patents, "team", keep=["patent_number", "owner", "names"]).select(
-        "patent_number", "position", "inventor_id", node.alias("node"), "name", "town", "owner",
-        # The first and last name in the alphabet stand for the team, which keeps the clues linear in its size.
-        F.array_min(colleagues).alias("first_colleague"), F.array_max(colleagues).alias("last_colleague"),
+    values = F.array("town"), F.col("holders"), F.array_remove("all.name", F.col("name"))
+    return listed.select(
+        "patent_number", "position", "inventor_id", node.alias("node"), "name", "generation",
+        *map(clues, _CLUE_KINDS, values),
     )
 
 
-def _clue(column: str) -> Column:
-    """A number that stands for the kind and value of a clue; null if the value is unknown."""
-    return F.when(F.col(column).isNotNull(), F.xxhash64(F.lit(_CLUE_KINDS[column]), column))
+def _with_generations(mentions: DataFrame) -> DataFrame:
+    """Where a `name` comes in several generations, extend it by that of the mention's node, if it ever states one."""
+    stated = mentions.dropna(subset=["name", "generation"])
+    of_nodes = stated.groupBy("name", "node").agg(F.min("generation").alias("suffix"))
+    families = of_nodes.groupBy("name").agg(F.count_distinct("suffix").alias("generations")).where("generations > 1")
+    suffixes = materialize(salted_join(of_nodes, families, ["name"], "left_semi", heavy=stated))
+    extended = salted_join(mentions, suffixes, ["name", "node"], "left")
+    return extended.withColumn("name", F.coalesce(F.concat("name", F.lit(" "), "suffix"), "name"))
 
 
 def _key(*clues: Column) -> Column:
-    """The key of the namesakes who have all these clues; null if the name or a clue is unknown."""
-    return F.concat("name", *[F.concat(F.lit("#"), F.hex(clue)) for clue in clues])
+    """The key of the namesakes who have all these clues."""
+    return F.concat("name", F.lit("#"), F.hex(F.xxhash64(*clues)))
 
 
 def _two_clue_keys(mentions: DataFrame) -> DataFrame:
-    """Every `node`, with a `key` for each two clues of different kinds in one of its mentions."""
-    keys = [
-        _key(_clue(one), _clue(other))
-        for one, other in itertools.combinations(_CLUE_KINDS, 2)
-        if _CLUE_KINDS[one] != _CLUE_KINDS[other]
-    ]
-    return mentions.select("node", F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+    """Every `node`, with a `key` for each two clues of different kinds in one of its mentions, or with null."""
+
+    def keys(kind: str, other_kind: str) -> Column:
+        return F.flatten(F.transform(kind, lambda one: F.transform(other_kind, lambda other: _key(one, other))))
+
+    all_keys = F.concat(*itertools.starmap(keys, itertools.combinations(_CLUE_KINDS, 2)))
+    return mentions.select("node", F.explode_outer(all_keys).alias("key"))
 
 
 def _rare_clue_keys(mentions: DataFrame, max_coincidence: float) -> DataFrame:
     """`node` and `key` for the clues that suffice alone: few go by the name, and few of all people have the clue."""
     population = mentions.select("node").distinct().count()
-    listed = mentions.select("node", "name", F.explode(F.array(*map(_clue, _CLUE_KINDS))).alias("clue"))
+    listed = mentions.select("node", "name", F.explode(F.concat(*_CLUE_KINDS)).alias("clue"))
     clues = materialize(listed.dropna().distinct())
     names = clues.groupBy("name").agg((F.count_distinct("node") - 1).alias("namesakes")).where("namesakes > 0")
     spread = clues.groupBy("clue").agg((F.count("*") / max(population, 1)).alias("share"))

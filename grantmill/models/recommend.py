@@ -33,15 +33,15 @@ def holdings_before(releases: DataFrame, cutoff: date) -> DataFrame:
 
 
 def train(holdings: DataFrame, model: Warehouse) -> None:
-    """Publish the model. A group leads to another as often as one is the main group of a patent with the other."""
+    """Publish the model. A group leads to another as often as a patent has both."""
     counts = materialize(holdings.select(F.explode("groups").alias("group_id")).groupBy("group_id").count())
     ranked = with_position(counts.withColumn("rarity", -F.col("count")), [], ["rarity", "group_id"], "place")
     share = F.col("count") / counts.select(F.sum("count")).scalar()
     popularity = ranked.select("group_id", "place", share.alias("share"))
 
     together = (
-        holdings.selectExpr("groups[0] AS main", "explode(slice(groups, 2, size(groups))) AS further")
-        .selectExpr("stack(2, main, further, further, main) AS (group_id, suggestion)")
+        holdings.selectExpr("groups", "explode(groups) AS group_id")
+        .selectExpr("group_id", "explode(array_remove(groups, group_id)) AS suggestion")
         .groupBy("group_id", "suggestion")
         .agg(F.count("*").alias("shared"))
     )
@@ -53,8 +53,9 @@ def train(holdings: DataFrame, model: Warehouse) -> None:
 def suggest(holdings: DataFrame, model: Warehouse, count: int = 5) -> DataFrame:
     """The `count` best-scoring groups that each assignee does not use yet.
 
-    Popularity counts for as many of the most popular groups as the assignee uses, plus `count`. These always
-    include `count` unused ones, so nobody is compared with every group.
+    The candidates are the groups that its own lead to, and as many of the most popular as it uses, plus `count`.
+    Any other group has only its popularity, and at least `count` candidates have more. So the result is that of
+    scoring every group, without doing so.
     """
     cells = holdings.withColumn("assignee_id", F.explode("holders")).withColumn("group_id", F.explode("groups"))
     uses = materialize(cells.groupBy("assignee_id", "group_id").count())
@@ -67,14 +68,14 @@ def suggest(holdings: DataFrame, model: Warehouse, count: int = 5) -> DataFrame:
     popular = salted_join(places, model.read(POPULARITY), ["place"])
     evidence = union_all([
         led_to.selectExpr("assignee_id", "suggestion", "strength * count / total AS score", "false AS used"),
-        popular.selectExpr(
-            "assignee_id", "group_id AS suggestion", f"share * {_POPULARITY_WEIGHT}D AS score", "false AS used"
-        ),
+        popular.selectExpr("assignee_id", "group_id AS suggestion", "0D AS score", "false AS used"),
         uses.selectExpr("assignee_id", "group_id AS suggestion", "0D AS score", "true AS used"),
     ])
-    scored = evidence.groupBy("assignee_id", F.col("suggestion").alias("group_id")).agg(
-        F.round(F.sum("score"), 12).alias("score"), F.bool_or("used").alias("used")
+    candidates = evidence.groupBy("assignee_id", F.col("suggestion").alias("group_id")).agg(
+        F.sum("score").alias("led"), F.bool_or("used").alias("used")
     )
-    best_first = [F.desc("score"), "group_id"]
-    best = top_per_key(scored.where("NOT used"), ["assignee_id"], best_first, count, "suggestion_rank")
+    scored = salted_join(candidates.where("NOT used"), model.read(POPULARITY), ["group_id"], heavy=uses).withColumn(
+        "score", F.round(F.col("led") + _POPULARITY_WEIGHT * F.col("share"), 12)
+    )
+    best = top_per_key(scored, ["assignee_id"], [F.desc("score"), "group_id"], count, "suggestion_rank")
     return best.select("assignee_id", "suggestion_rank", "group_id", "score")

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import operator
-
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from grantmill.operators.ordered import with_position
 from grantmill.operators.portfolios import portfolio_cells
 from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
 
-# The scheme has nine sections. Should dirty data bring more than this, the rarest share one further axis.
-_MAX_AXES = 64
-
 
 def assignee_segments(releases: DataFrame, segments: int = 8, min_patents: int = 5, seed: int = 1) -> DataFrame:
     """K-means segments of the assignees' shares of patents per section, with each one's `distance` from the mean."""
@@ -22,7 +20,7 @@ def assignee_segments(releases: DataFrame, segments: int = 8, min_patents: int =
     if not count:
         return profiles.selectExpr("assignee_id", "patents", "0 AS segment", "0D AS distance")
 
-    placed = materialize(_clustered(_with_features(profiles), segments, seed).drop("features"))
+    placed = materialize(_clustered(_with_point(profiles), segments, seed).drop("point"))
     squares = "map_values(map_zip_with(profile, mean, (section, a, b) -> pow(coalesce(a, 0D) - b, 2)))"
     return salted_join(placed, materialize(_mean_profiles(placed)), ["segment"]).selectExpr(
         "assignee_id", "patents", "segment", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
@@ -40,21 +38,27 @@ def _profiles(releases: DataFrame) -> DataFrame:
     return portfolios.select("assignee_id", "patents", shares.alias("profile"))
 
 
-def _with_features(profiles: DataFrame) -> DataFrame:
-    """Add each profile as an array of `features`, with the sections in the same places for everybody."""
-    sections = profiles.select(F.explode(F.map_keys("profile")).alias("section")).groupBy("section").count()
-    axes = [row.section for row in sections.orderBy(F.desc("count"), "section").take(_MAX_AXES)]
-    rare = F.map_values(F.map_filter("profile", lambda section, _: ~section.isin(axes)))
-    shares = [*[F.try_element_at("profile", F.lit(axis)) for axis in axes], F.aggregate(rare, F.lit(0.0), operator.add)]
-    return profiles.withColumn("features", F.array(*[F.coalesce(share, F.lit(0.0)) for share in shares]))
+def _with_point(profiles: DataFrame) -> DataFrame:
+    """Add each profile as a `point` with one axis for every section there is, in the fields of a sparse vector."""
+    shares = profiles.select("assignee_id", F.explode("profile").alias("section", "share"))
+    axes, count = materialize_counted(with_position(shares.select("section").distinct(), [], ["section"], "axis"))
+    entries = F.sort_array(F.collect_list(F.struct(F.col("axis").cast("int").alias("axis"), "share")))
+    points = salted_join(shares, axes, ["section"]).groupBy("assignee_id").agg(entries.alias("entries")).selectExpr(
+        "assignee_id", f"struct(0Y AS type, {count} AS size, entries.axis AS indices, entries.share AS values) AS point"
+    )
+    return materialize(profiles.join(points, "assignee_id"))
 
 
 def _clustered(points: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add the `segment`. With no more different points than segments, each is a segment of its own."""
-    different = sorted(row.features for row in points.select("features").distinct().take(segments + 1))
+    different = sorted(point for (point,) in points.select(F.to_json("point")).distinct().take(segments + 1))
     if len(different) <= segments:
-        return points.withColumn("segment", F.array_position(F.lit(different), F.col("features")).cast("int") - 1)
-    return KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(points).transform(points)
+        return points.withColumn("segment", F.array_position(F.lit(different), F.to_json("point")).cast("int") - 1)
+    # No built-in function makes a sparse vector, but Parquet stores one as just these fields.
+    schema = StructType([*points.drop("point").schema, StructField("point", VectorUDT())])
+    vectors = points.sparkSession.read.schema(schema).parquet(*points.inputFiles())
+    learner = KMeans(k=segments, seed=seed, tol=0.005, featuresCol="point", predictionCol="segment")
+    return learner.fit(vectors).transform(vectors)
 
 
 def _mean_profiles(placed: DataFrame) -> DataFrame:

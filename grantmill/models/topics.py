@@ -1,10 +1,14 @@
-"""Themes in the abstracts, by latent Dirichlet allocation."""
+"""Themes in the abstracts, by latent Dirichlet allocation.
+
+Words are hashed, so that all of them count however many there are. They are weighted by their rarity, which leaves
+filler in any language little say without deleting the words of a common theme.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +16,13 @@ from pyspark.sql import functions as F
 from grantmill.functions.text import words
 from grantmill.operators.releases import latest_patents
 from grantmill.scratch import materialize
+from grantmill.session import shuffle_partitions
 
-# A word in more than this share of the abstracts is filler in any language, and says nothing about a theme.
-_FILLER_SHARE = 0.05
-_MIN_ABSTRACTS = 3
-_VOCABULARY_SIZE = 50_000
-# Online learning reads the corpus in this many small batches, each a tenth of it.
-_BATCHES = 20
+_HASH_WIDTH = 1 << 16
+_PASSES = 8
+# Each task returns a matrix of all hashes and topics, which fewer abstracts than this would not repay.
+_ABSTRACTS_PER_TASK = 1_000
+_LABEL_WORDS = 5
 
 
 def abstracts(releases: DataFrame) -> DataFrame:
@@ -28,34 +32,43 @@ def abstracts(releases: DataFrame) -> DataFrame:
 
 
 def train(documents: DataFrame, folder: str, topics: int = 12, seed: int = 1) -> None:
-    """Learn a vocabulary and `topics` themes from the abstracts that have words, and save both to a new folder."""
-    worded = documents.where(F.size("words") > 0)
-    total = worded.count()
-    if not total:
+    """Learn `topics` themes, with every abstract in every pass, and save them and their labels to a new folder."""
+    worded = documents.where(F.size("words") > 0).select("words")
+    if not (total := worded.count()):
         raise ValueError("no abstract has any words")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    vocabulary = counter.fit(worded, {counter.minDF: _MIN_ABSTRACTS, counter.maxDF: max(20, _FILLER_SHARE * total)})
-    if len(vocabulary.vocabulary) < topics:
-        vocabulary = counter.fit(worded)
-    themes = LDA(
-        k=topics, seed=seed, maxIter=_BATCHES, subsamplingRate=min(1.0, max(0.1, 1000 / total)),
-        learningOffset=1.0, topicDistributionCol="mix",
-    ).fit(vocabulary.transform(worded))
-    PipelineModel([vocabulary, themes]).save(folder)
-
-
-def describe(documents: DataFrame, folder: str, label_words: int = 5) -> DataFrame:
+    worded = worded.repartition(min(total // _ABSTRACTS_PER_TASK + 1, shuffle_partitions(documents.sparkSession)))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASH_WIDTH)
+    # One blank abstract leaves some weight even to a word that all the others have.
+    blank = documents.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"))
+    rarity = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(worded.union(blank)))
+    learner = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
+    themes = learner.setTopicDistributionCol("mix").fit(rarity.transform(hashing.transform(worded)))
+    PipelineModel([hashing, rarity, themes]).save(folder)
+    _labels(worded, hashing, themes).write.parquet(f"{folder}/labels")
+
+
+def describe(documents: DataFrame, folder: str) -> DataFrame:
     """Each patent's `mix` of themes, which adds up to 1, and its `main_topic` with its share and leading words.
 
-    All of these are null for a patent whose abstract has no word of the vocabulary.
+    All of these are null for a patent whose abstract has no words, and for no other.
     """
-    model = PipelineModel.load(folder)
-    vocabulary, themes = model.stages[0].vocabulary, model.stages[1].describeTopics(label_words).collect()
-    labels = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in sorted(themes)]
-    mixes = model.transform(documents).select("patent_number", vector_to_array(F.col("mix")).alias("mix"))
-    known = mixes.withColumn("mix", F.when(F.array_max("mix") > 0, F.col("mix")))
+    labels = [label for _, label in sorted(documents.sparkSession.read.parquet(f"{folder}/labels").collect())]
+    mixes = PipelineModel.load(folder).transform(documents)
+    known = mixes.select("patent_number", F.when(F.size("words") > 0, vector_to_array(F.col("mix"))).alias("mix"))
     main_topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     return known.select(
         "patent_number", main_topic.alias("main_topic"), F.array_max("mix").alias("main_share"),
         F.get(F.lit(labels), main_topic).alias("main_words"), "mix",
     )
+
+
+def _labels(worded: DataFrame, hashing: HashingTF, themes: LDAModel) -> DataFrame:
+    """The `label` of each `topic`: for each of its heaviest hashes, the commonest word that has it."""
+    uses = worded.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = hashing.transform(uses.withColumn("words", F.array("word")))
+    names = hashed.groupBy(F.unwrap_udt("counts")["indices"][0].alias("index")).agg(
+        F.max(F.struct("count", "word"))["word"].alias("word")
+    )
+    leading = themes.describeTopics(_LABEL_WORDS).select("topic", F.posexplode("termIndices").alias("place", "index"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.join(names, "index", "left").groupBy("topic").agg(F.array_join(in_order, " ").alias("label"))

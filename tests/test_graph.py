@@ -199,6 +199,35 @@ def test_disambiguation_needs_a_name_and_two_more_clues(spark):
     ])
 
 
+def merged_ids(spark, *patents):
+    """The ids that are merged into another, given each patent's people as (id, surname) and its assignees.
+
+    The people are made up for the test, and all live in one town.
+    """
+    releases = [
+        release(seq, f"p{seq}", assignees=list(map(assignee, owners)),
+                inventors=[inventor(key, first_name="Kim", last_name=name, location_id="t") for key, name in team])
+        for seq, (team, owners) in enumerate(patents)
+    ]
+    found = people.disambiguate_inventors(frame(spark, "patent_docs", releases))
+    return {row.inventor_id for row in found.where("resolution = 'merged'").collect()}
+
+
+def test_every_colleague_and_every_assignee_is_a_clue(spark):
+    assert merged_ids(
+        spark,
+        ([("i1", "Lee"), ("a1", "Aa"), ("m", "Mo"), ("z1", "Zy")], []),
+        ([("i2", "Lee"), ("a2", "Ab"), ("m", "Mo"), ("z2", "Zz")], []),
+        ([("j1", "Ott")], ["one", "shared"]),
+        ([("j2", "Ott")], ["other", "shared"]),
+    ) == {"i2", "j2"}
+
+
+def test_generations_and_namesakes_on_one_patent_stay_apart(spark):
+    roes = [("sr", "Roe Sr."), ("sr", "Roe"), ("jr", "Roe, Jr."), ("jr", "Roe"), ("jr2", "Roe JR")]
+    assert merged_ids(spark, *[([one], ["a"]) for one in roes], ([("k1", "Poe"), ("k2", "Poe")], ["a"])) == {"jr2"}
+
+
 def test_a_small_town_alone_joins_namesakes_but_a_large_one_does_not(spark):
     # The people are made up for the test.
     homes = [("Ek", "village")] * 2 + [("Li", "city")] * 2 + [(f"Other{number}", "city") for number in range(300)]

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -109,10 +110,31 @@ def test_recommendations(spark, data_dir, sample_dir):
         assert statistics.mean(any(row.group_id in after[key] for row in suggested[key]) for key in entrants) >= 0.3
 
 
-def test_every_patent_gets_a_mix_of_topics_or_none(spark, data_dir):
+def test_suggestions_equal_scoring_every_group(spark, data_dir):
+    patents, together, uses = Counter(), Counter(), defaultdict(Counter)
+    usable = "grant_year < 2022 AND len(holders) > 0 AND len(group_ids) > 0"
+    for holders, groups in select(data_dir, f"SELECT holders, group_ids FROM dated_patents WHERE {usable}"):
+        patents.update(groups)
+        together.update(permutations(groups, 2))
+        for key in holders:
+            uses[key].update(groups)
+
+    def score(own, group):
+        led = sum(together[used, group] / (patents[used] + 2) * count for used, count in own.items())
+        return round(led / own.total() + 0.3 * patents[group] / all_uses, 12)
+
+    expected, all_uses = [], patents.total()
+    for key, own in uses.items():
+        best = sorted((-score(own, group), group) for group in patents.keys() - own.keys())[:5]
+        expected += [(key, rank, group, -cost) for rank, (cost, group) in enumerate(best, 1)]
+    assert_rows(queries.recommend_cpc_groups(spark, data_dir), expected)
+
+
+def test_every_abstract_with_words_gets_a_mix_of_topics(spark, data_dir):
     rows = queries.abstract_topics(spark, data_dir).collect()
     assert sorted(row[:1] for row in rows) == sorted(select(data_dir, "SELECT patent_number FROM patents"))
-    assert statistics.mean(row.mix is not None for row in rows) > 0.8
+    worded = select(data_dir, r"SELECT patent_number FROM patents WHERE patent_abstract ~ '(?s).*[\pL\p{Nd}].*'")
+    assert sorted(row[:1] for row in rows if row.mix is not None) == sorted(worded)
     for row in rows:
         if row.mix is None:
             assert row[1:] == (None,) * 4
@@ -135,6 +157,17 @@ def test_topics_separate_planted_themes_in_unseen_abstracts(spark, tmp_path):
     assert statistics.mean(row.main_words[0] == row.patent_number[0] for row in described) >= 0.95
 
 
+def test_a_dominant_theme_and_a_large_vocabulary_cost_no_abstract_its_mix(spark, tmp_path):
+    def abstract(seq):
+        return " ".join(["the", *([f"w{seq}x{index}" for index in range(100)] if seq % 3 else ["heat", "pump"] * 5)])
+
+    releases = [release(seq, f"p{seq}", patent_abstract=abstract(seq) if seq else "the") for seq in range(900)]
+    described = queries.abstract_topics(spark, write_tables(tmp_path, patent_docs=releases)).collect()
+    assert [sum(row.mix) for row in described] == pytest.approx([1] * 900)
+    [label] = {row.main_words for row in described if int(row.patent_number[1:]) in range(3, 900, 3)}
+    assert {"heat", "pump"} <= set(label.split())
+
+
 def true_prior_art(data_dir):
     """For each patent, all earlier ones with a similarity of at least 0.7, best first."""
     patents = select(
@@ -210,3 +243,19 @@ def test_fewer_profiles_than_segments(spark, tmp_path):
     releases = [release(seq, f"p{seq}", assignees=[assignee(f"a{seq % 2}")], cpcs=[cpc("g", "A")]) for seq in range(10)]
     found = queries.cluster_assignees(spark, write_tables(tmp_path, patent_docs=releases))
     assert_rows(found, [("a0", 5, 0, 0.0), ("a1", 5, 0, 0.0)])
+
+
+def test_a_hundred_sections_have_a_hundred_axes(spark, tmp_path):
+    """Eight kinds of assignee share 68 sections, and differ only in the 32 rarest."""
+
+    def sections(number):
+        own = [f"rare{number % 8}-{index}" for index in range(4)]
+        return [*[f"common{index}" for index in range(68) if index != number], *own]
+
+    releases = [
+        release(seq, f"p{seq}", assignees=[assignee(str(seq % 16))], cpcs=[cpc("g", one) for one in sections(seq % 16)])
+        for seq in range(80)
+    ]
+    found = queries.cluster_assignees(spark, write_tables(tmp_path, patent_docs=releases)).collect()
+    segment = {int(row.assignee_id): row.segment for row in found}
+    assert sum(segment[number] == segment[number + 8] for number in range(8)) >= 6 and len(set(segment.values())) == 8
