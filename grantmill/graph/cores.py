@@ -9,43 +9,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantmill.operators.dedupe import last_per_key, union_all
 from grantmill.operators.skew import repeated_join
-from grantmill.scratch import discard, materialize_counted
+from grantmill.scratch import discard, materialize, materialize_counted
 
-# The h-index of a tally of (level, count) entries. Going from the highest level down and, within a level, taking
-# withdrawals first, the running count is never too high.
+# The h-index of a tally, which maps a level to its count, going from the highest level down.
 _H_INDEX = """aggregate(
-    sort_array(transform(tally, entry -> struct(-entry.level AS depth, entry.count AS count))),
+    sort_array(map_entries(tally), false),
     struct(0L AS seen, 0L AS h),
     (so_far, entry) -> struct(
-        so_far.seen + entry.count AS seen, greatest(so_far.h, least(-entry.depth, so_far.seen + entry.count)) AS h)
+        so_far.seen + entry.value AS seen, greatest(so_far.h, least(entry.key, so_far.seen + entry.value)) AS h)
 ).h"""
+_MERGED_TALLY = """map_filter(
+    map_zip_with(tally, news, (level, old, change) -> coalesce(old, 0) + coalesce(change, 0)), (level, n) -> n != 0)"""
+# After this many steps, what they wrote is folded into one table again.
+_STEPS_PER_FOLD = 16
 
 
 def core_numbers(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """`node`, `core` and `degree`, where `core` is the greatest k such that the node is in the k-core.
 
     A node keeps a tally of its neighbours' bounds, and only nodes whose bound fell send anything: they withdraw
-    the old value and add the new. The tally counts by value, and n different degrees take about n^2 / 4 links,
-    so even a hub's tally is short.
+    the old value and add the new. A step writes only the nodes that were sent something. The tally counts by value,
+    and n different degrees take about n^2 / 4 links, so even a hub's tally is short.
     """
-    state = nodes.selectExpr(
-        "node", "degree", "degree AS core", "bigint(null) AS was",
-        "CAST(array() AS array<struct<level bigint, count bigint>>) AS tally",
-    )
-    fell, pending = ~F.col("core").eqNullSafe(F.col("was")), True
+    states = [nodes.selectExpr(
+        "node", "degree", "degree AS core", "bigint(null) AS was", "CAST(map() AS map<bigint, bigint>) AS tally",
+        "0 AS revision",
+    )]
+    fell, told, pending = ~F.col("core").eqNullSafe(F.col("was")), states[0], True
     with repeated_join(links.select("node", "neighbour"), ["node"]) as along_links:
         while pending:
-            previous, sent = state, along_links(state.where(fell).select("node", "core", "was"))
-            state, pending = materialize_counted(_lowered(previous, sent), fell)
-            discard(previous)
-    return state.selectExpr("node", "int(core) AS core", "degree")
+            sent = along_links(told.where(fell).select("node", "core", "was"))
+            told, pending = materialize_counted(_lowered(union_all(states), sent), fell)
+            if len(states) == _STEPS_PER_FOLD:
+                earlier, states = states, [materialize(_current(union_all(states)))]
+                for state in earlier:
+                    discard(state)
+            states.append(told)
+    return _current(union_all(states)).selectExpr("node", "int(core) AS core", "degree")
 
 
-def _lowered(state: DataFrame, sent: DataFrame) -> DataFrame:
-    """The next state, once each `neighbour` has heard that a bound that `was` one value is now `core`."""
+def _current(states: DataFrame) -> DataFrame:
+    return last_per_key(states, ["node"], ["revision"])
+
+
+def _lowered(states: DataFrame, sent: DataFrame) -> DataFrame:
+    """The next state of each `neighbour` that hears that a bound which `was` one value is now `core`."""
     changes = sent.selectExpr("neighbour AS node", "stack(2, core, 1, was, -1) AS (level, count)").dropna()
     by_level = changes.groupBy("node", "level").agg(F.sum("count").alias("count")).where("count != 0")
-    news = by_level.groupBy("node").agg(F.collect_list(F.struct("level", "count")).alias("news"))
-    told = state.join(news, "node", "left").withColumn("tally", F.expr("coalesce(tally || news, tally)"))
-    return told.selectExpr("node", "degree", f"if(news IS NULL, core, {_H_INDEX}) AS core", "core AS was", "tally")
+    news = by_level.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("news"))
+    told = _current(states.join(news, "node")).withColumn("tally", F.expr(_MERGED_TALLY))
+    return told.selectExpr("node", "degree", f"{_H_INDEX} AS core", "core AS was", "tally", "revision + 1 AS revision")
