@@ -20,7 +20,7 @@ from grantmill.plans.extract import extract_all_quarters, extract_late_releases,
 from grantmill.plans.load import clean_database_table, clean_tables, load_table, merge_into_database, take_over
 from grantmill.plans.merge import load_pending, run_window, transform_window
 from grantmill.plans.pages import compact_replies
-from grantmill.schemas import TABLES
+from grantmill.schemas import CHILD_LISTS, TABLES, Table
 from grantmill.session import build_session
 from grantmill.sources import files
 from grantmill.sources.database import Database
@@ -32,6 +32,7 @@ from grantmill.sources.tables import read_all_stored, read_pages, read_releases,
 from grantmill.sources.warehouse import ConcurrentPublish, Warehouse
 
 _TABLES = {table.name: table for table in TABLES}
+_LISTS = {children.name: children for children in CHILD_LISTS}
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _OPTIONS = {
     "data": {"metavar": "FOLDER", "help": "folder of the input tables"},
@@ -45,7 +46,8 @@ _OPTIONS = {
     "landing": {"metavar": "FOLDER", "help": "root of the landing zone"},
     "warehouse": {"metavar": "FOLDER", "help": "root of the warehouse"},
     "output": {"metavar": "FOLDER", "help": "folder to write"},
-    "table": {"choices": list(_TABLES)},
+    "table": {"choices": [*_TABLES, *_LISTS], "help": "a target table, or with --keys any list of the documents"},
+    "keys": {"help": "the columns that identify an element of the list, joined by commas"},
     "name": {"help": "name of the table, stream or query"},
     "interval": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "param": {"action": "append", "metavar": "NAME=VALUE", "help": "an argument of the query; join a list with commas"},
@@ -64,6 +66,16 @@ def _spec(spark: SparkSession, data: str | None, spec: str) -> Spec:
     return read_spec(spark, data, spec)
 
 
+def _table(name: str, keys: str | None = None) -> Table:
+    """A target table, or the table that takes from each batch one row per `keys` of a child list."""
+    if name in _TABLES and keys is None:
+        return _TABLES[name]
+    batch_key = tuple(keys.split(",")) if keys else ()
+    if name not in _LISTS or not batch_key or not set(batch_key) <= set(_LISTS[name].columns):
+        raise ValueError(f"load one of {', '.join(_LISTS)} with --keys that name some of its columns")
+    return Table(name, batch_key[0], batch_key[-1], _LISTS[name], batch_key)
+
+
 def _named_query(name: str) -> Callable:
     if name not in (known := all_queries()):
         raise LookupError(f"there is no query {name!r}; `grantmill list` shows them all")
@@ -147,8 +159,10 @@ def transform(
     """Merge one landed window into the four tables of a warehouse or, without one, of the database."""
     if warehouse:
         transform_window(Landing(spark, landing), end, Warehouse(spark, warehouse), run_date).show()
+    elif run_date:
+        raise ValueError("a database takes all runs of a window together; leave out --run-date")
     else:
-        merge_into_database(Landing(spark, landing), Database.from_environment(spark), end, run_date)
+        merge_into_database(Landing(spark, landing), Database.from_environment(spark), end)
 
 
 def resume(spark: SparkSession, landing: str, warehouse: str) -> None:
@@ -162,15 +176,22 @@ def quarter(spark: SparkSession, data: str, spec: str, start: date, end: date, l
     run_window(releases, chosen, start, end, Landing(spark, landing), Warehouse(spark, warehouse)).show()
 
 
-def load(spark: SparkSession, landing: str, table: str, warehouse: str | None = None, end: date | None = None) -> None:
+def load(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    keys: str | None = None,
+    warehouse: str | None = None,
+    end: date | None = None,
+) -> None:
     """Append landed batches to a table of a warehouse or, without one, of the database."""
     target = Warehouse(spark, warehouse) if warehouse else Database.from_environment(spark)
-    load_table(Landing(spark, landing), _TABLES[table], target, end)
+    load_table(Landing(spark, landing), _table(table, keys), target, end)
 
 
 def clean(spark: SparkSession, warehouse: str | None = None, table: str | None = None) -> None:
     """Remove superseded rows from one table or all four of a warehouse or, without one, of the database."""
-    tables = [_TABLES[table]] if table else TABLES
+    tables = [_table(table)] if table else TABLES
     if warehouse:
         clean_tables(Warehouse(spark, warehouse), tables)
     else:

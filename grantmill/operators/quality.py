@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from grantmill.operators.dedupe import union_all
@@ -49,16 +49,21 @@ def gate_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def gate_failures(report: DataFrame, tables: Mapping[Table, DataFrame]) -> dict[Table, str]:
+def gate_failures(report: Iterable[Row], tables: Iterable[Table]) -> dict[Table, str]:
     """A message for each table that has repeated keys according to a report with one row per table."""
-    repeated = dict(report.select("table_name", "repeated_keys").collect())
+    repeated = {row.table_name: row.repeated_keys for row in report}
     return {
         table: f"table {table.name} repeats {repeated[table.name]} value(s) of its key {table.key}"
         for table in tables if repeated[table.name]
     }
 
 
-def require_unique_keys(tables: Mapping[Table, DataFrame], report: DataFrame | None = None) -> None:
-    """Raise RepeatedKeys unless all tables pass. A report that has already counted their keys may be given."""
-    if failures := gate_failures(gate_report(tables) if report is None else report, tables):
+def require_passing(report: Iterable[Row], tables: Iterable[Table]) -> None:
+    """Raise RepeatedKeys unless all tables pass according to a report that has counted their keys."""
+    if failures := gate_failures(report, tables):
         raise RepeatedKeys("; ".join(failures.values()))
+
+
+def require_unique_keys(tables: Mapping[Table, DataFrame]) -> None:
+    """Raise RepeatedKeys unless all tables pass."""
+    require_passing(gate_report(tables).collect(), tables)

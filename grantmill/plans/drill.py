@@ -24,10 +24,10 @@ class StoppingWarehouse(Warehouse):
         super().__init__(spark, root)
         self._after = after
 
-    def stage(self, name: str, rows: DataFrame) -> Part:
+    def stage(self, name: str, rows: DataFrame, *subfolders: str) -> Part:
         if name in (ASSIGNEE.name, CPC.name) and all(loaded_signature(self, day) for day in self._after):
             raise DrillStop(f"stopped before writing {name}")
-        return super().stage(name, rows)
+        return super().stage(name, rows, *subfolders)
 
 
 def load_with_one_stop(landing: Landing, root: str) -> Warehouse:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,8 +16,10 @@ from grantmill.functions.quarters import quarter_end, quarter_start
 from grantmill.functions.values import real_day
 from grantmill.operators.paging import Paging
 from grantmill.operators.releases import latest_patents
+from grantmill.operators.skew import salted_join
 from grantmill.operators.specs import DEFAULT_PER_PAGE, InvalidSpec, Spec
 from grantmill.schemas import ALL_FIELDS
+from grantmill.scratch import materialize
 from grantmill.session import literal_rows
 from grantmill.sources import files
 from grantmill.sources.landing import IncompleteBatch, Landing
@@ -29,31 +34,26 @@ def extract_window(
 ) -> date:
     """Land the releases that the spec selects from `start` up to, not including, `end`, and return the run date.
 
-    A window without documents lands one empty envelope. A rerun on the same day replaces only its own folder.
-    Raises IncompleteBatch if the landed files do not hold every selected document.
+    A window without documents lands one empty envelope. For readers, the run takes the place of the spec's earlier
+    runs of this window. Raises IncompleteBatch if the landed files do not hold every selected document.
     """
     if start >= end:
         raise ValueError(f"the window from {start} to {end} is empty")
     run_date = run_date or date.today()
     selected = releases.where(spec.matches(start, end)).withColumn("window_end", F.lit(end))
-    if not _land_selected(selected, spec, landing, run_date):
-        nothing = {"window_end": end, "run_date": run_date, "patents": [], "count": 0, "total_patent_count": 0}
-        schema = "window_end date, run_date date, patents array<string>, count int, total_patent_count int"
-        landing.land(literal_rows(landing.spark, [nothing], schema))
-    landing.require_complete(end, run_date)
+    _land_selected(selected, spec, landing, run_date, whole=True, windows=[end])
     return run_date
 
 
 def extract_all_quarters(releases: DataFrame, spec: Spec, landing: Landing, run_date: date | None = None) -> date:
-    """Land every quarter that has a selected release, and return the run date.
+    """Land every quarter that has a selected release, in the place of all the spec's earlier runs.
 
     Each document is tested against the window of its own grant date, so the source is not read once per quarter.
+    Returns the run date.
     """
-    run_date, day = run_date or date.today(), real_day("patent_date")
-    selected = releases.where(day.isNotNull() & spec.matches(quarter_start(day), quarter_end(day)))
-    files.make_folder(landing.spark, landing.root)
-    if _land_selected(selected.withColumn("window_end", quarter_end(day)), spec, landing, run_date):
-        landing.require_complete(run_date=run_date)
+    run_date = run_date or date.today()
+    earlier = [run.window_end for run in landing.extractions() if run.spec == _digest(spec)]
+    _land_selected(_selected_by_quarter(releases, spec), spec, landing, run_date, whole=True, windows=earlier)
     return run_date
 
 
@@ -63,14 +63,17 @@ def extract_late_releases(
     """Land, each in the window of its grant date, the selected releases that came after that window had ended.
 
     A quarterly extraction asks only for its own quarter, so it never sees these. This job takes those released on
-    or after `since`, or all; the next `load_pending` then merges the windows that have grown. Returns the run date.
-    Raises FileExistsError rather than replace what another run landed on the same day.
+    or after `since`, or all, unless they have landed before; the next `load_pending` then merges the windows that
+    have grown. Returns the run date. Raises FileExistsError rather than replace another run of the same day.
     """
     run_date, released_on = run_date or date.today(), F.col("released_at").cast("date")
     if landing.has(run_date=run_date):
         raise FileExistsError(f"{landing.root} already holds a run of {run_date}; give another run date")
     late = releases.where(released_on >= quarter_end(real_day("patent_date")))
-    return extract_all_quarters(late.where(released_on >= since) if since else late, spec, landing, run_date)
+    selected = _selected_by_quarter(late.where(released_on >= since) if since else late, spec)
+    missing = salted_join(selected, landing.extracted_releases(_digest(spec)), ["doc_seq"], "left_anti")
+    _land_selected(missing, spec, landing, run_date, whole=False)
+    return run_date
 
 
 def fetch_window(
@@ -89,23 +92,45 @@ def fetch_window(
     landing.land(latest_attempts(attempts))
 
 
-def _land_selected(selected: DataFrame, spec: Spec, landing: Landing, run_date: date) -> bool:
-    """Land releases under their `window_end`, in release order, and return whether there were any.
+def _digest(spec: Spec) -> str:
+    """Equal for specs that select the same documents."""
+    return hashlib.sha256(json.dumps(spec.condition, sort_keys=True).encode()).hexdigest()[:16]
+
 
-    Page ids grow with the run date too, so the loader lets the latest copy win.
+def _selected_by_quarter(releases: DataFrame, spec: Spec) -> DataFrame:
+    day = real_day("patent_date")
+    selected = releases.where(day.isNotNull() & spec.matches(quarter_start(day), quarter_end(day)))
+    return selected.withColumn("window_end", quarter_end(day))
+
+
+def _land_selected(
+    selected: DataFrame, spec: Spec, landing: Landing, run_date: date, whole: bool, windows: Iterable[date] = ()
+) -> None:
+    """Land releases under their `window_end`, in release order, and check the files.
+
+    Each of `windows` that has none gets an empty envelope. Page ids grow with the run date too, so the loader lets
+    the latest copy win.
     """
-    paging = Paging(selected.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key").distinct())
+    files.make_folder(landing.spark, landing.root)
+    chosen = materialize(selected.select("window_end", F.lit(run_date).alias("run_date"), "doc_seq").distinct())
+    paging = Paging(chosen.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key"))
     logger.info("selected %d documents in %d windows", sum(paging.sizes.values()), len(paging.sizes))
-    if not paging.sizes:
-        return False
-    envelopes = paging.envelopes(selected, spec.fields, spec.per_page).select(
-        F.col("reply").cast("date").alias("window_end"),
-        F.lit(run_date).alias("run_date"),
-        "patents", "count", "total_patent_count",
-        (int(f"{run_date:%Y%m%d}") * 10**10 + F.col("page_no")).alias("page_id"),
-    )
-    landing.land(envelopes)
-    return True
+    filled = set(map(date.fromisoformat, paging.sizes))
+    empty = [{"window_end": end, "run_date": run_date} for end in set(windows) - filled]
+    blanks = literal_rows(landing.spark, empty, "window_end date, run_date date")
+    landing.note_extraction(_digest(spec), whole, chosen.unionByName(blanks, allowMissingColumns=True))
+    if empty:
+        nothing = ["CAST(array() AS array<string>) AS patents", "0 AS count", "0 AS total_patent_count"]
+        landing.land(blanks.selectExpr("*", *nothing))
+    if filled:
+        landing.land(paging.envelopes(selected, spec.fields, spec.per_page).select(
+            F.col("reply").cast("date").alias("window_end"),
+            F.lit(run_date).alias("run_date"),
+            "patents", "count", "total_patent_count",
+            (int(f"{run_date:%Y%m%d}") * 10**10 + F.col("page_no")).alias("page_id"),
+        ))
+    if empty or filled:
+        landing.require_complete_in(landing.folder(end, run_date) for end in filled.union(windows))
 
 
 def write_catalogue(releases: DataFrame, folder: str, per_page: int = DEFAULT_PER_PAGE) -> None:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from grantmill.operators.dedupe import drop_superseded
@@ -20,6 +20,10 @@ from grantmill.sources.warehouse import Part, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# In a database, the table that records which files of each window a table holds, and the ids that their rows got.
+BATCH_LOG = "batch_log"
+_LOG_COLUMNS = '"table_name" varchar(200), "batch" date, "signature" char(64), "first_id" bigint, "last_id" bigint'
+
 
 def take_over(root: str, stored: Mapping[Table, DataFrame]) -> Warehouse:
     """A warehouse whose tables start with the rows of existing ones, each ordered by its `row_id`."""
@@ -69,7 +73,7 @@ def is_gated(warehouse: Warehouse, table: Table) -> bool:
 def publish_passing(warehouse: Warehouse, candidates: Mapping[Table, DataFrame]) -> DataFrame:
     """Publish the candidates that pass the gate as they stand, log the others, and return the gate's report."""
     report = materialize(gate_report(candidates))
-    failures = gate_failures(report, candidates)
+    failures = gate_failures(report.collect(), candidates)
     for message in failures.values():
         logger.warning("not published: %s", message)
     if passing := {table.name: rows for table, rows in candidates.items() if table not in failures}:
@@ -80,31 +84,74 @@ def publish_passing(warehouse: Warehouse, candidates: Mapping[Table, DataFrame])
 def clean_database_table(database: Database, table: Table, prefix: str = "") -> int:
     """Delete each row of a database table that has a later row with the same key, and return how many went.
 
-    Spark works out the superseded rows from the keys alone, so the database never joins the table with itself.
-    Raises RepeatedKeys if the table fails the gate afterwards, as it can if something else appended meanwhile.
+    A table that another tool made first gets a `row_id`. Spark works out the superseded rows from the keys alone,
+    so the database never joins the table with itself. Raises RepeatedKeys if the table fails the gate afterwards,
+    as it can if something else appended meanwhile.
     """
     name = prefix + table.name
-    stored = database.read(name)
-    if "row_id" not in stored.columns:
-        raise ValueError(f"table {name} needs an identity column row_id, to tell which row of a key is the latest")
+    database.adopt(name)
     with short_lived_tables(database.spark):
-        keys = materialize(stored.select("row_id", table.key).dropna())
-        survivors = keys.groupBy(table.key).agg(F.max("row_id").alias("row_id"))
-        deleted = database.delete(name, keys.join(survivors, "row_id", "left_anti"))
+        deleted = database.change(name, deleted=_superseded(database.read(name), table))
     require_unique_keys({table: database.read(name)})
     logger.info("deleted %d superseded rows of table %s", deleted, name)
     return deleted
 
 
-def merge_into_database(
-    landing: Landing, database: Database, window_end: date | None = None, run_date: date | None = None, prefix: str = ""
-) -> None:
-    """Append one landed batch, or all, to the four tables of a database, then clean and gate each table.
+def _superseded(rows: DataFrame, table: Table) -> DataFrame:
+    """The `row_id` of every row that has a later row with the same key."""
+    keys = materialize(rows.select("row_id", table.key).dropna())
+    survivors = keys.groupBy(table.key).agg(F.max("row_id").alias("row_id"))
+    return keys.join(survivors, "row_id", "left_anti").select("row_id")
+
 
-    Rows that are appended later win, so batches must be loaded in the order of their windows.
+def merge_into_database(landing: Landing, database: Database, window_end: date | None = None, prefix: str = "") -> None:
+    """Merge one landed window, or all, into the four tables of a database, and gate each table.
+
+    A table gets its new rows, loses the superseded ones and has the batch logged in one transaction, so no reader
+    sees a key twice. A batch that is logged with the same files is skipped; one whose files have changed takes the
+    place of its earlier self. Rows that are added later win, so windows must be loaded in their order.
     """
+    windows = [window_end] if window_end else landing.windows()
+    signatures = {day: landing.signature(day) for day in windows}
+    landing.require_complete(window_end)
+    if not database.has(prefix + BATCH_LOG):
+        database.execute(f"CREATE TABLE {prefix}{BATCH_LOG} ({_LOG_COLUMNS})")
+    log = database.read(prefix + BATCH_LOG).collect()
     with short_lived_tables(landing.spark):
-        documents = materialize(landing.documents(window_end, run_date, LOADED_FIELDS))
+        documents = materialize(landing.documents(window_end, fields=LOADED_FIELDS))
         for table in TABLES:
-            database.append(prefix + table.name, flatten(documents, table))
-            clean_database_table(database, table, prefix)
+            logged = {row.batch: row for row in log if row.table_name == table.name}
+            pending = {day: new for day, new in signatures.items() if day not in logged or logged[day].signature != new}
+            if pending or not database.has(prefix + table.name):
+                incoming = flatten(documents.where(F.col("window_end").isin(list(pending))), table)
+                earlier = [logged[day] for day in pending if day in logged]
+                _merge_table(database, prefix, table, incoming, pending, earlier)
+            require_unique_keys({table: database.read(prefix + table.name)})
+
+
+def _merge_table(
+    database: Database,
+    prefix: str,
+    table: Table,
+    incoming: DataFrame,
+    signatures: Mapping[date, str],
+    earlier: Sequence[Row],
+) -> None:
+    """Apply the batches with these `signatures` to a table, in the place of their `earlier` loads."""
+    name = prefix + table.name
+    added = database.numbered(name, drop_superseded(incoming, table.key, list(ORIGIN)))
+    keys = materialize(added.select("window_end", "row_id", table.key))
+    stored = database.read(name).select("row_id", table.key)
+    deleted = _superseded(stored.unionByName(keys.drop("window_end")), table)
+    for load in earlier:
+        its_keyless = F.isnull(table.key) & F.col("row_id").between(load.first_id, load.last_id)
+        deleted = deleted.union(stored.where(its_keyless).select("row_id"))
+
+    ids = keys.groupBy("window_end").agg(F.min("row_id"), F.max("row_id")).collect()
+    spans, log, logging_statements = {day: f"{first}, {last}" for day, first, last in ids}, prefix + BATCH_LOG, []
+    for day, signature in signatures.items():
+        logging_statements += [
+            f"""DELETE FROM {log} WHERE "table_name" = '{table.name}' AND "batch" = '{day}'""",
+            f"INSERT INTO {log} VALUES ('{table.name}', '{day}', '{signature}', {spans.get(day, '0, 0')})",
+        ]
+    database.change(name, added, deleted, logging_statements)

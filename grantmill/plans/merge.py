@@ -1,26 +1,32 @@
-"""Merging batches into the target tables so that the latest row of each key wins."""
+"""Merging batches into the target tables so that the latest row of each key wins.
+
+A large table is stored in buckets of its key. Once it has passed the gate, a batch reads, rewrites, counts and gates
+only the buckets that its keys fall into.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.operators.dedupe import drop_superseded, union_all
-from grantmill.operators.quality import require_unique_keys, rows_per_key
+from grantmill.operators.quality import require_passing, rows_per_key
 from grantmill.operators.reshape import flatten
 from grantmill.operators.specs import Spec
 from grantmill.plans.extract import extract_window
-from grantmill.plans.load import gate_marks, is_gated, publish_gated
+from grantmill.plans.load import gate_marks, is_gated
 from grantmill.schemas import CPC, ENTITY_TABLES, LOADED_FIELDS, ORIGIN, PATENT, TABLES, Table
 from grantmill.scratch import materialize, short_lived_tables
-from grantmill.session import fits_broadcast, side_by_side
+from grantmill.session import fits_broadcast, literal_rows, side_by_side
+from grantmill.sources.buckets import bucket_count, parts_holding, stage_buckets
 from grantmill.sources.landing import Landing
 from grantmill.sources.replies import reply_documents
-from grantmill.sources.warehouse import Warehouse
+from grantmill.sources.warehouse import Part, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -30,8 +36,18 @@ CPC_SECTIONS = "cpc_sections"
 _WINDOWS_PER_SCAN = 8
 
 
-def merged_rows(warehouse: Warehouse, table: Table, incoming: DataFrame, windows: Sequence[date]) -> DataFrame:
-    """The content of a table once the whole batches `windows`, flattened to `incoming`, are merged into it.
+class _Revision(NamedTuple):
+    """The parts of a table that a merge `replaced` (None for all), those it left `untouched`, and those it `wrote`."""
+
+    replaced: list[Part] | None
+    untouched: list[Part]
+    wrote: list[Part]
+
+
+def merged_rows(
+    warehouse: Warehouse, table: Table, incoming: DataFrame, windows: Sequence[date], parts: list[Part] | None = None
+) -> DataFrame:
+    """The content of a table, or of some `parts`, with the whole batches `windows`, flattened to `incoming`, merged in.
 
     Rows compete by origin, so batches may come in any order and a late old one overwrites nothing newer. A batch
     that comes again takes the place of its earlier self, rows without key included.
@@ -39,7 +55,7 @@ def merged_rows(warehouse: Warehouse, table: Table, incoming: DataFrame, windows
     if not warehouse.has(table.name):
         return drop_superseded(incoming, table.key, list(ORIGIN))
     comes_again = F.col(table.key).isNull() & F.col("window_end").isin(list(windows)).eqNullSafe(True)
-    stored = warehouse.read(table.name).where(~comes_again)
+    stored = warehouse.read(table.name, parts).where(~comes_again)
 
     # In a clean table only the rows that the batch names can change. If its keys are few, the rest is not shuffled.
     if is_gated(warehouse, table) and not fits_broadcast(stored):
@@ -57,6 +73,66 @@ def _latest_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> DataFr
     return drop_superseded(rows, table.key, [batch, "_incoming", *within_batch]).drop("_incoming")
 
 
+def _placement(table: Table) -> Column:
+    """What decides a row's bucket. Rows without key go by their batch, which is what replaces them."""
+    return F.coalesce(table.key, F.col("window_end").cast("string"), F.col("row_id").cast("string"))
+
+
+def _revise(warehouse: Warehouse, table: Table, incoming: DataFrame, windows: Sequence[date]) -> _Revision:
+    """Stage a merge. All of the table is rewritten only if it is not gated, or has outgrown its buckets."""
+    parts, replaced, untouched = warehouse.parts(table.name), None, []
+    buckets = bucket_count(sum(part.rows for part in parts))
+    if buckets > 1 and is_gated(warehouse, table) and all(part.buckets == buckets for part in parts):
+        incoming = materialize(incoming)
+        batches = literal_rows(warehouse.spark, [{"batch": day} for day in windows], "batch string")
+        replaced = parts_holding(parts, incoming.select(_placement(table)).union(batches))
+        untouched = sorted(set(parts) - set(replaced), key=lambda part: part.bucket)
+    rows = merged_rows(warehouse, table, incoming, windows, replaced)
+    return _Revision(replaced, untouched, stage_buckets(warehouse, table.name, rows, _placement(table), buckets))
+
+
+def _stage_merge(
+    warehouse: Warehouse, appended: Mapping[Table, DataFrame], windows: Sequence[date]
+) -> tuple[dict[Table, list[Part]], DataFrame]:
+    """Merge into several tables side by side. Returns their new parts, and the report on the written files."""
+    staged = side_by_side(warehouse.spark, lambda table: _revise(warehouse, table, appended[table], windows), appended)
+    before, after, parts = {}, {}, {}
+    for table, revision in zip(appended, staged):
+        if warehouse.has(table.name):
+            before[table] = warehouse.read(table.name, revision.replaced)
+        after[table], parts[table] = warehouse.scan(revision.wrote), revision.untouched + revision.wrote
+    report = load_report(before, appended, after)
+    for table, revision in zip(appended, staged):
+        if revision.untouched:
+            report = _with_untouched(report, warehouse, table, revision)
+    return parts, report
+
+
+def _with_untouched(report: DataFrame, warehouse: Warehouse, table: Table, revision: _Revision) -> DataFrame:
+    """Add the untouched parts of a table to its counts, from what was recorded of them, without reading them."""
+    rows = sum(part.rows for part in revision.untouched)
+    replaced_keyless = warehouse.read(table.name, revision.replaced).where(F.isnull(table.key)).count()
+    keyless = warehouse.mark(f"keyless {table.name}") - replaced_keyless
+    added = {"rows_before": rows, "rows_after": rows, "null_key_rows": keyless, "keys_untouched": rows - keyless}
+    is_table = (F.col("table_name") == table.name).cast("long")
+    return report.withColumns({name: F.col(name) + is_table * count for name, count in added.items()})
+
+
+def _publish_merge(
+    warehouse: Warehouse,
+    tables: Mapping[Table, list[Part]],
+    report: DataFrame,
+    companions: Mapping[str, list[Part]],
+    marks: Mapping[str, str],
+) -> None:
+    """Gate merged tables by their report, and publish them in one step with some others."""
+    counts = report.select("table_name", "repeated_keys", "null_key_rows").collect()
+    require_passing(counts, tables)
+    keyless = {f"keyless {row.table_name}": row.null_key_rows for row in counts}
+    named = {table.name: parts for table, parts in tables.items()}
+    warehouse.publish({**named, **companions}, {**gate_marks(tables), **keyless, **marks})
+
+
 def _sections_so_far(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Every section that each class group was ever seen in. The class table itself keeps only the last one."""
     known = [warehouse.read(name) for name in (CPC.name, CPC_SECTIONS) if warehouse.has(name)]
@@ -66,12 +142,11 @@ def _sections_so_far(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
 def upsert(warehouse: Warehouse, table: Table, pages: DataFrame) -> None:
     """Merge the raw replies of one or more whole batches into a table, gate it and publish it."""
     windows = [row.window_end for row in pages.select("window_end").distinct().collect()]
-    incoming, companions = flatten(reply_documents(pages, table.fields), table), {}
     with short_lived_tables(warehouse.spark):
-        if table == CPC:
-            incoming = materialize(incoming)
-            companions[CPC_SECTIONS] = _sections_so_far(warehouse, incoming)
-        publish_gated(warehouse, {table: merged_rows(warehouse, table, incoming, windows)}, companions)
+        incoming = materialize(flatten(reply_documents(pages, table.fields), table))
+        companions = {CPC_SECTIONS: _sections_so_far(warehouse, incoming)} if table == CPC else {}
+        tables, report = _stage_merge(warehouse, {table: incoming}, windows)
+        _publish_merge(warehouse, tables, report, warehouse.stage_all(companions), {})
 
 
 def classes_with_section_counts(warehouse: Warehouse) -> DataFrame:
@@ -106,47 +181,53 @@ def transform_window(
 ) -> DataFrame:
     """Merge one landed batch into all four tables and return its rows of the load log.
 
+    The batch is all runs of the window or, with `run_date`, that run and those that were loaded before. So runs
+    may be loaded in any order, and again.
+
     The tables are published in one step with the log and the mark that the batch is done, so no stop can leave a
-    batch half loaded. Raises RepeatedKeys, and publishes nothing, if a table fails the gate.
+    batch half loaded. Publishes nothing, and raises IncompleteBatch or RepeatedKeys, if envelopes lack documents or
+    a table fails the gate.
     """
-    signature = landing.signature(window_end, run_date)
+    folders, runs = [landing.folder(window_end)], landing.runs(window_end)
+    if run_date:
+        if not landing.has(window_end, run_date):
+            raise FileNotFoundError(f"there is no run {landing.folder(window_end, run_date)}")
+        loaded = (warehouse.mark(f"runs {window_end}") or "").split()
+        # A run that has been replaced stands for the later ones.
+        named = [run_date] if run_date in runs else [day for day in runs if day > run_date]
+        runs = [day for day in runs if day in named or str(day) in loaded]
+        folders = [landing.folder(window_end, day) for day in runs]
+    marks = _window_marks(window_end, runs, landing.signature(window_end, runs))
     with short_lived_tables(warehouse.spark):
-        appended = _flat_rows(landing, [landing.folder(window_end, run_date)])
-        return _merge_batch(warehouse, appended, window_end, signature)
+        return _merge_batch(warehouse, _flat_rows(landing, folders), window_end, marks)
 
 
 def _flat_rows(landing: Landing, folders: Sequence[str]) -> dict[Table, DataFrame]:
-    """What some landed folders add to each table. The JSON is parsed once for all tables."""
+    """What some landed folders add to each table. Their documents are parsed once for all tables."""
+    landing.require_complete_in(folders)
     documents = materialize(landing.documents_in(folders, LOADED_FIELDS))
     entities = side_by_side(landing.spark, lambda table: materialize(flatten(documents, table)), ENTITY_TABLES)
     return {PATENT: flatten(documents, PATENT), **dict(zip(ENTITY_TABLES, entities))}
 
 
 def _merge_batch(
-    warehouse: Warehouse, appended: Mapping[Table, DataFrame], window_end: date, signature: str
+    warehouse: Warehouse, appended: Mapping[Table, DataFrame], window_end: date, marks: Mapping[str, str]
 ) -> DataFrame:
     """Write the merged tables, count and gate the written files, and publish them."""
-    before = {table: warehouse.read(table.name) for table in TABLES if warehouse.has(table.name)}
-    staged = warehouse.stage_all(
-        {table.name: merged_rows(warehouse, table, rows, [window_end]) for table, rows in appended.items()}
-    )
-    after = {table: warehouse.scan(staged[table.name]) for table in TABLES}
-    log = warehouse.stage(LOAD_LOG, load_report(before, appended, after).withColumn("window_end", F.lit(window_end)))
-    report = warehouse.scan([log])
-    require_unique_keys(after, report)
-    marks = {**gate_marks({table: staged[table.name] for table in TABLES}), _window_mark(window_end): signature}
-    warehouse.publish({**staged, LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, marks)
+    tables, report = _stage_merge(warehouse, appended, [window_end])
+    log = warehouse.stage(LOAD_LOG, report.withColumn("window_end", F.lit(window_end)))
+    _publish_merge(warehouse, tables, warehouse.scan([log]), {LOAD_LOG: [*warehouse.parts(LOAD_LOG), log]}, marks)
     logger.info("loaded the window ending %s", window_end)
-    return report
+    return warehouse.scan([log])
 
 
-def _window_mark(window_end: date) -> str:
-    return f"window {window_end}"
+def _window_marks(window_end: date, runs: Sequence[date], signature: str) -> dict[str, str]:
+    return {f"window {window_end}": signature, f"runs {window_end}": " ".join(map(str, runs))}
 
 
 def loaded_signature(warehouse: Warehouse, window_end: date) -> str | None:
     """The signature that a window's files had when it was last loaded; None if it never was."""
-    return warehouse.mark(_window_mark(window_end))
+    return warehouse.mark(f"window {window_end}")
 
 
 def load_pending(landing: Landing, warehouse: Warehouse) -> list[date]:
@@ -154,7 +235,8 @@ def load_pending(landing: Landing, warehouse: Warehouse) -> list[date]:
 
     After a stop, calling it again skips the finished windows.
     """
-    signatures = {day: landing.signature(day) for day in landing.windows()}
+    runs = {day: landing.runs(day) for day in landing.windows()}
+    signatures = {day: landing.signature(day, runs[day]) for day in runs}
     pending = [day for day, signature in signatures.items() if loaded_signature(warehouse, day) != signature]
     for first in range(0, len(pending), _WINDOWS_PER_SCAN):
         windows = pending[first : first + _WINDOWS_PER_SCAN]
@@ -162,7 +244,7 @@ def load_pending(landing: Landing, warehouse: Warehouse) -> list[date]:
             flat = _flat_rows(landing, [landing.folder(day) for day in windows])
             for day in windows:
                 batch = {table: rows.where(F.col("window_end") == day) for table, rows in flat.items()}
-                _merge_batch(warehouse, batch, day, signatures[day])
+                _merge_batch(warehouse, batch, day, _window_marks(day, runs[day], signatures[day]))
     return pending
 
 

@@ -48,6 +48,7 @@ def screen_pages(pages: DataFrame, folder: str) -> DataFrame:
 def compact_replies(pages: DataFrame, folder: str) -> None:
     """Store the documents of the replies as Parquet, one folder per window, replacing only those windows.
 
+    A window whose replies hold no documents is left empty.
     Raises IncompleteBatch unless the windows then hold exactly as many documents as the replies did, and
     FileExistsError if the folder is a landing zone, whose raw replies would otherwise be replaced.
     """
@@ -55,12 +56,18 @@ def compact_replies(pages: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} is a landing zone")
     received = Observation()
     parsed = parse_replies(pages, document_schema()).select("window_end", "page_id", "patents").observe(
-        received, F.sum(document_count()).alias("documents"), F.collect_set("window_end").alias("windows")
+        received,
+        F.sum(document_count()).alias("documents"),
+        F.collect_set("window_end").alias("windows"),
+        F.collect_set(F.when(document_count() > 0, F.col("window_end"))).alias("filled"),
     )
-    writer = explode_list(parsed, "patents", keep=["window_end", "page_id"]).write.partitionBy("window_end")
+    documents = explode_list(parsed, "patents", keep=["window_end", "page_id"])
+    writer = documents.write.partitionBy("window_end")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-
     expected, windows = received.get["documents"] or 0, received.get["windows"]
+    for emptied in set(windows) - set(received.get["filled"]):
+        documents.drop("window_end").limit(0).write.mode("overwrite").parquet(f"{folder}/window_end={emptied}")
+
     stored = read_compacted(pages.sparkSession, folder).where(F.col("window_end").isin(windows)).count()
     if stored != expected:
         raise IncompleteBatch(f"{folder} holds {stored} documents of these windows, but the replies hold {expected}")

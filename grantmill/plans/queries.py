@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from grantmill.operators.releases import distinct_releases
 from grantmill.operators.reshape import explode_list, projected_fields
 from grantmill.plans import derived, drill, extract, load, merge, pages
 from grantmill.schemas import ASSIGNEE, CPC, ENTITY_TABLES, INVENTOR, PATENT, TABLES, Table
-from grantmill.scratch import new_path
+from grantmill.scratch import materialize, new_path
 from grantmill.session import literal_rows
 from grantmill.sources.database import Database
 from grantmill.sources.export import export_json, read_export
@@ -262,9 +264,18 @@ def duplicate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.publish_passing(_new_warehouse(spark), read_all_stored(spark, data_dir))
 
 
-def _scratch_database(spark: SparkSession) -> tuple[Database, str]:
-    """The database that the environment names, or else one inside this process; and an unused table prefix."""
-    return Database.from_environment(spark, or_embedded=True), f"trial_{uuid.uuid4().hex[:12]}_"
+@contextmanager
+def _trial_tables(spark: SparkSession) -> Iterator[tuple[Database, str]]:
+    """The database that the environment names, or else one inside this process; and an unused table prefix.
+
+    The tables that the block makes under that prefix are dropped when it ends.
+    """
+    database, prefix = Database.from_environment(spark, or_embedded=True), f"trial_{uuid.uuid4().hex[:12]}_"
+    try:
+        yield database, prefix
+    finally:
+        for name in [load.BATCH_LOG, *(table.name for table in TABLES)]:
+            database.drop(prefix + name)
 
 
 def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,10 +284,11 @@ def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table as the database then holds it. Without GRANTMILL_JDBC_URL the database is an embedded Derby,
     which only a single-process session can reach.
     """
-    (database, prefix), landing = _scratch_database(spark), _landed_replies(spark, data_dir)
-    for window_end in landing.windows() or [None]:
-        load.load_table(landing, PATENT, database, window_end, prefix)
-    return database.read(prefix + PATENT.name).select(*PATENT.columns)
+    landing = _landed_replies(spark, data_dir)
+    with _trial_tables(spark) as (database, prefix):
+        for window_end in landing.windows() or [None]:
+            load.load_table(landing, PATENT, database, window_end, prefix)
+        return materialize(database.read(prefix + PATENT.name).select(*PATENT.columns))
 
 
 def database_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,14 +297,14 @@ def database_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each remaining row's table and key, and its title, name or section as `label`. Without
     GRANTMILL_JDBC_URL the database is an embedded Derby, which only a single-process session can reach.
     """
-    database, prefix = _scratch_database(spark)
-    load.merge_into_database(_landed_replies(spark, data_dir), database, prefix=prefix)
-    return union_all(
-        database.read(prefix + table.name).selectExpr(
-            f"'{table.name}' AS table_name", f"{table.key} AS key_value", f"{table.label} AS label"
-        )
-        for table in TABLES
-    )
+    with _trial_tables(spark) as (database, prefix):
+        load.merge_into_database(_landed_replies(spark, data_dir), database, prefix=prefix)
+        return materialize(union_all(
+            database.read(prefix + table.name).selectExpr(
+                f"'{table.name}' AS table_name", f"{table.key} AS key_value", f"{table.label} AS label"
+            )
+            for table in TABLES
+        ))
 
 
 # Merging

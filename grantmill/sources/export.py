@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grantmill.sources import files
-from grantmill.sources.replies import STRICT_JSON
+from grantmill.sources.replies import EXACT_JSON, STRICT_JSON
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -21,7 +21,7 @@ def export_json(rows: DataFrame, folder: str) -> None:
     spark = rows.sparkSession
     if files.last_match(spark, f"{folder}/[^_.]*") and not files.exists(spark, f"{folder}/{_SCHEMA_FILE}"):
         raise FileExistsError(f"{folder} holds files that are not an export")
-    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
+    rows.write.mode("overwrite").options(**EXACT_JSON).json(folder)
     files.write_text_once(spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
 
 

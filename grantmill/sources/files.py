@@ -34,6 +34,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in system.globStatus(location) or []]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of all that matches a glob pattern, in name order."""
+    system, location = locate(spark, pattern)
+    return [match.getPath().toString() for match in system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     system, location = locate(spark, pattern)

@@ -2,13 +2,17 @@
 
 A line is either an envelope written by an extraction (`patents`, `count`, `total_patent_count`) or the record of
 a fetch, which keeps the raw reply unchanged under `body`. The readers take both.
+
+Below ``_extractions``, each extraction notes the releases that it lands. By these notes a catch-up skips what is
+there, and readers pass over a run once the same spec's whole window has been extracted again. Nothing is removed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from grantmill.operators.reshape import explode_list
 from grantmill.schemas import ALL_FIELDS, document_schema
 from grantmill.sources import files
-from grantmill.sources.replies import STRICT_JSON, document_count, parse_replies
+from grantmill.sources.replies import EXACT_JSON, STRICT_JSON, document_count, parse_replies
 from grantmill.sources.tables import SCHEMAS
 
 _FOLDER_COLUMNS = "window_end date, run_date date"
@@ -26,6 +30,15 @@ class IncompleteBatch(RuntimeError):
     """Fewer or more documents were stored than were announced."""
 
 
+class Extraction(NamedTuple):
+    """A run that took the `whole` of a window, or only what was missing, by the spec with this digest."""
+
+    spec: str
+    whole: bool
+    window_end: date
+    run_date: date
+
+
 class Landing:
     """A landing zone below `root`.
 
@@ -54,6 +67,46 @@ class Landing:
         names = files.matching_names(self.spark, f"{self.root}/window_end=*")
         return [date.fromisoformat(name.removeprefix("window_end=")) for name in names]
 
+    def runs(self, window_end: date) -> list[date]:
+        """The days on which something was landed for a window, earliest first, without the replaced ones."""
+        names = files.matching_names(self.spark, f"{self.folder(window_end)}/run_date=*")
+        days, replaced = [date.fromisoformat(name.removeprefix("run_date=")) for name in names], self._replaced_runs()
+        return [day for day in days if (window_end, day) not in replaced]
+
+    def note_extraction(self, spec: str, whole: bool, releases: DataFrame) -> None:
+        """Note the `window_end`, `run_date` and `doc_seq` of what is about to land. It counts once it has."""
+        writer = releases.write.partitionBy("window_end", "run_date").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._notes(spec, whole))
+
+    def extractions(self) -> list[Extraction]:
+        """The noted runs that have landed."""
+        noted = files.matching_paths(self.spark, f"{self._notes('*', '*')}/window_end=*/run_date=*")
+        values = [[name.partition("=")[2] for name in path.split("/")[-4:]] for path in noted]
+        runs = [Extraction(spec, whole == "True", *map(date.fromisoformat, days)) for spec, whole, *days in values]
+        return [run for run in runs if files.exists(self.spark, self.folder(run.window_end, run.run_date))]
+
+    def extracted_releases(self, spec: str) -> DataFrame:
+        """The `doc_seq` of every release that a current run has landed by a spec."""
+        replaced = self._replaced_runs()
+        folders = [
+            f"{self._notes(spec, run.whole)}/window_end={run.window_end}/run_date={run.run_date}"
+            for run in self.extractions()
+            if run.spec == spec and (run.window_end, run.run_date) not in replaced
+        ]
+        return self.spark.read.schema("doc_seq bigint").parquet(*folders)
+
+    def _notes(self, spec: str, whole: bool | str) -> str:
+        return f"{self.root}/_extractions/spec={spec}/whole={whole}"
+
+    def _replaced_runs(self) -> set[tuple[date, date]]:
+        runs = sorted(self.extractions())
+        latest = {(run.spec, run.window_end): run.run_date for run in runs if run.whole}
+        return {
+            (run.window_end, run.run_date)
+            for run in runs
+            if run.run_date < latest.get((run.spec, run.window_end), date.min)
+        }
+
     def land(self, pages: DataFrame, window_end: date | None = None) -> None:
         """Write envelopes or fetch records, replacing only the folders they belong in.
 
@@ -63,15 +116,22 @@ class Landing:
             pages = pages.where(F.col("window_end") == window_end)
             files.make_folder(self.spark, self.folder(window_end))
         writer = pages.write.partitionBy("window_end", "run_date").mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", ignoreNullFields="false").json(self.root)
+        writer.options(partitionOverwriteMode="dynamic", **EXACT_JSON).json(self.root)
 
     def _read(self, schema: str, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**STRICT_JSON, basePath=self.root, mode="FAILFAST")
-        return reader.json(list(folders))
+        lines = reader.json(list(folders))
+        if replaced := [f"{window_end} {run_date}" for window_end, run_date in self._replaced_runs()]:
+            return lines.where(~F.concat_ws(" ", "window_end", "run_date").isin(replaced))
+        return lines
+
+    def signature(self, window_end: date, runs: Sequence[date] = ()) -> str:
+        """A digest of the file names of a window, or of some of its runs.
 
-    def signature(self, window_end: date | None = None, run_date: date | None = None) -> str:
-        """A digest of the file names. Every write names its files afresh, so it changes whenever anything lands."""
-        paths = self._read(f"page_id bigint, {_FOLDER_COLUMNS}", self.folder(window_end, run_date)).inputFiles()
+        Every write names its files afresh, so it changes whenever anything lands.
+        """
+        folders = [self.folder(window_end, run_date) for run_date in runs or [None]]
+        paths = self.spark.read.option("basePath", self.root).text(folders).inputFiles()
         names = sorted(path.rpartition("window_end=")[2] for path in paths)
         return hashlib.sha256("\n".join(names).encode()).hexdigest()
 
@@ -101,8 +161,12 @@ class Landing:
 
     def require_complete(self, window_end: date | None = None, run_date: date | None = None) -> None:
         """Raise IncompleteBatch unless the envelopes of each run hold as many documents as their total says."""
+        self.require_complete_in([self.folder(window_end, run_date)])
+
+    def require_complete_in(self, folders: Iterable[str]) -> None:
+        """Like `require_complete`, for several folders of this zone in one scan. Fetch records always pass."""
         schema = f"patents array<struct<patent_number string>>, total_patent_count bigint, {_FOLDER_COLUMNS}"
-        runs = self._read(schema, self.folder(window_end, run_date)).groupBy("window_end", "run_date").agg(
+        runs = self._read(schema, *folders).groupBy("window_end", "run_date").agg(
             F.sum(document_count()).alias("landed"), F.max("total_patent_count").alias("announced")
         )
         if run := runs.where(F.col("landed") != F.col("announced")).first():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,15 @@ from grantmill.schemas import ALL_FIELDS, document_schema
 from grantmill.scratch import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# Spark would otherwise leave out nulls, and cut times to milliseconds.
+EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# A key that no reply can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 # The end of a key, and a value that is a number with a fraction or exponent. Inside a text, a backslash and not
 # a letter would come before the quote.
@@ -28,10 +38,10 @@ def _with_quoted_fractions(body: Column) -> Column:
 
 
 def _parsed(body: Column, reply_fields: str) -> Column:
-    """Parse the body inside a wrapper. The JSON parser stops at the first complete value, so only the wrapper's
-    own ending shows that nothing else follows the reply."""
-    wrapped = F.concat(F.lit('{"replies":['), body, F.lit('],"ended":true}'))
-    schema = f"replies array<struct<{reply_fields}>>, ended boolean, misfit string"
+    """Parse the body inside a wrapper. The JSON parser stops at the first complete value, so only a seal directly
+    after the reply shows that nothing else follows it. A body can neither forge the seal nor reopen the wrapper."""
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{reply_fields}, {_SEAL} boolean>>, misfit string"
     return F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
 
 
@@ -44,7 +54,8 @@ def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
     `misshapen`: the body is readable, but its `patents` is neither a list nor null.
 
     A body is parsed once. Only one that does not fit the schema is parsed again, without types, to tell broken
-    JSON from a value of the wrong type; such a value becomes null and costs the page nothing else.
+    JSON from a value of the wrong type; such a value becomes null and costs the page nothing else. That second
+    parse refuses repeated keys, so a body that fails it too is given a third, as plain text.
     """
     documents = f"array<{document.simpleString()}>"
     body = _with_quoted_fractions(F.col("body")) if isinstance(document, StructType) else F.col("body")
@@ -54,18 +65,23 @@ def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
     parsed = (
         pages.withColumn("_typed", F.explode(F.array(typed)))
         .withColumn("_loose", F.explode(F.array(F.when(~fits, _parsed(body, "patents variant")))))
+        .withColumn("_plain", F.explode(F.array(F.when(F.isnotnull("_loose.misfit"), _parsed(body, "patents string")))))
+    )
+    reply, loose, plain = (F.get(f"{name}.{_SEAL}", 0) for name in ("_typed", "_loose", "_plain"))
+    alone = F.get(f"_typed.{_SEAL}", 1)[_SEAL]
+    readable = F.coalesce(alone & reply.isNotNull() & F.col("_plain.misfit").isNull(), F.lit(False))
+    salvaged = F.coalesce(
+        F.try_variant_get(loose["patents"], "$", documents),
+        F.transform(F.from_json(plain["patents"], "array<string>"), lambda text: F.from_json(text, document)),
     )
-    reply, untyped = F.get("_typed.replies", 0), F.get("_loose.replies", 0)["patents"]
-    alone = F.col("_typed.ended") & (F.size("_typed.replies") == 1)
-    readable = F.coalesce(alone & reply.isNotNull() & F.col("_loose.misfit").isNull(), F.lit(False))
-    salvaged = F.try_variant_get(untyped, "$", documents)
+    has_patents = plain["patents"].isNotNull() | (loose["patents"].isNotNull() & ~F.is_variant_null(loose["patents"]))
     return parsed.select(
         *pages.columns,
         readable.alias("readable"),
         F.when(readable, F.when(fits, reply["patents"]).otherwise(salvaged)).alias("patents"),
         F.when(readable, reply["count"]).alias("stated_count"),
         F.when(readable, reply["total_patent_count"]).alias("stated_total"),
-        (readable & untyped.isNotNull() & ~F.is_variant_null(untyped) & salvaged.isNull()).alias("misshapen"),
+        (readable & has_patents & salvaged.isNull()).alias("misshapen"),
     )
 
 

@@ -28,11 +28,23 @@ class ConcurrentPublish(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files, relative to the warehouse, that holds some or all rows of a table."""
+    """A folder of Parquet files, relative to the warehouse, that holds some or all rows of a table.
+
+    Its keys all hash to one `bucket` out of `buckets`. If a key may be in several parts, `fold` is the query over
+    ``{rows}`` that reduces their rows to one per key.
+    """
 
     folder: str
     rows: int
     schema: str
+    bucket: int = 0
+    buckets: int = 1
+    fold: str | None = None
+
+    @property
+    def write(self) -> str:
+        """The folder of all the buckets that were staged together with this one."""
+        return self.folder.partition("/bucket=")[0]
 
 
 class Warehouse:
@@ -54,19 +66,25 @@ class Warehouse:
         """Whether the table can be read."""
         return name in self._state["tables"] or name in self._initial
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
+    def read(self, name: str, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The current rows of a table, or those in some of its `parts`."""
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name!r}")
-        return self.scan(self.parts(name)) if name in self._state["tables"] else self._initial[name]
+        if name not in self._state["tables"]:
+            return self._initial[name]
+        if parts == []:
+            return self.scan(self.parts(name)[-1:]).limit(0)
+        return self.scan(parts or self.parts(name))
 
     def parts(self, name: str) -> list[Part]:
         """The published parts of a table, oldest first."""
         return [Part(**part) for part in self._state["tables"].get(name, [])]
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts of one table, published or not."""
-        return self.spark.read.schema(parts[-1].schema).parquet(*[f"{self.root}/{part.folder}" for part in parts])
+        """The rows of some parts of one table, published or not, folded if they come from several writes."""
+        rows = self.spark.read.schema(parts[-1].schema).parquet(*[f"{self.root}/{part.folder}" for part in parts])
+        overlapping = parts[-1].fold and len({part.write for part in parts}) > 1
+        return self.spark.sql(parts[-1].fold, rows=rows) if overlapping else rows
 
     def mark(self, name: str) -> int | str | None:
         """The progress mark that a job published with its tables, if any."""
@@ -77,7 +95,7 @@ class Warehouse:
 
         They can be archived or deleted whenever no job has the warehouse open.
         """
-        used = {part.folder for name in self._state["tables"] for part in self.parts(name)}
+        used = {part.write for name in self._state["tables"] for part in self.parts(name)}
         present = [
             f"{name}/{folder}"
             for name in self._state["tables"]
@@ -85,11 +103,11 @@ class Warehouse:
         ]
         return [f"{self.root}/{folder}" for folder in present if folder not in used]
 
-    def stage(self, name: str, rows: DataFrame) -> Part:
-        """Write rows for a table without showing them to readers."""
+    def stage(self, name: str, rows: DataFrame, *subfolders: str) -> Part:
+        """Write rows for a table without showing them to readers, in `subfolders` by these columns."""
         folder, written = f"{name}/{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**files.NO_SUCCESS_FILE).parquet(f"{self.root}/{folder}")
+        counted.write.partitionBy(*subfolders).options(**files.NO_SUCCESS_FILE).parquet(f"{self.root}/{folder}")
         return Part(folder, written.get["rows"], rows.schema.toNullable().toDDL())
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, list[Part]]:

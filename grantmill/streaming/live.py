@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from grantmill.schemas import Table
 from grantmill.scratch import materialize, short_lived_tables
 from grantmill.session import side_by_side, unless_set
 from grantmill.sources import files
+from grantmill.sources.buckets import bucket_count, parts_holding, stage_buckets
 from grantmill.sources.warehouse import Part, Warehouse
 
 # Rows count however late they come, so state is never evicted. It belongs on disk rather than on the heap, and an
@@ -25,44 +27,59 @@ _STATE_SETTINGS = {
 }
 
 
+def first_of_each(keys: str, order: str) -> str:
+    """The fold that keeps the first row of each key."""
+    ranked = f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS _rank FROM {{rows}}"
+    return f"SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1"
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """A table whose content is `fold` applied to all rows ever added.
+    """A table whose content is the query `fold` over ``{rows}``: all rows ever added.
 
-    `fold` reduces rows to one per key, and must give the same result however they are grouped and ordered. That
-    lets an increment be merged with only the newest, small parts of the table. Part sizes at least double from
-    new to old, so there are few parts, a row is rewritten only a few times, and `read` folds what is left.
-    With `gated_as`, each new part must pass that table's gate.
+    `fold` reduces rows that share a `key`, and must give the same result however they are grouped and ordered. That
+    lets an increment be merged with only the newest, small writes of the table. Their sizes at least double from
+    new to old, so there are few of them and a row is rewritten only a few times. The fold is published with the
+    table, so every reader of the warehouse sees it merged. With `gated_as`, that view must pass that table's gate.
     """
 
     name: str
-    fold: Callable[[DataFrame], DataFrame]
+    key: str
+    fold: str
     gated_as: Table | None = None
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current content."""
-        rows = warehouse.read(self.name)
-        return rows if len(warehouse.parts(self.name)) == 1 else self.fold(rows)
-
-    def read_near(self, warehouse: Warehouse, increment: DataFrame, key: str) -> DataFrame:
-        """The stored rows, not folded, whose `key` lies in the range of the increment's.
+        return warehouse.read(self.name)
 
-        Release, request and patent numbers mostly grow with time, so Parquet can skip most of the older files.
-        """
-        low, high = increment.agg(F.min(key), F.max(key)).first()
-        return warehouse.read(self.name).where(F.col(key).between(low, high))
+    def read_near(self, warehouse: Warehouse, increment: DataFrame) -> DataFrame:
+        """The stored rows, not folded, in the buckets and the range of the increment's keys."""
+        parts = parts_holding(warehouse.parts(self.name), increment.select(self.key))
+        low, high = increment.agg(F.min(self.key), F.max(self.key)).first()
+        unfolded = [replace(part, fold=None) for part in parts]
+        return warehouse.read(self.name, unfolded).where(F.col(self.key).between(low, high))
 
     def merge(self, warehouse: Warehouse, rows: DataFrame) -> list[Part]:
         """Stage the table with these rows added, and return the parts to publish."""
-        older = warehouse.parts(self.name)
-        newest = [warehouse.stage(self.name, self.fold(rows))]
-        while older and older[-1].rows <= 2 * sum(part.rows for part in newest):
-            newest.append(older.pop())
-        if len(newest) > 1:
-            newest = [warehouse.stage(self.name, self.fold(warehouse.scan(newest)))]
+        older = [list(parts) for _, parts in groupby(warehouse.parts(self.name), lambda part: part.write)]
+        newest = self._stage(warehouse, rows.sparkSession.sql(self.fold, rows=rows), buckets=1)
+        while older and _size(older[-1]) <= 2 * _size(newest):
+            newest = older.pop() + newest
+        if (buckets := bucket_count(_size(newest))) > 1 or len(newest) > 1:
+            newest = self._stage(warehouse, warehouse.scan(newest), buckets)
+        untouched = [part for parts in older for part in parts]
         if self.gated_as:
-            require_unique_keys({self.gated_as: warehouse.scan(newest)})
-        return older + newest
+            neighbours = parts_holding(untouched, warehouse.scan(newest).select(self.key))
+            require_unique_keys({self.gated_as: warehouse.scan(neighbours + newest)})
+        return untouched + newest
+
+    def _stage(self, warehouse: Warehouse, rows: DataFrame, buckets: int) -> list[Part]:
+        parts = stage_buckets(warehouse, self.name, rows, F.col(self.key), buckets)
+        return [replace(part, fold=self.fold) for part in parts]
+
+
+def _size(parts: list[Part]) -> int:
+    return sum(part.rows for part in parts)
 
 
 def start(

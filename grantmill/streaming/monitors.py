@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantmill.functions.quarters import quarter_end
-from grantmill.operators.dedupe import first_per_key, last_per_key
+from grantmill.operators.dedupe import first_per_key
 from grantmill.operators.ordered import with_earlier
 from grantmill.operators.releases import grant_date, owner
 from grantmill.operators.skew import salted_join
@@ -22,21 +22,21 @@ from grantmill.operators.terms import WatchList
 from grantmill.schemas import ASSIGNEES, document_schema
 from grantmill.sources.replies import document_count, is_usable, parse_replies, reply_documents
 from grantmill.sources.warehouse import Warehouse
-from grantmill.streaming.live import LiveTable, start
+from grantmill.streaming.live import LiveTable, first_of_each, start
 
 
 def _revised_by(name: str, key: str) -> LiveTable:
     """A table in which the row from the latest increment, by `revision`, stands for its key."""
-    return LiveTable(name, lambda rows: last_per_key(rows, [key], ["revision"]))
+    return LiveTable(name, key, first_of_each(key, "revision DESC"))
 
 
-def _weekly_totals(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("documents", "undated", "late")]
-    return rows.groupBy("week_start").agg(*sums, F.max("max_delay_days").alias("max_delay_days"))
+_WEEKLY_TOTALS = """
+    SELECT week_start, sum(documents) AS documents, sum(undated) AS undated, sum(late) AS late,
+           max(max_delay_days) AS max_delay_days
+    FROM {rows} GROUP BY week_start"""
 
-
-ALERTS = LiveTable("watchlist_alerts", lambda rows: first_per_key(rows, ["term", "patent_number"], ["doc_seq", "item"]))
-WEEKLY_LATENESS = LiveTable("weekly_lateness", _weekly_totals)
+ALERTS = LiveTable("watchlist_alerts", "patent_number", first_of_each("term, patent_number", "doc_seq, item"))
+WEEKLY_LATENESS = LiveTable("weekly_lateness", "week_start", _WEEKLY_TOTALS)
 REQUEST_STATUS = _revised_by("request_status", "request_id")
 OWNER_SUCCESSIONS = _revised_by("owner_successions", "doc_seq")
 RELEASE_LANDINGS = _revised_by("release_landings", "doc_seq")
@@ -51,12 +51,12 @@ def _keep_derived(
     interval: str | None,
 ) -> StreamingQuery:
     """Store a stream of facts, and revise `table` with `derive` of all facts of each `key` that gets a new one."""
-    history = LiveTable(f"{table.name}_facts", lambda rows: rows.distinct())
+    history = LiveTable(f"{table.name}_facts", key, "SELECT DISTINCT * FROM {rows}")
 
     def changes(increment: DataFrame, number: int) -> dict[LiveTable, DataFrame]:
         relevant = increment
         if warehouse.has(history.name):
-            stored, touched = history.read_near(warehouse, increment, key), increment.select(key).distinct()
+            stored, touched = history.read_near(warehouse, increment), increment.select(key).distinct()
             relevant = increment.unionByName(salted_join(stored, touched, [key], "left_semi"))
         return {history: increment, table: derive(relevant.distinct()).withColumn("revision", F.lit(number))}
 

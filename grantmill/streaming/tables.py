@@ -7,33 +7,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantmill.functions.lists import distinct_values
-from grantmill.operators.dedupe import drop_superseded
 from grantmill.operators.releases import distinct_releases
 from grantmill.operators.reshape import flatten, mentions
 from grantmill.schemas import ENTITY_TABLES, ORIGIN, PATENT, Table
 from grantmill.scratch import materialize
 from grantmill.sources.replies import reply_documents
 from grantmill.sources.warehouse import Warehouse
-from grantmill.streaming.live import LiveTable, start
+from grantmill.streaming.live import LiveTable, first_of_each, start
 
 
 def _live_entities(table: Table) -> LiveTable:
-    values = [column for column in table.columns if column != table.key]
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(table.key).agg(
-            F.max_by(F.struct(*values, "item"), F.struct("last_doc_seq", "item")).alias("current"),
-            F.sum("documents").alias("documents"),
-            F.min("first_doc_seq").alias("first_doc_seq"),
-            F.max("last_doc_seq").alias("last_doc_seq"),
-        ).select(table.key, "current.*", "documents", "first_doc_seq", "last_doc_seq")
-
-    return LiveTable(f"live_{table.name}", fold)
-
-
-PATENTS = LiveTable("live_patent", lambda rows: drop_superseded(rows, PATENT.key, list(ORIGIN)), gated_as=PATENT)
+    values = ", ".join(column for column in table.columns if column != table.key)
+    return LiveTable(f"live_{table.name}", table.key, f"""
+        SELECT {table.key}, latest.*, documents, first_doc_seq, last_doc_seq
+        FROM (
+            SELECT {table.key}, max_by(struct({values}, item), struct(last_doc_seq, item)) AS latest,
+                   sum(documents) AS documents, min(first_doc_seq) AS first_doc_seq, max(last_doc_seq) AS last_doc_seq
+            FROM {{rows}} GROUP BY {table.key}
+        )""")
+
+
+# A row without a number competes with no other row.
+_LATEST_PATENTS = first_of_each(
+    f"{PATENT.key}, if({PATENT.key} IS NULL, struct({', '.join(ORIGIN)}), null)",
+    ", ".join(f"{column} DESC" for column in ORIGIN),
+)
+PATENTS = LiveTable("live_patent", PATENT.key, _LATEST_PATENTS, gated_as=PATENT)
 ENTITIES = {table: _live_entities(table) for table in ENTITY_TABLES}
-COUNTED_RELEASES = LiveTable("counted_releases", lambda rows: rows)
+COUNTED_RELEASES = LiveTable("counted_releases", "doc_seq", "SELECT * FROM {rows}")
 
 
 def keep_patents_current(pages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -53,7 +54,7 @@ def keep_entities_current(releases: DataFrame, warehouse: Warehouse, interval: s
         id_lists = [distinct_values(table.children, table.key).alias(table.name) for table in ENTITY_TABLES]
         fresh = distinct_releases(increment, *id_lists)
         if warehouse.has(COUNTED_RELEASES.name):
-            fresh = fresh.join(COUNTED_RELEASES.read_near(warehouse, increment, "doc_seq"), "doc_seq", "left_anti")
+            fresh = fresh.join(COUNTED_RELEASES.read_near(warehouse, increment), "doc_seq", "left_anti")
         fresh = materialize(fresh)
         added = {live: _entity_changes(table, increment, fresh) for table, live in ENTITIES.items()}
         return {**added, COUNTED_RELEASES: fresh.select("doc_seq")}

@@ -6,6 +6,7 @@ import pytest
 
 from grantmill.operators import skew
 from grantmill.session import build_session
+from grantmill.sources import buckets
 from grantmill.sources.landing import Landing
 from grantmill.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,8 +45,9 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Nothing is broadcast by size, shuffles stay spread out, and twenty rows already make a key heavy."""
+    """Nothing is broadcast by size, shuffles stay spread out, and a few rows make a key heavy or fill a bucket."""
     monkeypatch.setattr(skew, "ROWS_PER_SPLIT", 20)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
     with session_settings(spark, {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

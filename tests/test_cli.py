@@ -42,6 +42,15 @@ def test_a_spec_file_is_extracted_backfilled_and_loaded(spark, run, landing, war
     assert_rows(Warehouse(spark, warehouse.root).read("patent").select("patent_number"), [("a",), ("b",)])
 
 
+def test_any_child_list_is_loaded_by_its_keys(spark, run, landing, warehouse, tmp_path):
+    classes = [{"ipc_section": "A", "ipc_class": number} for number in ("01", "02", "01")]
+    data_dir = write_tables(tmp_path, reply_pages=[page(1, [document("a", ipcs=classes)])])
+    assert run("land", data=data_dir, landing=landing.root) == 0
+    assert run("load", landing=landing.root, table="ipcs", warehouse=warehouse.root) == 1
+    assert run("load", landing=landing.root, table="ipcs", keys="section,class", warehouse=warehouse.root) == 0
+    assert_rows(Warehouse(spark, warehouse.root).read("ipcs").select("section", "class"), [("A", "01"), ("A", "02")])
+
+
 def test_replies_are_landed_compacted_appended_cleaned_and_streamed(spark, run, landing, warehouse, tmp_path):
     data_dir = write_tables(tmp_path, reply_pages=[page(1, [document("a"), document("a")])])
     assert run("land", data=data_dir, landing=landing.root) == 0

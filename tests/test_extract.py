@@ -12,7 +12,7 @@ from grantmill.plans.merge import run_window, transform_window
 from grantmill.schemas import document_schema
 from grantmill.sources.landing import IncompleteBatch, Landing
 from grantmill.sources.tables import read_releases
-from tests.support import AUTUMN, SPRING, SUMMER, assert_rows, frame, inventor, release, select
+from tests.support import AUTUMN, SPRING, SUMMER, assert_rows, document, frame, inventor, page, release, select
 
 NEW_YEAR = date(2021, 1, 1)
 WINDOW = {"_and": [{"_gte": {"patent_date": "{{ ds }}"}}, {"_lt": {"patent_date": "{{ next_ds }}"}}]}
@@ -52,6 +52,31 @@ def test_catching_up_takes_only_new_late_releases_and_replaces_no_run(spark, lan
     assert_rows(landing.documents().select("window_end", "patent_number"), [(SPRING, "new")])
 
 
+def test_a_backfill_on_another_day_takes_the_place_of_the_first(spark, landing, warehouse):
+    releases = [release(1, "a"), release(2, None), release(3, "b", patent_date="2021-04-06")]
+    extract_all_quarters(frame(spark, "patent_docs", releases), Spec(WINDOW), landing, run_date=SUMMER)
+    extract_all_quarters(frame(spark, "patent_docs", releases[:2]), Spec(WINDOW), landing, run_date=AUTUMN)
+    assert_rows(landing.documents().select("window_end", "patent_number"), [(SPRING, "a"), (SPRING, None)])
+    transform_window(landing, SPRING, warehouse, run_date=SUMMER)
+    assert_rows(warehouse.read("patent").select("patent_number"), [("a",), (None,)])
+
+
+def test_a_backfill_leaves_replies_and_the_runs_of_other_specs_alone(spark, landing):
+    releases = frame(spark, "patent_docs", [release(1, "a")])
+    landing.land(frame(spark, "reply_pages", [page(1, [document("fetched")])]))
+    extract_all_quarters(releases, Spec({"_and": [WINDOW]}), landing, run_date=SUMMER)
+    extract_all_quarters(releases, Spec(WINDOW), landing, run_date=AUTUMN)
+    assert landing.runs(SPRING) == [SPRING, SUMMER, AUTUMN]
+
+
+def test_a_release_is_caught_up_only_once(spark, landing):
+    late = [release(seq, None, datetime(2021, 5, 1), patent_title=str(seq)) for seq in range(3)]
+    extract_all_quarters(frame(spark, "patent_docs", late[:1]), Spec(WINDOW), landing, run_date=SPRING)
+    for known, run_date in ((late[:2], SUMMER), (late, AUTUMN), (late, date(2022, 1, 1))):
+        extract_late_releases(frame(spark, "patent_docs", known), Spec(WINDOW), landing, run_date=run_date)
+    assert_rows(landing.documents().select("patent_title"), [("0",), ("1",), ("2",)])
+
+
 def test_a_window_must_not_be_empty(spark, landing):
     with pytest.raises(ValueError, match="is empty"):
         extract_window(frame(spark, "patent_docs", []), Spec(WINDOW), SPRING, SPRING, landing)

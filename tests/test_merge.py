@@ -9,6 +9,8 @@ from grantmill.operators.reshape import flatten
 from grantmill.plans import load, merge
 from grantmill.plans.drill import DrillStop, StoppingWarehouse
 from grantmill.schemas import ASSIGNEE, CPC, INVENTOR, PATENT, TABLES
+from grantmill.sources import buckets
+from grantmill.sources.landing import IncompleteBatch
 from grantmill.sources.replies import reply_documents
 from grantmill.sources.tables import read_all_stored, read_pages
 from grantmill.sources.warehouse import Warehouse
@@ -67,6 +69,44 @@ def test_a_batch_that_grew_is_loaded_again_and_keeps_one_row_without_id(landing,
     assert_rows(warehouse.read("patent").select("patent_number", "patent_title"), [(None, None), ("b", None)])
 
 
+@pytest.mark.parametrize("runs", [(SPRING, AUTUMN), (AUTUMN, SPRING), (SPRING, AUTUMN, SPRING)])
+def test_the_runs_of_a_window_may_be_loaded_one_by_one_in_any_order(landing, warehouse, runs):
+    first = page(1, [document(None, patent_title="no number"), document("a", patent_title="old")])
+    land(landing, first, page(2, [document("a", patent_title="new")], run_date=AUTUMN))
+    for run_date in runs:
+        merge.transform_window(landing, SPRING, warehouse, run_date)
+    assert_rows(warehouse.read("patent").select("patent_number", "patent_title"), [(None, "no number"), ("a", "new")])
+    assert merge.load_pending(landing, warehouse) == []
+
+
+def test_short_envelopes_are_not_loaded(spark, landing, warehouse):
+    columns = "window_end date, run_date date, patents array<struct<patent_number string>>, total_patent_count int"
+    landing.land(spark.createDataFrame([(SPRING, SPRING, [("a",)], 3)], columns))
+    with pytest.raises(IncompleteBatch, match="1 of 3"):
+        merge.transform_window(landing, SPRING, warehouse)
+    with pytest.raises(IncompleteBatch, match="1 of 3"):
+        merge.load_pending(landing, warehouse)
+    assert not warehouse.has("patent")
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_other_buckets(spark, landing, warehouse, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    land(landing, page(1, [None, *[document(str(number)) for number in range(1000)]]), page(2, [None], SUMMER))
+    merge.load_pending(landing, warehouse)
+    before, scanned, scan = warehouse.parts("patent"), set(), Warehouse.scan
+    land(landing, page(3, [document("7", patent_title="corrected"), document("new"), None], AUTUMN))
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "scan", lambda self, parts: scanned.update(parts) or scan(self, parts))
+        report = merge.transform_window(landing, AUTUMN, warehouse).where("table_name = 'patent'")
+
+    untouched = set(before) & set(warehouse.parts("patent"))
+    assert len(before) == 16 and len(untouched) >= 13 and not untouched & scanned
+    assert_rows(report.drop("table_name", "window_end"), [(1002, 3, 1, 1004, 3, 1, 1, 999, 0)])
+    merge.transform_window(landing, SUMMER, warehouse)
+    assert_rows(warehouse.read("patent").agg(F.count("*"), F.max("patent_title")), [(1004, "corrected")])
+    assert not any(part.write in folder for part in untouched for folder in warehouse.unused_folders())
+
+
 def test_a_corrected_batch_replaces_its_earlier_self(spark, warehouse):
     for page_id, title in ((5, "wrong"), (1, "right")):
         batch = frame(spark, "reply_pages", [page(page_id, [document("a", patent_title=title)])])

@@ -54,5 +54,7 @@ def test_flattening_shuffles_only_to_deduplicate(spark, sample_dir, table, shuff
 
 def test_a_filter_on_documents_does_not_parse_the_replies_again(spark, sample_dir):
     documents = reply_documents(read_pages(spark, sample_dir), ["patent_number"])
-    parses = [physical_plan(rows).count("from_json") for rows in (documents, documents.dropna())]
-    assert parses == [2, 2], "one typed parse, and one for the bodies that do not fit the schema"
+    plain, filtered = physical_plan(documents), physical_plan(documents.dropna())
+    parses = [plan.count("columnNameOfCorruptRecord") for plan in (plain, filtered)]
+    assert parses == [3, 3], "one typed parse, and two for the bodies that do not fit the schema"
+    assert filtered.count("from_json") == plain.count("from_json")

@@ -1,6 +1,7 @@
 """Raw replies, the landing zone, the warehouse, exports and working storage."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -24,6 +25,7 @@ BROKEN = [
     None, "", "null", '"{}"', "<html></html>", GOOD[:-1], GOOD[:35], f"[{GOOD}]", GOOD + "x", GOOD + "}", GOOD * 2,
     f"{GOOD},{GOOD}", GOOD.replace('"', "'"), GOOD.replace(": 1", ": NaN"), GOOD.replace('"1"', "one"),
     GOOD.replace('"1"', '"1\n"'), GOOD.replace("1}", "1,}"), GOOD.replace("1}", '1, "note": [tru]}'),
+    GOOD + '],"x":[1', GOOD + '],"ended":true} junk', GOOD + "]}", GOOD + ',{"ended":true}]}',
     *[GOOD.replace('"1"', number) for number in ("01.5", "1.", "1e", "1.5.5")],
 ]
 
@@ -47,6 +49,21 @@ def test_numbers_are_read_exactly_as_they_were_written(spark, count):
     assert_rows(found.select("patent_number", "patent_title"), [(number, title) for number in numbers])
 
 
+def test_repeated_keys_beside_a_value_of_the_wrong_type_are_readable(spark, tmp_path):
+    repeating = '{"patent_number": "1", "x": 1, "x": 2}'
+    bodies = [f'{{"patents": {patents}, "count": "1"}}' for patents in (f"[{repeating}, null]", repeating)]
+    assert_rows(reply_documents(replies(spark, bodies)).select("page_id", "patent_number"), [(0, "1"), (0, None)])
+    screened = pages.screen_pages(replies(spark, bodies), str(tmp_path / "screened"))
+    assert_rows(screened.select("page_id", "status"), [(0, "ok"), (1, "unreadable")])
+
+
+def test_microseconds_survive_landing_and_export(spark, landing, tmp_path):
+    moment = datetime(2021, 4, 1, 1, 2, 3, 456789)
+    landing.land(frame(spark, "reply_pages", [page(1, fetched_at=moment)]))
+    export_json(landing.replies(), str(tmp_path / "export"))
+    assert read_export(spark, str(tmp_path / "export")).first().fetched_at == moment
+
+
 def test_a_value_of_the_wrong_type_costs_only_itself(spark):
     sent = [{"patent_number": 12345678901234567890, "inventors": "none"}, 5, {"inventors": [1, {"inventor_id": 7}]}]
     body = json.dumps({"patents": sent, "count": "3"})
@@ -115,8 +132,9 @@ def test_compacting_again_replaces_only_its_window(spark, tmp_path):
     pages.compact_replies(frame(spark, "reply_pages", [page(3, [document("c"), None])]), folder)
     assert_rows(pages.read_compacted(spark, folder).select("patent_number"), [("b",), ("c",), (None,)])
     assert_rows(pages.read_compacted(spark, folder, SUMMER).select("window_end", "patent_number"), [(SUMMER, "b")])
-    with pytest.raises(IncompleteBatch, match="holds 2 documents"):
-        pages.compact_replies(frame(spark, "reply_pages", [page(4)]), folder)
+    pages.compact_replies(frame(spark, "reply_pages", [page(4)]), folder)
+    assert_rows(pages.read_compacted(spark, folder).select("patent_number"), [("b",)])
+    assert pages.read_compacted(spark, folder, SPRING).isEmpty()
 
 
 def test_compacting_never_replaces_a_landing_zone(spark, landing):

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from grantmill import cli
 from grantmill.definitions import sql_definitions
 from grantmill.operators.quality import RepeatedKeys
 from grantmill.schemas import INVENTOR
+from grantmill.sources.export import read_export
 from grantmill.sources.tables import stream_table
 from grantmill.sources.warehouse import Warehouse
 from grantmill.streaming import queries, tables
@@ -92,7 +94,7 @@ def test_a_stream_does_not_start_afresh_on_tables_it_has_filled(spark, tmp_path,
 
 
 def test_small_increments_leave_a_large_part_alone(spark, warehouse):
-    counts = LiveTable("counts", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    counts = LiveTable("counts", "id", "SELECT id, sum(n) AS n FROM {rows} GROUP BY id")
 
     def add(*bounds):
         warehouse.publish({counts.name: counts.merge(warehouse, spark.range(*bounds).withColumn("n", F.lit(1)))})
@@ -105,7 +107,43 @@ def test_small_increments_leave_a_large_part_alone(spark, warehouse):
     assert_rows(counts.read(warehouse).agg(F.count("*"), F.sum("n")), [(1000, 1020)])
 
 
+def test_an_increment_reads_only_the_buckets_of_its_keys(spark, warehouse, as_if_large):
+    facts = LiveTable("facts", "id", "SELECT DISTINCT * FROM {rows}")
+    warehouse.publish({facts.name: facts.merge(warehouse, spark.range(1000))})
+    near = facts.read_near(warehouse, spark.range(0, 1000, 999))
+    assert len(warehouse.parts(facts.name)) == 16 and len(near.inputFiles()) <= 2
+    assert {0, 999} <= {row.id for row in near.collect()}
+
+
 def test_an_increment_with_a_repeated_key_is_refused(spark, warehouse):
-    careless = LiveTable("inventor", lambda rows: rows, gated_as=INVENTOR)
+    careless = LiveTable("inventor", "id", "SELECT * FROM {rows}", gated_as=INVENTOR)
     with pytest.raises(RepeatedKeys):
         careless.merge(warehouse, spark.range(2).selectExpr("'same' AS id"))
+    warehouse.publish({careless.name: careless.merge(warehouse, spark.range(10).selectExpr("string(id) AS id"))})
+    with pytest.raises(RepeatedKeys):
+        careless.merge(warehouse, spark.range(1).selectExpr("string(id) AS id"))
+
+
+@pytest.mark.parametrize(("name", "table", "key"), [
+    ("stream_upsert_patents", "live_patent", "patent_number"),
+    ("stream_entity_tables", "live_assignee", "id"),
+    ("stream_request_progress", "request_status", "request_id"),
+    ("stream_watchlist_alerts", "watchlist_alerts", "patent_number"),
+    ("stream_late_releases", "weekly_lateness", "week_start"),
+    ("stream_owner_changes", "owner_successions", "doc_seq"),
+    ("stream_release_to_landing", "release_landings", "doc_seq"),
+])
+def test_every_reader_sees_one_row_per_key_after_a_small_correction(spark, tmp_path, name, table, key):
+    root, output = str(tmp_path / "warehouse"), str(tmp_path / "export")
+    for numbers in ([*range(20), *range(40, 60)], [23]):
+        releases = [
+            release(seq, f"p{seq % 20}", datetime(2021, 1, 5) + timedelta(weeks=seq % 20),
+                    assignees=[assignee(f"a{seq % 20}", organization="Acme")])
+            for seq in numbers
+        ]
+        pages = [page(seq, [document(f"p{seq % 20}")], request_id=seq % 20) for seq in numbers]
+        data_dir = write_tables(tmp_path, patent_docs=releases, reply_pages=pages, watch_terms=[{"term": "Acme"}])
+        getattr(queries, name)(spark, data_dir, root)
+    cli.export(spark, root, table, output)
+    exported = [row[key] for row in read_export(spark, output).collect()]
+    assert len(Warehouse(spark, root).parts(table)) == 2 and len(exported) == len(set(exported)) >= 20
