@@ -115,7 +115,7 @@ def parse_page(page: str) -> tuple[list[Node], list[Block]]:
     nodes: list[Node] = []
     numbers: dict[Element, int] = {}
 
-    def add(element: Element, name: str, parent: int, in_article: bool) -> None:
+    def add(element: Element, name: str, parent: int, alone: bool, in_article: bool) -> None:
         numbers[element] = number = len(nodes) if element.is_node else parent
         in_article |= element.marking == "article" or element.tag == "main"
         children = [child for child in element.children if child.chars and not _is_aside(child, root, in_article)]
@@ -123,16 +123,21 @@ def parse_page(page: str) -> tuple[list[Node], list[Block]]:
         if element.is_node:
             path = f"{nodes[parent].path}/{name}" if nodes else name
             style = " ".join(label for label, _ in groupby(labels))
-            nodes.append(Node(path, parent, element.tag, element.marking == "article", style))
+            # Several articles side by side are teasers or comments, unless one has the main heading.
+            is_article = element.marking == "article" and (alone or element.holds_main)
+            nodes.append(Node(path, parent, element.tag, is_article, style))
         twins, seen = Counter(labels), Counter()
         for child, label in zip(children, labels):
-            if twins[label] > 1 and child.tag in ("div", "td") and child.label == child.tag:
+            alone = twins[label] == 1
+            if child.marking == "article":
+                label += "" if alone or child.holds_main else "[several]"
+            elif not alone and child.tag in ("div", "td") and child.label == child.tag:
                 # Only their place tells such elements apart.
                 seen[label] += 1
                 label = f"{label}[{seen[label]} of {twins[label]}]"
-            add(child, label, number, in_article)
+            add(child, label, number, alone, in_article)
 
-    add(root, "", -1, False)
+    add(root, "", -1, alone=True, in_article=False)
     return nodes, [Block(numbers[element], text, linked) for element, text, linked in runs if element in numbers]
 
 

@@ -20,10 +20,14 @@ from grantmill.scratch import new_path
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write all pages as web archives that hold each large payload once, and index what can be read back from them."""
+    """Write all pages as web archives that hold each large payload once, and index what can be read back from them.
+
+    The log of any bytes that could not be read is written to `_quarantine`, beside the archives.
+    """
     folder = folder or new_path(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    pages, _ = archive_index(read_archives(spark, folder))
+    pages, gaps = archive_index(read_archives(spark, folder))
+    gaps.write.parquet(f"{folder}/_quarantine")
     return pages
 
 

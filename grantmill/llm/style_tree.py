@@ -35,6 +35,12 @@ _CONTENT = pa.struct({"layout": pa.int64(), "blocks": pa.list_(pa.struct({"node"
 
 # The elements that can be the branch of an article.
 _BRANCH_TAGS = ("article", "body", "div", "main", "td")
+# Within an article, these may well repeat what other articles say, as the cells of a table do.
+_CONTENT_TAGS = ("dl", "ol", "table", "td", "tr", "ul")
+# The weight of content against presentation.
+_ATTENUATION = 0.9
+# Unless it is marked as an article, a branch needs a node with this much content importance to be one.
+_LEAST_PEAK = 0.1
 
 
 def main_texts(pages: DataFrame, min_importance: float = 0.4) -> DataFrame:
@@ -69,79 +75,89 @@ def page_outlines(pages: DataFrame) -> DataFrame:
 
 
 def site_style_trees(outlines: DataFrame) -> DataFrame:
-    """Each `node`'s `presentation` importance, and per page its own `chars` and how many of them are `informative`.
-
-    Entropies are to the base of the site's pages plus one, so that a single page is evidence of nothing.
-    """
+    """Each `node` with its `pages` and its `style_entropy`; and per page its own `chars`, those of them that are
+    not in links, and the `text_entropy` of these, summed by character. Entropies are in nats."""
     distinct = outlines.select("site", "version", "features").dropDuplicates(["site", "version"])
-    sites = outlines.groupBy("site").agg(F.log1p(F.count_distinct("version")).alias("log_base"))
-    features = distinct.select("site", F.inline("features")).groupBy("site", "node", "value").agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("plain_chars").alias("plain_chars")
+    features = distinct.select(F.inline("features")).groupBy("node", "value").agg(
+        F.count("*").alias("uses"), F.sum("chars").alias("chars"), F.sum("plain_chars").alias("plain_chars")
     )
-    styled = F.when(F.col("chars").isNull(), F.col("pages"))
-    nodes = features.groupBy("site", "node").agg(
-        F.sum(styled).alias("pages"),
-        (F.log(F.sum(styled)) - F.sum(styled * F.log("pages")) / F.sum(styled)).alias("style_entropy"),
+    styled = F.when(F.col("chars").isNull(), F.col("uses"))
+    pages = F.sum(styled)
+    per_page = {"chars": "chars", "plain_chars": "plain_chars", "text_entropy": F.col("plain_chars") * F.log("uses")}
+    return features.groupBy("node").agg(
+        pages.alias("pages"),
+        (F.log(pages) - F.sum(styled * F.log("uses")) / pages).alias("style_entropy"),
+        *[F.coalesce(F.sum(value) / pages, F.lit(0.0)).alias(name) for name, value in per_page.items()],
+    )
+
+
+def _branches(outlines: DataFrame, tree: DataFrame) -> DataFrame:
+    """Each `branch` of each `layout` with its `importance`, and its `mass` of important characters.
+
+    Entropies are to the base of a node's pages plus one, so that a single page is evidence of nothing. A rare node
+    is measured against the pages of its layout's usual nodes, or two copies of an article would make it noise.
+    """
+    members = salted_join(outlines.select("layout", F.inline("nodes")).distinct(), tree, ["node"])
+    usual = F.median(F.when(F.col("tag") != "body", F.col("pages"))).over(Window.partitionBy("layout"))
+    log_base = F.log1p(F.greatest("pages", usual))
+    weighed = members.withColumns({
+        "presentation": F.least(F.col("style_entropy") / log_base, F.lit(1)),
+        "informative": F.col("plain_chars") - F.col("text_entropy") / log_base,
+    })
+    is_itself, content = F.col("node") == F.col("branch"), F.try_divide("informative", "chars")
+    below = weighed.withColumn("branch", F.explode(F.array_append("above", F.col("node"))))
+    branches = below.groupBy("layout", "branch").agg(
+        F.max(F.when(is_itself, F.struct("above", "tag", "is_article", "presentation", "informative"))).alias("own"),
+        F.sum("informative").alias("mass"),
         F.sum("chars").alias("chars"),
         F.sum("plain_chars").alias("plain_chars"),
-        F.sum(F.col("plain_chars") * F.log("pages")).alias("text_entropy"),
-    )
-    return salted_join(nodes, materialize(sites), ["site"], heavy=outlines).selectExpr(
-        "node",
-        "least(style_entropy / log_base, 1) AS presentation",
-        "coalesce(chars / pages, 0) AS chars",
-        "coalesce((plain_chars - text_entropy / log_base) / pages, 0) AS informative",
+        F.max(content).alias("peak"),
+        (F.count_if((F.col("tag") == "h1") & (content > 1 / 2)) > 0).alias("has_headline"),
     )
+    blend = _ATTENUATION * F.try_divide("mass", "chars") + (1 - _ATTENUATION) * F.col("own.presentation")
+    return branches.withColumn("importance", blend)
 
 
 def _kept_nodes(outlines: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
     """For each `layout`, the nodes whose text is `kept`."""
-    layouts = outlines.select("layout", F.inline("nodes")).distinct()
-    members = salted_join(layouts, tree, ["node"])
-    is_itself = F.col("node") == F.col("branch")
-    branches = members.select("*", F.explode(F.array_append("above", F.col("node"))).alias("branch")).groupBy(
-        "layout", "branch"
-    ).agg(
-        F.max(F.when(is_itself, F.struct("above", "tag", "is_article", "presentation", "informative"))).alias("own"),
-        F.sum("informative").alias("mass"),
-        F.try_divide(F.sum("informative"), F.sum("chars")).alias("content"),
-        F.bool_or((F.col("tag") == "h1") & (2 * F.col("informative") > F.col("chars"))).alias("has_headline"),
-    )
-    layout = Window.partitionBy("layout")
-    weighed = branches.withColumns({
-        "importance": 0.9 * F.col("content") + 0.1 * F.col("own.presentation"),
+    layout, tag = Window.partitionBy("layout"), F.col("own.tag")
+    branches = _branches(outlines, tree).withColumns({
         "share": F.try_divide("mass", F.max("mass").over(layout)),
+        "plain_share": F.try_divide("plain_chars", F.max("plain_chars").over(layout)),
         "any_headline": F.max("has_headline").over(layout),
     })
-    article = F.max(F.struct(_claim_to_be_article().alias("claim"), "branch", "importance")).over(layout)
-    is_article = F.col("branch") == F.col("article.branch")
-    inside = weighed.withColumn("article", article).where(
-        F.col("article.claim").isNotNull() & (is_article | F.array_contains("own.above", F.col("article.branch")))
-    )
-    is_noise = F.col("importance") < min_importance * F.col("article.importance")
-    # A headline belongs to the article it stands in, even if it is a link or other articles have it too.
+    claims = F.struct(_claim_to_be_article().alias("claim"), "branch", "importance", "has_headline", tag.alias("tag"))
+    chosen = branches.withColumn("article", F.max(claims).over(layout)).where("article.claim IS NOT NULL")
+    path = F.array_append("own.above", F.col("branch"))
+    is_its_headline = (tag == "h1") & F.col("has_headline") & ~F.col("article.has_headline")
+    inside = chosen.where(F.array_contains(path, F.col("article.branch")) | is_its_headline)
+
+    may_repeat = tag.isin(*_CONTENT_TAGS) & (F.col("article.tag") != "body")
+    importance = F.when(may_repeat, F.try_divide("plain_chars", "chars")).otherwise(F.col("importance"))
+    is_noise = (tag != "h1") & (importance < min_importance * F.col("article.importance"))
     lists = inside.groupBy("layout").agg(
-        F.collect_list(F.when(is_noise & (F.col("own.tag") != "h1"), F.col("branch"))).alias("noise"),
-        F.collect_list(F.array_append("own.above", F.col("branch"))).alias("paths"),
+        F.collect_list(F.when(is_noise, F.col("branch"))).alias("noise"), F.collect_list(path).alias("paths")
     )
-    clean = F.filter("paths", lambda path: ~F.arrays_overlap(path, "noise"))
-    return lists.select("layout", F.transform(clean, lambda path: F.element_at(path, -1)).alias("kept"))
+    clean = F.filter("paths", lambda nodes: ~F.arrays_overlap(nodes, "noise"))
+    return lists.select("layout", F.transform(clean, lambda nodes: F.element_at(nodes, -1)).alias("kept"))
 
 
 def _claim_to_be_article() -> Column:
     """Null if a branch cannot be the article; else the greater, the better.
 
-    The article has the page's headline, if there is one. A branch that is marked as an article comes first, provided
-    that it has the headline or a fair share of the important text. Otherwise it is the innermost branch with most of
-    that text, or with a fair share in its own paragraphs. Without a headline to go by, a branch needs two thirds.
+    A branch that is marked as an article comes first, if it has the page's headline or enough of its text.
+    Otherwise it is the innermost branch that has the headline and either most of the important text or a fair share
+    in its own paragraphs. Without a headline to go by, a branch needs two thirds.
     """
-    share, depth, headline = F.col("share"), F.size("own.above"), F.col("has_headline")
+    share, headline, any_headline = F.col("share"), F.col("has_headline"), F.col("any_headline")
     own_share = share * F.try_divide("own.informative", "mass")
-    by_marking = F.when(F.col("any_headline"), headline).otherwise(share > 1 / 4)
-    by_text = F.when(F.col("any_headline"), headline & ((share > 1 / 2) | (own_share > 1 / 4))).otherwise(share > 2 / 3)
+    by_marking = headline | (share > 1 / 2) | (~any_headline & ((share > 1 / 4) | (F.col("plain_share") > 1 / 2)))
+    by_text = F.when(any_headline, headline & ((share > 1 / 2) | (own_share > 1 / 4))).otherwise(share > 2 / 3)
     can_hold_article = F.col("own.tag").isin(*_BRANCH_TAGS) | (headline & (F.col("own.tag") == "section"))
-    marked = F.when(F.col("own.is_article") & by_marking, F.array(F.lit(2), share))
-    return marked.when(can_hold_article & by_text, F.array(F.lit(1), depth))
+    marked = F.when(F.col("own.is_article") & by_marking, F.array(2 + headline.cast("int"), share))
+    return marked.when(
+        can_hold_article & by_text & (F.col("peak") >= _LEAST_PEAK), F.array(F.lit(1), F.size("own.above"))
+    )
 
 
 def _host() -> Column:

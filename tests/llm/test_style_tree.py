@@ -24,7 +24,9 @@ MARKED_LAYOUTS = [
     "<div id=cookieNotice>{x}</div><div class='page has-sidebar'><div class=post><h1>{h}</h1><div class=text>"
     "<p>{a}</p><p>{b}</p></div></div><div class=sidebar>{y}</div><div class=comment-list>{z}</div></div>",
     f"<form id=all><table><tr><td>{LINKS}<td><h1>{{h}}</h1>{{a}}<br>{{b}}<td>{{x}}</table></form>",
-    f"<div class=k1>{LINKS}</div><div class=q><h1>{{h}}</h1><p>{{a}}</p><ul><li>{{b}}</ul></div><div class=r>{{z}}</div>",
+    f"<div class=k>{LINKS}</div><div class=q><h1>{{h}}</h1><p>{{a}}</p><ul><li>{{b}}</ul></div><div class=r>{{z}}",
+    "<h1>{h}</h1><div class=k>{x}</div><article><p>{a}<p>{b}</article>",
+    "<div><h1>{h}</h1><p>{a}<p>{b}</div><section><article>{z}</article><article>{y}</article></section>",
     "<h1>{h}</h1><p>{a}<span hidden>{x}</span></p><p>{b}</p><footer>{y}",
     "<div class=post><div class=post-header><h1>{h}</h1></div><section>{a}</section><section>{b}</section></div>",
     "<nav>{x}</nav><article><header><h2>{h}</h2></header><div>{a}</div><div>{b}</div></article><div>{y}</div>",
@@ -69,12 +71,12 @@ def test_any_markup_can_be_read(pieces):
     assert all(block.text and 0 <= block.node < len(nodes) for block in blocks)
 
 
-def test_importances_are_entropies(spark):
+def test_the_tree_holds_the_entropies_of_distinct_pages(spark):
     bodies = ["<p>same<p>only", "<p>same<h2>just", "<p>same<p>sole"]
     rows = rows_frame(spark, [(number, "http://a.example/", body) for number, body in enumerate(bodies * 2)], "pages")
     [body] = site_style_trees(page_outlines(rows)).collect()
-    assert body.presentation == pytest.approx(-(2 / 3 * math.log(2 / 3, 4) + 1 / 3 * math.log(1 / 3, 4)))
-    assert (body.chars, body.informative) == pytest.approx((8, 4 + 4 * (1 - math.log(3, 4))))
+    assert body.style_entropy == pytest.approx(-(2 / 3 * math.log(2 / 3) + 1 / 3 * math.log(1 / 3)))
+    assert (body.pages, body.chars, body.text_entropy) == pytest.approx((3, 8, 4 * math.log(3)))
 
 
 @pytest.mark.parametrize("count", [1, 12])
@@ -89,9 +91,15 @@ def test_only_the_tree_finds_what_no_markup_gives_away(spark, as_if_large):
     assert SAME in main_texts(rows_frame(spark, [(1, url, page)], "pages")).first().text
 
 
+def test_a_page_with_nothing_but_its_sites_template_is_empty(spark):
+    layout = f"<div class=a>{SAME}</div><div class=b><h2>{{h}}</h2><p>{{a}}<p>{{b}}</div>"
+    blank = ("https://one.example/blank", layout.format(h="", a="", b=""), "")
+    assert_extracts(spark, [blank, *site("one.example", layout, 20), *site("one.example", MARKED_LAYOUTS[0], 300)])
+
+
 def test_repeated_articles_and_repeated_lines_in_articles_stay(spark):
-    article, page = prose(0, 40), "<div>{}</div><article><h1>Title</h1><p>{}<p>All rights reserved.</article>"
-    pages = [(f"http://a.example/{n}", page.format(n, article), article) for n in range(5)]
+    article, page = prose(0, 40), "<div>{}</div><article><h1>Title</h1><p>{}<p>All rights<table><td>reserved.</article>"
+    pages = [(f"http://a.example/{n}", page.format(n, article), article) for n in range(200)]
     pages += [(f"http://b.example/{n}", page.format(n, prose(n, 9)), prose(n, 9)) for n in range(20)]
     assert_extracts(spark, [(url, page, f"Title {text} All rights reserved.") for url, page, text in pages])
 
