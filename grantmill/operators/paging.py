@@ -26,8 +26,8 @@ class Paging:
     """
 
     def __init__(self, chosen: DataFrame):
-        self._numbered = with_position(chosen, ["reply"], ["sort_key"], "index")
-        self.sizes: dict[str, int] = dict(self._numbered.groupBy("reply").count().collect())
+        self.numbered = with_position(chosen, ["reply"], ["sort_key"], "index")
+        self.sizes: dict[str, int] = dict(self.numbered.groupBy("reply").count().collect())
 
     def envelopes(self, releases: DataFrame, fields: Sequence[str], per_page: int) -> DataFrame:
         """Pages of documents from `releases`: `reply`, `page_no` from 1, `patents`, `count`, `total_patent_count`."""
@@ -36,7 +36,7 @@ class Paging:
         for_memory = sum(self.sizes.values()) // _DOCUMENTS_PER_TASK + 1
 
         documents = distinct_releases(releases, F.struct(*projected_fields(fields)).alias("document"))
-        places = self._numbered.withColumn("page_no", F.expr(f"int(index div {per_page}) + 1"))
+        places = self.numbered.withColumn("page_no", F.expr(f"int(index div {per_page}) + 1"))
         placed = documents.join(places, "doc_seq").repartition(max(for_speed, for_memory), "reply", "page_no")
         size_of_reply = F.from_json(F.lit(json.dumps(self.sizes)), "map<string, bigint>")[F.col("reply")]
         return placed.groupBy("reply", "page_no").agg(

@@ -19,7 +19,6 @@ from grantmill.operators.releases import latest_patents
 from grantmill.operators.skew import salted_join
 from grantmill.operators.specs import DEFAULT_PER_PAGE, InvalidSpec, Spec
 from grantmill.schemas import ALL_FIELDS
-from grantmill.scratch import materialize
 from grantmill.session import literal_rows
 from grantmill.sources import files
 from grantmill.sources.landing import IncompleteBatch, Landing
@@ -112,8 +111,9 @@ def _land_selected(
     the latest copy win.
     """
     files.make_folder(landing.spark, landing.root)
-    chosen = materialize(selected.select("window_end", F.lit(run_date).alias("run_date"), "doc_seq").distinct())
-    paging = Paging(chosen.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key"))
+    paging = Paging(selected.selectExpr("doc_seq", "string(window_end) AS reply", "doc_seq AS sort_key").distinct())
+    folder = [F.col("reply").cast("date").alias("window_end"), F.lit(run_date).alias("run_date")]
+    chosen = paging.numbered.select(*folder, "doc_seq")
     logger.info("selected %d documents in %d windows", sum(paging.sizes.values()), len(paging.sizes))
     filled = set(map(date.fromisoformat, paging.sizes))
     empty = [{"window_end": end, "run_date": run_date} for end in set(windows) - filled]
@@ -124,9 +124,7 @@ def _land_selected(
         landing.land(blanks.selectExpr("*", *nothing))
     if filled:
         landing.land(paging.envelopes(selected, spec.fields, spec.per_page).select(
-            F.col("reply").cast("date").alias("window_end"),
-            F.lit(run_date).alias("run_date"),
-            "patents", "count", "total_patent_count",
+            *folder, "patents", "count", "total_patent_count",
             (int(f"{run_date:%Y%m%d}") * 10**10 + F.col("page_no")).alias("page_id"),
         ))
     if empty or filled:

@@ -92,16 +92,19 @@ def _revise(warehouse: Warehouse, table: Table, incoming: DataFrame, windows: Se
 
 
 def _stage_merge(
-    warehouse: Warehouse, appended: Mapping[Table, DataFrame], windows: Sequence[date]
+    warehouse: Warehouse, appended: Mapping[Table, DataFrame], windows: Sequence[date], gate_only: bool = False
 ) -> tuple[dict[Table, list[Part]], DataFrame]:
-    """Merge into several tables side by side. Returns their new parts, and the report on the written files."""
+    """Merge into several tables side by side. Returns their new parts, and the report on the written files.
+
+    With `gate_only`, the keys of the old rows and of the batch are not read, and only the counts afterwards hold.
+    """
     staged = side_by_side(warehouse.spark, lambda table: _revise(warehouse, table, appended[table], windows), appended)
     before, after, parts = {}, {}, {}
     for table, revision in zip(appended, staged):
         if warehouse.has(table.name):
             before[table] = warehouse.read(table.name, revision.replaced)
         after[table], parts[table] = warehouse.scan(revision.wrote), revision.untouched + revision.wrote
-    report = load_report(before, appended, after)
+    report = load_report({}, {}, after) if gate_only else load_report(before, appended, after)
     for table, revision in zip(appended, staged):
         if revision.untouched:
             report = _with_untouched(report, warehouse, table, revision)
@@ -142,10 +145,12 @@ def _sections_so_far(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
 def upsert(warehouse: Warehouse, table: Table, pages: DataFrame) -> None:
     """Merge the raw replies of one or more whole batches into a table, gate it and publish it."""
     windows = [row.window_end for row in pages.select("window_end").distinct().collect()]
+    incoming, companions = flatten(reply_documents(pages, table.fields), table), {}
     with short_lived_tables(warehouse.spark):
-        incoming = materialize(flatten(reply_documents(pages, table.fields), table))
-        companions = {CPC_SECTIONS: _sections_so_far(warehouse, incoming)} if table == CPC else {}
-        tables, report = _stage_merge(warehouse, {table: incoming}, windows)
+        if table == CPC:
+            incoming = materialize(incoming)
+            companions[CPC_SECTIONS] = _sections_so_far(warehouse, incoming)
+        tables, report = _stage_merge(warehouse, {table: incoming}, windows, gate_only=True)
         _publish_merge(warehouse, tables, report, warehouse.stage_all(companions), {})
 
 

@@ -65,9 +65,9 @@ def shared_inventors(releases: DataFrame, watch_list: WatchList) -> DataFrame:
     The patents are reduced to one theta sketch per term, and only the sketches are compared.
     """
     patents = watched_patents(releases, watch_list, team())
-    sketches = materialize(patents.select("term", F.explode("team").alias("id")).groupBy("term").agg(
+    sketches = patents.select("term", F.explode("team").alias("id")).groupBy("term").agg(
         F.theta_sketch_agg(F.xxhash64("id"), _LOG_ENTRIES).alias("sketch")
-    ))
+    )
     numbered = with_position(sketches, [], ["term"], "index")
     later = numbered.where(F.col("index") > 0).selectExpr(
         "term AS term_b", "sketch AS sketch_b", "explode(sequence(0, index - 1)) AS index"
