@@ -29,6 +29,9 @@ from grantmill.llm.runtime import ship_library, sparing_disk, text_udf, unpacked
 from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
 
+# Also the most that is broadcast, at about 16 bytes each.
+GRAMS_PER_SHARD = 4_000_000
+
 # Two bytes that UTF-8 never uses stand before and after a text.
 _BEGIN, _END = 0xFE, 0xFF
 _UNIFORM = 1 / 256
@@ -81,7 +84,7 @@ class LanguageModels:
     shards: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, order: int = 5, grams_per_shard: int = 4_000_000) -> LanguageModels:
+    def fit(cls, documents: DataFrame, order: int = 5, grams_per_shard: int = GRAMS_PER_SHARD) -> LanguageModels:
         """Train on the whole `text` of every row. A null `lang` is the language ''; a null text is empty."""
         if not 1 <= order <= _MAX_ORDER:
             raise ValueError(f"the order is between 1 and {_MAX_ORDER}")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantmill.llm.kneser_ney import LanguageModels
+from grantmill.llm.kneser_ney import GRAMS_PER_SHARD, LanguageModels
 from grantmill.llm.runtime import sparing_disk, text_udf, unpacked
 from grantmill.llm.text_signals import SIGNALS, text_signals
 from grantmill.operators.skew import salted_join
@@ -32,7 +32,11 @@ _NOISY_WORDS = 50
 
 
 def quality_verdicts(
-    documents: DataFrame, columns: Sequence[str] = ("*",), order: int = 5, tolerance: float = 0.15
+    documents: DataFrame,
+    columns: Sequence[str] = ("*",),
+    order: int = 5,
+    tolerance: float = 0.15,
+    grams_per_shard: int = GRAMS_PER_SHARD,
 ) -> DataFrame:
     """The given `columns` of every row, with its text signals, `base_failed`, `kept`, and the reasons.
 
@@ -40,6 +44,7 @@ def quality_verdicts(
     are `kept` whose `byte_log_perplexity` and `word_log_perplexity` both lie in their language's band; if not,
     `out_of_band` says where, such as 'byte_low'. A band reaches `tolerance` times the median to either side of it,
     or two interquartile ranges if that is more, and is wider for short texts. A value on its edge is inside.
+    `grams_per_shard` bounds how much of the model a task holds, and has no effect on the result.
 
     A null text is an empty one: it fails the base rules, and has no perplexity per word. Rows with a null `lang`
     share a model and bands. Repeated rows all stay and get the same verdict. Columns that already have one of the
@@ -48,7 +53,8 @@ def quality_verdicts(
     spark = documents.sparkSession
     rows = documents.select(F.struct(*columns).alias("row"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
     signals = text_udf(spark, text_signals, ", ".join(f"{name} long" for name in SIGNALS))
-    scored = LanguageModels.fit(rows, order).with_log_probability(rows).withColumn("signals", signals("text"))
+    models = LanguageModels.fit(rows, order, grams_per_shard)
+    scored = models.with_log_probability(rows).withColumn("signals", signals("text"))
     surprise, words = -F.col("log_probability"), F.col("signals.n_words")
     repetitive = 100 * F.col("signals.n_repeat_words") > MAX_REPEAT_PERCENT * words
     with sparing_disk(spark):

@@ -45,7 +45,8 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     rows = [(1, turn, role, f"{role[0]}{turn}") for turn, role in enumerate(roles)]
     windows = chat_windows(turns(spark, rows), budget=60, history=20, tokens=F.lit(6))
     texts = F.array_join(parsed_turns(F.col("text"))["text"], " ")
-    described = windows.select("first_turn", "n_repeated", "n_tokens", texts, loss_text(windows.text, windows.loss_spans))
+    targets = loss_text(F.col("text"), F.col("loss_spans"))
+    described = windows.select("first_turn", "n_repeated", "n_tokens", texts, targets)
     assert_rows(described, [(0, 0, 60, "s0 u1 a2 u3 a4 u5", "a2a4"), (6, 3, 60, "s0 a4 u5 a6 u7 a8", "a6a8")])
 
 

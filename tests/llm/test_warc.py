@@ -64,7 +64,7 @@ def test_an_archive_inside_an_intact_record_is_only_its_block():
 def test_any_damage_spares_the_untouched_records_and_every_byte_is_accounted_for(members, start, lost, added):
     whole, borders = b"".join(members), list(accumulate(map(len, members), initial=0))
     content = whole[:start] + added + whole[start + lost :]
-    untouched = [block for block, begin, end in zip(BLOCKS, borders, borders[1:]) if end < start or begin > start + lost]
+    untouched = [block for block, at, end in zip(BLOCKS, borders, borders[1:]) if end < start or at > start + lost]
     assert set(untouched) <= set(read(content)[0]) <= set(BLOCKS)
     found = list(salvage(pa.BufferReader(content)))
     assert list(accumulate((entry.length for entry in found), initial=0)) == [*[e.offset for e in found], len(content)]
