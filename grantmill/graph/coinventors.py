@@ -15,6 +15,8 @@ from grantmill.scratch import materialize, materialize_counted
 from grantmill.session import shuffle_partitions
 
 _MEMBERS_PER_PIECE = 100
+# Beyond this many, the older frontiers are written as one table, so that the final plan stays small.
+_MAX_FRONTIERS = 32
 
 
 def distinct_teams(releases: DataFrame) -> DataFrame:
@@ -87,12 +89,13 @@ def distances_from_most_prolific(teams: DataFrame) -> DataFrame:
     origin = counts.orderBy(F.desc("patents"), "node").limit(1)
     frontier, found = materialize_counted(origin.selectExpr("node", "0 AS distance", "string(null) AS via"))
 
-    frontiers = [frontier]
+    frontiers, distance = [frontier], 0
     with (
         repeated_join(members.drop("patents"), ["node"]) as teams_of,
         repeated_join(teams.drop("patents"), ["team_id"]) as members_of,
     ):
         while found:
+            distance += 1
             entered = teams_of(frontier.select("node")).groupBy("team_id").agg(F.min("node").alias("via"))
             offers = members_of(entered).select(F.explode("team").alias("node"), "via")
             known = union_all(frontiers[-2:]).selectExpr("node", "true AS known")
@@ -100,7 +103,9 @@ def distances_from_most_prolific(teams: DataFrame) -> DataFrame:
                 F.min("via").alias("via"), F.count("known").alias("known")
             )
             frontier, found = materialize_counted(
-                reached.where("known = 0").select("node", F.lit(len(frontiers)).alias("distance"), "via")
+                reached.where("known = 0").select("node", F.lit(distance).alias("distance"), "via")
             )
             frontiers.append(frontier)
+            if len(frontiers) > _MAX_FRONTIERS:
+                frontiers[:-2] = [materialize(union_all(frontiers[:-2]))]
     return inventors(teams).join(union_all(frontiers), "node", "left")

@@ -1,4 +1,4 @@
-"""An exact search for each patent's most similar earlier ones, for texts too alike for hashing to tell apart.
+"""An exact search for each patent's most similar earlier ones, by the cosine of their word weights.
 
 Take the words of every text from rare to common, and call the length of a vector from one word onwards its reach
 at that word. Two texts cannot be more similar than the product of their reaches at the first word they share
@@ -7,6 +7,9 @@ at that word. Two texts cannot be more similar than the product of their reaches
 So each word lists its patents by falling reach, in blocks. A patent goes down the lists of its words only for as
 long as that product can still beat the matches it has. Blocks are scored in tiles of a fixed size, and only the
 best matches ever become rows.
+
+Near copies differ in a few rarer words, and are alike from some word onwards. That word's list keeps only those of
+them that no earlier ones outdo, so it stays short however many there are.
 """
 
 from __future__ import annotations
@@ -35,25 +38,26 @@ _ROUNDING_SLACK = 1e-9
 _DEPTH_GROWTH = 8
 
 
-def keep_best(matches: DataFrame, count: int) -> DataFrame:
+def _keep_best(matches: DataFrame, count: int) -> DataFrame:
     """For each `patent_number`, the `count` different values of `prior_number` with the greatest `similarity`."""
     pairs = matches.groupBy("patent_number", "prior_number").agg(F.max("similarity").alias("similarity"))
     return top_per_key(pairs, ["patent_number"], [F.desc("similarity"), "prior_number"], count, "rank").drop("rank")
 
 
-def search_crowd(patents: DataFrame, threshold: float, count: int) -> DataFrame:
+def best_earlier_matches(patents: DataFrame, threshold: float, count: int) -> DataFrame:
     """Each patent's `count` best strictly earlier matches with a cosine of at least `threshold`.
 
     `patents` is a written table of `patent_number`, `grant_date` and a `vector` of length 1 that maps word numbers
     to weights. Returns `patent_number`, `prior_number` and `similarity`.
     """
-    listings = _listings(patents, threshold)
+    reaches = materialize(_reaches(patents, threshold))
+    listings = materialize(_listings(reaches, count))
     blocks, beyond_first = materialize_counted(
         listings.groupBy("word", "block").agg(F.max("reach").alias("top_reach"), F.min("grant_date").alias("opened")),
         F.col("block") > 0,
     )
     promising = F.col("reach") * F.col("top_reach") >= F.col("to_beat") - _ROUNDING_SLACK
-    searchers = listings.drop("block").withColumn("to_beat", F.lit(threshold))
+    searchers = reaches.drop("rest").withColumn("to_beat", F.lit(threshold))
     best, depth = None, 0
     while True:
         next_depth = max(1, depth * _DEPTH_GROWTH)
@@ -61,7 +65,7 @@ def search_crowd(patents: DataFrame, threshold: float, count: int) -> DataFrame:
         reached_end = F.col("block") == next_depth - 1
         visits, going_on = materialize_counted(salted_join(searchers, in_step, ["word"]).where(promising), reached_end)
         found = _score_visits(visits.where("opened < grant_date"), listings, patents, threshold, count)
-        best = materialize(keep_best(found if best is None else found.unionByName(best), count))
+        best = materialize(_keep_best(found if best is None else found.unionByName(best), count))
         if not (beyond_first and going_on):
             return best
         searchers = visits.where(reached_end).select("patent_number", "grant_date", "word", "reach")
@@ -69,15 +73,39 @@ def search_crowd(patents: DataFrame, threshold: float, count: int) -> DataFrame:
         depth = next_depth
 
 
-def _listings(patents: DataFrame, threshold: float) -> DataFrame:
-    """One row per patent and shared `word` at which its `reach` allows a match, with its `block` in that list."""
+def _reaches(patents: DataFrame, threshold: float) -> DataFrame:
+    """One row per patent and shared `word` at which its `reach` allows a match.
+
+    `rest` is a hash of the shared words from there onwards, and of the proportions of their weights.
+    """
     uses = patents.select("patent_number", "grant_date", F.explode("vector").alias("word", "weight"))
     shared_words = materialize(uses.groupBy("word").count().where(F.col("count") > 1))
     from_commonest = Window.partitionBy("patent_number").orderBy(F.desc("count"), "word")
-    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(from_commonest)).alias("reach")
-    reaching = salted_join(uses, shared_words, ["word"]).select("patent_number", "grant_date", "word", reach)
-    listed = reaching.where(F.col("reach") >= threshold - _ROUNDING_SLACK).withColumn("lack", 1 - F.col("reach"))
-    placed = with_position(listed, ["word"], ["lack", "patent_number"], "place")
+    weighted = salted_join(uses, shared_words, ["word"]).withColumns({
+        "reach": F.sqrt(F.sum(F.col("weight") ** 2).over(from_commonest)),
+        "proportion": F.rint(F.col("weight") / F.max("weight").over(from_commonest) / _ROUNDING_SLACK),
+    })
+    rest = F.bit_xor(F.xxhash64("word", "proportion")).over(from_commonest).alias("rest")
+    reaching = weighted.select("patent_number", "grant_date", "word", "reach", rest)
+    return reaching.where(F.col("reach") >= threshold - _ROUNDING_SLACK)
+
+
+def _listings(reaches: DataFrame, count: int) -> DataFrame:
+    """The patents in the list of each `word`, with their `block`.
+
+    A patent is left out if `count` others with the same `rest` are no later and reach further, or as far with a
+    smaller number. Whoever shares no rarer word with it prefers those, and whoever does finds it there.
+    """
+    lacking = reaches.withColumn("lack", F.rint((1 - F.col("reach")) * 10**DECIMALS))
+    listed = top_per_key(lacking, ["word", "rest", "grant_date"], ["lack", "patent_number"], count, "rival")
+    standing = F.struct("lack", "patent_number")
+    earlier = Window.partitionBy("word", "rest").orderBy("grant_date", "lack", "patent_number")
+    # After n steps, `rival` is the n-th best standing among the earlier rows. The calendar bounds each window.
+    for step in range(count):
+        displaced = F.when(F.isnotnull("rival"), F.greatest("rival", standing)) if step else standing
+        listed = listed.withColumn("rival", F.min(displaced).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    unbeaten = listed.where(F.isnull("rival") | (standing < F.col("rival"))).drop("rival", "rest")
+    placed = with_position(unbeaten, ["word"], ["lack", "patent_number"], "place")
     return placed.selectExpr("patent_number", "grant_date", "word", "reach", f"place div {BLOCK_SIZE} AS block")
 
 

@@ -1,10 +1,7 @@
 """Earlier patents on closely related subject matter, by the cosine of TF-IDF vectors of title and abstract.
 
-Candidates are the texts that share a min-hash bucket, and are then scored exactly: a returned pair is always right,
-and a few near the threshold may be missed. Common texts cost no further matches and make no task large:
-
-- Patents with the same words are searched as one text, however many there are.
-- The texts of an overfull bucket are not paired. They go through the exact search of `crowds` instead.
+The search is exact at every size (see `cosine_search`). Patents with the same words and date are searched as one,
+however many there are.
 """
 
 from __future__ import annotations
@@ -13,45 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import words
-from grantmill.models.crowds import DECIMALS, keep_best, search_crowd
-from grantmill.models.minhash import band_buckets, band_shape
+from grantmill.models.cosine_search import best_earlier_matches
 from grantmill.operators.dedupe import top_per_key
 from grantmill.operators.releases import dated_patents
 from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
-from grantmill.session import shuffle_partitions
-
-# The texts of a larger bucket are a crowd.
-MAX_PAIRED_BUCKET = 200
 
 
-def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3, miss_rate: float = 0.1) -> DataFrame:
-    """For each dated patent, its most similar strictly earlier ones with a similarity of at least `threshold`.
-
-    `miss_rate` is about the chance of overlooking a pair right at the threshold. It falls fast for closer pairs.
-    """
+def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3) -> DataFrame:
+    """For each dated patent, its most similar strictly earlier ones with a similarity of at least `threshold`."""
     bag = F.array_join(F.sort_array(words("patent_title", "patent_abstract")), " ").alias("bag")
     text_id = F.substring(F.unhex(F.sha2("bag", 256)), 1, 16)
     patents, total = materialize_counted(dated_patents(releases, bag).withColumn("text", text_id))
-    vectors, texts = _unit_vectors(patents, total)
 
     # Of the patents with one text and date, only the first few can be anybody's match, and all have the same ones.
     dated = patents.select("patent_number", "grant_date", "text")
     copies = materialize(top_per_key(dated, ["text", "grant_date"], ["patent_number"], per_patent, "copy"))
 
-    pairs, crowd = _candidates(vectors, *band_shape(texts, threshold, miss_rate))
-    same_text = vectors.selectExpr("text", "text AS other", "1D AS similarity")
-    matches = _earlier_copies(_similar(pairs, vectors, threshold).unionByName(same_text), copies, per_patent)
-    if crowd is not None:
-        members = copies.join(vectors.join(crowd, "text"), "text").select("patent_number", "grant_date", "vector")
-        matches = matches.unionByName(search_crowd(materialize(members), threshold, per_patent))
-
-    best = copies.where("copy = 1").join(keep_best(matches, per_patent), "patent_number").drop("patent_number")
+    searched = copies.join(_unit_vectors(patents, total), "text").select("patent_number", "grant_date", "vector")
+    matches = best_earlier_matches(materialize(searched), threshold, per_patent)
+    best = copies.where("copy = 1").join(matches, "patent_number").drop("patent_number")
     return salted_join(dated, best, ["text", "grant_date"]).select("patent_number", "prior_number", "similarity")
 
 
-def _unit_vectors(patents: DataFrame, total: int) -> tuple[DataFrame, int]:
-    """One map from word hash to weight, of length 1, per distinct `text` that has any weight; and their number."""
+def _unit_vectors(patents: DataFrame, total: int) -> DataFrame:
+    """One map from word hash to weight, of length 1, per distinct `text` that has any weight."""
     texts = patents.groupBy("text", "bag").agg(F.count("*").alias("copies")).where("bag != ''")
     each_word = texts.select("text", "copies", F.explode(F.split("bag", " ")).alias("word"))
     uses = materialize(each_word.groupBy("text", "copies", F.xxhash64("word").alias("word")).count())
@@ -62,52 +45,4 @@ def _unit_vectors(patents: DataFrame, total: int) -> tuple[DataFrame, int]:
         F.expr("sqrt(sum(weight * weight)) AS norm"),
     )
     unit_vector = F.transform_values("vector", lambda _, weight: weight / F.col("norm"))
-    return materialize_counted(vectors.select("text", unit_vector.alias("vector")))
-
-
-def _candidates(vectors: DataFrame, bands: int, draws: int) -> tuple[DataFrame, DataFrame | None]:
-    """The pairs of a `text` and a greater `other` in the small buckets; and the texts in the rest, if there are any."""
-    signatures = materialize(vectors.select("text", band_buckets("vector", bands, draws).alias("buckets")))
-    buckets, crowd = signatures.select("text", F.explode("buckets").alias("bucket")), None
-    sizes = buckets.groupBy("bucket").count()
-    overfull, found = materialize_counted(sizes.where(F.col("count") > MAX_PAIRED_BUCKET).select("bucket"))
-    if found:
-        crowd = salted_join(buckets, overfull, ["bucket"], "left_semi").select("text").distinct()
-        buckets = salted_join(buckets, overfull, ["bucket"], "left_anti")
-    # Exploding makes the buckets far larger than the optimiser takes them to be, so they must not be broadcast.
-    others = buckets.withColumnRenamed("text", "other").hint("merge")
-    return buckets.join(others, "bucket").where("text < other").select("text", "other"), crowd
-
-
-def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs that reach the threshold, once in each direction, with their `similarity`."""
-    candidates = materialize(pairs.repartition(shuffle_partitions(pairs.sparkSession), "text", "other").distinct())
-    ours = salted_join(candidates, vectors, ["text"])
-    both = salted_join(ours, vectors.toDF("other", "theirs"), ["other"], heavy=candidates)
-    products = "map_values(map_zip_with(vector, theirs, (word, a, b) -> coalesce(a * b, 0D)))"
-    cosine = F.expr(f"least(round(aggregate({products}, 0D, (a, b) -> a + b), {DECIMALS}), 1D)")
-    # The generator keeps the filter from being moved into the join, where the sum would be worked out twice.
-    scored = both.select("text", "other", F.explode(F.array(cosine)).alias("similarity"))
-    return materialize(scored.where(F.col("similarity") >= threshold)).selectExpr(
-        "stack(2, text, other, other, text) AS (text, other)", "similarity"
-    )
-
-
-def _earlier_copies(similar: DataFrame, copies: DataFrame, count: int) -> DataFrame:
-    """From similar texts to patents: each date's first copy of `text`, and the first earlier copies of `other`.
-
-    A text has only `count` copies per date here, so the calendar bounds its lists.
-    """
-    entry = F.struct("patent_number", "grant_date")
-    lists = materialize(
-        copies.groupBy("text").agg(
-            F.collect_list(F.when(F.col("copy") == 1, entry)).alias("asking"),
-            F.sort_array(F.collect_list(entry)).alias("offered"),
-        )
-    )
-    with_asking = salted_join(similar, lists.drop("offered"), ["text"])
-    with_both = salted_join(with_asking, lists.selectExpr("text AS other", "offered"), ["other"], heavy=similar)
-    earlier = F.slice(F.filter("offered", lambda copy: copy["grant_date"] < F.col("grant_date")), 1, count)
-    return with_both.select(F.inline("asking"), "offered", "similarity").select(
-        "patent_number", F.explode(earlier["patent_number"]).alias("prior_number"), "similarity"
-    )
+    return vectors.select("text", unit_vector.alias("vector"))

@@ -96,7 +96,6 @@ def abstract_topics(spark: SparkSession, data_dir: str, model: str | None = None
 def prior_art_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point an examiner to the three earlier patents whose wording is closest to each patent's.
 
-    One row per patent and candidate with a TF-IDF cosine of 0.7 or more. Similarities are exact; the search is
-    approximate, and misses a few pairs in a hundred.
+    One row per patent and candidate with a TF-IDF cosine of 0.7 or more. The search is exact.
     """
     return prior_art(read_releases(spark, data_dir))

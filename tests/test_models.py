@@ -12,8 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from grantmill.models import crowds, predict, prior_art, queries, topics
-from grantmill.models.minhash import band_shape
+from grantmill.models import cosine_search, predict, queries, topics
 from grantmill.sources.tables import read_releases
 from tests.support import assert_rows, assignee, cpc, frame, release, select, write_tables
 
@@ -200,7 +199,7 @@ def test_prior_art(spark, data_dir):
     for number, prior, similarity in rows:
         assert similarity == pytest.approx(truth[number][prior])
     best = {(number, prior) for number, earlier in truth.items() for prior in list(earlier)[:3]}
-    assert len(best & {row[:2] for row in rows}) / len(best) >= 0.9
+    assert len(best & {row[:2] for row in rows}) / len(best) == 1
 
 
 def test_prior_art_among_many_copies_of_one_text(spark, tmp_path, as_if_large):
@@ -215,8 +214,7 @@ def test_prior_art_among_many_copies_of_one_text(spark, tmp_path, as_if_large):
 
 
 def test_prior_art_is_exact_in_a_crowd_of_near_copies(spark, tmp_path, as_if_large, monkeypatch):
-    monkeypatch.setattr(prior_art, "MAX_PAIRED_BUCKET", 0)
-    monkeypatch.setattr(crowds, "BLOCK_SIZE", 16)
+    monkeypatch.setattr(cosine_search, "BLOCK_SIZE", 16)
     chance, boilerplate = random.Random(4), [f"b{index}" for index in range(30)]
 
     def title(seq):
@@ -233,10 +231,27 @@ def test_prior_art_is_exact_in_a_crowd_of_near_copies(spark, tmp_path, as_if_lar
     assert_rows(queries.prior_art_candidates(spark, data_dir), true_top_threes(data_dir))
 
 
-@pytest.mark.parametrize("texts", [0, 10**3, 10**6, 10**10])
-def test_bands_keep_the_miss_rate_at_any_size(texts):
-    bands, hashes = band_shape(texts, threshold=0.7, miss_rate=0.1)
-    assert (1 - 0.49**hashes) ** bands <= 0.1
+def test_twice_the_near_copies_send_about_twice_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cosine_search, "BLOCK_SIZE", 16)
+    visits, score_visits, chance = Counter(), cosine_search._score_visits, random.Random(6)
+
+    def title(seq):
+        own = [f"own{seq}x{index}" for index in range(chance.randint(1, 2))]
+        return " ".join(own if seq % 3 else [*own, *(f"b{index}" for index in range(200))])
+
+    for size in (450, 900):
+        def counting(rows, *others, size=size):
+            visits[size] += rows.count()
+            return score_visits(rows, *others)
+
+        monkeypatch.setattr(cosine_search, "_score_visits", counting)
+        releases = [
+            release(seq, f"p{seq}", patent_title=title(seq), patent_date=f"2021-03-{chance.randint(10, 29)}")
+            for seq in range(size)
+        ]
+        data_dir = write_tables(tmp_path / str(size), patent_docs=releases)
+        assert_rows(queries.prior_art_candidates(spark, data_dir), true_top_threes(data_dir))
+    assert 0 < visits[900] <= 2.2 * visits[450]
 
 
 def test_fewer_profiles_than_segments(spark, tmp_path):
