@@ -2,7 +2,7 @@
 
 1. Equal texts become one node.
 2. Each island of the corpus (see `islands`) starts as one region.
-3. While a region, or a pair of windows, is too large for a task, Spark divides it round pivots drawn from it, and
+3. While a region, or a pair of windows, is too large for a task, Spark divides it around pivots drawn from it, and
    copies the texts near a border into the windows (see `voronoi`).
 4. Each task goes on dividing in the same way, and compares exactly what is left.
 

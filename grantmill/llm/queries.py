@@ -74,5 +74,5 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of every web page, without what its site puts round it."""
+    """Extract the article of every web page, without what its site puts around it."""
     return main_texts(read_corpus_table(spark, data_dir, "pages"))

@@ -51,7 +51,7 @@ def expected_components(rows):
 
 
 def varied_texts():
-    """A crowd of near copies round the threshold, a chain that drifts far, texts with a common passage, and copies."""
+    """Near copies on both sides of the threshold, a chain that drifts far, and texts with a common passage."""
     base, long, passage = prose("crowd", 150), prose("chain", 700).split(), prose("passage", 60)
     texts = [edited(base, seed, seed % 4) for seed in range(70)]
     texts += [" ".join(long[start : start + 100]) for start in range(0, 600, 6)]

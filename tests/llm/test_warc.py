@@ -1,4 +1,4 @@
-"""Archives by round trips, and the salvage reader on archives that are deliberately damaged."""
+"""Archives by round trips, and the salvage reader on made-up archives that are damaged on purpose."""
 
 import gzip
 import hashlib
