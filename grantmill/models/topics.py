@@ -21,7 +21,7 @@ from grantmill.session import shuffle_partitions
 _HASH_WIDTH = 1 << 16
 _PASSES = 8
 # Each task returns a matrix of all hashes and topics, which fewer abstracts than this would not repay.
-_ABSTRACTS_PER_TASK = 1_000
+_ABSTRACTS_PER_TASK = 250
 _LABEL_WORDS = 5
 
 

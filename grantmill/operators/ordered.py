@@ -30,8 +30,8 @@ def with_earlier(
     """Add columns that describe the rows of the same key that come strictly earlier.
 
     Each of `totals` is the sum of its expression over those rows, 0 if there are none. Each of `previous` is the
-    last non-null value of its expression among them. `order` ascends and must be unique within a key. With no
-    keys, all rows form one sequence.
+    last non-null value of its expression among them. `order` ascends, and rows that tie in it come in any
+    order. With no keys, all rows form one sequence.
     """
     totals, previous = totals or {}, previous or {}
 
