@@ -110,13 +110,14 @@ def mix_sources(
         F.greatest(size, F.lit(0)).cast("long").alias("n_tokens"),
     )
     sizes = materialize(rows.drop("row"))
-    sources = temperature_weights(
-        sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")), budget, target_entropy, max_epochs
-    )
+    # Every document takes some room in a block, or a source of mostly empty ones would have few blocks.
+    blocks = F.ceil(F.sum(F.col("n_tokens") + 1) / block_tokens).alias("blocks")
+    totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens"), blocks)
+    sources = temperature_weights(totals, budget, target_entropy, max_epochs)
 
     def in_blocks(frame: DataFrame) -> DataFrame:
         weighted = salted_join(frame, sources.drop("exponent"), ["source"], heavy=sizes)
-        return weighted.withColumn("block", F.pmod("draw", F.ceil(F.col("tokens") / block_tokens)))
+        return weighted.withColumn("block", F.pmod("draw", "blocks"))
 
     before = Window.partitionBy("source", "block").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     placed = in_blocks(rows).withColumn("in_block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
