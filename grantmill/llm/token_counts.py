@@ -1,28 +1,26 @@
 """Token counts under a unigram model, by dynamic programming that is shared through a trie.
 
 The best segmentation of a prefix does not depend on what follows it. So each task inserts the distinct pre-tokens
-it meets into a trie, and works out the forward score and token count of a node once, when the node is made. A
-pre-token that was seen before costs one lookup of its terminal count. Nothing is shuffled.
+of its texts into a trie, and works out the forward score and token count of a node once, when the node is made. A
+text's count is the sum of the terminal counts of its pre-tokens. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from array import array
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from grantmill.llm.arrays import offsets_of, slices, text_bytes
 from grantmill.llm.pieces import Vocabulary
 from grantmill.llm.runtime import text_udf
 
-# A piece has spaces only at its start, so no piece crosses the border between two of these.
-_PRE_TOKEN = re.compile(" +[^ ]*")
 # How far below the rarest piece SentencePiece scores a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
-_CODE_POINT_BITS = 21
 
 
 class UnigramModel:
@@ -44,89 +42,85 @@ class UnigramModel:
         self.endings.update(self.scores)
 
 
-class PreTokenTrie(dict):
-    """Maps a pre-token to its token count, inserting it if it is new.
+class PreTokenTrie:
+    """The forward score and token count of every prefix of the inserted pre-tokens, by node.
 
-    A trie that has grown beyond `max_nodes` starts afresh. That bounds the memory and changes no count.
+    Pre-tokens that come in sorted order branch off the path of the one before, so no child is ever searched for.
     """
 
-    def __init__(self, model: UnigramModel, max_nodes: int):
-        super().__init__()
-        self._model, self._max_nodes = model, max_nodes
-        self._start_afresh()
-
-    def _start_afresh(self) -> None:
-        self.clear()
-        self._children: dict[int, int] = {}
+    def __init__(self, model: UnigramModel):
+        self._model = model
         self._scores, self._counts = array("d", [0.0]), array("q", [0])
+        self._path, self._last = [0], ""
 
     @property
     def nodes(self) -> int:
         """The number of prefixes that have been scored."""
-        return len(self._children)
-
-    def __missing__(self, pre_token: str) -> int:
-        if self.nodes > self._max_nodes:
-            self._start_afresh()
-        children, path, node = self._children, [0], 0
-        for character in pre_token:
-            edge = node << _CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
-            path.append(node)
-        count = self[pre_token] = self._counts[node]
-        return count
-
-    def _add_node(self, pre_token: str, ancestors: list[int]) -> int:
-        """Score the prefix that is one character longer than the last ancestor. Ties go to the longer last piece."""
-        model, scores, end = self._model, self._scores, len(ancestors)
-        best, origin, added = -math.inf, ancestors[-1], 1
-        if (character := pre_token[end - 1]) not in model.scores:
-            best = scores[origin] + model.unknown_score
-            added = len(character.encode()) if model.byte_fallback else 1
-        for start in range(end - 1, -1, -1):
-            score = model.endings.get(pre_token[start:end])
-            if score is None:
+        return len(self._scores) - 1
+
+    def insert(self, pre_token: str) -> int:
+        """Score the prefixes that are new, and return the terminal count. Ties go to the longer last piece."""
+        model, scores, counts, path = self._model, self._scores, self._counts, self._path
+        pieces, score_of = model.scores, model.endings.get
+        shared = 0
+        for character, other in zip(pre_token, self._last):
+            if character != other:
                 break
-            score += scores[ancestors[start]]
-            if score >= best:
-                best, origin, added = score, ancestors[start], 1
-        scores.append(best)
-        self._counts.append(self._counts[origin] + added)
-        return len(scores) - 1
-
-
-class _TaskCounter:
-    """Counts the texts of one task, with one trie for all of them."""
-
-    def __init__(self, model: Broadcast[UnigramModel], max_nodes: int):
-        self._model, self._max_nodes = model, max_nodes
-        self._trie: PreTokenTrie | None = None
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._trie is None:
-            self._trie = PreTokenTrie(self._model.value, self._max_nodes)
-        pre_token_counts, token_counts = [], []
-        for text in texts.to_pylist():
-            pre_tokens = _PRE_TOKEN.findall(" " + text) if text else []
-            pre_token_counts.append(len(pre_tokens))
-            token_counts.append(sum(map(self._trie.__getitem__, pre_tokens)))
-        columns = [pa.array(counts, pa.int64()) for counts in (pre_token_counts, token_counts)]
-        return pa.StructArray.from_arrays(columns, ["n_pre_tokens", "n_tokens"])
-
-
-def with_token_counts(documents: DataFrame, vocabulary: Vocabulary, max_nodes: int = 1_000_000) -> DataFrame:
+            shared += 1
+        del path[shared + 1 :]
+        for end, character in enumerate(pre_token[shared:], shared + 1):
+            origin, added, score = path[-1], 1, pieces.get(character)
+            if score is None:
+                added, score = len(character.encode()) if model.byte_fallback else 1, model.unknown_score
+            best, start = scores[origin] + score, end - 2
+            while start >= 0 and (score := score_of(pre_token[start:end])) is not None:
+                if (score := score + scores[path[start]]) >= best:
+                    best, origin, added = score, path[start], 1
+                start -= 1
+            path.append(len(scores))
+            scores.append(best)
+            counts.append(counts[origin] + added)
+        self._last = pre_token
+        return counts[path[-1]]
+
+
+def with_token_counts(documents: DataFrame, vocabulary: Vocabulary, trie_bytes: int = 32 << 20) -> DataFrame:
     """Add `n_pre_tokens`, and `n_tokens`: the length of the most probable segmentation of the whole `text`.
 
     A space is put before the text, as SentencePiece does; nothing is normalised. A character that is no piece
-    counts as its UTF-8 bytes if the model has byte pieces, and as one token otherwise. `max_nodes` bounds the trie
-    of a task, at about 150 bytes a node.
+    counts as its UTF-8 bytes if the model has byte pieces, and as one token otherwise. Up to `trie_bytes` of text
+    share a trie, which bounds the memory of a task and changes no count.
 
     Every row stays, repeated ones too, and no other column is read. Null and empty texts count 0. Columns that
     already have the two names are replaced.
     """
     spark = documents.sparkSession
-    counter = _TaskCounter(spark.sparkContext.broadcast(UnigramModel(vocabulary)), max_nodes)
-    counts = text_udf(spark, counter, "n_pre_tokens long, n_tokens long")("text")
+    model = spark.sparkContext.broadcast(UnigramModel(vocabulary))
+    count = text_udf(spark, lambda texts: _count(texts, model.value), "n_pre_tokens long, n_tokens long", trie_bytes)
+    counts = count("text")
     return documents.withColumns({name: counts[name] for name in ("n_pre_tokens", "n_tokens")})
+
+
+def _count(texts: pa.Array, model: UnigramModel) -> pa.StructArray:
+    pre_tokens, sizes = zip(*[_pre_tokens(texts[part]) for part in slices(texts)])
+    encoded = pa.concat_arrays(pre_tokens).dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    terminals = np.empty(len(order), np.int32)
+    terminals[order] = list(map(PreTokenTrie(model).insert, encoded.dictionary.take(order).to_numpy(False)))
+    offsets = offsets_of(np.concatenate(sizes))
+    totals = offsets_of(terminals[encoded.indices.to_numpy()])[offsets]
+    return pa.StructArray.from_arrays([np.diff(offsets), np.diff(totals)], ["n_pre_tokens", "n_tokens"])
+
+
+def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each run of spaces, which no piece crosses, and each text's number of pre-tokens."""
+    present = pc.binary_length(texts).fill_null(0).to_numpy() > 0
+    data, offsets = text_bytes(texts.filter(present), before=b" ")
+    is_space = data == ord(" ")
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = is_space[1:] & ~is_space[:-1]
+    begins[offsets] = True
+    borders = np.flatnonzero(begins).astype(np.int32)
+    sizes = np.zeros(len(texts), np.int64)
+    sizes[present] = np.diff(np.searchsorted(borders, offsets))
+    return pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data)), sizes

@@ -41,15 +41,14 @@ def viterbi_count(model, text):
 
 
 def test_the_most_probable_segmentation_beats_the_longest_match():
-    trie = PreTokenTrie(UnigramModel(TINY), max_nodes=100)
-    assert [trie[pre_token] for pre_token in (" abc", "abc", " a", " a?")] == [2, 2, 1, 2]
+    trie = PreTokenTrie(UnigramModel(TINY))
+    assert [trie.insert(pre_token) for pre_token in (" abc", "abc", " a", " a?")] == [2, 2, 1, 2]
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = PreTokenTrie(UnigramModel(TINY), max_nodes=100)
-    for pre_token in (" abc", " abb", " ab", " abc"):
-        assert trie[pre_token]
-    assert trie.nodes == 5 and len(trie) == 3
+    trie = PreTokenTrie(UnigramModel(TINY))
+    assert [trie.insert(pre_token) for pre_token in (" ab", " abb", " abc")] == [2, 3, 2]
+    assert trie.nodes == 5
 
 
 def test_ranks_become_probabilities(model):
@@ -57,10 +56,11 @@ def test_ranks_become_probabilities(model):
     assert UnigramModel(TINY).scores == TINY.scores
 
 
-@pytest.mark.parametrize("max_nodes", [10, 1_000_000])
-def test_odd_and_repeated_texts(spark, model, max_nodes):
+@pytest.mark.parametrize("trie_bytes", [10, 1_000_000])
+def test_odd_and_repeated_texts(spark, model, trie_bytes):
     rows = [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id")]
-    counted = with_token_counts(with_clashes(documents(spark, rows), "n_tokens input_0"), Vocabulary.load(), max_nodes)
+    table = with_clashes(documents(spark, rows), "n_tokens input_0")
+    counted = with_token_counts(table, Vocabulary.load(), trie_bytes)
     expected = [(doc_id, viterbi_count(model, text), "mine") for doc_id, text in rows]
     assert_rows(counted.select("doc_id", "n_tokens", "input_0"), expected)
 
@@ -80,4 +80,4 @@ def test_sample_counts_equal_those_of_sentencepiece(spark, sample_dir, model):
     texts = select(sample_dir, "SELECT doc_id, text FROM documents")
     counted = queries.token_counts(spark, sample_dir)
     assert_rows(counted.select("doc_id", "n_tokens"), [(doc_id, len(processor.encode(text))) for doc_id, text in texts])
-    assert "Exchange" not in physical_plan(counted)
+    assert "Exchange" not in physical_plan(counted) and physical_plan(counted).count("in_slices(") == 1
