@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,9 @@ def extract_window(
         raise ValueError(f"the window from {start} to {end} is empty")
     run_date = run_date or date.today()
     selected = releases.where(spec.matches(start, end)).withColumn("window_end", F.lit(end))
-    _land_selected(selected, spec, landing, run_date, whole=True, windows=[end])
+    is_quarter = start.day == end.day == start.month % 3 == end.month % 3 == 1 and (end - start).days < 100
+    odd_start = None if is_quarter else start
+    _land_selected(selected, spec, landing, run_date, whole=True, windows=[end], odd_start=odd_start)
     return run_date
 
 
@@ -91,9 +93,9 @@ def fetch_window(
     landing.land(latest_attempts(attempts))
 
 
-def _digest(spec: Spec) -> str:
-    """Equal for specs that select the same documents."""
-    return hashlib.sha256(json.dumps(spec.condition, sort_keys=True).encode()).hexdigest()[:16]
+def _digest(spec: Spec, odd_start: date | None = None) -> str:
+    """Equal for runs that select the same documents of a window. One that is no calendar quarter names its start."""
+    return hashlib.sha256(json.dumps([spec.condition, str(odd_start)], sort_keys=True).encode()).hexdigest()[:16]
 
 
 def _selected_by_quarter(releases: DataFrame, spec: Spec) -> DataFrame:
@@ -103,7 +105,13 @@ def _selected_by_quarter(releases: DataFrame, spec: Spec) -> DataFrame:
 
 
 def _land_selected(
-    selected: DataFrame, spec: Spec, landing: Landing, run_date: date, whole: bool, windows: Iterable[date] = ()
+    selected: DataFrame,
+    spec: Spec,
+    landing: Landing,
+    run_date: date,
+    whole: bool,
+    windows: Sequence[date] = (),
+    odd_start: date | None = None,
 ) -> None:
     """Land releases under their `window_end`, in release order, and check the files.
 
@@ -118,7 +126,7 @@ def _land_selected(
     filled = set(map(date.fromisoformat, paging.sizes))
     empty = [{"window_end": end, "run_date": run_date} for end in set(windows) - filled]
     blanks = literal_rows(landing.spark, empty, "window_end date, run_date date")
-    landing.note_extraction(_digest(spec), whole, chosen.unionByName(blanks, allowMissingColumns=True))
+    landing.note_extraction(_digest(spec, odd_start), whole, chosen.unionByName(blanks, allowMissingColumns=True))
     if empty:
         nothing = ["CAST(array() AS array<string>) AS patents", "0 AS count", "0 AS total_patent_count"]
         landing.land(blanks.selectExpr("*", *nothing))

@@ -61,12 +61,13 @@ def test_a_backfill_on_another_day_takes_the_place_of_the_first(spark, landing,
     assert_rows(warehouse.read("patent").select("patent_number"), [("a",), (None,)])
 
 
-def test_a_backfill_leaves_replies_and_the_runs_of_other_specs_alone(spark, landing):
+def test_an_extraction_leaves_replies_and_the_runs_of_other_specs_and_spans_alone(spark, landing):
     releases = frame(spark, "patent_docs", [release(1, "a")])
     landing.land(frame(spark, "reply_pages", [page(1, [document("fetched")])]))
     extract_all_quarters(releases, Spec({"_and": [WINDOW]}), landing, run_date=SUMMER)
     extract_all_quarters(releases, Spec(WINDOW), landing, run_date=AUTUMN)
-    assert landing.runs(SPRING) == [SPRING, SUMMER, AUTUMN]
+    extract_window(releases, Spec(WINDOW), date(2021, 3, 1), SPRING, landing, run_date=date(2022, 1, 1))
+    assert landing.runs(SPRING) == [SPRING, SUMMER, AUTUMN, date(2022, 1, 1)]
 
 
 def test_a_release_is_caught_up_only_once(spark, landing):
