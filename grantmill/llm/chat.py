@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantmill.llm.runtime import sparing_disk
 from grantmill.operators.ordered import with_earlier
 
 _OPEN, _SEPARATOR, _CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -136,28 +137,17 @@ def _laid_out(turns: DataFrame, tokens: Column) -> DataFrame:
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
         (F.greatest(tokens, F.lit(0)).cast("long") + _TEMPLATE_TOKENS).alias("tokens"),
     )
-    is_system, count = F.col("role") == "system", F.col("count")
-    step = F.when(is_system, 0).otherwise(F.col("tokens"))
-    summed = with_earlier(
-        sized.groupBy(sized.columns).count(),
-        ["conv_id"],
-        ["turn", "role", "text", "tokens"],
-        totals={"position": count, "start": step * count, "section": F.when(is_system, count)},
-        previous={"instruction": F.when(is_system, F.struct("tokens", "text"))},
-    )
-    copies = summed.withColumn("copy", F.explode(F.sequence(F.lit(0), count - 1)))
-    said = F.struct(
-        (F.col("position") + F.col("copy")).alias("position"),
-        (F.col("start") + F.col("copy") * step).alias("start"),
-        "tokens",
-        "role",
-        "text",
-    )
-    return copies.select(
+    is_system = F.col("role") == "system"
+    instruction = F.when(is_system, F.struct("tokens", "text"))
+    totals = {"position": F.lit(1), "start": F.when(~is_system, F.col("tokens")), "section": is_system.cast("int")}
+    with sparing_disk(turns.sparkSession):
+        order = ["turn", "role", "text", "tokens"]
+        summed = with_earlier(sized, ["conv_id"], order, totals=totals, previous={"system": instruction})
+    return summed.select(
         "conv_id",
-        said.alias("said"),
-        (F.col("section") + F.when(is_system, F.col("copy") + 1).otherwise(0)).alias("section"),
-        F.when(is_system, F.struct("tokens", "text")).otherwise(F.col("instruction")).alias("system"),
+        F.struct("position", "start", "tokens", "role", "text").alias("said"),
+        (F.col("section") + totals["section"]).alias("section"),
+        F.coalesce(instruction, "system").alias("system"),
     )
 
 
