@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from grantmill.operators.reshape import flatten
 from grantmill.operators.specs import Spec
 from grantmill.plans.extract import extract_window
 from grantmill.plans.load import gate_marks, is_gated
-from grantmill.schemas import CPC, ENTITY_TABLES, LOADED_FIELDS, ORIGIN, PATENT, TABLES, Table
+from grantmill.schemas import CPC, ENTITY_TABLES, LOADED_FIELDS, ORIGIN, PATENT, Table
 from grantmill.scratch import materialize, short_lived_tables
 from grantmill.session import fits_broadcast, literal_rows, side_by_side
 from grantmill.sources.buckets import bucket_count, parts_holding, stage_buckets
@@ -209,8 +210,9 @@ def transform_window(
 
 def _flat_rows(landing: Landing, folders: Sequence[str]) -> dict[Table, DataFrame]:
     """What some landed folders add to each table. Their documents are parsed once for all tables."""
-    landing.require_complete_in(folders)
-    documents = materialize(landing.documents_in(folders, LOADED_FIELDS))
+    parse = partial(materialize, landing.documents_in(folders, LOADED_FIELDS))
+    check = partial(landing.require_complete_in, folders)
+    documents, _ = side_by_side(landing.spark, lambda job: job(), [parse, check])
     entities = side_by_side(landing.spark, lambda table: materialize(flatten(documents, table)), ENTITY_TABLES)
     return {PATENT: flatten(documents, PATENT), **dict(zip(ENTITY_TABLES, entities))}
 

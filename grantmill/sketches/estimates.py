@@ -10,7 +10,6 @@ from grantmill.operators.releases import citations, cpc_groups, cpc_sections, da
 from grantmill.operators.terms import WatchList
 from grantmill.reports.watchlist import watched_patents
 from grantmill.schemas import ENTITY_TABLES
-from grantmill.scratch import materialize
 
 # 2^14 entries per sketch give a standard error of 0.8%, so 5% is six standard errors away.
 _LOG_ENTRIES = 14

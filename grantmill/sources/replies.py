@@ -45,6 +45,26 @@ def _parsed(body: Column, reply_fields: str) -> Column:
     return F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
 
 
+def _second_look(body: Column, document: DataType) -> Column:
+    """Of a body that does not fit the schema: whether it is `broken`, `has_patents` at all, and its `patents`.
+
+    A variant keeps all but the values of the wrong type. It refuses repeated keys, which plain text does not.
+    """
+
+    def judge(parses: Column) -> Column:
+        untyped, text = (F.get(parses[name][_SEAL], 0)["patents"] for name in ("variant", "string"))
+        one_by_one = F.transform(F.from_json(text, "array<string>"), lambda element: F.from_json(element, document))
+        patents = F.coalesce(F.try_variant_get(untyped, "$", f"array<{document.simpleString()}>"), one_by_one)
+        return F.struct(
+            parses["string"]["misfit"].isNotNull().alias("broken"),
+            text.isNotNull().alias("has_patents"),
+            F.when(~F.schema_of_variant(untyped).eqNullSafe("STRING"), patents).alias("patents"),
+        )
+
+    both = F.struct(*[_parsed(body, f"patents {name}").alias(name) for name in ("variant", "string")])
+    return F.transform(F.array(both), judge)[0]
+
+
 def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
     """Add what each page's `body` says, reading its documents as the type `document`.
 
@@ -54,8 +74,7 @@ def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
     `misshapen`: the body is readable, but its `patents` is neither a list nor null.
 
     A body is parsed once. Only one that does not fit the schema is parsed again, without types, to tell broken
-    JSON from a value of the wrong type; such a value becomes null and costs the page nothing else. That second
-    parse refuses repeated keys, so a body that fails it too is given a third, as plain text.
+    JSON from a value of the wrong type; such a value becomes null and costs the page nothing else.
     """
     documents = f"array<{document.simpleString()}>"
     body = _with_quoted_fractions(F.col("body")) if isinstance(document, StructType) else F.col("body")
@@ -64,24 +83,18 @@ def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
     # Filters cannot move below a generator. Below a plain projection each of them would parse the body again.
     parsed = (
         pages.withColumn("_typed", F.explode(F.array(typed)))
-        .withColumn("_loose", F.explode(F.array(F.when(~fits, _parsed(body, "patents variant")))))
-        .withColumn("_plain", F.explode(F.array(F.when(F.isnotnull("_loose.misfit"), _parsed(body, "patents string")))))
+        .withColumn("_loose", F.explode(F.array(F.when(~fits, _second_look(body, document)))))
     )
-    reply, loose, plain = (F.get(f"{name}.{_SEAL}", 0) for name in ("_typed", "_loose", "_plain"))
+    reply, salvaged = F.get(f"_typed.{_SEAL}", 0), F.col("_loose.patents")
     alone = F.get(f"_typed.{_SEAL}", 1)[_SEAL]
-    readable = F.coalesce(alone & reply.isNotNull() & F.col("_plain.misfit").isNull(), F.lit(False))
-    salvaged = F.coalesce(
-        F.try_variant_get(loose["patents"], "$", documents),
-        F.transform(F.from_json(plain["patents"], "array<string>"), lambda text: F.from_json(text, document)),
-    )
-    has_patents = plain["patents"].isNotNull() | (loose["patents"].isNotNull() & ~F.is_variant_null(loose["patents"]))
+    readable = F.coalesce(alone & reply.isNotNull() & (fits | ~F.col("_loose.broken")), F.lit(False))
     return parsed.select(
         *pages.columns,
         readable.alias("readable"),
         F.when(readable, F.when(fits, reply["patents"]).otherwise(salvaged)).alias("patents"),
         F.when(readable, reply["count"]).alias("stated_count"),
         F.when(readable, reply["total_patent_count"]).alias("stated_total"),
-        (readable & has_patents & salvaged.isNull()).alias("misshapen"),
+        (readable & ~fits & F.col("_loose.has_patents") & salvaged.isNull()).alias("misshapen"),
     )
 
 
