@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
@@ -25,9 +27,12 @@ from grantmill.llm.runtime import ship_library, unpacked
 
 # Symbols that are no piece: a character outside the vocabulary, and one that was merged into its left neighbour.
 _UNKNOWN, _MERGED = -1, -2
+# What two characters make if it is no piece: they may still meet inside one, or never do.
+_NO_PIECE, _NEVER_MEET = -1, -2
 _NO_CANDIDATE = np.iinfo(np.int32).max
-# Stretches shorter than one of these are merged side by side, as the rows of a matrix of that width.
-_WIDTHS = (4, 8, 12, 16, 32, 64)
+# Stretches up to each of these lengths are merged side by side. Longer ones are rare, and are merged one by one.
+_WIDTHS = (8, 16, 64)
+_SLICE_BYTES = 1 << 18
 
 
 class PieceCodec:
@@ -38,94 +43,100 @@ class PieceCodec:
             raise ValueError("only a model with byte fallback can encode every text without loss")
         ids = vocabulary.ids
         self._byte_ids = np.array(vocabulary.byte_ids, np.int32)
-        self._character_ids = np.full(0x110000, _UNKNOWN, np.int32)
-        spellings = [b""] * vocabulary.size
+        # Characters are numbered from 1, and 0 stands for all those that are no piece.
+        letters = {piece: letter for letter, piece in enumerate((piece for piece in ids if len(piece) == 1), 1)}
+        self._letters = np.zeros(0x110000, np.int32)
+        self._letters[list(map(ord, letters))] = list(letters.values())
+        self._letter_ids = np.array([_UNKNOWN, *map(ids.get, letters)], np.int64)
+        # Only characters of longer pieces have a row and a column in the table of neighbours.
+        joining = sorted({character for piece in ids if len(piece) > 1 for character in piece} & letters.keys())
+        rows = {character: row for row, character in enumerate(joining, 1)}
+        self._letter_rows = np.array([0, *(rows.get(character, 0) for character in letters)])
+        self._neighbours = np.full((len(rows) + 1,) * 2, _NEVER_MEET, np.int32)
+        spellings = [b""] * (vocabulary.size + 1)
         for value, number in enumerate(vocabulary.byte_ids):
             spellings[number] = bytes([value])
         self._merges: dict[int, int] = {}
-        neighbours = set()
         for piece, number in ids.items():
             spellings[number] = piece.encode()
-            if len(piece) == 1:
-                self._character_ids[ord(piece)] = number
             for cut in range(1, len(piece)):
-                neighbours.add(ord(piece[cut - 1]) << 32 | ord(piece[cut]))
+                pair = piece[cut - 1 : cut + 1]
+                if pair[0] in rows and pair[1] in rows:
+                    self._neighbours[rows[pair[0]], rows[pair[1]]] = ids.get(pair, _NO_PIECE)
                 if piece[:cut] in ids and piece[cut:] in ids:
                     self._merges[ids[piece[:cut]] << 32 | ids[piece[cut:]]] = number
         self._spellings = pa.array(spellings, pa.large_binary())
-        self._neighbours = pd.Index(sorted(neighbours), np.int64)
         self._pairs = pd.Index(list(self._merges), np.int64)
-        # A failed lookup gives -1, so the last element of these two arrays stands for "no such merge".
-        self._piece_of_pair = np.array([*self._merges.values(), -1], np.int32)
-        self._ranks = np.full(vocabulary.size + 1, _NO_CANDIDATE, np.int32)
+        # A failed lookup gives -1, so the ends of these two arrays stand for "no such merge".
+        self._piece_of_pair = np.array([*self._merges.values(), _NO_PIECE], np.int32)
+        self._ranks = np.full(vocabulary.size + 2, _NO_CANDIDATE, np.int32)
         self._ranks[list(ids.values())] = np.unique_inverse([-vocabulary.scores[piece] for piece in ids])[1]
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The token ids of each text, given a 64-bit key for each."""
-        spaced = [" " + text if text else "" for text in texts.to_pylist()]
-        lengths = np.array([len(text) for text in spaced], np.int64)
-        points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32).astype(np.int64)
-        positions = ranges(0, lengths)
-        seeds = np.repeat(keys.view(np.uint64), lengths) + positions.view(np.uint64) * GOLDEN
+        # Each text is followed by one character that keeps it apart from the next, and that makes no token.
+        framed = [f" {text}\0" if text else "\0" for text in texts.to_pylist()]
+        lengths = np.array([len(text) for text in framed], np.int64)
+        offsets = offsets_of(lengths)
+        letters = self._letters.take(np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32))
+        letters[offsets[1:] - 1] = 0
+        symbols, rows = self._letter_ids.take(letters), self._letter_rows.take(letters)
+        symbols[offsets[1:] - 1] = _MERGED
+        candidates = self._neighbours.take(rows * len(self._neighbours) + np.roll(rows, -1))
+        seeds = np.repeat(keys.view(np.uint64), lengths) + ranges(0, lengths).view(np.uint64) * GOLDEN
         skip_below = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
 
         # Text is cut into stretches between characters that stand next to each other in no piece.
-        begins = positions == 0
-        begins[1:] |= self._neighbours.get_indexer(points[:-1] << 32 | points[1:]) < 0
-        starts = np.flatnonzero(begins)
-        sizes = np.diff(starts, append=len(points))
-        symbols = self._character_ids[points]
-        for shortest, width in zip((2, *_WIDTHS), _WIDTHS):
-            chosen = np.flatnonzero((sizes >= shortest) & (sizes < width))
-            places = ranges(starts[chosen], sizes[chosen])
-            symbols[places] = self._merge_short(symbols[places], seeds[places], sizes[chosen], width, skip_below)
-        for long in np.flatnonzero(sizes >= _WIDTHS[-1]):
-            places = slice(starts[long], starts[long] + sizes[long])
+        ends = np.flatnonzero(candidates == _NEVER_MEET) + 1
+        sizes = np.diff(ends, prepend=0)
+        self._merge_short(symbols, candidates, seeds, ends - sizes, sizes, skip_below)
+        for long in np.flatnonzero(sizes > _WIDTHS[-1]):
+            places = slice(ends[long] - sizes[long], ends[long])
             symbols[places] = self._merge_long(symbols[places].tolist(), seeds[places], skip_below)
-        return self._token_lists(symbols, pa.array(spaced, pa.large_string()), texts.is_null())
+        return self._token_lists(symbols.astype(np.int32), pa.array(framed, pa.large_string()), texts.is_null())
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control, null and unknown ids add nothing; broken UTF-8 becomes U+FFFD."""
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         known = (ids >= 0) & (ids < len(self._spellings))
-        data, offsets = text_bytes(self._spellings.take(pa.array(ids, mask=~known)))
-        borders = offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())].tolist()
-        texts = [
-            data[start:end].tobytes().decode(errors="replace").removeprefix(" ") if present else None
-            for start, end, present in zip(borders, borders[1:], token_ids.is_valid().to_pylist())
-        ]
+        offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
+        spelled = self._spellings.take(np.where(known, ids, len(self._spellings) - 1))
+        lists = pa.LargeListArray.from_arrays(offsets, spelled, mask=token_ids.is_null())
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
+        texts = [None if data is None else data.decode(errors="replace").removeprefix(" ") for data in joined]
         return pa.array(texts, pa.string())
 
-    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The piece that each pair of symbols makes, or -1."""
-        return self._piece_of_pair[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
-
     def _merge_short(
-        self, symbols: np.ndarray, seeds: np.ndarray, sizes: np.ndarray, width: int, skip_below: np.uint64
-    ) -> np.ndarray:
-        """Work off the agendas of many stretches in step. Each row ends in padding, which merges with nothing."""
-        live = np.arange(len(sizes))
-        cells, total = ranges(live * width, sizes), len(sizes) * width
-        grid, candidates = np.full(total, _UNKNOWN, np.int32), np.full(total, -1, np.int32)
-        cell_seeds = np.empty(total, np.uint64)
-        grid[cells], cell_seeds[cells] = symbols, seeds
-        candidates[cells] = self._merged(symbols, grid[cells + 1])
-        agenda = self._ranks[candidates]
-        before, after = np.arange(-1, total - 1), np.arange(1, total + 1)
-        while live.size:
-            left = live * width + agenda.reshape(-1, width).take(live, axis=0).argmin(axis=1)
-            pending = np.flatnonzero(agenda[left] != _NO_CANDIDATE)
-            live, left = live[pending], left[pending]
-            agenda[left] = _NO_CANDIDATE
-            left = left[mix(cell_seeds[left] + candidates[left].astype(np.uint64)) >= skip_below]
-            pieces, previous, right = candidates[left], before[left], after[left]
-            following = after[right]
-            grid[left], grid[right], agenda[right] = pieces, _MERGED, _NO_CANDIDATE
-            after[left], before[following] = following, left
-            for cell, pair in ((previous, (grid[previous], pieces)), (left, (pieces, grid[following]))):
-                candidates[cell] = merged = self._merged(*pair)
-                agenda[cell] = self._ranks[merged]
-        return grid[cells]
+        self,
+        symbols: np.ndarray,
+        candidates: np.ndarray,
+        seeds: np.ndarray,
+        starts: np.ndarray,
+        sizes: np.ndarray,
+        skip_below: np.uint64,
+    ) -> None:
+        """Work off the agendas of all short stretches in step, in place. `candidates` are the merges to the right."""
+        agenda = np.pad(self._ranks.take(candidates), (0, _WIDTHS[-1]))
+        before, after = np.arange(-1, len(symbols) - 1), np.arange(1, len(symbols) + 1)
+        for shorter, width in pairwise((1, *_WIDTHS)):
+            windows = sliding_window_view(agenda, width)
+            beyond_end = np.triu(np.full((width + 1, width), _NO_CANDIDATE, np.int32))
+            chosen = np.flatnonzero((sizes > shorter) & (sizes <= width))
+            live, live_sizes = starts[chosen], sizes[chosen]
+            while live.size:
+                left = live + (windows[live] | beyond_end.take(live_sizes, axis=0)).argmin(axis=1)
+                pending = np.flatnonzero(agenda[left] != _NO_CANDIDATE)
+                live, live_sizes, left = live[pending], live_sizes[pending], left[pending]
+                agenda[left] = _NO_CANDIDATE
+                left = left[mix(seeds[left] + candidates[left].astype(np.uint64)) >= skip_below]
+                pieces, previous, right = candidates[left].astype(np.int64), before[left], after[left]
+                following = after[right]
+                symbols[left], symbols[right], agenda[right] = pieces, _MERGED, _NO_CANDIDATE
+                after[left], before[following] = following, left
+                pairs = np.concatenate([symbols[previous] << 32 | pieces, pieces << 32 | symbols[following]])
+                changed = np.concatenate([previous, left])
+                candidates[changed] = merged = self._piece_of_pair[self._pairs.get_indexer(pairs)]
+                agenda[changed] = self._ranks.take(merged)
 
     def _merge_long(self, symbols: list[int], seeds: np.ndarray, skip_below: np.uint64) -> list[int]:
         """The same for one stretch, with the agenda as a heap, so that the time is not quadratic in its length."""
@@ -154,9 +165,9 @@ class PieceCodec:
             propose(left)
         return symbols
 
-    def _token_lists(self, symbols: np.ndarray, spaced: pa.Array, is_null: pa.Array) -> pa.ListArray:
+    def _token_lists(self, symbols: np.ndarray, framed: pa.Array, is_null: pa.Array) -> pa.ListArray:
         """From one symbol per character to a list per text, spelling unknown characters as their bytes."""
-        data, offsets = text_bytes(spaced)
+        data, offsets = text_bytes(framed)
         leading = data & 0xC0 != 0x80
         ids = symbols[np.cumsum(leading) - 1]
         unknown = ids == _UNKNOWN
@@ -185,7 +196,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec.value
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
             token_ids = codec.encode(rows["text"], rows["key"].to_numpy(), dropout)
             lossless = pc.equal(codec.decode(token_ids), rows["text"]).fill_null(True)
             yield pa.record_batch({"row": rows["row"], "token_ids": token_ids, "lossless": lossless})
