@@ -51,7 +51,7 @@ def _second_look(body: Column, document: DataType) -> Column:
     A variant keeps all but the values of the wrong type. It refuses repeated keys, which plain text does not.
     """
 
-    def judge(parses: Column) -> Column:
+    def findings(parses: Column) -> Column:
         untyped, text = (F.get(parses[name][_SEAL], 0)["patents"] for name in ("variant", "string"))
         one_by_one = F.transform(F.from_json(text, "array<string>"), lambda element: F.from_json(element, document))
         patents = F.coalesce(F.try_variant_get(untyped, "$", f"array<{document.simpleString()}>"), one_by_one)
@@ -62,7 +62,7 @@ def _second_look(body: Column, document: DataType) -> Column:
         )
 
     both = F.struct(*[_parsed(body, f"patents {name}").alias(name) for name in ("variant", "string")])
-    return F.transform(F.array(both), judge)[0]
+    return F.transform(F.array(both), findings)[0]
 
 
 def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
