@@ -74,7 +74,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     declared = {field.name: field.dataType.typeName() for field in document_schema()}
     known = F.lit(list(declared))
 
-    parsed = parse_replies(pages, MapType(StringType(), VariantType()))
+    parsed = parse_replies(pages, MapType(StringType(), VariantType()), fractions_as_text=False)
     documents = parsed.select("window_end", F.explode("patents").alias("document")).where("document IS NOT NULL")
     shapes = documents.groupBy(
         "window_end",

@@ -17,9 +17,13 @@ from grantmill.catalog import all_queries
 from grantmill.operators.quality import RepeatedKeys
 from grantmill.operators.specs import Spec
 from grantmill.plans.extract import extract_all_quarters, extract_late_releases, extract_window, fetch_window
-from grantmill.plans.load import clean_database_table, clean_tables, load_table, merge_into_database, take_over
+from grantmill.plans.load import (
+    clean_database_table, clean_foreign_table, clean_tables, load_table, merge_into_database, take_over,
+)
 from grantmill.plans.merge import load_pending, run_window, transform_window
+from grantmill.plans.open_schema import append_evolving, load_child_list
 from grantmill.plans.pages import compact_replies
+from grantmill.plans.withdraw import withdraw_window
 from grantmill.schemas import CHILD_LISTS, TABLES, Table
 from grantmill.session import build_session
 from grantmill.sources import files
@@ -48,6 +52,9 @@ _OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "folder to write"},
     "table": {"choices": [*_TABLES, *_LISTS], "help": "a target table, or with --keys any list of the documents"},
     "keys": {"help": "the columns that identify an element of the list, joined by commas"},
+    "key": {"help": "the column whose values must not repeat"},
+    "list_name": {"help": "name of a list in the documents, declared or not"},
+    "prefix": {"help": "what the names of the list's fields start with"},
     "name": {"help": "name of the table, stream or query"},
     "interval": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "param": {"action": "append", "metavar": "NAME=VALUE", "help": "an argument of the query; join a list with commas"},
@@ -189,6 +196,32 @@ def load(
     load_table(Landing(spark, landing), _table(table, keys), target, end)
 
 
+def load_list(
+    spark: SparkSession,
+    landing: str,
+    list_name: str,
+    prefix: str,
+    keys: str,
+    name: str,
+    warehouse: str | None = None,
+    end: date | None = None,
+) -> None:
+    """Append any list of the landed documents, with all its fields, to a table of a warehouse or the database."""
+    target = Warehouse(spark, warehouse) if warehouse else Database.from_environment(spark)
+    load_child_list(Landing(spark, landing), list_name, prefix, keys.split(","), target, name, end)
+
+
+def evolve(spark: SparkSession, landing: str, end: date, warehouse: str, name: str) -> None:
+    """Append one landed window to a patent table that gains a column for each new field, and print those."""
+    for field in append_evolving(Landing(spark, landing), end, Warehouse(spark, warehouse), name):
+        print(field.column)
+
+
+def withdraw(spark: SparkSession, warehouse: str, end: date) -> None:
+    """Take one loaded window out of the four tables, and bring back the rows that it replaced."""
+    withdraw_window(Warehouse(spark, warehouse), end)
+
+
 def clean(spark: SparkSession, warehouse: str | None = None, table: str | None = None) -> None:
     """Remove superseded rows from one table or all four of a warehouse or, without one, of the database."""
     tables = [_table(table)] if table else TABLES
@@ -199,6 +232,11 @@ def clean(spark: SparkSession, warehouse: str | None = None, table: str | None =
             clean_database_table(Database.from_environment(spark), each)
 
 
+def clean_foreign(spark: SparkSession, name: str, key: str) -> None:
+    """Keep one row per key in any table of the database, and leave its columns as they are."""
+    clean_foreign_table(Database.from_environment(spark), name, key)
+
+
 def unused(spark: SparkSession, warehouse: str) -> None:
     """Print the folders of a warehouse that its current tables no longer need."""
     for folder in Warehouse(spark, warehouse).unused_folders():
@@ -229,7 +267,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
 
 COMMANDS = (
     extract, backfill, catch_up, fetch, import_files, land, compact,
-    adopt, transform, resume, quarter, load, clean, unused, export, stream, query,
+    adopt, transform, resume, quarter, withdraw, load, load_list, evolve, clean, clean_foreign,
+    unused, export, stream, query,
 )
 
 

@@ -45,3 +45,8 @@ def short_form(text: Column | str) -> Column:
     """A stand-in that is equal exactly when the texts are: short text itself, long text as its SHA-256 digest."""
     text = as_column(text)
     return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
+def exact_column(name: str) -> Column:
+    """The column of this very name, even if it holds dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

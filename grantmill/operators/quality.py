@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from grantmill.functions.values import exact_column
 from grantmill.operators.dedupe import union_all
 from grantmill.schemas import Table
 from grantmill.session import literal_rows
@@ -24,7 +25,8 @@ def rows_per_key(**versions: Mapping[Table, DataFrame]) -> DataFrame:
 
     def counted(version: str, table: Table, rows: DataFrame) -> DataFrame:
         ones = [f"{int(name == version)} AS {name}" for name in versions]
-        return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key_value", *ones)
+        keys = rows.select(exact_column(table.key).cast("string").alias("key_value"))
+        return keys.selectExpr(f"'{table.name}' AS table_name", "key_value", *ones)
 
     frames = [counted(version, *entry) for version, tables in versions.items() for entry in tables.items()]
     names = sorted({table.name for tables in versions.values() for table in tables})

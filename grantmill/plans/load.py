@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from grantmill.functions.values import exact_column
 from grantmill.operators.dedupe import drop_superseded
 from grantmill.operators.quality import gate_failures, gate_report, require_unique_keys
 from grantmill.operators.reshape import flatten, with_origin
+from grantmill.plans import history
 from grantmill.schemas import LOADED_FIELDS, ORIGIN, TABLES, Table
 from grantmill.scratch import materialize, short_lived_tables
 from grantmill.sources.database import Database
@@ -56,12 +60,13 @@ def publish_gated(
     """
     staged = warehouse.stage_all({**{table.name: rows for table, rows in tables.items()}, **(companions or {})})
     require_unique_keys({table: warehouse.scan(staged[table.name]) for table in tables})
-    warehouse.publish(staged, gate_marks({table: staged[table.name] for table in tables}))
+    histories = {name: parts for table in tables for name, parts in history.record(warehouse, table).items()}
+    warehouse.publish({**staged, **histories}, gate_marks({table: staged[table.name] for table in tables}))
 
 
 def gate_marks(passed: Mapping[Table, Sequence[Part]]) -> dict[str, str]:
     """The marks which record that exactly these parts of each table have passed the gate."""
-    return {f"gate {table.name}": " ".join(part.folder for part in parts) for table, parts in passed.items()}
+    return {history.gate_mark(table): " ".join(part.folder for part in parts) for table, parts in passed.items()}
 
 
 def is_gated(warehouse: Warehouse, table: Table) -> bool:
@@ -81,6 +86,20 @@ def publish_passing(warehouse: Warehouse, candidates: Mapping[Table, DataFrame])
     return report
 
 
+@contextmanager
+def trial_tables(spark: SparkSession) -> Iterator[tuple[Database, str]]:
+    """The database that the environment names, or else one inside this process; and an unused table prefix.
+
+    The tables that the block makes under that prefix are dropped when it ends.
+    """
+    database, prefix = Database.from_environment(spark, or_embedded=True), f"trial_{uuid.uuid4().hex[:12]}_"
+    try:
+        yield database, prefix
+    finally:
+        for name in [BATCH_LOG, *(table.name for table in TABLES)]:
+            database.drop(prefix + name)
+
+
 def clean_database_table(database: Database, table: Table, prefix: str = "") -> int:
     """Delete each row of a database table that has a later row with the same key, and return how many went.
 
@@ -97,11 +116,26 @@ def clean_database_table(database: Database, table: Table, prefix: str = "") ->
     return deleted
 
 
-def _superseded(rows: DataFrame, table: Table) -> DataFrame:
-    """The `row_id` of every row that has a later row with the same key."""
-    keys = materialize(rows.select("row_id", table.key).dropna())
-    survivors = keys.groupBy(table.key).agg(F.max("row_id").alias("row_id"))
-    return keys.join(survivors, "row_id", "left_anti").select("row_id")
+def clean_foreign_table(database: Database, name: str, key: str) -> int:
+    """Reduce any database table to the last row of each non-null `key`, gate it, and return how many rows went.
+
+    The table needs no column that gives its row order, and has the same columns afterwards, so the jobs that fill it
+    go on unchanged. Only keys and row numbers leave the database. Spark compares the keys, so case and trailing
+    spaces count whatever the database's collation. Raises RepeatedKeys if a key still repeats after the delete.
+    """
+    table = Table(name, key, label=key)
+    with database.row_order(name) as order, short_lived_tables(database.spark):
+        deleted = database.delete(name, _superseded(database.read(name, order), table, order), order)
+        require_unique_keys({table: database.read(name, order)})
+    logger.info("deleted %d superseded rows of table %s", deleted, name)
+    return deleted
+
+
+def _superseded(rows: DataFrame, table: Table, order: str = "row_id") -> DataFrame:
+    """The `order` value of every row that has a later row with the same key."""
+    keys = materialize(rows.select(exact_column(order).alias("place"), exact_column(table.key).alias("key")).dropna())
+    survivors = keys.groupBy("key").agg(F.max("place").alias("place"))
+    return keys.join(survivors, "place", "left_anti").select(F.col("place").alias(order))
 
 
 def merge_into_database(landing: Landing, database: Database, window_end: date | None = None, prefix: str = "") -> None:

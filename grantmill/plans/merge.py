@@ -19,6 +19,7 @@ from grantmill.operators.dedupe import drop_superseded, union_all
 from grantmill.operators.quality import require_passing, rows_per_key
 from grantmill.operators.reshape import flatten
 from grantmill.operators.specs import Spec
+from grantmill.plans import history
 from grantmill.plans.extract import extract_window
 from grantmill.plans.load import gate_marks, is_gated
 from grantmill.schemas import CPC, ENTITY_TABLES, LOADED_FIELDS, ORIGIN, PATENT, Table
@@ -38,11 +39,12 @@ _WINDOWS_PER_SCAN = 8
 
 
 class _Revision(NamedTuple):
-    """The parts of a table that a merge `replaced` (None for all), those it left `untouched`, and those it `wrote`."""
+    """The parts of a table that a merge `replaced` (None for all), left `untouched`, `wrote`, and `kept` as history."""
 
     replaced: list[Part] | None
     untouched: list[Part]
     wrote: list[Part]
+    kept: dict[str, list[Part]]
 
 
 def merged_rows(
@@ -74,7 +76,7 @@ def _latest_rows(table: Table, incoming: DataFrame, stored: DataFrame) -> DataFr
     return drop_superseded(rows, table.key, [batch, "_incoming", *within_batch]).drop("_incoming")
 
 
-def _placement(table: Table) -> Column:
+def placement(table: Table) -> Column:
     """What decides a row's bucket. Rows without key go by their batch, which is what replaces them."""
     return F.coalesce(table.key, F.col("window_end").cast("string"), F.col("row_id").cast("string"))
 
@@ -83,40 +85,42 @@ def _revise(warehouse: Warehouse, table: Table, incoming: DataFrame, windows: Se
     """Stage a merge. All of the table is rewritten only if it is not gated, or has outgrown its buckets."""
     parts, replaced, untouched = warehouse.parts(table.name), None, []
     buckets = bucket_count(sum(part.rows for part in parts))
+    if kept := history.record(warehouse, table, incoming):
+        # The journal's copy saves computing the batch again.
+        incoming = warehouse.scan(kept[history.journal_name(table)][-1:]).drop(history.LOAD_NUMBER)
     if buckets > 1 and is_gated(warehouse, table) and all(part.buckets == buckets for part in parts):
-        incoming = materialize(incoming)
         batches = literal_rows(warehouse.spark, [{"batch": day} for day in windows], "batch string")
-        replaced = parts_holding(parts, incoming.select(_placement(table)).union(batches))
+        replaced = parts_holding(parts, incoming.select(placement(table)).union(batches))
         untouched = sorted(set(parts) - set(replaced), key=lambda part: part.bucket)
     rows = merged_rows(warehouse, table, incoming, windows, replaced)
-    return _Revision(replaced, untouched, stage_buckets(warehouse, table.name, rows, _placement(table), buckets))
+    return _Revision(replaced, untouched, stage_buckets(warehouse, table.name, rows, placement(table), buckets), kept)
 
 
 def _stage_merge(
     warehouse: Warehouse, appended: Mapping[Table, DataFrame], windows: Sequence[date], gate_only: bool = False
-) -> tuple[dict[Table, list[Part]], DataFrame]:
-    """Merge into several tables side by side. Returns their new parts, and the report on the written files.
+) -> tuple[dict[Table, _Revision], DataFrame]:
+    """Merge into several tables side by side. Returns their revisions, and the report on the written files.
 
     With `gate_only`, the keys of the old rows and of the batch are not read, and only the counts afterwards hold.
     """
     staged = side_by_side(warehouse.spark, lambda table: _revise(warehouse, table, appended[table], windows), appended)
-    before, after, parts = {}, {}, {}
+    before, after = {}, {}
     for table, revision in zip(appended, staged):
         if warehouse.has(table.name):
             before[table] = warehouse.read(table.name, revision.replaced)
-        after[table], parts[table] = warehouse.scan(revision.wrote), revision.untouched + revision.wrote
+        after[table] = warehouse.scan(revision.wrote)
     report = load_report({}, {}, after) if gate_only else load_report(before, appended, after)
     for table, revision in zip(appended, staged):
         if revision.untouched:
             report = _with_untouched(report, warehouse, table, revision)
-    return parts, report
+    return dict(zip(appended, staged)), report
 
 
 def _with_untouched(report: DataFrame, warehouse: Warehouse, table: Table, revision: _Revision) -> DataFrame:
     """Add the untouched parts of a table to its counts, from what was recorded of them, without reading them."""
     rows = sum(part.rows for part in revision.untouched)
     replaced_keyless = warehouse.read(table.name, revision.replaced).where(F.isnull(table.key)).count()
-    keyless = warehouse.mark(f"keyless {table.name}") - replaced_keyless
+    keyless = warehouse.mark(keyless_mark(table.name)) - replaced_keyless
     added = {"rows_before": rows, "rows_after": rows, "null_key_rows": keyless, "keys_untouched": rows - keyless}
     is_table = (F.col("table_name") == table.name).cast("long")
     return report.withColumns({name: F.col(name) + is_table * count for name, count in added.items()})
@@ -124,17 +128,29 @@ def _with_untouched(report: DataFrame, warehouse: Warehouse, table: Table, revis
 
 def _publish_merge(
     warehouse: Warehouse,
-    tables: Mapping[Table, list[Part]],
+    revisions: Mapping[Table, _Revision],
     report: DataFrame,
     companions: Mapping[str, list[Part]],
     marks: Mapping[str, str],
 ) -> None:
-    """Gate merged tables by their report, and publish them in one step with some others."""
+    """Gate merged tables by their report, and publish them in one step with their histories and some others."""
+    tables = {table: revision.untouched + revision.wrote for table, revision in revisions.items()}
+    kept = {name: parts for revision in revisions.values() for name, parts in revision.kept.items()}
     counts = report.select("table_name", "repeated_keys", "null_key_rows").collect()
     require_passing(counts, tables)
-    keyless = {f"keyless {row.table_name}": row.null_key_rows for row in counts}
+    keyless = {keyless_mark(row.table_name): row.null_key_rows for row in counts}
     named = {table.name: parts for table, parts in tables.items()}
-    warehouse.publish({**named, **companions}, {**gate_marks(tables), **keyless, **marks})
+    warehouse.publish({**named, **kept, **companions}, {**gate_marks(tables), **keyless, **marks})
+
+
+def keyless_mark(table_name: str) -> str:
+    """The name of the mark that counts a table's rows without key."""
+    return f"keyless {table_name}"
+
+
+def runs_mark(window_end: date) -> str:
+    """The name of the mark that lists the loaded runs of a window."""
+    return f"runs {window_end}"
 
 
 def _sections_so_far(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
@@ -198,7 +214,7 @@ def transform_window(
     if run_date:
         if not landing.has(window_end, run_date):
             raise FileNotFoundError(f"there is no run {landing.folder(window_end, run_date)}")
-        loaded = (warehouse.mark(f"runs {window_end}") or "").split()
+        loaded = (warehouse.mark(runs_mark(window_end)) or "").split()
         # A run that has been replaced stands for the later ones.
         named = [run_date] if run_date in runs else [day for day in runs if day > run_date]
         runs = [day for day in runs if day in named or str(day) in loaded]
@@ -229,7 +245,7 @@ def _merge_batch(
 
 
 def _window_marks(window_end: date, runs: Sequence[date], signature: str) -> dict[str, str]:
-    return {f"window {window_end}": signature, f"runs {window_end}": " ".join(map(str, runs))}
+    return {f"window {window_end}": signature, runs_mark(window_end): " ".join(map(str, runs))}
 
 
 def loaded_signature(warehouse: Warehouse, window_end: date) -> str | None:

@@ -9,9 +9,6 @@ Throughout, a batch is everything landed for one `window_end`, keys compare exac
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +17,11 @@ from pyspark.sql import functions as F
 from grantmill.operators.dedupe import drop_superseded, union_all
 from grantmill.operators.releases import distinct_releases
 from grantmill.operators.reshape import explode_list, projected_fields
-from grantmill.plans import derived, drill, extract, load, merge, pages
+from grantmill.operators.skew import salted_join
+from grantmill.plans import derived, drill, extract, load, merge, open_schema, pages, withdraw
 from grantmill.schemas import ASSIGNEE, CPC, ENTITY_TABLES, INVENTOR, PATENT, TABLES, Table
 from grantmill.scratch import materialize, new_path
 from grantmill.session import literal_rows
-from grantmill.sources.database import Database
 from grantmill.sources.export import export_json, read_export
 from grantmill.sources.landing import Landing
 from grantmill.sources.replies import latest_attempts
@@ -35,6 +32,12 @@ logger = logging.getLogger(__name__)
 
 QUARTERLY_SPEC = "watchlist"
 QUARTER_START, QUARTER_END = date(2021, 1, 1), date(2021, 4, 1)
+# The tables made from further lists of the documents: each one's list, field prefix and keys.
+FURTHER_LISTS = {
+    "ipc": ("ipcs", "ipc_", ("section", "class")),
+    "uspc": ("uspcs", "uspc_", ("mainclass_id",)),
+    "examiner": ("examiners", "examiner_", ("id",)),
+}
 
 
 def _new_landing(spark: SparkSession) -> Landing:
@@ -242,6 +245,38 @@ def load_cpcs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, CPC)
 
 
+def load_child_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the IPC classes, the USPC classes and the examiners of the landed documents a table each.
+
+    No schema declares the examiners; their fields are found in the batches. Returns one row per table, batch and
+    distinct key, null counting as a value. A column that a row's table lacks is null.
+    """
+    landing, warehouse = _landed_replies(spark, data_dir), _new_warehouse(spark)
+    for name, (list_name, prefix, keys) in FURTHER_LISTS.items():
+        open_schema.load_child_list(landing, list_name, prefix, keys, warehouse, name)
+
+    def shown(name: str) -> DataFrame:
+        rows, columns = warehouse.read(name), ["section", "class", "mainclass_id", "mainclass_title", "id"]
+        absent = {column: F.lit(None).cast("string") for column in columns if column not in rows.columns}
+        return rows.withColumns(absent).select(F.lit(name).alias("table_name"), "window_end", *columns)
+
+    return union_all(map(shown, FURTHER_LISTS))
+
+
+def evolve_patent_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the batches, earliest first, to a patent table that gains a column for each new field of the source.
+
+    A nested field is named by its keys, joined by underscores. Returns every non-null cell of the final table, and
+    as `added_in` the batch that brought its column, which is null for the declared ones.
+    """
+    landing, warehouse, name = _landed_replies(spark, data_dir), _new_warehouse(spark), "evolving_patent"
+    for window_end in landing.windows():
+        open_schema.append_evolving(landing, window_end, warehouse, name)
+    if not warehouse.has(name):
+        return literal_rows(spark, [], "page_id bigint, position int, column_name string, value string, added_in date")
+    return open_schema.filled_cells(warehouse, name)
+
+
 def clean_and_gate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from the four stored tables every row that has a later row with the same key.
 
@@ -264,20 +299,6 @@ def duplicate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.publish_passing(_new_warehouse(spark), read_all_stored(spark, data_dir))
 
 
-@contextmanager
-def _trial_tables(spark: SparkSession) -> Iterator[tuple[Database, str]]:
-    """The database that the environment names, or else one inside this process; and an unused table prefix.
-
-    The tables that the block makes under that prefix are dropped when it ends.
-    """
-    database, prefix = Database.from_environment(spark, or_embedded=True), f"trial_{uuid.uuid4().hex[:12]}_"
-    try:
-        yield database, prefix
-    finally:
-        for name in [load.BATCH_LOG, *(table.name for table in TABLES)]:
-            database.drop(prefix + name)
-
-
 def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the flat patent rows to a new database table over JDBC, one all-or-nothing append per batch.
 
@@ -285,7 +306,7 @@ def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     which only a single-process session can reach.
     """
     landing = _landed_replies(spark, data_dir)
-    with _trial_tables(spark) as (database, prefix):
+    with load.trial_tables(spark) as (database, prefix):
         for window_end in landing.windows() or [None]:
             load.load_table(landing, PATENT, database, window_end, prefix)
         return materialize(database.read(prefix + PATENT.name).select(*PATENT.columns))
@@ -297,7 +318,7 @@ def database_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each remaining row's table and key, and its title, name or section as `label`. Without
     GRANTMILL_JDBC_URL the database is an embedded Derby, which only a single-process session can reach.
     """
-    with _trial_tables(spark) as (database, prefix):
+    with load.trial_tables(spark) as (database, prefix):
         load.merge_into_database(_landed_replies(spark, data_dir), database, prefix=prefix)
         return materialize(union_all(
             database.read(prefix + table.name).selectExpr(
@@ -351,6 +372,30 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(merge.LOAD_LOG).select(*nothing.columns) if warehouse.has(merge.LOAD_LOG) else nothing
 
 
+def withdraw_batch(spark: SparkSession, data_dir: str, window_end: date = date(2022, 1, 1)) -> DataFrame:
+    """Load all batches into the four stored tables, then take one of them out again as if it had never come.
+
+    Returns the table, key and origin of each remaining row. It is `restored` if its key had held a row of that batch.
+    """
+    landing, warehouse = _landed_replies(spark, data_dir), _stored_warehouse(spark, data_dir, *TABLES)
+    for table in TABLES:
+        load.load_table(landing, table, warehouse)
+    load.clean_tables(warehouse)
+
+    def origins() -> DataFrame:
+        return union_all(
+            warehouse.read(table.name).selectExpr(
+                f"'{table.name}' AS table_name", f"{table.key} AS key_value", "window_end", "row_id"
+            )
+            for table in TABLES
+        )
+
+    key = ["table_name", "key_value"]
+    held = origins().where(F.col("window_end") == window_end).select(*key, F.lit(True).alias("restored"))
+    withdraw.withdraw_window(warehouse, window_end)
+    return salted_join(origins(), held, key, "left").fillna({"restored": False})
+
+
 def _upserted(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
     warehouse = _stored_warehouse(spark, data_dir, table)
     merge.upsert(warehouse, table, read_pages(spark, data_dir))

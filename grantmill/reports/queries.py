@@ -119,6 +119,15 @@ def frequent_cpc_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return technology.frequent_group_sets(read_releases(spark, data_dir))
 
 
+def patent_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the patents that combine technology groups in a new way from those that repeat a usual combination.
+
+    A pair's precedents are the patents of earlier days that list both groups. One row per patent, with its `pairs`,
+    the `new_pairs` without precedent, and the exact median of the precedents, which is null if it has no pair.
+    """
+    return technology.patent_novelty(read_releases(spark, data_dir))
+
+
 def inventor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which owners lose inventors to which others.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from grantmill.functions.counts import most_frequent
 from grantmill.functions.lists import distinct_values, elements
 from grantmill.operators.releases import cpc_groups, cpc_sections, dated_patents, holders, latest_patents, owner
+from grantmill.operators.skew import salted_join
 from grantmill.schemas import CPCS, INVENTORS, IPCS, USPCS
 from grantmill.scratch import materialize, materialize_counted
 
@@ -112,3 +113,29 @@ def frequent_group_sets(releases: DataFrame, min_patents: int = 3, one_in: int =
         F.col("freq").alias("patents"),
         (F.col("freq") / total / F.col("by_chance")).alias("lift"),
     )
+
+
+def patent_novelty(releases: DataFrame) -> DataFrame:
+    """Per dated patent: its pairs of groups, how many no earlier patent had, and the median of their precedents.
+
+    Patents are never compared with each other. Each pair is counted per day, and its precedents are the running sum
+    of the days before, so the commonest pair costs a window of one row per grant day.
+    """
+    dated = dated_patents(releases, cpc_groups())
+    patents = materialize(dated.select("patent_number", "grant_date", F.sort_array("groups").alias("groups")))
+    pairs = patents.select("*", F.posexplode("groups").alias("place", "one")).selectExpr(
+        "patent_number", "grant_date", "one", "explode(slice(groups, place + 2, size(groups))) AS other"
+    )
+    pair_and_day = ["one", "other", "grant_date"]
+    so_far = F.sum("count").over(Window.partitionBy("one", "other").orderBy("grant_date"))
+    daily = pairs.groupBy(*pair_and_day).count()
+    precedents = materialize(daily.select(*pair_and_day, (so_far - F.col("count")).alias("precedents")))
+    scored = salted_join(pairs, precedents, pair_and_day).groupBy("patent_number", "grant_date").agg(
+        F.count("*").alias("pairs"),
+        F.count_if(F.col("precedents") == 0).alias("new_pairs"),
+        F.median("precedents").alias("median_precedents"),
+    )
+    unpaired = patents.where("coalesce(array_size(groups), 0) < 2").selectExpr(
+        "patent_number", "grant_date", "0L AS pairs", "0L AS new_pairs", "double(NULL) AS median_precedents"
+    )
+    return scored.unionByName(unpaired)

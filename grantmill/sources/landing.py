@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from grantmill.operators.reshape import explode_list
 from grantmill.schemas import ALL_FIELDS, document_schema
@@ -147,17 +148,20 @@ class Landing:
 
     def documents_in(self, folders: Iterable[str], fields: Iterable[str] = ALL_FIELDS) -> DataFrame:
         """Like `documents`, for several folders of this zone in one scan."""
-        document = document_schema(fields)
+        return explode_list(self.pages_in(folders, document_schema(fields)), "patents", keep=["window_end", "page_id"])
+
+    def pages_in(self, folders: Iterable[str], document: DataType) -> DataFrame:
+        """One row per landed page: `window_end`, `page_id`, and as `patents` its documents, read as this type."""
         schema = f"page_id bigint, body string, patents array<{document.simpleString()}>, {_FOLDER_COLUMNS}"
         lines = self._read(schema, *folders).select(
             "window_end",
             # Envelopes from other tools have no page id. A hash of file and content gives them a repeatable order.
-            F.coalesce("page_id", F.xxhash64("_metadata.file_path", "patents")).alias("page_id"),
+            F.coalesce("page_id", F.xxhash64("_metadata.file_path", F.to_json("patents"))).alias("page_id"),
             "body",
             F.col("patents").alias("enclosed"),
         )
-        pages = parse_replies(lines, document).withColumn("patents", F.coalesce("enclosed", "patents"))
-        return explode_list(pages, "patents", keep=["window_end", "page_id"])
+        documents = F.coalesce("enclosed", "patents").alias("patents")
+        return parse_replies(lines, document).select("window_end", "page_id", documents)
 
     def require_complete(self, window_end: date | None = None, run_date: date | None = None) -> None:
         """Raise IncompleteBatch unless the envelopes of each run hold as many documents as their total says."""

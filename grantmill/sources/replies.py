@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from grantmill.operators.dedupe import last_per_key
 from grantmill.operators.reshape import explode_list
@@ -25,9 +25,9 @@ EXACT_JSON = {
 # A key that no reply can know.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
-# The end of a key, and a value that is a number with a fraction or exponent. Inside a text, a backslash and not
-# a letter would come before the quote.
-_KEY_AND_FRACTION = r'("(?<=[a-z]")\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][-+]?\d+)?)'
+# The end of a key, and a value that is a number with a fraction or exponent. A quote inside a text would follow a
+# backslash, and one that opens a text would follow white space, a colon, a comma or a bracket.
+_KEY_AND_FRACTION = r'("(?<=[^\\\s:,\[{]")\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][-+]?\d+)?)'
 # A looser test that is twice as quick, and that spares most bodies the replacement.
 _MAYBE_FRACTION = r":\s*[-0-9]+[.eE]"
 
@@ -65,7 +65,7 @@ def _second_look(body: Column, document: DataType) -> Column:
     return F.transform(F.array(both), findings)[0]
 
 
-def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
+def parse_replies(pages: DataFrame, document: DataType, fractions_as_text: bool = True) -> DataFrame:
     """Add what each page's `body` says, reading its documents as the type `document`.
 
     `readable`: the body is exactly one complete JSON object. The next three columns are null if it is not.
@@ -74,10 +74,11 @@ def parse_replies(pages: DataFrame, document: DataType) -> DataFrame:
     `misshapen`: the body is readable, but its `patents` is neither a list nor null.
 
     A body is parsed once. Only one that does not fit the schema is parsed again, without types, to tell broken
-    JSON from a value of the wrong type; such a value becomes null and costs the page nothing else.
+    JSON from a value of the wrong type; such a value becomes null and costs the page nothing else. Without
+    `fractions_as_text`, a variant sees a fraction as a number, and loses the way it was written.
     """
     documents = f"array<{document.simpleString()}>"
-    body = _with_quoted_fractions(F.col("body")) if isinstance(document, StructType) else F.col("body")
+    body = _with_quoted_fractions(F.col("body")) if fractions_as_text else F.col("body")
     typed = _parsed(body, f"patents {documents}, count bigint, total_patent_count bigint")
     fits = F.col("_typed.misfit").isNull()
     # Filters cannot move below a generator. Below a plain projection each of them would parse the body again.

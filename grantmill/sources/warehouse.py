@@ -62,6 +62,11 @@ class Warehouse:
         if newest := files.last_match(spark, f"{root}/_versions/*.json"):
             self._state = json.loads(files.read_text(spark, newest))
 
+    @property
+    def version(self) -> int:
+        """How many times tables have been published."""
+        return self._state["version"]
+
     def has(self, name: str) -> bool:
         """Whether the table can be read."""
         return name in self._state["tables"] or name in self._initial
@@ -80,9 +85,13 @@ class Warehouse:
         """The published parts of a table, oldest first."""
         return [Part(**part) for part in self._state["tables"].get(name, [])]
 
+    def path(self, part: Part) -> str:
+        """The folder that holds the files of a part."""
+        return f"{self.root}/{part.folder}"
+
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some parts of one table, published or not, folded if they come from several writes."""
-        rows = self.spark.read.schema(parts[-1].schema).parquet(*[f"{self.root}/{part.folder}" for part in parts])
+        rows = self.spark.read.schema(parts[-1].schema).parquet(*map(self.path, parts))
         overlapping = parts[-1].fold and len({part.write for part in parts}) > 1
         return self.spark.sql(parts[-1].fold, rows=rows) if overlapping else rows
 
@@ -129,11 +138,17 @@ class Warehouse:
             raise ConcurrentPublish(f"{self.root} already has version {state['version']}") from error
         self._state = state
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table and publish it. Columns are matched by name, and all must be there."""
+    def append(self, name: str, rows: DataFrame, widen: bool = False) -> None:
+        """Add rows to a table and publish it. Columns are matched by name, and all must be there.
+
+        With `widen`, a column that only one side has is null on the other. No earlier file is rewritten for it.
+        """
         parts = self.parts(name)
         if self.has(name):
             current = self.read(name)
+            if widen:
+                rows = current.limit(0).unionByName(rows, allowMissingColumns=True)
+                current = current.unionByName(rows.drop(*current.columns).limit(0), allowMissingColumns=True)
             if differing := set(current.dtypes) ^ set(rows.dtypes):
                 raise ValueError(f"the rows do not fit table {name}: {sorted(differing)}")
             if not parts:

@@ -78,3 +78,22 @@ def test_grants_per_quarter_fill_gaps_and_look_back_a_year(spark, tmp_path):
         (date(2020, 10, 1), 0, 3, 3, None),
         (date(2021, 1, 1), 1, 2, 4, 0.5),
     ])
+
+
+def test_novelty_counts_only_the_patents_of_earlier_days(spark, tmp_path):
+    def patent(doc_seq, number, day, groups):
+        return release(doc_seq, number, patent_date=day, cpcs=groups and [cpc(group) for group in groups])
+
+    data_dir = write_tables(tmp_path, patent_docs=[
+        patent(1, "first", "2020-01-07", ["a", "c"]),
+        patent(2, "first", "2020-01-07", ["a", "b"]),
+        patent(3, "same day", "2020-01-07", ["b", "a", "a", None]),
+        patent(4, "later", "2020-01-14", ["c", "b", "a"]),
+        patent(5, "last", "2020-01-21", ["a", "b", "c", "d"]),
+        patent(6, "no classes", "2020-01-21", None),
+        patent(7, "no date", "2019-02-30", ["a", "d"]),
+    ])
+    assert_rows(all_queries()["patent_novelty"](spark, data_dir).drop("grant_date"), [
+        ("first", 1, 1, 0.0), ("same day", 1, 1, 0.0), ("later", 3, 2, 0.0), ("last", 6, 3, 0.5),
+        ("no classes", 0, 0, None),
+    ])
