@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from grantmill.functions.values import exact_column
 from grantmill.operators import skew
 from grantmill.scratch import materialize, materialize_counted
 from grantmill.session import shuffle_partitions
@@ -61,7 +62,7 @@ def with_earlier(
 
     before = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return sliced.withColumn("_local", running(before)).select(
-        *rows.columns,
+        *map(exact_column, rows.columns),
         *[sum(F.coalesce(f"{stretch}.{name}", F.lit(0)) for stretch in stretches).alias(name) for name in totals],
         *[F.coalesce(*[f"{stretch}.{name}" for stretch in stretches]).alias(name) for name in previous],
     )

@@ -93,7 +93,7 @@ def test_novelty_counts_only_the_patents_of_earlier_days(spark, tmp_path):
         patent(6, "no classes", "2020-01-21", None),
         patent(7, "no date", "2019-02-30", ["a", "d"]),
     ])
-    assert_rows(all_queries()["patent_novelty"](spark, data_dir).drop("grant_date"), [
+    assert_rows(reports.patent_novelty(spark, data_dir).drop("grant_date"), [
         ("first", 1, 1, 0.0), ("same day", 1, 1, 0.0), ("later", 3, 2, 0.0), ("last", 6, 3, 0.5),
         ("no classes", 0, 0, None),
     ])
