@@ -83,7 +83,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Checked are a gzip member's stream and checksum, and a record's version line, header, mandatory fields, length,
     closing blank line and block digest. Damage costs only the records it touches, and every byte of a file is in a
-    record or a gap. Each file is streamed by one task; an empty file or folder gives no rows.
+    record or a gap. Only where many records share a gzip member does it also cost those after it in that member.
+    Each file is streamed by one task; an empty file or folder gives no rows.
     """
     ship_library(spark)
 

@@ -6,7 +6,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _FOLD = re.compile(r"\r\n[ \t]+")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _FIRST_READ, _LARGEST_READ = 1 << 12, 1 << 20
+# How much of a member stays in memory behind the place being read. Going back further inflates it anew.
+_LOOK_BACK = 32 << 20
+_DIGEST_LABELS = ("md5:", "sha1:", "sha256:", "sha512:")
 
 
 class Record(NamedTuple):
@@ -45,7 +49,7 @@ class Gap(NamedTuple):
 
 
 class _FailedCheck(Exception):
-    """What is at an offset is no intact record or member."""
+    """What is at an offset is no intact record."""
 
 
 def digest_label(content: bytes) -> str:
@@ -61,30 +65,93 @@ def record_bytes(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def salvage(archive: pa.NativeFile) -> Iterator[Record | Gap]:
+class _Member:
+    """A gzip member's content, as far as it inflates, to be read like a file. Only a window of it is in memory.
+
+    `length` is its size in the archive, and `failure` the check that it fails, if any.
+    """
+
+    def __init__(self, archive: _Source, offset: int):
+        self._archive, self._offset, self._bytewise_from = archive, offset, archive.size()
+        self.length, self.failure = 0, None
+        self._measure()
+        if self._bytewise_from < archive.size():
+            # A chunk that fails gives no output at all, so it is fed again byte by byte.
+            self._measure()
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        if offset < self._start:
+            self._rewind()
+        while self._start + len(self._window) < min(offset + count, self._size):
+            self._slide(next(self._pieces), offset)
+        return bytes(self._window[offset - self._start : offset - self._start + count])
+
+    def _measure(self) -> None:
+        self._rewind()
+        self._size = 0
+        for piece in self._pieces:
+            self._size += len(piece)
+            self._slide(piece, self._size)
+
+    def _rewind(self) -> None:
+        self._pieces, self._window, self._start = self._inflate(), bytearray(), 0
+
+    def _slide(self, piece: bytes, needed_from: int) -> None:
+        self._window += piece
+        if (spare := min(needed_from - _LOOK_BACK - self._start, len(self._window))) > 0:
+            del self._window[:spare]
+            self._start += spare
+
+    def _inflate(self) -> Iterator[bytes]:
+        inflater, end = zlib.decompressobj(zlib.MAX_WBITS | 16), self._offset
+        while not inflater.eof:
+            if not (chunk := self._archive.read_at(_FIRST_READ if end < self._bytewise_from else 1, end)):
+                self.failure = "truncated member"
+                return
+            try:
+                yield inflater.decompress(chunk)
+            except zlib.error:
+                self.failure, self._bytewise_from = "corrupt member", min(end, self._bytewise_from)
+                return
+            end += len(chunk)
+        self.length = end - len(inflater.unused_data) - self._offset
+
+
+_Source = pa.NativeFile | _Member
+
+
+def salvage(archive: _Source) -> Iterator[Record | Gap]:
     """The intact records of a plain or gzipped archive and the gaps between them, in order.
 
-    After a failed check, reading resumes at the next gzip member or version line that passes all checks. Only one
-    record or member is in memory at a time.
+    After a failed check, reading resumes at the next gzip member or version line that passes all checks. Memory
+    holds one record and a window of fixed size, even if the whole archive is one member.
+
+    A damaged member is a gap. Of its records, those that match their block digest and are followed by another one
+    are rescued all the same; they come before the gap, with its offset and a length of 0.
     """
-    offset, size, gap = 0, archive.size(), None
+    offset, size, gap, rescued = 0, archive.size(), None, set()
     while offset < size:
-        try:
-            is_member = archive.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC
-            found = _member_at(archive, offset) if is_member else [_record_at(archive, offset)]
-        except _FailedCheck as failure:
-            gap = gap or Gap(offset, 0, str(failure))
-            offset = _next_restart(archive, offset + 1)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from found
-        offset, gap = offset + found[0].length, None
+        is_member = archive.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC
+        entries, failure = _member_at(archive, offset) if is_member else _plain_at(archive, offset, rescued)
+        for entry in entries:
+            if gap:
+                yield gap._replace(length=offset - gap.offset)
+                gap, rescued = None, set()
+            if failure:
+                rescued.add(_identity(entry))
+            yield entry
+        if failure:
+            gap, offset = gap or Gap(offset, 0, failure), _next_restart(archive, offset + 1)
+        else:
+            offset += entry.length
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _next_restart(archive: pa.NativeFile, offset: int) -> int:
+def _next_restart(archive: _Source, offset: int) -> int:
     while chunk := archive.read_at(_FIRST_READ + _LONGEST_RESTART, min(offset, archive.size())):
         if match := _RESTART.search(chunk):
             return offset + match.start()
@@ -92,25 +159,41 @@ def _next_restart(archive: pa.NativeFile, offset: int) -> int:
     return archive.size()
 
 
-def _member_at(archive: pa.NativeFile, offset: int) -> list[Record | Gap]:
-    """What a gzip member holds, all of it with the place of the member."""
-    inflater, parts, end, step = zlib.decompressobj(zlib.MAX_WBITS | 16), [], offset, _FIRST_READ
-    while not inflater.eof:
-        if not (chunk := archive.read_at(step, end)):
-            raise _FailedCheck("truncated member")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error:
-            raise _FailedCheck("corrupt member") from None
-        end, step = end + len(chunk), min(2 * step, _LARGEST_READ)
-    length = end - len(inflater.unused_data) - offset
-    found = [entry._replace(offset=offset, length=length) for entry in salvage(pa.BufferReader(b"".join(parts)))]
-    if not any(isinstance(entry, Record) for entry in found):
-        raise _FailedCheck(found[0].reason if found else "empty member")
-    return found
-
-
-def _record_at(archive: pa.NativeFile, offset: int) -> Record:
+def _member_at(archive: _Source, offset: int) -> tuple[Iterable[Record | Gap], str | None]:
+    """What a gzip member holds, all of it with the place of the member, and the check that the member fails."""
+    member = _Member(archive, offset)
+    if member.failure:
+        trusted = (entry for entry in salvage(member) if _is_trusted(member, entry))
+        return (record._replace(offset=offset, length=0) for record in trusted), member.failure
+    entries = (entry._replace(offset=offset, length=member.length) for entry in salvage(member))
+    # No gap follows another, so a member with any record has one among its first two entries.
+    first = list(islice(entries, 2))
+    if not any(isinstance(entry, Record) for entry in first):
+        return [], first[0].reason if first else "empty member"
+    return chain(first, entries), None
+
+
+def _is_trusted(damaged: _Member, entry: Record | Gap) -> bool:
+    """Whether a record stands without its member's checksum: it has a digest, and the member goes on after it."""
+    if isinstance(entry, Gap) or not entry.fields.get("warc-block-digest", "").lower().startswith(_DIGEST_LABELS):
+        return False
+    return bool(_VERSION_LINE.match(damaged.read_at(_LONGEST_RESTART, entry.offset + entry.length)))
+
+
+def _plain_at(archive: _Source, offset: int, rescued: set[int]) -> tuple[list[Record], str | None]:
+    """The record at an offset, or the check that fails. The search meets a rescued one again if gzip only stored it."""
+    try:
+        record = _record_at(archive, offset)
+    except _FailedCheck as failure:
+        return [], str(failure)
+    return ([], "already rescued") if rescued and _identity(record) in rescued else ([record], None)
+
+
+def _identity(record: Record) -> int:
+    return hash(tuple(record.fields.items()))
+
+
+def _record_at(archive: _Source, offset: int) -> Record:
     start = archive.read_at(_FIRST_READ, offset)
     if not (version := _VERSION_LINE.match(start)):
         raise _FailedCheck("no version line")
@@ -142,8 +225,8 @@ def _record_at(archive: pa.NativeFile, offset: int) -> Record:
 
 def _matches_digest(content: bytes, label: str) -> bool:
     """Whether a digest in base 16 or 32 holds. One that is absent, or of an unknown algorithm, cannot fail."""
-    algorithm, _, stated = label.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if not label.lower().startswith(_DIGEST_LABELS):
         return True
+    algorithm, _, stated = label.lower().partition(":")
     digest = hashlib.new(algorithm, content).digest()
     return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from itertools import accumulate
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from grantmill.llm import queries, statements
+from grantmill.llm import queries, statements, warc_records
 from grantmill.llm.warc import archive_index, read_archives, write_archives
 from grantmill.llm.warc_records import Gap, Record, record_bytes, salvage
 from tests.llm.support import prose, rows_frame, select, with_clashes
@@ -54,6 +56,33 @@ def test_a_cut_off_file_ends_in_a_gap():
     assert read(ZIPPED[0] + ZIPPED[1][:99]) == (BLOCKS[:1], [Gap(len(ZIPPED[0]), 99, "truncated member")])
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize(("damage", "later", "reason"), [(b"", 0, "truncated member"), (b"\xff", 1, "corrupt member")])
+def test_the_records_before_the_damage_of_a_shared_member_are_rescued_once(level, damage, later, reason):
+    deflater = zlib.compressobj(level, wbits=zlib.MAX_WBITS | 16)
+    member = deflater.compress(b"".join(PLAIN[:4])[:-100]) + deflater.flush(zlib.Z_SYNC_FLUSH) + damage
+    assert read(member + later * ZIPPED[4]) == (BLOCKS[:3] + later * BLOCKS[4:], [Gap(0, len(member), reason)])
+
+
+def test_a_record_without_digest_is_not_trusted_in_a_damaged_member():
+    unsigned = PLAIN[1].replace(b"WARC-Block-Digest", b"Other")
+    assert read(gzip.compress(unsigned + PLAIN[2] + PLAIN[3])[:-20])[0] == BLOCKS[2:3]
+
+
+def test_an_archive_gzipped_as_a_whole_is_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(warc_records, "_LOOK_BACK", 50_000)
+    beyond_the_window = record_bytes(FIELDS, 20 * BLOCKS[4])
+    content = b"".join([*PLAIN, beyond_the_window, *PLAIN * 1_000])
+    archive = pa.BufferReader(gzip.compress(content, 1))
+    tracemalloc.start()
+    try:
+        records = sum(isinstance(entry, Record) for entry in salvage(archive))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert records == 5_006 and peak < len(content) / 10
+
+
 def test_an_archive_inside_an_intact_record_is_only_its_block():
     inner = PLAIN[1] + ZIPPED[1]
     assert read(b"junk" + record_bytes(FIELDS, inner)) == ([inner], [Gap(0, 4, "no version line")])
