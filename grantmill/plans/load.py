@@ -107,13 +107,8 @@ def clean_database_table(database: Database, table: Table, prefix: str = "") ->
     so the database never joins the table with itself. Raises RepeatedKeys if the table fails the gate afterwards,
     as it can if something else appended meanwhile.
     """
-    name = prefix + table.name
-    database.adopt(name)
-    with short_lived_tables(database.spark):
-        deleted = database.change(name, deleted=_superseded(database.read(name), table))
-    require_unique_keys({table: database.read(name)})
-    logger.info("deleted %d superseded rows of table %s", deleted, name)
-    return deleted
+    database.adopt(prefix + table.name)
+    return _clean_in_order(database, prefix + table.name, table, "row_id")
 
 
 def clean_foreign_table(database: Database, name: str, key: str) -> int:
@@ -123,10 +118,14 @@ def clean_foreign_table(database: Database, name: str, key: str) -> int:
     go on unchanged. Only keys and row numbers leave the database. Spark compares the keys, so case and trailing
     spaces count whatever the database's collation. Raises RepeatedKeys if a key still repeats after the delete.
     """
-    table = Table(name, key, label=key)
-    with database.row_order(name) as order, short_lived_tables(database.spark):
+    with database.row_order(name) as order:
+        return _clean_in_order(database, name, Table(name, key, label=key), order)
+
+
+def _clean_in_order(database: Database, name: str, table: Table, order: str) -> int:
+    with short_lived_tables(database.spark):
         deleted = database.delete(name, _superseded(database.read(name, order), table, order), order)
-        require_unique_keys({table: database.read(name, order)})
+    require_unique_keys({table: database.read(name, order)})
     logger.info("deleted %d superseded rows of table %s", deleted, name)
     return deleted
 
