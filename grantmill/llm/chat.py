@@ -5,17 +5,21 @@ a cell make one window, together with the system turn and the last few turns bef
 reaches too far beyond the cell, it gets a window of its own. So every turn is *fresh* in exactly one window, and only
 there can it be a target. No step holds more of a conversation than one cell.
 
+Ordinary conversations are shuffled once, and every later step reuses that partitioning. One with too many turns for a
+task gets the same windows from sums over range slices, and its cells are spread over the cluster.
+
 A turn reads ``<turn>role<text>text</turn>`` and a line break. Where a role or text holds one of these three markers,
 a backslash is put after its ``<``, also if there are backslashes already. Nothing else in a text changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.llm.runtime import sparing_disk
 from grantmill.operators.ordered import with_earlier
+from grantmill.operators.skew import heavy_keys
 
 _OPEN, _SEPARATOR, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_REST = r"(?=\\*+(?:turn|text|/turn)>)"
@@ -53,7 +57,17 @@ def chat_windows(
     """
     if budget < 1 or history < 0:
         raise ValueError("the budget is positive, and the history is not negative")
-    laid_out = _laid_out(turns, F.regexp_count("text", F.lit(_TOKEN)) if tokens is None else tokens)
+    tokens = F.regexp_count("text", F.lit(_TOKEN)) if tokens is None else tokens
+    heavy = list(heavy_keys(turns, ["conv_id"]))
+    is_heavy = F.xxhash64("conv_id").isin(heavy)
+    windows = _windows(_laid_out(turns.where(~is_heavy), tokens, in_slices=False), budget, history)
+    if not heavy:
+        return windows
+    return windows.unionByName(_windows(_laid_out(turns.where(is_heavy), tokens, in_slices=True), budget, history))
+
+
+def _windows(laid_out: DataFrame, budget: int, history: int) -> DataFrame:
+    """Group the turns by cell, and format each cell's windows."""
     available = F.greatest(budget - F.coalesce("system.tokens", F.lit(0)), F.lit(1))
     recall = F.least(F.lit(history), F.floor(available / 2))
     # The first cell needs no history, and is longer by as much. A turn near the end of a cell is also in the next.
@@ -126,7 +140,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     )
 
 
-def _laid_out(turns: DataFrame, tokens: Column) -> DataFrame:
+def _laid_out(turns: DataFrame, tokens: Column, in_slices: bool) -> DataFrame:
     """Each turn as `said`, with its `position` and its `start` on the token axis, and the `system` turn in force.
 
     A system turn begins a new `section`. It takes no room on the axis, because each window pays for its own.
@@ -140,9 +154,14 @@ def _laid_out(turns: DataFrame, tokens: Column) -> DataFrame:
     is_system = F.col("role") == "system"
     instruction = F.when(is_system, F.struct("tokens", "text"))
     totals = {"position": F.lit(1), "start": F.when(~is_system, F.col("tokens")), "section": is_system.cast("int")}
-    with sparing_disk(turns.sparkSession):
-        order = ["turn", "role", "text", "tokens"]
-        summed = with_earlier(sized, ["conv_id"], order, totals=totals, previous={"system": instruction})
+    order = ["turn", "role", "text", "tokens"]
+    if in_slices:
+        with sparing_disk(turns.sparkSession):
+            summed = with_earlier(sized, ["conv_id"], order, totals=totals, previous={"system": instruction})
+    else:
+        before = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        sums = {name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in totals.items()}
+        summed = sized.withColumns({**sums, "system": F.last(instruction, ignorenulls=True).over(before)})
     return summed.select(
         "conv_id",
         F.struct("position", "start", "tokens", "role", "text").alias("said"),
