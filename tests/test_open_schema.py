@@ -66,6 +66,13 @@ def test_new_fields_become_columns_and_keep_their_text(landing, warehouse):
     ])
 
 
+def test_no_spelling_of_a_key_stops_the_load(landing, warehouse):
+    names = ["", " ", "*", "a,b;{c}=(d)", "line\nbreak", "it's", "é語", "names", "position", "${price}"]
+    land(landing, page(1, [{name: f"under {name}" for name in names}]))
+    append_evolving(landing, SPRING, warehouse, "wide")
+    assert_rows(filled_cells(warehouse, "wide"), [(1, 0, name, f"under {name}", SPRING) for name in names])
+
+
 @pytest.mark.parametrize("fields", [{"a": {"b": 1}}, {"A_b": 1}, {"patent": {"title": "x"}}, {"_origin": 1}])
 def test_a_field_that_collides_with_a_column_is_refused(landing, warehouse, fields):
     land(landing, page(1, [{"a_b": 1}]), page(2, [fields], SUMMER))
