@@ -63,6 +63,17 @@ def text_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tupl
     return np.frombuffer(framed.buffers()[2] or b"", np.uint8, offsets[-1]), offsets
 
 
+def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Lists of numbers that lie back to back, as one binary value each, which Spark moves without looking inside."""
+    offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked_values(lists: pa.ChunkedArray, number_type: type[np.number]) -> np.ndarray:
+    """The numbers of all `packed` lists, back to back."""
+    return text_bytes(lists.combine_chunks())[0].view(number_type)
+
+
 def count_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set in each of the lists that `offsets` delimit."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))

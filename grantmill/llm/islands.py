@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantmill.graph.components import components_by_shared_key
-from grantmill.llm.arrays import batches_by_weight, offsets_of, owners_of, text_bytes
+from grantmill.llm.arrays import batches_by_weight, offsets_of, owners_of, packed, text_bytes
 from grantmill.llm.shingles import ShingleSets
 from grantmill.session import shuffle_partitions
 
@@ -115,16 +115,11 @@ def _postings(
         yield pa.record_batch({
             "bucket": numbers.astype(np.int32),
             "block": np.full(len(numbers), nodes[0] >> 16),
-            "rows": _as_binary(nodes[order].astype(np.uint16), sizes),
-            "keys": _as_binary(shingles[order].astype(np.uint32), sizes),
+            "rows": packed(nodes[order].astype(np.uint16), sizes),
+            "keys": packed(shingles[order].astype(np.uint32), sizes),
         })
 
 
-def _as_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def _shared_postings(bucket: pa.Table) -> pa.Table:
     """The node and group of each occurrence of a shingle that the bucket has more than once."""
     (rows, offsets), (keys, _) = (text_bytes(bucket[name].combine_chunks()) for name in ("rows", "keys"))

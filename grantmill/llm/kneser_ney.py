@@ -14,23 +14,28 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantmill.llm.arrays import mix, offsets_of, slices, text_bytes
+from grantmill.llm.arrays import mix, offsets_of, packed, slices, text_bytes, unpacked_values
 from grantmill.llm.runtime import ship_library, sparing_disk, text_udf, unpacked
 from grantmill.operators.skew import salted_join
-from grantmill.scratch import materialize, materialize_counted
+from grantmill.scratch import discard, materialize, materialize_counted
 
 # Also the most that is broadcast, at about 16 bytes each.
 GRAMS_PER_SHARD = 4_000_000
+# The longer a block of texts, the smaller the share of its n-grams that are distinct.
+BLOCK_BYTES = 32 << 20
 
 # Two bytes that UTF-8 never uses stand before and after a text.
 _BEGIN, _END = 0xFE, 0xFF
@@ -41,6 +46,8 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _MAX_ORDER = 7
 _BACK_OFF_FLAG = 0x80
 _COUNTS_PER_TASK = 2_000_000
+# What a row takes in a block besides its text.
+_BYTES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -101,14 +108,15 @@ class LanguageModels:
             schema = "lang string, shard long, hashes binary, weights binary"
             return cls(materialize(placed.groupBy("lang", "shard").applyInArrow(_pack, schema)), order, shards)
 
-    def with_log_probability(self, documents: DataFrame) -> DataFrame:
+    def with_log_probability(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Add, or replace, the natural `log_probability` of each `text` and its end under the model of its `lang`.
 
         In a language without a model all bytes are equally likely. Models that together fit one shard are broadcast,
-        and the texts stay where they are. Larger ones stay distributed, and the texts' n-grams are sent to them.
+        and the texts stay where they are. Larger ones stay distributed, and each block of about `block_bytes` of text
+        asks them once for its distinct n-grams. Both ways give the same scores.
         """
-        rows = documents.select(F.struct("*").alias("row"), *_text_and_language())
-        scored = self._score_in_place(rows) if self.shards == 1 else self._score_by_shard(rows)
+        rows = documents.select(F.struct("*").alias("row"))
+        scored = self._score_in_place(rows) if self.shards == 1 else self._score_by_block(rows, block_bytes)
         return unpacked(scored, log_probability=F.col("log_probability"))
 
     def _score_in_place(self, rows: DataFrame) -> DataFrame:
@@ -118,46 +126,107 @@ class LanguageModels:
 
         def score(texts: pa.Array, languages: pa.Array) -> pa.Array:
             sums = np.zeros(len(texts))
-            for language, chosen in _by_language(languages):
-                grams, sizes = _grams(texts.take(chosen), order)
-                codes, distinct = pd.factorize(grams, size_hint=1 << 15)
+            for language, chosen in _groups(languages):
                 model = HashArrays.from_bytes(*models.value.get(language, ()))
-                sums[chosen] = np.add.reduceat(model.log_probabilities(distinct, order)[codes], offsets_of(sizes)[:-1])
+                sums[chosen] = _sum_by_text(texts.take(chosen), order, partial(model.log_probabilities, length=order))
             return pa.array(sums)
 
-        return rows.withColumn("log_probability", text_udf(spark, score, "double")("text", F.col("lang")))
-
-    def _score_by_shard(self, rows: DataFrame) -> DataFrame:
-        order = self.order
-
-        def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts in (batch[part] for batch in batches for part in slices(batch["text"])):
-                grams, sizes = _grams(texts["text"], order)
-                owners = texts.select(["lang", "digest"]).take(np.repeat(np.arange(len(sizes)), sizes))
-                yield owners.append_column("gram", pa.array(grams))
-
-        def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        return rows.withColumn("log_probability", text_udf(spark, score, "double")(*_text_and_language("row.")))
+
+    def _score_by_block(self, rows: DataFrame, block_bytes: int) -> DataFrame:
+        """Blocks are runs of neighbouring rows, so no language, n-gram or group of copies can make one large."""
+        order, shards = self.order, self.shards
+        ship_library(rows.sparkSession)
+        with sparing_disk(rows.sparkSession):
+            # Written down, because a task that runs again may number its rows differently.
+            numbered = materialize(rows.withColumns({
+                "number": F.monotonically_increasing_id(),
+                "block": _block(F.coalesce(F.octet_length("row.text"), F.lit(0)) + _BYTES_PER_ROW, block_bytes),
+            }))
+            texts = numbered.select("number", "block", *_text_and_language("row."))
+            questions = materialize(texts.mapInArrow(
+                lambda batches: _questions(batches, order, shards), "lang string, block long, shard long, grams binary"
+            ))
+            answers = self._answers(questions, block_bytes).groupBy("lang", "block")
+            sums = materialize(texts.groupBy("lang", "block").cogroup(answers).applyInArrow(
+                lambda block, answered: _score_block(block, answered, order), "number long, log_probability double"
+            ))
+        discard(questions)
+        return numbered.join(sums, "number")
+
+    def _answers(self, questions: DataFrame, task_bytes: int) -> DataFrame:
+        """The `weights` of the `grams` of each question. A shard that is asked a lot is copied to several lanes."""
+        order, keys = self.order, ["lang", "shard"]
+
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             model = HashArrays.from_bytes(*shard["hashes"].to_pylist(), *shard["weights"].to_pylist())
-            answers = model.log_probabilities(asked["gram"].to_numpy(), order)
-            return asked.select(["lang", "gram"]).append_column("weight", pa.array(answers))
-
-        keyed = rows.withColumn("digest", F.unhex(F.sha1("text")))
-        texts = keyed.select("lang", "digest", "text").distinct()
-        listed = texts.mapInArrow(list_grams, "lang string, digest binary, gram long")
-        grams = materialize(listed.groupBy("lang", "digest", "gram").count())
-        shard = F.shiftright("gram", 8 * max(order - 3, 0)).bitwiseAND(65535) % self.shards
-        asked = grams.select("lang", "gram").distinct().withColumn("shard", shard).groupBy("lang", "shard")
-        weights = asked.cogroup(self.arrays.groupBy("lang", "shard")).applyInArrow(
-            look_up, "lang string, gram long, weight double"
-        )
-        weighted = salted_join(grams, weights, ["lang", "gram"]).groupBy("lang", "digest")
-        sums = weighted.agg(F.sum(F.col("weight") * F.col("count")).alias("log_probability"))
-        return salted_join(keyed, sums, ["lang", "digest"])
-
-
-def _text_and_language() -> list[Column]:
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return [text.alias("text"), F.coalesce("lang", F.lit("")).alias("lang")]
+            lists = (np.frombuffer(grams, np.int64) for grams in asked["grams"].to_pylist())
+            weights = pa.array([model.log_probabilities(grams, order).tobytes() for grams in lists], pa.binary())
+            return asked.select(["lang", "block", "grams"]).append_column("weights", weights)
+
+        lanes = materialize(questions.groupBy(keys).agg(F.ceil(F.sum(F.length("grams")) / task_bytes).alias("lanes")))
+        dealt = salted_join(questions, lanes, keys).withColumn("lane", F.pmod(F.xxhash64("block"), "lanes"))
+        each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        copies = self.arrays.join(lanes, keys).select(*keys, "hashes", "weights", each_lane)
+        meetings = dealt.groupBy(*keys, "lane").cogroup(copies.groupBy(*keys, "lane"))
+        return meetings.applyInArrow(answer, "lang string, block long, grams binary, weights binary")
+
+
+def _text_and_language(prefix: str = "") -> list[Column]:
+    text = F.make_valid_utf8(F.coalesce(f"{prefix}text", F.lit("")))
+    return [text.alias("text"), F.coalesce(f"{prefix}lang", F.lit("")).alias("lang")]
+
+
+def _block(size: Column, limit: int) -> Column:
+    """A number that the rows of a partition share until their sizes add up to `limit`."""
+
+    @F.arrow_udf("long")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first, so_far = TaskContext.get().partitionId() << 32, 0
+        for sizes in batches:
+            offsets = so_far + offsets_of(sizes.to_numpy())
+            so_far = offsets[-1]
+            yield pa.array(first + offsets[:-1] // limit)
+
+    return number.asNondeterministic()(size)
+
+
+def _questions(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each block and language, packed into one row for each shard that has to answer."""
+    parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+    runs = ((block, rows.take(chosen)) for rows in parts for block, chosen in _groups(rows["block"]))
+    for block, members in groupby(runs, itemgetter(0)):
+        seen: defaultdict[str, list[np.ndarray]] = defaultdict(list)
+        for _, rows in members:
+            for language, chosen in _groups(rows["lang"]):
+                seen[language].append(pd.unique(_grams(rows["text"].take(chosen), order)[0]))
+        for language, lists in seen.items():
+            grams = np.sort(pd.unique(np.concatenate(lists)))
+            owners = (grams >> 8 * max(order - 3, 0) & 0xFFFF) % shards
+            numbers, sizes = np.unique(owners, return_counts=True)
+            yield pa.record_batch({
+                "lang": pa.repeat(language, len(numbers)),
+                "block": pa.repeat(block, len(numbers)),
+                "shard": numbers,
+                "grams": packed(grams[np.argsort(owners, kind="stable")], sizes),
+            })
+
+
+def _score_block(block: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+    """The `log_probability` of each text of a block, from the answers to the block's questions."""
+    grams, weights = unpacked_values(answers["grams"], np.int64), unpacked_values(answers["weights"], np.float64)
+    # A block that two tasks read has asked for some n-grams twice.
+    known = pd.Series(weights, grams)[~pd.Index(grams).duplicated()]
+    texts = block["text"].combine_chunks()
+    sums = [_sum_by_text(texts[part], order, lambda asked: known.loc[asked].to_numpy()) for part in slices(texts)]
+    return pa.table({"number": block["number"], "log_probability": np.concatenate(sums)})
+
+
+def _sum_by_text(texts: pa.Array, order: int, weigh: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the weights of each text's n-grams. `weigh` sees each distinct n-gram once."""
+    grams, sizes = _grams(texts, order)
+    codes, distinct = pd.factorize(grams, size_hint=1 << 15)
+    return np.add.reduceat(weigh(distinct)[codes], offsets_of(sizes)[:-1])
 
 
 def _mask(length: int | np.ndarray) -> int | np.ndarray:
@@ -168,8 +237,9 @@ def _key(grams: np.ndarray, tag: int | np.ndarray) -> np.ndarray:
     return mix(grams.view(np.uint64) | np.asarray(tag, np.uint64) << np.uint64(8 * _MAX_ORDER))
 
 
-def _by_language(languages: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    encoded = languages.dictionary_encode()
+def _groups(values: pa.Array) -> Iterator[tuple[str | int, np.ndarray]]:
+    """Each distinct value with its places, in the order in which the values first appear."""
+    encoded = values.dictionary_encode()
     codes = encoded.indices.to_numpy()
     return ((name, np.flatnonzero(codes == code)) for code, name in enumerate(encoded.dictionary.to_pylist()))
 
@@ -199,15 +269,15 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
                 yield pa.record_batch({"lang": pa.repeat(language, len(total)), "gram": total.index, "count": total})
 
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            for language, chosen in _by_language(rows["lang"]):
+            for language, chosen in _groups(rows["lang"]):
                 grams, counts = np.unique(_grams(rows["text"].take(chosen), order)[0], return_counts=True)
                 pending[language].append(pd.Series(counts, grams))
             if sum(len(part) for parts in pending.values() for part in parts) > _COUNTS_PER_TASK:
                 yield from flush()
         yield from flush()
 
-    partial = documents.select(*_text_and_language()).mapInArrow(count_in_task, "lang string, gram long, count long")
-    longest = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences")))
+    by_task = documents.select(*_text_and_language()).mapInArrow(count_in_task, "lang string, gram long, count long")
+    longest = materialize(by_task.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences")))
     levels = [longest.withColumn("count", F.col("occurrences"))]
     while len(levels) < order:
         suffixes = levels[-1].groupBy("lang", F.shiftright("gram", 8).alias("gram"))

@@ -54,7 +54,7 @@ def quality_verdicts(
     rows = documents.select(F.struct(*columns).alias("row"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
     signals = text_udf(spark, text_signals, ", ".join(f"{name} long" for name in SIGNALS))
     models = LanguageModels.fit(rows, order, grams_per_shard)
-    scored = models.with_log_probability(rows).withColumn("signals", signals("text"))
+    scored = models.with_log_probability(rows.withColumn("signals", signals("text")))
     surprise, words = -F.col("log_probability"), F.col("signals.n_words")
     repetitive = 100 * F.col("signals.n_repeat_words") > MAX_REPEAT_PERCENT * words
     with sparing_disk(spark):

@@ -87,6 +87,19 @@ def test_scores_follow_the_textbook_formula(spark, grams_per_shard):
     assert {row.doc_id: row.log_probability for row in scored} == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("order", [2, 5])
+def test_blocks_and_lanes_of_any_size_give_the_scores_of_one_shard(spark, as_if_large, order):
+    texts = [*ODD_TEXTS, *[prose(seed, 30) for seed in range(40)], *[prose("copy", 30)] * 25]
+    rows = [(doc_id % 70 or None, text, [None, "en", "de"][doc_id % 3]) for doc_id, text in enumerate(texts)]
+    corpus = with_clashes(documents(spark, rows), "row number block shard lane log_probability")
+    whole, sharded = (LanguageModels.fit(corpus, order, size) for size in (1_000_000, 20 * order**3))
+    assert whole.shards == 1 < sharded.shards
+    shown = ["doc_id", "text", "lang", "number", "block", "log_probability"]
+    expected = [tuple(row) for row in whole.with_log_probability(corpus).select(shown).collect()]
+    assert_rows(sharded.with_log_probability(corpus, block_bytes=1_000).select(shown), expected)
+    assert sharded.with_log_probability(documents(spark, [])).collect() == []
+
+
 def test_stored_arrays_are_sorted_and_sum_to_one(spark):
     [stored] = LanguageModels.fit(documents(spark, [(1, prose(1, 500), "en")]), order=3).arrays.collect()
     model = HashArrays.from_bytes(stored.hashes, stored.weights)
