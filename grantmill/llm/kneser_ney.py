@@ -131,7 +131,7 @@ class LanguageModels:
                 sums[chosen] = _sum_by_text(texts.take(chosen), order, partial(model.log_probabilities, length=order))
             return pa.array(sums)
 
-        return rows.withColumn("log_probability", text_udf(spark, score, "double")(*_text_and_language("row.")))
+        return rows.withColumn("log_probability", text_udf(spark, score, "double")("row.text", _language("row.lang")))
 
     def _score_by_block(self, rows: DataFrame, block_bytes: int) -> DataFrame:
         """Blocks are runs of neighbouring rows, so no language, n-gram or group of copies can make one large."""
@@ -143,7 +143,7 @@ class LanguageModels:
                 "number": F.monotonically_increasing_id(),
                 "block": _block(F.coalesce(F.octet_length("row.text"), F.lit(0)) + _BYTES_PER_ROW, block_bytes),
             }))
-            texts = numbered.select("number", "block", *_text_and_language("row."))
+            texts = numbered.select("number", "block", _text("row.text"), _language("row.lang"))
             questions = materialize(texts.mapInArrow(
                 lambda batches: _questions(batches, order, shards), "lang string, block long, shard long, grams binary"
             ))
@@ -172,9 +172,12 @@ class LanguageModels:
         return meetings.applyInArrow(answer, "lang string, block long, grams binary, weights binary")
 
 
-def _text_and_language(prefix: str = "") -> list[Column]:
-    text = F.make_valid_utf8(F.coalesce(f"{prefix}text", F.lit("")))
-    return [text.alias("text"), F.coalesce(f"{prefix}lang", F.lit("")).alias("lang")]
+def _text(name: str) -> Column:
+    return F.make_valid_utf8(name).alias("text")
+
+
+def _language(name: str) -> Column:
+    return F.coalesce(name, F.lit("")).alias("lang")
 
 
 def _block(size: Column, limit: int) -> Column:
@@ -276,7 +279,8 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    by_task = documents.select(*_text_and_language()).mapInArrow(count_in_task, "lang string, gram long, count long")
+    texts = documents.select(_text("text"), _language("lang"))
+    by_task = texts.mapInArrow(count_in_task, "lang string, gram long, count long")
     longest = materialize(by_task.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences")))
     levels = [longest.withColumn("count", F.col("occurrences"))]
     while len(levels) < order:

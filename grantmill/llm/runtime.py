@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from pathlib import Path
 
@@ -54,20 +54,16 @@ def text_udf(
     """A column function from a function of Arrow arrays, the first of which holds texts.
 
     `compute` sees about `slice_bytes` of text at a time, so that its working arrays stay small whatever the session's
-    batch size.
+    batch size. Several such functions of one text share a Python worker, and the text is sent to it once.
     """
     ship_library(spark)
 
     @F.arrow_udf(result_type)
-    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.concat_arrays([compute(*batch[part].flatten()) for part in slices(batch.field(0), slice_bytes)])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        parts = slices(columns[0], slice_bytes)
+        return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in parts])
 
-    def apply(text: Column | str, *others: Column) -> Column:
-        inputs = [F.make_valid_utf8(text), *others]
-        return in_slices(F.struct(*[column.alias(f"input_{index}") for index, column in enumerate(inputs)]))
-
-    return apply
+    return lambda text, *others: in_slices(F.make_valid_utf8(text), *others)
 
 
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
