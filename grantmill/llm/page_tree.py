@@ -23,10 +23,11 @@ _PARAGRAPHS = frozenset(
     "address blockquote caption dd dt figcaption figure h2 h3 h4 h5 h6 hgroup legend li p pre summary th".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea"
-    " title video".split()
-)
+# What these hold is no text of the page. In the first kind it is no markup either.
+_RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_NOT_TEXT = _RAW | frozenset("audio button canvas datalist object select svg template video".split())
+_NEVER_NESTED = frozenset("a button select".split())
+_MAIN_TAGS = frozenset("article h1 main".split())
 # A start tag ends the open elements of the first set, as far out as the nearest of the second.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -40,22 +41,29 @@ _TAG_KINDS = _CONTAINERS | _PARAGRAPHS
 
 # Tags, and words of class names, ids and roles, by which authors say that an element is not the article.
 _ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer masthead menu menubar modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social sponsor"
-    " sponsored subscribe toolbar".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsored".split())
+_ASIDE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
+    " dialog disqus footer masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo"
+    " related replies share sharing sidebar signup social sponsor subscribe toolbar".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Class names that begin with one of these describe a state or a subject, and not what the element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
+# A hexadecimal id differs from page to page, and may spell "ad" by chance.
+_GENERATED = re.compile(r"(?<![0-9a-z])(?=[a-f]*+[0-9])[0-9a-f]{6,}+(?![a-z])(?:-[0-9a-f]{4,}+)*+", re.IGNORECASE)
+
 _QUOTED = r"""=\s*+"[^"]*+"|=\s*+'[^']*+'"""
 _MARKUP = re.compile(
-    rf"<(/?)([A-Za-z][^\s/>]*+)((?:{_QUOTED}|[^>=]++|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?|<\Z", re.DOTALL
+    rf"<(/?)([A-Za-z][^\s/>]*+)((?:{_QUOTED}|[^>=]++|=)*+)>?|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?|<\Z", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _NOT_TEXT}
+_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE | re.ASCII) for tag in _RAW}
+# Python refuses to read very long numbers, and eight digits are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
+# Without their targets, most links of a site have the same attributes, which then need to be read only once.
+_LINK_TARGET = re.compile(rf"\shref(?:{_QUOTED})")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # As in browsers, elements that are nested deeper than this become part of their parent.
 _MAX_DEPTH = 128
@@ -63,7 +71,7 @@ _MAX_DEPTH = 128
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `marking` is 'aside', 'header', 'hidden' or 'article' if its markup says what it is."""
+    """A block element. `marking` is 'advert', 'aside', 'header', 'hidden' or 'article' if its markup says so."""
 
     tag: str
     label: str
@@ -185,23 +193,25 @@ def _read(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
     while position < len(page):
         match = _MARKUP.search(page, position)
         if text := page[position : match.start() if match else len(page)]:
-            pieces.append(html.unescape(text))
+            pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             linked += len(text) * in_link
         if match is None:
             break
         position, (is_end, tag, attributes) = match.end(), match.groups("")
-        if (tag := tag.lower()) == "a":
+        if (tag := tag.lower()) in _EMPTY:
+            pieces.append(" " * (tag in ("br", "hr")))
+        elif not is_end and _is_passed_over(tag, attributes):
+            if not _closes_itself(attributes):
+                position = _end_of(tag, page, position, stack)
+        elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
             stack[-1].links += in_link
-        elif tag in _EMPTY:
-            pieces.append(" " * (tag in ("br", "hr")))
-        elif tag in _NOT_TEXT:
-            if not is_end and not attributes.endswith("/"):
-                position = _END_OF[tag].search(page, position).end()
         elif is_end:
+            if tag == "p":
+                end_block()
             close({tag})
             in_link &= tag not in _CONTAINERS
-        elif tag in _TAG_KINDS or (tag not in ("", "html", "body") and _describe(tag, attributes)[1] == "hidden"):
+        elif tag in _TAG_KINDS or (_is_custom(tag) and _describe(tag, attributes)[1]):
             end_block()
             if tag in _IMPLIED_ENDS:
                 close(*_IMPLIED_ENDS[tag])
@@ -215,19 +225,64 @@ def _read(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
     return root, runs
 
 
+def _is_custom(tag: str) -> bool:
+    return "-" in tag
+
+
+def _is_passed_over(tag: str, attributes: str) -> bool:
+    """Whether a start tag opens something that is left out without interrupting the block around it."""
+    if tag in _TAG_KINDS or tag in ("", "html", "body") or _is_custom(tag):
+        return False
+    return tag in _NOT_TEXT or _describe(tag, _LINK_TARGET.sub("", attributes))[1] in ("hidden", "advert")
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not the last character of an unquoted value."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub(" ", attributes).endswith("/")
+
+
+def _end_of(tag: str, page: str, position: int, around: list[Element]) -> int:
+    """Where reading goes on after an element that is passed over, and whose content starts at `position`.
+
+    One that is left open ends with the first of the elements `around` it, or where the article begins.
+    """
+    if tag in _RAW:
+        return _END_OF[tag].search(page, position).end()
+    inside = Counter([tag])
+    while inside[tag]:
+        if not (match := _MARKUP.search(page, position)):
+            return len(page)
+        position, (is_end, name, attributes) = match.end(), match.groups("")
+        name = name.lower()
+        if is_end and inside[name]:
+            inside[name] -= 1
+        elif is_end:
+            if any(element.tag == name for element in around):
+                return match.start()
+        elif (name == tag and tag in _NEVER_NESTED) or (name in _MAIN_TAGS and tag != "template"):
+            return match.start()
+        elif not _closes_itself(attributes):
+            if name in _RAW:
+                position = _end_of(name, page, position, around)
+            else:
+                inside[name] += 1
+    return position
+
+
 @lru_cache(maxsize=10_000)
 def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
     """An element's label, made of its tag and its names without their digits, and its marking."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
-    names = [[word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)] for name in named.split()]
+    named = " ".join([tag * _is_custom(tag), *[values.get(name, "") for name in ("id", "class", "role", "itemprop")]])
+    spelled = (_GENERATED.sub("-", name) for name in named.split())
+    names = [[word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)] for name in spelled]
     names = [name for name in names if name and name[0] not in _QUALIFIERS]
     words = {word for name in names for word in name}
     label = ".".join([tag, *sorted({"-".join(name) for name in names})])
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return f"{label}!", "hidden"
     if tag in _ASIDE_TAGS or words & _ASIDE_WORDS:
-        return label, "aside"
+        return label, "advert" if words & _ADVERT_WORDS else "aside"
     if (tag == "header" or "header" in words) and not words & _ARTICLE_WORDS:
         return label, "header"
     return label, "article" if tag == "article" or ["article"] in names else None

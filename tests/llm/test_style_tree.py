@@ -65,6 +65,27 @@ def test_blocks(page, blocks):
     assert [block.text for block in parse_page(page)[1]] == blocks
 
 
+# Deliberately broken markup, made up for this test.
+@pytest.mark.parametrize(("page", "blocks"), [
+    pytest.param(f"a &#{'9' * 5_000}; &#{'0' * 5_000}233; &#000000000;", ["a \ufffd é \ufffd"], id="long references"),
+    pytest.param("<div><button>Go</div><p>a<button>x<button>y</button>b", ["ab"], id="open button"),
+    pytest.param("<select><option>x<article><p>a", ["a"], id="open list before the article"),
+    pytest.param("<p>a<svg><svg></svg><style/><text>x</text></svg>b<svg/>c", ["abc"], id="nested pictures"),
+    pytest.param("<div>a<template><template></template><div><h1>x</h1></div></template>b", ["ab"], id="templates"),
+    pytest.param("<script src=/js/>x</script>a<script src='y'/>b", ["ab"], id="slash in an address"),
+    pytest.param("<script>'</script-x>'; '</ſcript>'; x</SCRIPT >a", ["a"], id="false ends of a script"),
+    pytest.param("a<!-->b<!--->c<!-- x --!>d", ["abcd"], id="short comments"),
+    pytest.param("<div>a</p>b</div>", ["a", "b"], id="stray end of a paragraph"),
+    pytest.param("<p>a<span hidden><span>x</span>y</span>b", ["ab"], id="hidden within a word"),
+    pytest.param("<p>a <ins class=ad>x</ins><a href='/' class=sponsored>y</a>b", ["a b"], id="inline adverts"),
+    pytest.param("<pre>a <span class=comment># b</span></pre>", ["a # b"], id="comment in a listing"),
+    pytest.param("<cookie-bar>x</cookie-bar><p>a <my-term>b</my-term> c", ["a b c"], id="custom elements"),
+    pytest.param("<p id=p-3ad41f9>a <b id=90e1c2f3-1ad2-4ad7>b</b><p id=ad300>x", ["a b"], id="generated ids"),
+])
+def test_odd_markup_neither_loses_the_article_nor_leaks_into_it(page, blocks):
+    assert [block.text for block in parse_page(page)[1]] == blocks
+
+
 @given(st.lists(st.sampled_from("< > / p div li td a nav h1 script !-- = \" & x".split() + [" ", "<p>", "<div>"])))
 def test_any_markup_can_be_read(pieces):
     nodes, blocks = parse_page("".join(pieces))
