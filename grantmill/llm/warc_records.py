@@ -22,6 +22,10 @@ _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length
 _FIRST_READ, _LARGEST_READ = 1 << 12, 1 << 20
 # How much of a member stays in memory behind the place being read. Going back further inflates it anew.
 _LOOK_BACK = 32 << 20
+# An archive of members may have been gzipped again by mistake. What lies deeper than this goes into quarantine.
+_MAX_NESTING = 3
+# A field may end like a version line. A header that goes on after this many of them is a run of cut-off ones.
+_MAX_VERSION_LINES = 32
 _DIGEST_LABELS = ("md5:", "sha1:", "sha256:", "sha512:")
 
 
@@ -48,6 +52,14 @@ class Gap(NamedTuple):
     reason: str
 
 
+class _Attempt(NamedTuple):
+    """What was found at an offset; and if a check failed, which one, and how many bytes need no further search."""
+
+    entries: Iterable[Record | Gap]
+    failure: str | None = None
+    searched: int = 1
+
+
 class _FailedCheck(Exception):
     """What is at an offset is no intact record."""
 
@@ -123,19 +135,21 @@ class _Member:
 _Source = pa.NativeFile | _Member
 
 
-def salvage(archive: _Source) -> Iterator[Record | Gap]:
+def salvage(archive: _Source, nesting: int = 0) -> Iterator[Record | Gap]:
     """The intact records of a plain or gzipped archive and the gaps between them, in order.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all checks. Memory
     holds one record and a window of fixed size, even if the whole archive is one member.
 
     A damaged member is a gap. Of its records, those that match their block digest and are followed by another one
-    are rescued all the same; they come before the gap, with its offset and a length of 0.
+    are rescued all the same; they come before the gap, with its offset and a length of 0. `nesting` is the number of
+    members around `archive`.
     """
     offset, size, gap, rescued = 0, archive.size(), None, set()
     while offset < size:
         is_member = archive.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC
-        entries, failure = _member_at(archive, offset) if is_member else _plain_at(archive, offset, rescued)
+        attempt = _member_at(archive, offset, nesting + 1) if is_member else _plain_at(archive, offset, rescued)
+        entries, failure, searched = attempt
         for entry in entries:
             if gap:
                 yield gap._replace(length=offset - gap.offset)
@@ -144,7 +158,7 @@ def salvage(archive: _Source) -> Iterator[Record | Gap]:
                 rescued.add(_identity(entry))
             yield entry
         if failure:
-            gap, offset = gap or Gap(offset, 0, failure), _next_restart(archive, offset + 1)
+            gap, offset = gap or Gap(offset, 0, failure), _next_restart(archive, offset + searched)
         else:
             offset += entry.length
     if gap:
@@ -159,18 +173,20 @@ def _next_restart(archive: _Source, offset: int) -> int:
     return archive.size()
 
 
-def _member_at(archive: _Source, offset: int) -> tuple[Iterable[Record | Gap], str | None]:
+def _member_at(archive: _Source, offset: int, nesting: int) -> _Attempt:
     """What a gzip member holds, all of it with the place of the member, and the check that the member fails."""
+    if nesting > _MAX_NESTING:
+        return _Attempt([], "nested too deeply")
     member = _Member(archive, offset)
     if member.failure:
-        trusted = (entry for entry in salvage(member) if _is_trusted(member, entry))
-        return (record._replace(offset=offset, length=0) for record in trusted), member.failure
-    entries = (entry._replace(offset=offset, length=member.length) for entry in salvage(member))
+        trusted = (entry for entry in salvage(member, nesting) if _is_trusted(member, entry))
+        return _Attempt((record._replace(offset=offset, length=0) for record in trusted), member.failure)
+    entries = (entry._replace(offset=offset, length=member.length) for entry in salvage(member, nesting))
     # No gap follows another, so a member with any record has one among its first two entries.
     first = list(islice(entries, 2))
     if not any(isinstance(entry, Record) for entry in first):
-        return [], first[0].reason if first else "empty member"
-    return chain(first, entries), None
+        return _Attempt([], first[0].reason if first else "empty member", member.length)
+    return _Attempt(chain(first, entries))
 
 
 def _is_trusted(damaged: _Member, entry: Record | Gap) -> bool:
@@ -180,13 +196,13 @@ def _is_trusted(damaged: _Member, entry: Record | Gap) -> bool:
     return bool(_VERSION_LINE.match(damaged.read_at(_LONGEST_RESTART, entry.offset + entry.length)))
 
 
-def _plain_at(archive: _Source, offset: int, rescued: set[int]) -> tuple[list[Record], str | None]:
+def _plain_at(archive: _Source, offset: int, rescued: set[int]) -> _Attempt:
     """The record at an offset, or the check that fails. The search meets a rescued one again if gzip only stored it."""
     try:
         record = _record_at(archive, offset)
     except _FailedCheck as failure:
-        return [], str(failure)
-    return ([], "already rescued") if rescued and _identity(record) in rescued else ([record], None)
+        return _Attempt([], str(failure))
+    return _Attempt([], "already rescued") if rescued and _identity(record) in rescued else _Attempt([record])
 
 
 def _identity(record: Record) -> int:
@@ -198,7 +214,8 @@ def _record_at(archive: _Source, offset: int) -> Record:
     if not (version := _VERSION_LINE.match(start)):
         raise _FailedCheck("no version line")
     while _BLANK_LINE not in start:
-        if offset + len(start) == archive.size() or len(start) > 16 * _LARGEST_READ:
+        endless = len(start) > 16 * _LARGEST_READ or len(_VERSION_LINE.findall(start)) > _MAX_VERSION_LINES
+        if endless or offset + len(start) == archive.size():
             raise _FailedCheck("unfinished header")
         start = archive.read_at(4 * len(start), offset)
     head = start[: start.index(_BLANK_LINE)]

@@ -4,7 +4,9 @@ import gzip
 import hashlib
 import tracemalloc
 import zlib
+from functools import reduce
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -83,6 +85,22 @@ def test_an_archive_gzipped_as_a_whole_is_read_in_little_memory(monkeypatch):
     assert records == 5_006 and peak < len(content) / 10
 
 
+def test_a_member_that_is_gzipped_over_and_over_is_one_gap():
+    assert read(gzip.compress(b"".join(ZIPPED))) == (BLOCKS, [])
+    nested = reduce(lambda content, _: gzip.compress(content, mtime=0), range(600), PLAIN[1])
+    assert read(nested + ZIPPED[2]) == (BLOCKS[2:3], [Gap(0, len(nested), "nested too deeply")])
+
+
+@pytest.mark.parametrize("line", [b"WARC/1.0\r\n", b"Field: WARC/1.0\r\n"])
+def test_the_work_on_a_run_of_version_lines_grows_in_proportion(line):
+    def bytes_asked(lines):
+        archive = Mock(wraps=pa.BufferReader(line * lines + b"\r\n" + PLAIN[1]))
+        assert [entry.block for entry in salvage(archive) if isinstance(entry, Record)] == BLOCKS[1:2]
+        return sum(call.args[0] for call in archive.read_at.call_args_list)
+
+    assert bytes_asked(4_000) < 4.5 * bytes_asked(1_000)
+
+
 def test_an_archive_inside_an_intact_record_is_only_its_block():
     inner = PLAIN[1] + ZIPPED[1]
     assert read(b"junk" + record_bytes(FIELDS, inner)) == ([inner], [Gap(0, 4, "no version line")])
