@@ -48,6 +48,8 @@ _BACK_OFF_FLAG = 0x80
 _COUNTS_PER_TASK = 2_000_000
 # What a row takes in a block besides its text.
 _BYTES_PER_ROW = 32
+# Added before rounding, so that a sum of weights ending in a half goes up in whatever order it was added.
+_NUDGE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -91,13 +93,19 @@ class LanguageModels:
     shards: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, order: int = 5, grams_per_shard: int = GRAMS_PER_SHARD) -> LanguageModels:
-        """Train on the whole `text` of every row. A null `lang` is the language ''; a null text is empty."""
+    def fit(
+        cls, documents: DataFrame, order: int = 5, grams_per_shard: int = GRAMS_PER_SHARD, weight: Column | None = None
+    ) -> LanguageModels:
+        """Train on the whole `text` of every row. A null `lang` is the language ''; a null text is empty.
+
+        An occurrence counts as its row's `weight`, by default 1. Totals are rounded, and are never less than 1.
+        """
         if not 1 <= order <= _MAX_ORDER:
             raise ValueError(f"the order is between 1 and {_MAX_ORDER}")
         ship_library(documents.sparkSession)
+        weight = F.lit(1.0) if weight is None else weight
         with sparing_disk(documents.sparkSession):
-            counts, size = materialize_counted(_adjusted_counts(documents, order))
+            counts, size = materialize_counted(_adjusted_counts(documents, order, weight))
             # An odd number, so that both bytes decide the shard.
             shards = size // grams_per_shard * 2 + 1
             own_shard = F.array(F.expr("shiftright(gram, 8 * (length - 3)) & 65535") % shards)
@@ -256,7 +264,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.ndarray(len(data), "<i8", padded, strides=(1,)) & _mask(order))[inside], np.diff(offsets) - order + 1
 
 
-def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(documents: DataFrame, order: int, weight: Column) -> DataFrame:
     """The `occurrences` and `count` of each `gram` of each `length`.
 
     The two are equal for the longest n-grams. A shorter one counts the distinct bytes that were seen before it.
@@ -273,15 +281,18 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
 
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             for language, chosen in _groups(rows["lang"]):
-                grams, counts = np.unique(_grams(rows["text"].take(chosen), order)[0], return_counts=True)
-                pending[language].append(pd.Series(counts, grams))
+                grams, sizes = _grams(rows["text"].take(chosen), order)
+                codes, distinct = pd.factorize(grams, size_hint=1 << 15)
+                counts = np.bincount(codes, np.repeat(rows["weight"].to_numpy()[chosen], sizes))
+                pending[language].append(pd.Series(counts, distinct))
             if sum(len(part) for parts in pending.values() for part in parts) > _COUNTS_PER_TASK:
                 yield from flush()
         yield from flush()
 
-    texts = documents.select(_text("text"), _language("lang"))
-    by_task = texts.mapInArrow(count_in_task, "lang string, gram long, count long")
-    longest = materialize(by_task.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences")))
+    texts = documents.select(_text("text"), _language("lang"), weight.cast("double").alias("weight"))
+    by_task = texts.mapInArrow(count_in_task, "lang string, gram long, count double")
+    occurrences = F.greatest(F.floor(F.sum("count") + 0.5 + _NUDGE), F.lit(1))
+    longest = materialize(by_task.groupBy("lang", "gram").agg(occurrences.alias("occurrences")))
     levels = [longest.withColumn("count", F.col("occurrences"))]
     while len(levels) < order:
         suffixes = levels[-1].groupBy("lang", F.shiftright("gram", 8).alias("gram"))

@@ -6,6 +6,9 @@ other text that follows a pattern.
 
 Perplexity is taken per byte and per word. Padding every word with symbols hardly moves the first, because the symbols
 are easy to predict, but it moves the second.
+
+A group of copies weighs as one text, in the model and in the bands. Otherwise the model would learn a large group by
+heart, and the group's score would pass for what is usual.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantmill.llm.copy_weights import copy_weights, fingerprint, with_weight
 from grantmill.llm.kneser_ney import GRAMS_PER_SHARD, LanguageModels
 from grantmill.llm.runtime import sparing_disk, text_udf, unpacked
 from grantmill.llm.text_signals import SIGNALS, text_signals
@@ -29,6 +33,8 @@ _UNITS = ("byte", "word")
 _BINS = 1_000
 # A text of this many words varies as much by chance as long texts vary among each other.
 _NOISY_WORDS = 50
+# A share of the weights that is this close to a quartile has reached it, in whatever order it was added.
+_ROUNDING = 1e-9
 
 
 def quality_verdicts(
@@ -46,6 +52,9 @@ def quality_verdicts(
     or two interquartile ranges if that is more, and is wider for short texts. A value on its edge is inside.
     `grams_per_shard` bounds how much of the model a task holds, and has no effect on the result.
 
+    Every row is read and scored. Further exact copies of a text change no verdict, and a group of near copies has
+    about the influence of one text.
+
     A null text is an empty one: it fails the base rules, and has no perplexity per word. Rows with a null `lang`
     share a model and bands. Repeated rows all stay and get the same verdict. Columns that already have one of the
     new names are replaced.
@@ -53,7 +62,8 @@ def quality_verdicts(
     spark = documents.sparkSession
     rows = documents.select(F.struct(*columns).alias("row"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
     signals = text_udf(spark, text_signals, ", ".join(f"{name} long" for name in SIGNALS))
-    models = LanguageModels.fit(rows, order, grams_per_shard)
+    rows, weights = rows.select("*", fingerprint()), copy_weights(rows)
+    models = LanguageModels.fit(with_weight(rows, weights), order, grams_per_shard, F.col("weight"))
     scored = models.with_log_probability(rows.withColumn("signals", signals("text")))
     surprise, words = -F.col("log_probability"), F.col("signals.n_words")
     repetitive = 100 * F.col("signals.n_repeat_words") > MAX_REPEAT_PERCENT * words
@@ -61,12 +71,13 @@ def quality_verdicts(
         measured = materialize(scored.select(
             "row",
             "lang",
+            "fingerprint",
             "signals.*",
             ((words < MIN_WORDS) | repetitive).alias("base_failed"),
             (surprise / (F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).alias("byte_log_perplexity"),
             F.try_divide(surprise, words).alias("word_log_perplexity"),
         ))
-    banded = salted_join(measured, materialize(_bands(measured, tolerance)), ["lang"], "left")
+    banded = salted_join(measured, materialize(_bands(with_weight(measured, weights), tolerance)), ["lang"], "left")
 
     widening = F.sqrt(1 + F.try_divide(F.lit(_NOISY_WORDS), "n_words"))
     breaches = []
@@ -89,16 +100,16 @@ def _bands(measured: DataFrame, tolerance: float) -> DataFrame:
     values = [F.col(f"{unit}_log_perplexity").alias(unit) for unit in _UNITS]
     histogram = (
         measured.where(~F.col("base_failed"))
-        .unpivot("lang", values, "unit", "value")
+        .unpivot(["lang", "weight"], values, "unit", "value")
         .groupBy("lang", "unit", F.expm1(F.round(F.log1p("value") * _BINS) / _BINS).alias("value"))
-        .count()
+        .agg(F.sum("weight").alias("count"))
     )
     whole = Window.partitionBy("lang", "unit")
     ranked = histogram.withColumn("share", F.sum("count").over(whole.orderBy("value")) / F.sum("count").over(whole))
     bands = []
     for unit in _UNITS:
         low, median, high = (
-            F.min(F.when((F.col("unit") == unit) & (F.col("share") >= share), F.col("value")))
+            F.min(F.when((F.col("unit") == unit) & (F.col("share") >= share - _ROUNDING), F.col("value")))
             for share in (0.25, 0.5, 0.75)
         )
         reach = F.greatest(tolerance * median, 2 * (high - low), (1 + median) / _BINS)

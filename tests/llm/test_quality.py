@@ -16,7 +16,7 @@ from grantmill.llm import queries
 from grantmill.llm.kneser_ney import HashArrays, LanguageModels
 from grantmill.llm.quality import quality_verdicts
 from grantmill.llm.text_signals import SIGNALS, text_signals
-from tests.llm.support import ODD_TEXTS, documents, prose, select, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, select, with_clashes
 from tests.support import assert_rows
 
 OTHER_SYLLABLES = "schw ätz üng ö ß ich".split()
@@ -125,6 +125,29 @@ def test_each_language_has_its_own_upper_and_lower_band(spark, as_if_large):
     assert reasons == {-1: "high", -2: "high", -3: "low", -4: "low"} and rejected.count() == 4
 
 
+@pytest.fixture(scope="module")
+def judged(spark):
+    # Deliberately broken texts, made up for this test.
+    broken = ["".join(random.Random(0).choices(string.ascii_letters + " " * 9, k=1_000))]
+    broken += [prose(101, 200).upper().replace(" ", "!!!! "), prose(102, 200).replace(" ", " | ")]
+    texts = broken + [prose(seed, 200) for seed in range(60)]
+    verdicts = sorted(quality_verdicts(documents(spark, list(enumerate(texts))), ["doc_id"]).collect())
+    assert [row.doc_id for row in verdicts if not row.kept] == [0, 1, 2]
+    return texts, verdicts
+
+
+@pytest.mark.parametrize("copies", [32, 600], ids=["a third", "nine tenths"])
+@pytest.mark.parametrize("changes", [0, 2], ids=["exact", "near"])
+def test_a_large_group_of_copies_leaves_the_verdicts_as_they_were(spark, as_if_large, judged, copies, changes):
+    texts, before = judged
+    group = [edited(texts[-1], seed, changes) for seed in range(copies)]
+    after = sorted(quality_verdicts(documents(spark, list(enumerate(texts + group))), ["doc_id"]).collect())
+    assert len(after) == len(texts) + copies
+    assert [row.kept for row in after[: len(texts)]] == [row.kept for row in before]
+    if not changes:
+        assert [row[1:] for row in after] == [row[1:] for row in before + before[-1:] * copies]
+
+
 def test_odd_and_repeated_rows(spark):
     repeated = prose(1, 15)
     rows = [*enumerate(ODD_TEXTS), (9, ODD_TEXTS[9]), (None, prose(2, 19)), (None, prose(2, 20))]
