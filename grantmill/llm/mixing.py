@@ -25,10 +25,13 @@ from grantmill.scratch import materialize
 # One pass over the sources serves five halvings of the interval, and four passes pin the exponent to a millionth.
 _HALVINGS_PER_PASS = 5
 _PASSES = 4
+# The default target closes this share of the gap to equal weights, and is never below the least entropy.
+_GAP_CLOSED = 0.5
+_LEAST_ENTROPY = 0.98
 
 
 def temperature_weights(
-    sources: DataFrame, budget: int | None = None, target_entropy: float = 0.98, max_epochs: float = 4.0
+    sources: DataFrame, budget: int | None = None, target_entropy: float | None = None, max_epochs: float = 4.0
 ) -> DataFrame:
     """To one row of `tokens` per source, add the `exponent`, the source's `weight`, and its `quota` of tokens.
 
@@ -36,20 +39,28 @@ def temperature_weights(
     weights. It is raised again, as far as 1, while any source would be read more than `max_epochs` times to fill
     the `budget` (by default all tokens). Sources without tokens are left out. Raises ValueError for a budget that
     even the natural mix cannot fill within that limit.
+
+    The default target lies halfway between the entropy of the natural mix and that of equal weights, or at 0.98 if
+    that is more. So sources are evened out however little they differ.
     """
-    if not 0 <= target_entropy <= 1 or (budget or 0) < 0:
+    if not 0 <= (target_entropy or 0) <= 1 or (budget or 0) < 0:
         raise ValueError("the target entropy is a share from 0 to 1, and the budget is not negative")
     sources = materialize(sources.where("tokens > 0"))
-    count, total, smallest = sources.agg(F.count("*"), F.sum("tokens"), F.min("tokens")).first()
+    count, total, smallest, weighted_logs = sources.agg(
+        F.count("*"), F.sum("tokens"), F.min("tokens"), F.sum(F.col("tokens") * F.log("tokens"))
+    ).first()
     if not count:
         return sources.withColumns({"exponent": F.lit(1.0), "weight": F.lit(0.0), "quota": F.lit(0).cast("long")})
     budget = total if budget is None else budget
     if budget > max_epochs * total:
         raise ValueError(f"{total} tokens cannot fill a budget of {budget} in {max_epochs} epochs")
+    natural, equal = math.log(total) - weighted_logs / total, math.log(count)
+    by_default = max(natural + _GAP_CLOSED * (equal - natural), _LEAST_ENTROPY * equal)
+    target = by_default if target_entropy is None else target_entropy * equal
 
     def too_low(exponent: float, normaliser: float, entropy: float) -> bool:
         epochs_of_smallest = (smallest / total) ** exponent / normaliser * budget / smallest
-        return entropy >= target_entropy * math.log(count) - 1e-12 or epochs_of_smallest > max_epochs
+        return entropy >= target - 1e-12 or epochs_of_smallest > max_epochs
 
     share = F.col("tokens") / total
     exponent, normaliser = _bisect(sources, share, too_low)
@@ -84,7 +95,7 @@ def _bisect(sources: DataFrame, share: Column, too_low: Callable[[float, float,
 def mix_sources(
     documents: DataFrame,
     budget: int | None = None,
-    target_entropy: float = 0.98,
+    target_entropy: float | None = None,
     max_epochs: float = 4.0,
     block_tokens: int = 100_000,
     seed: int = 0,

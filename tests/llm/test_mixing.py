@@ -33,6 +33,21 @@ def test_the_target_entropy_is_met(spark):
     assert sum(row.weight for row in found.values()) == pytest.approx(1) and found.keys() == SIZES.keys()
 
 
+def test_nearly_even_sources_are_still_evened_out(spark):
+    def entropy(shares):
+        return -sum(share * math.log2(share) for share in shares)
+
+    rows = [(doc_id, prose(doc_id, 10), "en", "web" if doc_id < 110 else "books") for doc_id in range(200)]
+    mixed = mix_sources(documents(spark, rows)).collect()
+    found = {row.source: row.source_weight for row in mixed}
+    assert entropy(found.values()) == pytest.approx((entropy([0.55, 0.45]) + 1) / 2)
+    assert Counter(row.source for row in mixed) == {"web": 108, "books": 93}
+
+
+def test_very_uneven_sources_get_the_least_entropy_by_default(spark):
+    assert weights(spark, max_epochs=100) == weights(spark, target_entropy=0.98, max_epochs=100)
+
+
 def test_the_repetition_limit_overrules_the_entropy(spark):
     assert weights(spark, target_entropy=1, max_epochs=3)["code"].weight == pytest.approx(0.03, 1e-4)
 
