@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import groupby
@@ -65,7 +66,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 # Without their targets, most links of a site have the same attributes, which then need to be read only once.
 _LINK_TARGET = re.compile(rf"\shref(?:{_QUOTED})")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# As in browsers, elements that are nested deeper than this become part of their parent.
+# Elements nested deeper than this share the node of their parent. Their markings and end tags count as at any depth.
 _MAX_DEPTH = 128
 
 
@@ -123,12 +124,14 @@ def parse_page(page: str) -> tuple[list[Node], list[Block]]:
     nodes: list[Node] = []
     numbers: dict[Element, int] = {}
 
-    def add(element: Element, name: str, parent: int, alone: bool, in_article: bool) -> None:
-        numbers[element] = number = len(nodes) if element.is_node else parent
+    def add(element: Element, name: str, parent: int, alone: bool, in_article: bool, depth: int) -> Iterator[tuple]:
+        """Number an element, and yield the arguments for each of its children."""
+        is_node = element.is_node and depth < _MAX_DEPTH
+        numbers[element] = number = len(nodes) if is_node else parent
         in_article |= element.marking == "article" or element.tag == "main"
         children = [child for child in element.children if child.chars and not _is_aside(child, root, in_article)]
         labels = [child.label + "@" * child.is_link_list for child in children]
-        if element.is_node:
+        if is_node:
             path = f"{nodes[parent].path}/{name}" if nodes else name
             style = " ".join(label for label, _ in groupby(labels))
             # Several articles side by side are teasers or comments, unless one has the main heading.
@@ -143,9 +146,14 @@ def parse_page(page: str) -> tuple[list[Node], list[Block]]:
                 # Only their place tells such elements apart.
                 seen[label] += 1
                 label = f"{label}[{seen[label]} of {twins[label]}]"
-            add(child, label, number, alone, in_article)
-
-    add(root, "", -1, alone=True, in_article=False)
+            yield child, label, number, alone, in_article, depth + 1
+
+    walks = [add(root, "", -1, alone=True, in_article=False, depth=0)]
+    while walks:
+        if below := next(walks[-1], None):
+            walks.append(add(*below))
+        else:
+            walks.pop()
     return nodes, [Block(numbers[element], text, linked) for element, text, linked in runs if element in numbers]
 
 
@@ -160,6 +168,7 @@ def _read(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
     """The tree of block elements, and each block of text with its element and its number of linked characters."""
     root = Element("body", "body", None, None)
     stack, runs, pieces = [root], [], []
+    open_at: dict[str, list[int]] = {}
     position = linked = 0
     in_link = False
 
@@ -174,17 +183,18 @@ def _read(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
         pieces.clear()
         linked = 0
 
+    def innermost(tags: set[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := open_at.get(tag))], default=0)
+
     def close(tags: set[str], within: set[str] | None = None) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                return close_from(depth)
-            if within and stack[depth].tag in within:
-                return None
+        if (depth := innermost(tags)) > (innermost(within) if within else 0):
+            close_from(depth)
 
     def close_from(depth: int) -> None:
         end_block()
         while len(stack) > depth:
             element = stack.pop()
+            open_at[element.tag].pop()
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
             element.parent.links += element.links
@@ -202,7 +212,7 @@ def _read(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
             pieces.append(" " * (tag in ("br", "hr")))
         elif not is_end and _is_passed_over(tag, attributes):
             if not _closes_itself(attributes):
-                position = _end_of(tag, page, position, stack)
+                position = _end_of(tag, page, position, open_at)
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
             stack[-1].links += in_link
@@ -217,10 +227,10 @@ def _read(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
                 close(*_IMPLIED_ENDS[tag])
             if stack[-1].tag == "p" and tag in _TAG_KINDS:
                 close_from(len(stack) - 1)
-            if len(stack) < _MAX_DEPTH:
-                element = Element(tag, *_describe(tag, attributes), stack[-1], holds_main=tag in ("h1", "main"))
-                stack[-1].children.append(element)
-                stack.append(element)
+            element = Element(tag, *_describe(tag, attributes), stack[-1], holds_main=tag in ("h1", "main"))
+            stack[-1].children.append(element)
+            open_at.setdefault(tag, []).append(len(stack))
+            stack.append(element)
     close_from(1)
     return root, runs
 
@@ -241,7 +251,7 @@ def _closes_itself(attributes: str) -> bool:
     return attributes.endswith("/") and _ATTRIBUTE.sub(" ", attributes).endswith("/")
 
 
-def _end_of(tag: str, page: str, position: int, around: list[Element]) -> int:
+def _end_of(tag: str, page: str, position: int, around: dict[str, list[int]]) -> int:
     """Where reading goes on after an element that is passed over, and whose content starts at `position`.
 
     One that is left open ends with the first of the elements `around` it, or where the article begins.
@@ -257,7 +267,7 @@ def _end_of(tag: str, page: str, position: int, around: list[Element]) -> int:
         if is_end and inside[name]:
             inside[name] -= 1
         elif is_end:
-            if any(element.tag == name for element in around):
+            if around.get(name):
                 return match.start()
         elif (name == tag and tag in _NEVER_NESTED) or (name in _MAIN_TAGS and tag != "template"):
             return match.start()

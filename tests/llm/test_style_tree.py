@@ -65,6 +65,14 @@ def test_blocks(page, blocks):
     assert [block.text for block in parse_page(page)[1]] == blocks
 
 
+@pytest.mark.parametrize("depth", [3, 126, 200, 5_000])
+def test_markings_and_end_tags_hold_at_any_depth(depth):
+    inner = "a<nav>x</nav><div class=ad>x</div><form>x</form><div id=comments><p>x</div><footer>x</footer>b"
+    nodes, blocks = parse_page(f"<div class=post>first{'<div>' * depth}{inner}{'</div>' * depth}last</div>outside")
+    assert [block.text for block in blocks] == ["first", "a", "b", "last", "outside"]
+    assert [nodes[blocks[place].node].path for place in (0, 3, 4)] == ["/div.post", "/div.post", ""]
+
+
 # Deliberately broken markup, made up for this test.
 @pytest.mark.parametrize(("page", "blocks"), [
     pytest.param(f"a &#{'9' * 5_000}; &#{'0' * 5_000}233; &#000000000;", ["a \ufffd é \ufffd"], id="long references"),
