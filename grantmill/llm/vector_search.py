@@ -33,12 +33,19 @@ _PAIRS_PER_FETCH = 8_192
 # Bounds are worked out in floating point, and loosened by this share of the squared norms.
 _ROUNDING = 1e-9
 # Below this squared norm, every inner product and squared distance fits a long.
-_MAX_INTEGER_NORM = 2.0**60
+_SAFE_INTEGER_NORM = 2.0**60
+_OVERFLOW = "a score among the best does not fit its type"
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
-    """Each component x as the integer floor(scale * x), or as null if it is not finite."""
-    return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
+    """Each component x as the integer floor(scale * x), or as null if it is not finite. It has to fit a long."""
+
+    def quantise(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fitting = F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled))
+        return fitting.when(F.abs(x) < math.inf, F.raise_error("a quantised component does not fit a long"))
+
+    return F.transform(vector, quantise)
 
 
 @dataclass(frozen=True)
@@ -60,8 +67,8 @@ class TopKSearch:
         Ties go to the smaller id. A candidate with the query's own id is passed over, and a query with fewer than
         `k` candidates gets them all. Integer vectors have exact scores of type long; others have doubles.
 
-        A row takes no part if its id, its vector or a component is null, if a component is not finite, or if the
-        vector is so long that scores would overflow. A shorter vector, an empty one too, is padded with zeros.
+        A row takes no part if its id, its vector or a component is null, or if a component is not finite. It is an
+        error if a score to be returned does not fit its type. A shorter vector, an empty one too, is padded with zeros.
         Repeated candidates each take a rank. A repeated query id is searched once, with its smallest vector.
         """
         if self.k < 1:
@@ -83,7 +90,8 @@ class TopKSearch:
             lambda asking, offered: self._search_tile(asking, offered), f"query_id long, vec_id long, gain {number}"
         )
         best = top_per_key(found, ["query_id"], [F.desc("gain"), "vec_id"], self.k, "rank")
-        return best.select("query_id", "rank", "vec_id", (F.abs if self.euclidean else F.col)("gain").alias("score"))
+        gain = F.coalesce("gain", F.raise_error(_OVERFLOW))
+        return best.select("query_id", "rank", "vec_id", (F.abs(gain) if self.euclidean else gain).alias("score"))
 
     def _search_tile(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """The best candidates of a block for each query, by `gain`: the inner product, or minus the distance."""
@@ -92,6 +100,9 @@ class TopKSearch:
         asking, offered = vectors[: len(queries)], vectors[len(queries) :]
         resolutions = [count for count in self.segments if count < vectors.shape[1]]
         summaries = [segment_statistics(asking, count) for count in resolutions]
+        may_overflow = vectors.dtype.kind == "i" and (_squared_norms(vectors) >= _SAFE_INTEGER_NORM).any()
+        score = _unbounded_gains if may_overflow else _pair_gains
+        limits = np.iinfo(np.int64) if vectors.dtype.kind == "i" else np.finfo(float)
         rows, ids, gains = np.empty(0, np.int64), candidate_ids[:0], vectors[:0, 0]
         to_beat = np.full(len(asking), -np.inf)
         start = 0
@@ -103,8 +114,10 @@ class TopKSearch:
             for summary, count in zip(summaries, resolutions):
                 _prune(alive, summary, segment_statistics(offered[step], count), needed)
             new_rows, columns = np.nonzero(alive)
-            exact = _pair_gains(asking, offered[step], new_rows, columns, self.euclidean)
-            good = exact >= to_beat[new_rows]
+            exact = score(asking, offered[step], new_rows, columns, self.euclidean)
+            if not (exact <= limits.max).all():
+                raise OverflowError(_OVERFLOW)
+            good = exact.astype(float) >= to_beat[new_rows]
             rows, gains = np.append(rows, new_rows[good]), np.append(gains, exact[good])
             ids = np.append(ids, candidate_ids[step][columns[good]])
             order = np.lexsort((ids, -gains, rows))
@@ -112,11 +125,14 @@ class TopKSearch:
             last, kept = order[ranks == self.k - 1], order[ranks < self.k]
             to_beat[rows[last]] = gains[last]
             rows, ids, gains, start = rows[kept], ids[kept], gains[kept], step.stop
-        return pa.table({"query_id": query_ids[rows], "vec_id": ids, "gain": gains})
+        # A gain too low for its type becomes null and ranks last, as other blocks may hold enough better ones.
+        too_low = gains < (-limits.max if self.euclidean else limits.min)
+        fitting = pa.array(np.where(too_low, 0, gains).astype(vectors.dtype), mask=too_low)
+        return pa.table({"query_id": query_ids[rows], "vec_id": ids, "gain": fitting})
 
     def _products_needed(self, to_beat: np.ndarray, asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
         """The inner product that each pair needs to reach its query's k-th best gain, less a margin for rounding."""
-        norms = np.add.outer(*[np.square(vectors, dtype=float).sum(axis=1) for vectors in (asking, offered)])
+        norms = np.add.outer(_squared_norms(asking), _squared_norms(offered))
         return ((to_beat[:, None] + norms) / 2 if self.euclidean else to_beat[:, None]) - _ROUNDING * norms
 
 
@@ -127,18 +143,21 @@ def segment_statistics(vectors: np.ndarray, count: int) -> np.ndarray:
     """
     starts = np.arange(count) * vectors.shape[1] // count
     lengths = np.diff(starts, append=vectors.shape[1])
-    means = np.add.reduceat(vectors, starts, axis=1) / lengths
+    means = np.add.reduceat(vectors, starts, axis=1, dtype=float) / lengths
     spreads = np.add.reduceat(np.square(vectors - np.repeat(means, lengths, axis=1)), starts, axis=1)
     return np.hstack([means * np.sqrt(lengths), np.sqrt(spreads)])
 
 
 def _prune(alive: np.ndarray, asking: np.ndarray, offered: np.ndarray, needed: np.ndarray) -> None:
-    """Strike out the pairs whose summaries show that they cannot have the inner product they need."""
+    """Strike out the pairs whose summaries show that they cannot have the inner product they need.
+
+    A bound that overflowed to NaN shows nothing.
+    """
     if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
-        alive &= asking @ offered.T >= needed
+        alive &= ~(asking @ offered.T < needed)
     else:
         rows, columns = np.nonzero(alive)
-        alive[rows, columns] = _pair_gains(asking, offered, rows, columns, euclidean=False) >= needed[rows, columns]
+        alive[rows, columns] = ~(_pair_gains(asking, offered, rows, columns, euclidean=False) < needed[rows, columns])
 
 
 def _pair_gains(
@@ -152,6 +171,21 @@ def _pair_gains(
     return gains
 
 
+def _unbounded_gains(
+    asking: np.ndarray, offered: np.ndarray, rows: np.ndarray, columns: np.ndarray, euclidean: bool
+) -> np.ndarray:
+    """`_pair_gains` as Python integers. Only pairs whose two norms allow an overflow take the slow arithmetic."""
+    one, other = _squared_norms(asking)[rows], _squared_norms(offered)[columns]
+    large = (np.maximum(one, other) if euclidean else np.sqrt(one * other)) >= _SAFE_INTEGER_NORM
+    gains = _pair_gains(asking, offered, rows, columns, euclidean).astype(object)
+    gains[large] = _pair_gains(asking.astype(object), offered.astype(object), rows[large], columns[large], euclidean)
+    return gains
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors, dtype=float).sum(axis=1)
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=1)), values.dtype)
@@ -160,7 +194,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
-    """The rows that take part. A null component makes the norm null, and one that is not finite makes it too large."""
+    """The rows that take part: those with an id, and a vector whose components are all there and finite."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
-    norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where(F.col("vec_id").isNotNull() & (norm < (_MAX_INTEGER_NORM if number == "long" else 1e300)))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    return typed.where(F.col("vec_id").isNotNull() & finite)

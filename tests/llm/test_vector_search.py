@@ -53,15 +53,41 @@ def test_odd_and_repeated_rows(spark):
     vectors = [
         (0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [-1.0]), (3, []),
         (4, [0.25, 0.0, 9.0]), (5, None), (6, [None, 1.0]), (7, [math.nan, 1.0]), (8, [1.0, -math.inf]),
-        (9, [1e30, 1e30]), (None, [1.0, 1.0]),
+        (9, [2.0**30, 2.0**30]), (None, [1.0, 1.0]),
     ]
     rows = with_clashes(rows_frame(spark, vectors, "embeddings"), "row column gain rank")
     rows = rows.withColumn("embedding", quantised("embedding", 1_024))
     assert_rows(TopKSearch().search(rows.where("vec_id IN (0, 5, 7)"), rows), [
-        (0, 1, 1, 523_776), (0, 2, 1, 523_776), (0, 3, 4, 262_144), (0, 4, 3, 0), (0, 5, 2, -1_048_576),
+        (0, 1, 9, 1_023 * 2**40),
+        (0, 2, 1, 523_776), (0, 3, 1, 523_776), (0, 4, 4, 262_144), (0, 5, 3, 0), (0, 6, 2, -1_048_576),
     ])
 
 
+def test_a_component_beyond_a_long_is_an_error(spark):
+    with pytest.raises(Exception, match="does not fit"):
+        rows_frame(spark, [(9, [1e30, 1e30])], "embeddings").select(quantised("embedding", 1_024)).collect()
+
+
+@pytest.mark.parametrize(("euclidean", "vectors", "score"), [
+    (False, [[2**40, 2**40, 1], [2**40, 1 - 2**40, 1], [-(2**40), 0, 0]], 2**40 + 1),
+    (True, [[2**62, 2**62], [2**62, 2**62 + 3], [-(2**62), 0]], 9),
+    (False, [[1e200, 0.0], [2.0, 1e200], [-1e200, 0.0]], 2e200),
+])
+def test_long_vectors_take_part_until_a_returned_score_overflows(spark, euclidean, vectors, score):
+    number = "long" if isinstance(score, int) else "double"
+    rows = rows_frame(spark, list(enumerate(vectors)), f"vec_id long, embedding array<{number}>")
+    query = rows.where("vec_id = 0")
+    assert TopKSearch(1, euclidean).search(query, rows).collect() == [(0, 1, 1, score)]
+    with pytest.raises(Exception, match="does not fit"):
+        TopKSearch(2, euclidean).search(query, rows).collect()
+
+
+def test_a_score_above_a_long_is_an_error():
+    table = pa.table({"vec_id": [0, 1], "embedding": [[2**32], [2**31]]})
+    with pytest.raises(OverflowError):
+        TopKSearch()._search_tile(table[:1], table)
+
+
 def test_no_queries_or_no_candidates(spark):
     some, none = rows_frame(spark, [(1, [1.0])], "embeddings"), rows_frame(spark, [], "embeddings")
     assert [TopKSearch().search(*pair).collect() for pair in ((some, none), (none, some), (none, none))] == [[]] * 3
