@@ -6,7 +6,8 @@ at that word. Two texts cannot be more similar than the product of their reaches
 
 So each word lists its patents by falling reach, in blocks. A patent goes down the lists of its words only for as
 long as that product can still beat the matches it has. Blocks are scored in tiles of a fixed size, and only the
-best matches ever become rows.
+best matches ever become rows. A tile is sent only the numbers of the words from its own onwards. That gives the
+whole similarity of a pair at the first word they share, and less at any other (see `cosine_tiles`).
 
 Near copies differ in a few rarer words, and are alike from some word onwards. That word's list keeps only those of
 them that no earlier ones outdo, so it stays short however many there are.
@@ -14,26 +15,20 @@ them that no earlier ones outdo, so it stays short however many there are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantmill.models.cosine_tiles import DECIMALS, ROUNDING_SLACK, Rarities, reaches_of, tile_matches
 from grantmill.operators.dedupe import top_per_key
 from grantmill.operators.ordered import with_position
 from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
 from grantmill.session import shuffle_partitions
 
-# These two keep each matrix of a tile to a few dozen megabytes, however long the texts are.
-BLOCK_SIZE = 2_000
-_WORDS_PER_PRODUCT = 2_000
-# Similarities are rounded to this many decimals, so that the order of a sum does not decide a tie.
-DECIMALS = 12
-_ROUNDING_SLACK = 1e-9
+# A tile holds the words of about twice this many patents at most. A list that fits one block is sent only once.
+BLOCK_SIZE = 30_000
+# Few enough for a task to sort them without spilling.
+_VISITS_PER_TASK = 300_000
 # Each step goes this many times as far down the lists as all steps before it.
 _DEPTH_GROWTH = 8
 
@@ -44,27 +39,30 @@ def _keep_best(matches: DataFrame, count: int) -> DataFrame:
     return top_per_key(pairs, ["patent_number"], [F.desc("similarity"), "prior_number"], count, "rank").drop("rank")
 
 
-def best_earlier_matches(patents: DataFrame, threshold: float, count: int) -> DataFrame:
+def best_earlier_matches(patents: DataFrame, rarities: Rarities, threshold: float, count: int) -> DataFrame:
     """Each patent's `count` best strictly earlier matches with a cosine of at least `threshold`.
 
-    `patents` is a written table of `patent_number`, `grant_date` and a `vector` of length 1 that maps word numbers
-    to weights. Returns `patent_number`, `prior_number` and `similarity`.
+    `patents` is a written table of `patent_number`, `grant_date`, and `words` and `norm` as `cosine_tiles` takes them.
+    Returns `patent_number`, `prior_number` and `similarity`.
     """
-    reaches = materialize(_reaches(patents, threshold))
-    listings = materialize(_listings(reaches, count))
+    reaches = materialize(patents.mapInArrow(
+        lambda batches: (reaches_of(batch, rarities, threshold) for batch in batches),
+        "patent_number string, grant_date date, word int, reach double, rest long",
+    ))
+    listings = _listings(reaches, count)
     blocks, beyond_first = materialize_counted(
         listings.groupBy("word", "block").agg(F.max("reach").alias("top_reach"), F.min("grant_date").alias("opened")),
         F.col("block") > 0,
     )
-    promising = F.col("reach") * F.col("top_reach") >= F.col("to_beat") - _ROUNDING_SLACK
-    searchers = reaches.drop("rest").withColumn("to_beat", F.lit(threshold))
+    promising = F.col("reach") * F.col("top_reach") >= F.col("to_beat") - ROUNDING_SLACK
+    searchers = reaches.drop("rest").withColumn("to_beat", F.lit(float(threshold)))
     best, depth = None, 0
     while True:
         next_depth = max(1, depth * _DEPTH_GROWTH)
         in_step = blocks.where(F.col("block").between(depth, next_depth - 1))
         reached_end = F.col("block") == next_depth - 1
         visits, going_on = materialize_counted(salted_join(searchers, in_step, ["word"]).where(promising), reached_end)
-        found = _score_visits(visits.where("opened < grant_date"), listings, patents, threshold, count)
+        found = _score_visits(visits.where("opened < grant_date"), listings, patents, rarities, count)
         best = materialize(_keep_best(found if best is None else found.unionByName(best), count))
         if not (beyond_first and going_on):
             return best
@@ -73,30 +71,30 @@ def best_earlier_matches(patents: DataFrame, threshold: float, count: int) -> Da
         depth = next_depth
 
 
-def _reaches(patents: DataFrame, threshold: float) -> DataFrame:
-    """One row per patent and shared `word` at which its `reach` allows a match.
-
-    `rest` is a hash of the shared words from there onwards, and of the proportions of their weights.
-    """
-    uses = patents.select("patent_number", "grant_date", F.explode("vector").alias("word", "weight"))
-    shared_words = materialize(uses.groupBy("word").count().where(F.col("count") > 1))
-    from_commonest = Window.partitionBy("patent_number").orderBy(F.desc("count"), "word")
-    weighted = salted_join(uses, shared_words, ["word"]).withColumns({
-        "reach": F.sqrt(F.sum(F.col("weight") ** 2).over(from_commonest)),
-        "proportion": F.rint(F.col("weight") / F.max("weight").over(from_commonest) / _ROUNDING_SLACK),
-    })
-    rest = F.bit_xor(F.xxhash64("word", "proportion")).over(from_commonest).alias("rest")
-    reaching = weighted.select("patent_number", "grant_date", "word", "reach", rest)
-    return reaching.where(F.col("reach") >= threshold - _ROUNDING_SLACK)
+def _by_group_size(rows: DataFrame, key: str, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of a written table whose key has at most `size` rows, and the others."""
+    large = materialize(rows.groupBy(key).count().where(F.col("count") > size).select(key))
+    return salted_join(rows, large, [key], "left_anti"), salted_join(rows, large, [key], "left_semi")
 
 
 def _listings(reaches: DataFrame, count: int) -> DataFrame:
-    """The patents in the list of each `word`, with their `block`.
+    """The patents in the list of each `word`, with their `block`. Only crowds and long lists need sorting."""
+    columns, lack = ["patent_number", "grant_date", "word", "reach"], F.rint((1 - F.col("reach")) * 10**DECIMALS)
+    unrivalled, crowded = _by_group_size(reaches, "rest", count)
+    unbeaten = _unbeaten(crowded.withColumn("lack", lack), count)
+    listed = materialize(unrivalled.select(columns).union(unbeaten.select(columns)))
+    short, long = _by_group_size(listed, "word", BLOCK_SIZE)
+    placed = with_position(long.withColumn("lack", lack), ["word"], ["lack", "patent_number"], "place")
+    in_blocks = materialize(placed.selectExpr(*columns, f"place div {BLOCK_SIZE} AS block"))
+    return short.selectExpr(*columns, "0L AS block").union(in_blocks)
+
+
+def _unbeaten(lacking: DataFrame, count: int) -> DataFrame:
+    """The patents that are worth a place in the list of their `word`, given what their reach has as `lack` of 1.
 
     A patent is left out if `count` others with the same `rest` are no later and reach further, or as far with a
     smaller number. Whoever shares no rarer word with it prefers those, and whoever does finds it there.
     """
-    lacking = reaches.withColumn("lack", F.rint((1 - F.col("reach")) * 10**DECIMALS))
     listed = top_per_key(lacking, ["word", "rest", "grant_date"], ["lack", "patent_number"], count, "rival")
     standing = F.struct("lack", "patent_number")
     earlier = Window.partitionBy("word", "rest").orderBy("grant_date", "lack", "patent_number")
@@ -104,9 +102,7 @@ def _listings(reaches: DataFrame, count: int) -> DataFrame:
     for step in range(count):
         displaced = F.when(F.isnotnull("rival"), F.greatest("rival", standing)) if step else standing
         listed = listed.withColumn("rival", F.min(displaced).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-    unbeaten = listed.where(F.isnull("rival") | (standing < F.col("rival"))).drop("rival", "rest")
-    placed = with_position(unbeaten, ["word"], ["lack", "patent_number"], "place")
-    return placed.selectExpr("patent_number", "grant_date", "word", "reach", f"place div {BLOCK_SIZE} AS block")
+    return listed.where(F.isnull("rival") | (standing < F.col("rival")))
 
 
 def _last_places(best: DataFrame, count: int) -> DataFrame:
@@ -116,54 +112,27 @@ def _last_places(best: DataFrame, count: int) -> DataFrame:
 
 
 def _score_visits(
-    visits: DataFrame, listings: DataFrame, patents: DataFrame, threshold: float, count: int
+    visits: DataFrame, listings: DataFrame, patents: DataFrame, rarities: Rarities, count: int
 ) -> DataFrame:
     """The best matches of each patent in each block that it visits. A tile is a block and a share of its visitors."""
     block, tile = ["word", "block"], ["word", "block", "piece"]
-    demand = materialize(visits.groupBy(*block).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("pieces")))
+    counted = materialize(visits.groupBy(*block).count())
+    demand = counted.select(*block, F.ceil(F.col("count") / BLOCK_SIZE).alias("pieces"))
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    tasks = max(shuffle_partitions(visits.sparkSession), total // _VISITS_PER_TASK)
     visitors = salted_join(visits, demand, block).withColumn("piece", F.expr("pmod(xxhash64(patent_number), pieces)"))
     hosts = listings.join(demand, block).withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
-
-    def by_tile(rows: DataFrame) -> GroupedData:
-        # Renaming keeps Spark from taking the two sides for one frame.
-        described = rows.select("patent_number", *tile).join(patents, "patent_number").selectExpr(
-            *[f"{name} AS {name}" for name in tile], "patent_number AS number", "unix_date(grant_date) AS day",
-            "map_keys(vector) AS words", "map_values(vector) AS weights",
-        )
-        return described.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
-
+    roles = visitors.selectExpr("patent_number", *tile, "to_beat", "false AS host").union(
+        hosts.selectExpr("patent_number", *tile, "NULL", "true")
+    )
+    # A patent that is both visitor and host of a tile is sent to it once. Grouping and join share one shuffle.
+    members = roles.repartition(tasks, "patent_number").groupBy("patent_number", *tile).agg(
+        F.max("to_beat").alias("to_beat"), F.max("host").alias("host")
+    )
+    described = members.join(patents, "patent_number").selectExpr(
+        *members.columns, "unix_date(grant_date) AS day", "norm",
+        "slice(words, int(array_position(words, word)), size(words)) AS words",
+    )
+    tiles = described.repartition(tasks, *tile).groupBy(*tile)
     schema = "patent_number string, prior_number string, similarity double"
-    return by_tile(visitors).cogroup(by_tile(hosts)).applyInArrow(_tile_scorer(threshold, count), schema)
-
-
-def _tile_scorer(threshold: float, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that finds, for each visitor of a tile, its best earlier matches among the hosts."""
-
-    def all_values(side: pa.Table, column: str) -> np.ndarray:
-        return pc.list_flatten(side[column]).to_numpy()
-
-    def as_matrix(side: pa.Table, vocabulary: np.ndarray) -> np.ndarray:
-        rows, words = pc.list_parent_indices(side["words"]).to_numpy(), all_values(side, "words")
-        known, matrix = np.isin(words, vocabulary), np.zeros((len(side), len(vocabulary)))
-        matrix[rows[known], np.searchsorted(vocabulary, words[known])] = all_values(side, "weights")[known]
-        return matrix
-
-    def score(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        # Of equal values argmax takes the first, which is then the smallest number.
-        hosts, cosines = hosts.sort_by("number"), np.zeros((len(visitors), len(hosts)))
-        shared = np.intersect1d(all_values(visitors, "words"), all_values(hosts, "words"))
-        for vocabulary in np.array_split(shared, len(shared) // _WORDS_PER_PRODUCT + 1):
-            cosines += as_matrix(visitors, vocabulary) @ as_matrix(hosts, vocabulary).T
-        cosines.round(DECIMALS, out=cosines)
-        cosines *= np.greater.outer(visitors["day"].to_numpy(), hosts["day"].to_numpy())
-
-        places, everyone = [], np.arange(len(visitors))
-        for _ in range(count):
-            best = cosines.argmax(axis=1)
-            columns = [visitors["number"], hosts["number"].take(best), np.minimum(cosines[everyone, best], 1.0)]
-            places.append(pa.table(columns, ["patent_number", "prior_number", "similarity"]))
-            cosines[everyone, best] = 0
-        matches = pa.concat_tables(places)
-        return matches.filter(pc.greater_equal(matches["similarity"], threshold))
-
-    return score
+    return tiles.applyInArrow(lambda rows: tile_matches(rows, rarities, count), schema)

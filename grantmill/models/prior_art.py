@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from grantmill.functions.text import words
 from grantmill.models.cosine_search import best_earlier_matches
+from grantmill.models.cosine_tiles import Rarities
 from grantmill.operators.dedupe import top_per_key
+from grantmill.operators.ordered import with_position
 from grantmill.operators.releases import dated_patents
 from grantmill.operators.skew import salted_join
 from grantmill.scratch import materialize, materialize_counted
+from grantmill.session import shuffle_partitions
+
+# Few enough for a task to group their words without spilling.
+_TEXTS_PER_TASK = 25_000
 
 
 def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3) -> DataFrame:
@@ -27,22 +33,38 @@ def prior_art(releases: DataFrame, threshold: float = 0.7, per_patent: int = 3)
     dated = patents.select("patent_number", "grant_date", "text")
     copies = materialize(top_per_key(dated, ["text", "grant_date"], ["patent_number"], per_patent, "copy"))
 
-    searched = copies.join(_unit_vectors(patents, total), "text").select("patent_number", "grant_date", "vector")
-    matches = best_earlier_matches(materialize(searched), threshold, per_patent)
+    texts = patents.where("bag != ''").select("text", "bag")
+    vocabulary = _vocabulary(texts, total)
+    searched = copies.join(_numbered_texts(texts, vocabulary, total), "text").drop("text", "copy")
+    matches = best_earlier_matches(materialize(searched), _rarities(vocabulary), threshold, per_patent)
     best = copies.where("copy = 1").join(matches, "patent_number").drop("patent_number")
     return salted_join(dated, best, ["text", "grant_date"]).select("patent_number", "prior_number", "similarity")
 
 
-def _unit_vectors(patents: DataFrame, total: int) -> DataFrame:
-    """One map from word hash to weight, of length 1, per distinct `text` that has any weight."""
-    texts = patents.groupBy("text", "bag").agg(F.count("*").alias("copies")).where("bag != ''")
-    each_word = texts.select("text", "copies", F.explode(F.split("bag", " ")).alias("word"))
-    uses = materialize(each_word.groupBy("text", "copies", F.xxhash64("word").alias("word")).count())
-    rarity = materialize(uses.groupBy("word").agg(F.log(total / F.sum("copies")).alias("idf")).where("idf > 0"))
-    weights = salted_join(uses, rarity, ["word"]).selectExpr("text", "word", "count * idf AS weight")
-    vectors = weights.groupBy("text").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("vector"),
-        F.expr("sqrt(sum(weight * weight)) AS norm"),
+def _vocabulary(texts: DataFrame, total: int) -> DataFrame:
+    """The hash of each `word` that has any weight, its `count` of patents, `idf`, and `number` from the commonest."""
+    each_word = texts.select(F.explode(F.array_distinct(F.split("bag", " "))).alias("word"))
+    counted = each_word.groupBy(F.xxhash64("word").alias("word")).count()
+    weighted = counted.withColumn("idf", F.log(total / F.col("count"))).where("idf > 0")
+    numbered = with_position(weighted, [], ["idf", "word"], "number")
+    return materialize(numbered.withColumn("number", F.col("number").cast("int")))
+
+
+def _rarities(vocabulary: DataFrame) -> Rarities:
+    """One entry per distinct count, of which n uses of words cannot have more than the square root of 2n."""
+    steps = vocabulary.groupBy("idf").agg(F.min("number").cast("long").alias("first")).toArrow().sort_by("first")
+    return Rarities(steps["first"].to_numpy(), steps["idf"].to_numpy())
+
+
+def _numbered_texts(texts: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
+    """For each distinct `text` that shares any `words`: their numbers in falling order, and the `norm` of all."""
+    tasks = max(shuffle_partitions(texts.sparkSession), total // _TEXTS_PER_TASK)
+    each_word = texts.distinct().repartition(tasks, "text").select("text", F.explode(F.split("bag", " ")).alias("word"))
+    uses = each_word.groupBy("text", F.xxhash64("word").alias("word")).agg(F.count("*").cast("int").alias("uses"))
+    shared = F.when(F.col("count") > 1, F.array_repeat("number", F.col("uses")))
+    all_words = texts.select(F.explode(F.split("bag", " ")).alias("word")).select(F.xxhash64("word").alias("word"))
+    numbered = salted_join(uses, vocabulary, ["word"], heavy=all_words).groupBy("text").agg(
+        F.sort_array(F.flatten(F.collect_list(shared)), asc=False).alias("words"),
+        F.expr("sqrt(sum(pow(uses * idf, 2))) AS norm"),
     )
-    unit_vector = F.transform_values("vector", lambda _, weight: weight / F.col("norm"))
-    return vectors.select("text", unit_vector.alias("vector"))
+    return numbered.where(F.size("words") > 0)

@@ -8,11 +8,12 @@ from datetime import date
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from grantmill.models import cosine_search, predict, queries, topics
+from grantmill.models import cosine_search, cosine_tiles, predict, queries, topics
 from grantmill.sources.tables import read_releases
 from tests.support import assert_rows, assignee, cpc, frame, release, select, write_tables
 
@@ -254,6 +255,46 @@ def test_twice_the_near_copies_send_about_twice_the_rows(spark, tmp_path, monkey
     assert 0 < visits[900] <= 2.2 * visits[450]
 
 
+def test_a_tile_is_sent_each_patent_once_and_only_from_its_word_onwards(spark, tmp_path, monkeypatch):
+    score = cosine_search.tile_matches
+
+    def checking(tile, *others):
+        assert len(tile["patent_number"].unique()) == len(tile)
+        assert [max(words) for words in tile["words"].to_pylist()] == tile["word"].to_pylist()
+        return score(tile, *others)
+
+    monkeypatch.setattr(cosine_search, "tile_matches", checking)
+    chance = random.Random(7)
+    titles = [" ".join(f"w{chance.randrange(25)}" for _ in range(6)) for _ in range(200)]
+    releases = [
+        release(seq, f"p{seq}", patent_title=title, patent_date=f"2021-03-{chance.randint(10, 29)}")
+        for seq, title in enumerate(titles)
+    ]
+    data_dir = write_tables(tmp_path, patent_docs=releases)
+    assert_rows(queries.prior_art_candidates(spark, data_dir), true_top_threes(data_dir))
+
+
+@pytest.mark.parametrize("vocabulary", [8, 60])
+def test_a_tile_of_several_products_equals_comparing_all_pairs(vocabulary):
+    chance, size = np.random.default_rng(3), 2_500
+    words, days = chance.integers(vocabulary, size=(size, 8)), chance.integers(300, size=size)
+    hosts, visitors = chance.random((2, size)) < 0.9
+    rarities = cosine_tiles.Rarities(np.arange(vocabulary), np.sort(chance.random(vocabulary)) + 1)
+    vectors = np.array([np.bincount(row, minlength=vocabulary) for row in words]) * rarities.values
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = (vectors @ vectors.T / np.outer(norms, norms)).round(12) * np.greater.outer(days, days) * hosts
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :3]
+    pairs = [(one, other) for one in np.flatnonzero(visitors) for other in best[one] if cosines[one, other] >= 0.7]
+
+    tile = pa.table({
+        "patent_number": np.arange(size), "day": days, "words": words.tolist(), "norm": norms, "host": hosts,
+        "to_beat": pa.array(np.full(size, 0.7), mask=~visitors),
+    })
+    ones, others, similarities = cosine_tiles.tile_matches(tile, rarities, 3).to_pydict().values()
+    assert pairs and sorted(zip(ones, others)) == sorted(pairs)
+    assert similarities == pytest.approx(cosines[ones, others].tolist())
+
+
 def test_fewer_profiles_than_segments(spark, tmp_path):
     releases = [release(seq, f"p{seq}", assignees=[assignee(f"a{seq % 2}")], cpcs=[cpc("g", "A")]) for seq in range(10)]
     found = queries.cluster_assignees(spark, write_tables(tmp_path, patent_docs=releases))
