@@ -36,7 +36,7 @@ MAX_COMMON_SHINGLES = 1 << 20
 _SIGHTINGS_OF_COMMON = 16
 _POSTINGS_PER_BUCKET = 1_000_000
 _POSTINGS_PER_BLOCK = 1_000_000
-_GROUP_SCHEMA = "node long, level int, anchor long"
+_GROUP_SCHEMA = "node long, level int, anchor long, shingles long"
 
 
 def islands(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -52,10 +52,10 @@ def islands(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
     of_rare = postings.groupBy("bucket").applyInArrow(_shared_postings, _GROUP_SCHEMA)
     of_common = texts.mapInArrow(lambda batches: _common_postings(batches, width, common), _GROUP_SCHEMA)
-    groups = of_rare.union(of_common).groupBy("node", "level", "anchor").count()
+    groups = of_rare.union(of_common).groupBy("node", "level", "anchor").agg(F.sum("shingles").alias("shingles"))
     from_frequent = Window.partitionBy("node").orderBy(F.desc("level"), "anchor")
     rarest = (
-        groups.withColumn("so_far", F.sum("count").over(from_frequent))
+        groups.withColumn("so_far", F.sum("shingles").over(from_frequent))
         .join(texts.select("node", "n_shingles"), "node")
         .where(100 * F.col("so_far") >= min_percent * F.col("n_shingles"))
     )
@@ -93,11 +93,18 @@ def _common_shingles(texts: DataFrame, width: int, total: int) -> pd.DataFrame:
 def _common_postings(
     batches: Iterator[pa.RecordBatch], width: int, common: Broadcast[pd.DataFrame]
 ) -> Iterator[pa.RecordBatch]:
-    """The node and group of each occurrence of a common shingle."""
+    """How many common `shingles` each node has in each group."""
     for nodes, shingles in _blocks(batches, width):
         places = common.value.index.get_indexer(shingles)
         groups = {name: common.value[name].to_numpy()[places[places >= 0]] for name in ("level", "anchor")}
-        yield pa.record_batch({"node": nodes[places >= 0], **groups})
+        yield from _counted(nodes[places >= 0], **groups).to_batches()
+
+
+def _counted(node: np.ndarray, level: np.ndarray, anchor: np.ndarray) -> pa.Table:
+    """Occurrences as one row per node and group, so that a shared passage costs a text one row however long it is."""
+    occurrences = pa.table({"node": node, "level": level, "anchor": anchor})
+    counts = occurrences.group_by(occurrences.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.select(occurrences.column_names).append_column("shingles", counts["count_all"])
 
 
 def _postings(
@@ -121,11 +128,11 @@ def _postings(
 
 
 def _shared_postings(bucket: pa.Table) -> pa.Table:
-    """The node and group of each occurrence of a shingle that the bucket has more than once."""
+    """How many `shingles` that the bucket has more than once each node has in each group."""
     (rows, offsets), (keys, _) = (text_bytes(bucket[name].combine_chunks()) for name in ("rows", "keys"))
     nodes = np.repeat(bucket["block"].to_numpy() << 16, np.diff(offsets) // 2) | rows.view(np.uint16)
     by_key = np.sort(keys.view(np.int32).astype(np.int64) << 32 | np.arange(len(nodes)))
     _, sizes = np.unique(by_key >> 32, return_counts=True)
     nodes, sizes = nodes[by_key[np.repeat(sizes > 1, sizes)] & 0xFFFFFFFF], sizes[sizes > 1]
     anchors, shingle = np.minimum.reduceat(nodes, offsets_of(sizes)[:-1]), owners_of(sizes)
-    return pa.table({"node": nodes, "level": np.log2(sizes).astype(np.int32)[shingle], "anchor": anchors[shingle]})
+    return _counted(nodes, np.log2(sizes).astype(np.int32)[shingle], anchors[shingle])

@@ -4,8 +4,10 @@ import random
 import re
 import string
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -109,6 +111,17 @@ def test_a_common_passage_makes_no_island(spark):
     assert_rows(found, [(0, 0), (3_500_000, 0)])
 
 
+@pytest.mark.parametrize("length", [10, 400])
+def test_a_common_passage_costs_a_text_one_row_however_long_it_is(length):
+    passage = prose("passage", length)
+    hashes = ShingleSets.of(pa.array([passage]), 5).members.view(np.int64)
+    common = SimpleNamespace(value=pd.DataFrame({"level": np.int32(5), "anchor": 0}, index=hashes))
+    texts = [f"{passage} {prose(seed, 40)}" for seed in range(50)]
+    batch = pa.record_batch({"node": range(50), "text": texts, "n_shingles": [len(shingles(text)) for text in texts]})
+    rows = [tuple(row.values()) for made in islands._common_postings([batch], 5, common) for row in made.to_pylist()]
+    assert sorted(rows) == [(node, 5, 0, len(hashes)) for node in range(50)]
+
+
 def test_regions_that_are_divided_over_several_levels(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(islands, "MIN_COMMON_TEXTS", 32)
     rows = list(enumerate(varied_texts()))
