@@ -2,7 +2,8 @@
 
 Mentions with the same id always are. Namesakes are if they also share two kinds of clue out of town, assignee and a
 co-inventor's name, or one clue that is too rare to be a coincidence. Mentions are never compared in pairs: each gets
-keys, and a person is a connected component of the mentions that share a key.
+keys, and a person is a connected component of the mentions that share a key. Most clues are shared with no namesake
+and can join nobody, so they are set aside before any key is made.
 
 Two things keep namesakes apart. Different generations, such as Sr. and Jr., have different names. And a patent that
 lists two namesakes gives neither of them a clue, because all that they share there is that patent.
@@ -38,8 +39,14 @@ def disambiguate_inventors(releases: DataFrame, max_coincidence: float = 0.01) -
     """
     mentions = materialize(_inventor_mentions(releases))
     named = _with_generations(mentions)
-    keys = _two_clue_keys(named).unionByName(_rare_clue_keys(named, max_coincidence))
-    people = salted_join(mentions.drop(*_CLUE_KINDS), components_by_shared_key(keys), ["node"])
+    listed = named.select("node", "name", F.explode(F.concat(*_CLUE_KINDS)).alias("clue"))
+    clues = materialize(listed.dropna().distinct())
+    shared = _shared_clues(clues)
+    rare_keys = _rare_clue_keys(named, clues, shared, max_coincidence)
+    groups = components_by_shared_key(_two_clue_keys(_narrowed(named, shared)).unionByName(rare_keys))
+    joined = materialize(groups.where("group != node").select("node", "group"))
+    people = salted_join(mentions.drop(*_CLUE_KINDS), joined, ["node"], "left")
+    people = people.withColumn("group", F.coalesce("group", "node"))
     return people.selectExpr(
         "patent_number", "position", "inventor_id", "regexp_replace(group, '^id ', '') AS person_id",
         """CASE WHEN inventor_id IS NOT NULL THEN if(group = node, 'kept', 'merged')
@@ -89,28 +96,51 @@ def _with_generations(mentions: DataFrame) -> DataFrame:
     return extended.withColumn("name", F.coalesce(F.concat("name", F.lit(" "), "suffix"), "name"))
 
 
+def _shared_clues(clues: DataFrame) -> DataFrame:
+    """The rows whose `name` and `clue` another node has too. A clash of hashes only lets a needless row through."""
+    hashed = clues.withColumn("hash", F.xxhash64("name", "clue"))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    return materialize(salted_join(hashed, repeated, ["hash"], "left_semi").drop("hash"))
+
+
+def _narrowed(mentions: DataFrame, shared: DataFrame) -> DataFrame:
+    """The mentions of the nodes that have two `shared` clues, without most of their other clues.
+
+    A node's shared clues are noted as bits of one number, which misses none and stays small however many there are.
+    """
+
+    def bit(clue: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(clue, F.lit(64)).cast("int"))
+
+    def may_be_shared(clue: Column) -> Column:
+        return F.col("bits").bitwiseAND(bit(clue)) != 0
+
+    noted = shared.groupBy("name", "node").agg(F.bit_or(bit(F.col("clue"))).alias("bits"), F.count("*").alias("clues"))
+    marked = salted_join(mentions, materialize(noted.where("clues > 1").drop("clues")), ["name", "node"])
+    return marked.withColumns({kind: F.filter(kind, may_be_shared) for kind in _CLUE_KINDS})
+
+
 def _key(*clues: Column) -> Column:
     """The key of the namesakes who have all these clues."""
     return F.concat("name", F.lit("#"), F.hex(F.xxhash64(*clues)))
 
 
 def _two_clue_keys(mentions: DataFrame) -> DataFrame:
-    """Every `node`, with a `key` for each two clues of different kinds in one of its mentions, or with null."""
+    """`node` and `key` for each two clues of different kinds in one mention."""
 
     def keys(kind: str, other_kind: str) -> Column:
         return F.flatten(F.transform(kind, lambda one: F.transform(other_kind, lambda other: _key(one, other))))
 
     all_keys = F.concat(*itertools.starmap(keys, itertools.combinations(_CLUE_KINDS, 2)))
-    return mentions.select("node", F.explode_outer(all_keys).alias("key"))
+    return mentions.select("node", F.explode(all_keys).alias("key"))
 
 
-def _rare_clue_keys(mentions: DataFrame, max_coincidence: float) -> DataFrame:
-    """`node` and `key` for the clues that suffice alone: few go by the name, and few of all people have the clue."""
+def _rare_clue_keys(mentions: DataFrame, clues: DataFrame, shared: DataFrame, max_coincidence: float) -> DataFrame:
+    """`node` and `key` for the `shared` clues that suffice alone: few go by the name, and few people have the clue."""
     population = mentions.select("node").distinct().count()
-    listed = mentions.select("node", "name", F.explode(F.concat(*_CLUE_KINDS)).alias("clue"))
-    clues = materialize(listed.dropna().distinct())
-    names = clues.groupBy("name").agg((F.count_distinct("node") - 1).alias("namesakes")).where("namesakes > 0")
+    with_clues = mentions.where(F.size(F.concat(*_CLUE_KINDS)) > 0)
+    names = with_clues.groupBy("name").agg((F.count_distinct("node") - 1).alias("namesakes")).where("namesakes > 0")
     spread = clues.groupBy("clue").agg((F.count("*") / max(population, 1)).alias("share"))
-    weighed = salted_join(salted_join(clues, names, ["name"]), spread, ["clue"], heavy=clues)
+    weighed = salted_join(salted_join(shared, names, ["name"]), spread, ["clue"], heavy=shared)
     telling = weighed.where(F.col("namesakes") * F.col("share") <= max_coincidence)
     return telling.select("node", _key(F.col("clue")).alias("key"))

@@ -228,6 +228,19 @@ def test_generations_and_namesakes_on_one_patent_stay_apart(spark):
     assert merged_ids(spark, *[([one], ["a"]) for one in roes], ([("k1", "Poe"), ("k2", "Poe")], ["a"])) == {"jr2"}
 
 
+def test_clues_that_no_namesake_shares_make_no_keys(spark, monkeypatch):
+    keyed, components = set(), people.components_by_shared_key
+
+    def noting(keys):
+        keyed.update(row.node for row in keys.collect())
+        return components(keys)
+
+    monkeypatch.setattr(people, "components_by_shared_key", noting)
+    teams = [([(f"t{team}x{seat}", f"Name{team}x{seat}") for seat in range(8)], ["a", "b"]) for team in range(10)]
+    assert merged_ids(spark, *teams, ([("i1", "Lee")], ["a"]), ([("i2", "Lee")], ["a"])) == {"i2"}
+    assert keyed == {"id i1", "id i2"}
+
+
 def test_a_small_town_alone_joins_namesakes_but_a_large_one_does_not(spark):
     # The people are made up for the test.
     homes = [("Ek", "village")] * 2 + [("Li", "city")] * 2 + [(f"Other{number}", "city") for number in range(300)]
