@@ -7,16 +7,17 @@ filler in any language little say without deleting the words of a common theme.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantmill.functions.text import words
+from grantmill.models import lda
 from grantmill.operators.releases import latest_patents
 from grantmill.scratch import materialize
-from grantmill.session import shuffle_partitions
+from grantmill.session import literal_rows, shuffle_partitions
 
 _HASH_WIDTH = 1 << 16
 _PASSES = 8
@@ -32,18 +33,20 @@ def abstracts(releases: DataFrame) -> DataFrame:
 
 
 def train(documents: DataFrame, folder: str, topics: int = 12, seed: int = 1) -> None:
-    """Learn `topics` themes, with every abstract in every pass, and save them and their labels to a new folder."""
+    """Learn `topics` themes from the abstracts, and save them and their labels to a new folder."""
     worded = documents.where(F.size("words") > 0).select("words")
     if not (total := worded.count()):
         raise ValueError("no abstract has any words")
-    worded = worded.repartition(min(total // _ABSTRACTS_PER_TASK + 1, shuffle_partitions(documents.sparkSession)))
+    spark = documents.sparkSession
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASH_WIDTH)
     # One blank abstract leaves some weight even to a word that all the others have.
-    blank = documents.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"))
+    blank = spark.range(1, numPartitions=1).select(F.array().cast("array<string>"))
     rarity = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(worded.union(blank)))
-    learner = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
-    themes = learner.setTopicDistributionCol("mix").fit(rarity.transform(hashing.transform(worded)))
-    PipelineModel([hashing, rarity, themes]).save(folder)
+    weighting = PipelineModel([hashing, rarity])
+    dealt = worded.repartition(min(total // _ABSTRACTS_PER_TASK + 1, shuffle_partitions(spark)))
+    themes = lda.fit(weighting.transform(dealt), "features", _HASH_WIDTH, topics, _PASSES, seed)
+    weighting.save(folder)
+    themes.save(spark, f"{folder}/topics")
     _labels(worded, hashing, themes).write.parquet(f"{folder}/labels")
 
 
@@ -52,9 +55,15 @@ def describe(documents: DataFrame, folder: str) -> DataFrame:
 
     All of these are null for a patent whose abstract has no words, and for no other.
     """
-    labels = [label for _, label in sorted(documents.sparkSession.read.parquet(f"{folder}/labels").collect())]
-    mixes = PipelineModel.load(folder).transform(documents)
-    known = mixes.select("patent_number", F.when(F.size("words") > 0, vector_to_array(F.col("mix"))).alias("mix"))
+    spark = documents.sparkSession
+    labels = [label for _, label in sorted(spark.read.parquet(f"{folder}/labels").collect())]
+    pipeline = PipelineModel.load(folder)
+    # Older folders hold their themes as the last stage of the pipeline.
+    if isinstance(pipeline.stages[-1], LDAModel):
+        mix = vector_to_array(F.col("mix"))
+    else:
+        mix = lda.Topics.load(spark, f"{folder}/topics").mix(spark, "features")
+    known = pipeline.transform(documents).select("patent_number", F.when(F.size("words") > 0, mix).alias("mix"))
     main_topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     return known.select(
         "patent_number", main_topic.alias("main_topic"), F.array_max("mix").alias("main_share"),
@@ -62,13 +71,16 @@ def describe(documents: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _labels(worded: DataFrame, hashing: HashingTF, themes: LDAModel) -> DataFrame:
+def _labels(worded: DataFrame, hashing: HashingTF, themes: lda.Topics) -> DataFrame:
     """The `label` of each `topic`: for each of its heaviest hashes, the commonest word that has it."""
     uses = worded.select(F.explode("words").alias("word")).groupBy("word").count()
     hashed = hashing.transform(uses.withColumn("words", F.array("word")))
     names = hashed.groupBy(F.unwrap_udt("counts")["indices"][0].alias("index")).agg(
         F.max(F.struct("count", "word"))["word"].alias("word")
     )
-    leading = themes.describeTopics(_LABEL_WORDS).select("topic", F.posexplode("termIndices").alias("place", "index"))
+    heaviest = [{"topic": topic, "hashes": hashes} for topic, hashes in enumerate(themes.leading_words(_LABEL_WORDS))]
+    leading = literal_rows(worded.sparkSession, heaviest, "topic int, hashes array<int>").select(
+        "topic", F.posexplode("hashes").alias("place", "index")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return leading.join(names, "index", "left").groupBy("topic").agg(F.array_join(in_order, " ").alias("label"))
