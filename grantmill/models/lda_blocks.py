@@ -22,7 +22,11 @@ _NEVER_ZERO = 1e-100
 # Keeps a block to a few megabytes. A longer text is a block of its own.
 _WORDS_PER_BLOCK = 40_000
 # Taking the fitted texts out of a block copies it, so that waits until only this share is left.
-_REPACK_SHARE = 0.8
+_REPACK_SHARE = 0.9
+# Some texts need ten times the usual steps. This last share of a block goes on together with those of other blocks.
+_SLOW_SHARE = 0.4
+# The more texts a task sorts into blocks at a time, the fuller these are and the less padding they need.
+_BYTES_PER_POOL = 32 << 20
 _DIGAMMA_SERIES = (3617 / 8160, -1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12)
 
 
@@ -33,10 +37,8 @@ def expected_logs(amounts: np.ndarray) -> np.ndarray:
 
 def mixes(words: pa.Array, weights: pa.Array, affinity: np.ndarray, prior: np.ndarray, start: np.ndarray) -> pa.Array:
     """Each text's shares of the topics."""
-    shares = np.empty((len(words), len(prior)))
-    for texts, numbers, heights in _blocks(words, weights):
-        amounts = _fit(affinity[numbers], heights, prior, np.tile(start, (len(texts), 1)))
-        shares[texts] = amounts / amounts.sum(1, keepdims=True)
+    amounts = _fit(words, weights, affinity, prior, start)
+    shares = amounts / amounts.sum(1, keepdims=True)
     return pa.ListArray.from_arrays(np.arange(len(words) + 1) * len(prior), shares.ravel())
 
 
@@ -48,60 +50,104 @@ def tally(
     Rows with the same `text` number are fitted once, and count as often as they occur.
     """
     claims, logs, count = np.zeros(affinity.T.shape), np.zeros(len(prior)), 0
-    for batch in batches:
+    for batch in _pooled(batches):
         _, firsts, repeats = np.unique(batch["text"].to_numpy(), return_index=True, return_counts=True)
-        for texts, numbers, heights in _blocks(batch["words"].take(firsts), batch["weights"].take(firsts)):
-            block = affinity[numbers]
-            own_logs = expected_logs(_fit(block, heights, prior, np.tile(start, (len(texts), 1))))
-            leanings = np.exp(own_logs)
-            scaled = _scaled(block, heights, leanings) * repeats[texts, None]
+        words, weights = batch["words"].take(firsts), batch["weights"].take(firsts)
+        own_logs = expected_logs(_fit(words, weights, affinity, prior, start))
+        for texts, numbers, heights in _blocks(words, weights, np.arange(len(words))):
+            leanings = np.exp(own_logs[texts])
+            scaled = _scaled(affinity.take(numbers, 0).mT, heights, leanings) * repeats[texts, None]
             for claim, leaning in zip(claims, leanings.T):
                 np.add.at(claim, numbers.ravel(), (scaled * leaning[:, None]).ravel())
-            logs += (own_logs * repeats[texts, None]).sum(0)
+        logs += repeats @ own_logs
         count += len(batch)
     return claims.T * affinity, logs, count
 
 
-def _blocks(words: pa.Array, weights: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The positions of texts of similar length, with a row of words and one of weights each. Padding weighs nothing."""
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer and larger batches."""
+    pool, size = [], 0
+    for batch in batches:
+        pool.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_POOL:
+            yield from pa.Table.from_batches(pool).combine_chunks().to_batches()
+            pool, size = [], 0
+    if pool:
+        yield from pa.Table.from_batches(pool).combine_chunks().to_batches()
+
+
+def _blocks(
+    words: pa.Array, weights: pa.Array, chosen: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The positions of `chosen` texts of similar length, with a row of words and one of weights each.
+
+    Padding weighs nothing, and takes at most half of a row.
+    """
     lengths = words.value_lengths().to_numpy()
     numbers, heights, starts = words.flatten().to_numpy(), weights.flatten().to_numpy(), lengths.cumsum() - lengths
-    waiting = np.argsort(-lengths, kind="stable")
+    waiting = chosen[np.argsort(-lengths[chosen], kind="stable")]
     while len(waiting):
         places = np.arange(lengths[waiting[0]])
-        texts, waiting = np.split(waiting, [_WORDS_PER_BLOCK // max(len(places), 1) or 1])
+        room = _WORDS_PER_BLOCK // max(len(places), 1) or 1
+        texts, waiting = np.split(waiting, [np.count_nonzero(2 * lengths[waiting[:room]] >= len(places))])
         filled = places < lengths[texts, None]
         cells = (starts[texts, None] + places) * filled
-        yield texts, numbers[cells], heights[cells] * filled
-
-
-def _fit(block: np.ndarray, weights: np.ndarray, prior: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """Improve the amounts of each text until they settle. No text's result depends on the others in its block."""
-    fitted, texts, moving = np.empty_like(amounts), np.arange(len(amounts)), np.ones(len(amounts), bool)
-    while len(texts):
-        leanings = np.exp(expected_logs(amounts))
-        before, amounts = amounts, leanings * (_scaled(block, weights, leanings)[:, None] @ block)[:, 0] + prior
-        settled = moving & ~(np.abs(amounts - before).mean(1) > _TOLERANCE)
-        if settled.any():
-            fitted[texts[settled]] = amounts[settled]
-            moving &= ~settled
-            if moving.mean() <= _REPACK_SHARE:
-                block, weights, amounts, texts, moving = (rows[moving] for rows in (block, weights, amounts, texts, moving))
-    return fitted
+        yield texts, numbers.take(cells).astype(np.intp), heights.take(cells) * filled
+
+
+def _fit(words: pa.Array, weights: pa.Array, affinity: np.ndarray, prior: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Improve the amounts of each text from `start` until they settle. No text's result depends on the others."""
+    amounts, moving = np.tile(start, (len(words), 1)), np.ones(len(words), bool)
+    while moving.any():
+        for texts, numbers, heights in _blocks(words, weights, np.flatnonzero(moving)):
+            # Products are much faster along a long row per topic than along a short one per word.
+            block = np.ascontiguousarray(affinity.take(numbers, 0).mT)
+            amounts[texts], moving[texts] = _settle_most(block, heights, prior, amounts[texts])
+    return amounts
+
+
+def _settle_most(
+    block: np.ndarray, weights: np.ndarray, prior: np.ndarray, amounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The amounts of a block's texts once all but the slowest have settled, and which texts those are."""
+    reached, slow = np.empty_like(amounts), np.zeros(len(amounts), bool)
+    texts, moving, left = np.arange(len(amounts)), np.ones(len(amounts), bool), len(amounts)
+    average = np.full(len(prior), 1 / len(prior))
+    while left > _SLOW_SHARE * len(reached):
+        # These are the exponentials of `expected_logs` but for one factor per text, which cancels out.
+        leanings = (amounts + 5) * np.exp(_digamma_less_log(amounts))
+        before, amounts = amounts, leanings * (block @ _scaled(block, weights, leanings)[:, :, None])[:, :, 0] + prior
+        [settled] = (moving & ~(np.abs(amounts - before) @ average > _TOLERANCE)).nonzero()
+        if len(settled):
+            reached[texts[settled]], moving[settled], left = amounts[settled], False, left - len(settled)
+            if left <= _REPACK_SHARE * len(texts):
+                block, weights, amounts, texts = (rows[moving] for rows in (block, weights, amounts, texts))
+                moving = moving[moving]
+    reached[texts[moving]], slow[texts[moving]] = amounts[moving], True
+    return reached, slow
 
 
 def _scaled(block: np.ndarray, weights: np.ndarray, leanings: np.ndarray) -> np.ndarray:
     """Each word's weight, divided by the claims that all topics of its text make on it."""
-    return weights / ((block @ leanings[:, :, None])[:, :, 0] + _NEVER_ZERO)
+    claims = (leanings[:, None] @ block)[:, 0]
+    claims += _NEVER_ZERO
+    return np.divide(weights, claims, out=claims)
 
 
 def _digamma(values: np.ndarray) -> np.ndarray:
-    """By the asymptotic series, after five steps of the recurrence."""
+    return np.log(values + 5) + _digamma_less_log(values)
+
+
+def _digamma_less_log(values: np.ndarray) -> np.ndarray:
+    """``digamma(values) - log(values + 5)``, by the asymptotic series after five steps of the recurrence."""
     inverse = 1 / (values + 5)
-    square, series = inverse * inverse, np.zeros_like(values)
-    for coefficient in _DIGAMMA_SERIES:
+    square = inverse * inverse
+    series = _DIGAMMA_SERIES[0] * square
+    for coefficient in _DIGAMMA_SERIES[1:]:
         series += coefficient
         series *= square
-    middle, outer = values + 2, values * (values + 4)
-    steps = (outer * (5 * outer + 25) + 24) / (outer * (outer + 3) * middle)
-    return series - np.log(inverse) - 0.5 * inverse - steps
+    outer = values * (values + 4)
+    series -= (outer * (5 * outer + 25) + 24) / (outer * (outer + 3) * (values + 2))
+    series -= 0.5 * inverse
+    return series

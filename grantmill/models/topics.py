@@ -6,6 +6,9 @@ filler in any language little say without deleting the words of a common theme.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDF, HashingTF
@@ -73,8 +76,7 @@ def describe(documents: DataFrame, folder: str) -> DataFrame:
 
 def _labels(worded: DataFrame, hashing: HashingTF, themes: lda.Topics) -> DataFrame:
     """The `label` of each `topic`: for each of its heaviest hashes, the commonest word that has it."""
-    uses = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    hashed = hashing.transform(uses.withColumn("words", F.array("word")))
+    hashed = hashing.transform(_word_counts(worded).withColumn("words", F.array("word")))
     names = hashed.groupBy(F.unwrap_udt("counts")["indices"][0].alias("index")).agg(
         F.max(F.struct("count", "word"))["word"].alias("word")
     )
@@ -84,3 +86,13 @@ def _labels(worded: DataFrame, hashing: HashingTF, themes: lda.Topics) -> DataFr
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return leading.join(names, "index", "left").groupBy("topic").agg(F.array_join(in_order, " ").alias("label"))
+
+
+def _word_counts(worded: DataFrame) -> DataFrame:
+    """The `count` of each `word`. Tasks count a batch of abstracts at a time, which saves a row per occurrence."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch["words"].flatten().value_counts().flatten(), ["word", "count"])
+
+    return worded.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
